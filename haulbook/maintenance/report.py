@@ -35,7 +35,7 @@ def materialize_report(report: DataFrame, location: str) -> None:
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """The 54 columns of a stored report. A filter on the quarter label skips the other quarters' files."""
-    return StoredTable(spark, location, QUARTER).read().select(*REPORT_COLUMNS)
+    return StoredTable(spark, location).read().select(*REPORT_COLUMNS)
 
 
 class SourceVersion(NamedTuple):

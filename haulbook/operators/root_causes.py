@@ -9,19 +9,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.config import DEFAULT_CONFIG
 from haulbook.functions.measures import amount_sum, ratio
+from haulbook.layout import LINE_KEY
 from haulbook.operators.summaries import stack
 from haulbook.sources.workspace import materialize
 
-# Dimensions that both versions carry. Site type, deployment and mode are left out: the versions classify
-# them differently, which moves cost between their values without changing the total.
 SEARCHED_DIMENSIONS = (
-    "fiscal_qtr_year", "delivery_type", "product_group", "dest_region", "dest_country", "source_country",
-    "source_city", "channel", "carrier_sg",
+    "fiscal_qtr_year", "product_group", "dest_region", "dest_country", "source_city", "ship_point_type",
+    "channel", "carrier_sg",
 )
 REMAINDER = "everything else"
 
+Slice = Mapping[str, str | None]
+
 
 def reconciliation_root_causes(
     old: DataFrame,
@@ -32,77 +32,105 @@ def reconciliation_root_causes(
     max_depth: int = 2,
     min_share: float = 0.02,
 ) -> DataFrame:
-    """Split the gap between two versions' totals into its leading causes and a remainder.
+    """Split the gap between the totals of two versions' items into its leading causes and a remainder.
 
-    A cause is a slice fixed by the values of up to ``max_depth`` dimensions. Each step takes the slice
-    with the greatest gap, weighted by how large that gap is against the slice's own cost. That prefers a
+    A cause is a slice fixed by the values of up to ``max_depth`` dimensions. Each step takes the slice that
+    holds most of the gap still open, weighted by how large its gap is against its own cost. That prefers a
     slice that is wrong throughout to a broad one that merely contains it. The slice is then removed, so
-    causes never overlap and all rows add up to the whole gap. The search ends when no slice is left that
-    holds ``min_share`` of the gap.
+    causes never overlap and all rows add up to the whole gap. The search ends when the open gap, or every
+    slice's, is under ``min_share`` of the whole.
 
     Returns one row per cause in the order found, then the remainder: ``cause_nr``, ``cause``, both
     versions' cost, ``gap_usd``, and its ``gap_share`` and ``cumulative_share`` of the whole gap.
     """
-    costs = [amount_sum("old_cost_usd"), amount_sum("new_cost_usd")]
-    sides = [old.selectExpr(*dimensions, f"{measure} AS old_cost_usd"), new.selectExpr(*dimensions, f"{measure} AS new_cost_usd")]
-    cells = materialize(stack(sides).groupBy(*dimensions).agg(*costs), "gap-cells")
-    whole_gap = cells.agg(amount_sum("new_cost_usd - old_cost_usd", "gap")).first().gap
-    least_gap = max(abs(whole_gap) * Decimal(str(min_share)), DEFAULT_CONFIG.tolerance)
+    cells = materialize(_gap_cells(old, new, dimensions, measure), "gap-cells")
+    whole_gap: Decimal = cells.agg(amount_sum("gap_usd")).first().gap_usd
+    open_cents = round(100 * whole_gap)
+    least_cents = max(abs(open_cents) * min_share, 1)
 
-    causes: list[Mapping[str, str | None]] = []
+    causes: list[Slice] = []
     unexplained = cells
-    while len(causes) < max_causes and (cause := _worst_slice(unexplained, dimensions, max_depth, least_gap)):
+    while len(causes) < max_causes and abs(open_cents) >= least_cents:
+        found = _worst_slice(unexplained, dimensions, max_depth, least_cents, rising=open_cents > 0)
+        if found is None:
+            break
+        cause, cents = found
         causes.append(cause)
-        unexplained = unexplained.where(~_in_slice(cause))
+        unexplained, open_cents = unexplained.where(~_in_slice(cause)), open_cents - cents
 
     numbered = (F.when(_in_slice(cause), number) for number, cause in enumerate(causes, start=1))
-    cause_nr = F.coalesce(*numbered, F.lit(len(causes) + 1))
-    gap = F.col("new_cost_usd") - F.col("old_cost_usd")
+    names = F.lit([*map(_describe, causes), REMAINDER])
+    amounts = ("old_cost_usd", "new_cost_usd", "gap_usd")
     return (
-        cells.groupBy(cause_nr.alias("cause_nr"))
-        .agg(*costs)
+        cells.groupBy(F.coalesce(*numbered, F.lit(len(causes) + 1)).alias("cause_nr"))
+        .agg(*map(amount_sum, amounts))
         .select(
             "cause_nr",
-            F.element_at(F.lit([*map(_describe, causes), REMAINDER]), F.col("cause_nr")).alias("cause"),
-            "old_cost_usd",
-            "new_cost_usd",
-            gap.alias("gap_usd"),
-            ratio(gap, F.lit(whole_gap)).alias("gap_share"),
-            ratio(F.sum(gap).over(Window.orderBy("cause_nr")), F.lit(whole_gap)).alias("cumulative_share"),
+            F.element_at(names, F.col("cause_nr")).alias("cause"),
+            *amounts,
+            ratio("gap_usd", F.lit(whole_gap)).alias("gap_share"),
+            ratio(F.sum("gap_usd").over(Window.orderBy("cause_nr")), F.lit(whole_gap)).alias("cumulative_share"),
         )
     )
 
 
+def _gap_cells(old: DataFrame, new: DataFrame, dimensions: Sequence[str], measure: str) -> DataFrame:
+    """Both versions' cost per combination of the dimensions.
+
+    A delivery line is filed in one place, by its new values if it has any. Otherwise a renamed group or a
+    reclassified site would show as two large gaps that merely cancel.
+    """
+    costs = [amount_sum("old_cost_usd"), amount_sum("new_cost_usd")]
+    sides = (
+        items.select(
+            *LINE_KEY,
+            F.struct(F.lit(precedence).alias("precedence"), *dimensions).alias("place"),
+            F.col(measure).alias(f"{side}_cost_usd"),
+        )
+        for precedence, (side, items) in enumerate((("old", old), ("new", new)))
+    )
+    return (
+        stack(sides)
+        .groupBy(*LINE_KEY)
+        .agg(F.max("place").alias("place"), *costs)
+        .groupBy(*(F.col(f"place.{name}").alias(name) for name in dimensions))
+        .agg(*costs, amount_sum("new_cost_usd - old_cost_usd", "gap_usd"))
+    )
+
+
 def _worst_slice(
-    cells: DataFrame, dimensions: Sequence[str], max_depth: int, least_gap: Decimal
-) -> dict[str, str | None]:
-    """The dimension values of the best-scoring slice; empty if no slice has a gap above ``least_gap``."""
+    cells: DataFrame, dimensions: Sequence[str], max_depth: int, least_cents: float, rising: bool
+) -> tuple[Slice, int] | None:
+    """The best-scoring slice whose cost rose, or else fell, by at least so much, and its gap in cents.
+
+    Slices are scored in whole cents, so that equal slices tie exactly and the simpler one wins.
+    """
     subsets = [list(subset) for depth in range(1, max_depth + 1) for subset in combinations(dimensions, depth)]
     worst = (
         cells.selectExpr(
             *dimensions,
-            "CAST(round(100 * (new_cost_usd - old_cost_usd)) AS BIGINT) AS gap_cents",
-            "CAST(ceil(100 * (abs(new_cost_usd) + abs(old_cost_usd))) AS BIGINT) AS size_cents",
+            "CAST(rint(100D * gap_usd) AS BIGINT) AS gap_cents",
+            "ceil(100D * abs(new_cost_usd) + 100D * abs(old_cost_usd)) AS size_cents",
         )
         .groupingSets(subsets, *dimensions)
         .agg(
             F.grouping_id().alias("left_out"),
-            F.abs(F.sum("gap_cents")).alias("gap_cents"),
+            F.sum("gap_cents").alias("gap_cents"),
             ratio(F.pow(F.sum("gap_cents"), 2), F.sum("size_cents")).alias("score"),
         )
-        .where(F.col("gap_cents") > 100 * least_gap)
+        .where(F.col("gap_cents") * (1 if rising else -1) >= least_cents)
         .orderBy(F.desc("score"), F.desc(F.bit_count("left_out")), "left_out", *dimensions)
         .first()
     )
     if worst is None:
-        return {}
+        return None
     left_out = format(worst.left_out, f"0{len(dimensions)}b")
-    return {name: worst[name] for name, bit in zip(dimensions, left_out) if bit == "0"}
+    return {name: worst[name] for name, bit in zip(dimensions, left_out) if bit == "0"}, worst.gap_cents
 
 
-def _in_slice(values: Mapping[str, str | None]) -> Column:
+def _in_slice(values: Slice) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
 
 
-def _describe(values: Mapping[str, str | None]) -> str:
+def _describe(values: Slice) -> str:
     return " and ".join(f"{name} is null" if value is None else f"{name} = {value!r}" for name, value in values.items())

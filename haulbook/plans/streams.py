@@ -4,6 +4,9 @@ Each returns what its stored table holds afterwards. A run on the same ``output`
 stopped. Without an ``output``, table and checkpoint go to scratch space.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
@@ -23,8 +26,31 @@ MONITORED_FEED = CHARGE_FEED.only(
 )
 
 
-def _catch_up(spark: SparkSession, job: StreamJob, data: DataLocation, table: Table, output: str) -> DataFrame:
-    job.start(replay_table(spark, data, table, f"{output}/replay")).awaitTermination()
+class Stream(NamedTuple):
+    """The table that a streaming job takes in, and how to set the job up at an output location."""
+
+    source: Table
+    build: Callable[[SparkSession, DataLocation, ReportConfig, str], StreamJob]
+
+
+def _report_stream(spark: SparkSession, data: DataLocation, config: ReportConfig, output: str) -> StreamJob:
+    inputs = Inputs(spark, data, config, *ENRICHMENT_TABLES, PROXY_COUNTRIES)
+    return FreightReportStream(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
+
+
+STREAMS = {
+    "delivery_items": Stream(REPORT_CHARGES, lambda spark, _, config, out: DeliveryItemStream(spark, out, config)),
+    "freight_report": Stream(REPORT_CHARGES, _report_stream),
+    "latest_changes": Stream(MONITORED_FEED, lambda spark, _, __, out: LatestChangeStream(spark, out)),
+    "feed_quality": Stream(MONITORED_FEED, lambda spark, _, config, out: FeedQualityStream(spark, out, config)),
+    "accrual_latency": Stream(MONITORED_FEED, lambda spark, _, __, out: AccrualLatencyStream(spark, out)),
+}
+
+
+def _replay(name: str, spark: SparkSession, data: DataLocation, config: ReportConfig, output: str | None) -> DataFrame:
+    stream, output = STREAMS[name], output or scratch_folder(spark, "stream")
+    job = stream.build(spark, data, config, output)
+    job.start(replay_table(spark, data, stream.source, f"{output}/replay")).awaitTermination()
     return job.read()
 
 
@@ -32,35 +58,28 @@ def stream_delivery_items(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """The delivery-item table, kept current while the charges of an item arrive at different times."""
-    output = output or scratch_folder(spark, "item-stream")
-    return _catch_up(spark, DeliveryItemStream(spark, output, config), data, REPORT_CHARGES, output)
+    return _replay("delivery_items", spark, data, config, output)
 
 
 def stream_freight_report(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """The stored freight report, updated after each batch of charges."""
-    output = output or scratch_folder(spark, "report-stream")
-    inputs = Inputs(spark, data, config, *ENRICHMENT_TABLES, PROXY_COUNTRIES)
-    job = FreightReportStream(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
-    return _catch_up(spark, job, data, REPORT_CHARGES, output)
+    return _replay("freight_report", spark, data, config, output)
 
 
 def stream_latest_changes(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """The latest state of every changed charge, however late, disordered or often its changes arrive."""
-    output = output or scratch_folder(spark, "change-stream")
-    return _catch_up(spark, LatestChangeStream(spark, output), data, MONITORED_FEED, output)
+    return _replay("latest_changes", spark, data, DEFAULT_CONFIG, output)
 
 
 def stream_feed_quality(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """Daily counts of feed changes that are late or break the report's assumptions."""
-    output = output or scratch_folder(spark, "quality-stream")
-    return _catch_up(spark, FeedQualityStream(spark, output, config), data, MONITORED_FEED, output)
+    return _replay("feed_quality", spark, data, config, output)
 
 
 def stream_accrual_latency(spark: SparkSession, data: DataLocation, output: str | None = None) -> DataFrame:
     """How long each charge that was seen without an accrual waited for it."""
-    output = output or scratch_folder(spark, "latency-stream")
-    return _catch_up(spark, AccrualLatencyStream(spark, output), data, MONITORED_FEED, output)
+    return _replay("accrual_latency", spark, data, DEFAULT_CONFIG, output)

@@ -54,6 +54,7 @@ class Version:
 
     number: int
     schema: dict
+    split_by: str | None
     folders: list[str]
     appended: list[str]
     notes: dict
@@ -63,7 +64,7 @@ class StoredTable:
     """A versioned table at ``location``.
 
     Args:
-        split_by: A text column with a folder of its own for each value.
+        split_by: A text column for each of whose values a write makes a folder of its own.
         rows_per_file: The most rows to write to one file.
     """
 
@@ -123,9 +124,13 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the latest version does not use, including those of writes that were cut short."""
-        live = set(self._existing().folders)
-        written = (folder for write in Folder(self._spark, self._data).names() for folder in self._parts(write))
-        return [f"{self._data}/{folder}" for folder in written if folder not in live]
+        latest = self._existing()
+        live_writes = {folder.partition("/")[0] for folder in latest.folders}
+        unused = []
+        for write in Folder(self._spark, self._data).names():
+            candidates = self._parts(write, latest.split_by) if write in live_writes else [write]
+            unused += [f"{self._data}/{folder}" for folder in candidates if folder not in latest.folders]
+        return unused
 
     def _existing(self, number: int | None = None) -> Version:
         version = self.version(number)
@@ -139,15 +144,15 @@ class StoredTable:
         if not folders:
             return reader.parquet()
         rows = reader.option("basePath", self._data).parquet(*(f"{self._data}/{folder}" for folder in folders))
-        if self._split_by:
-            rows = rows.withColumn(self._split_by, _decode(rows[self._split_by]))
+        if version.split_by:
+            rows = rows.withColumn(version.split_by, _decode(rows[version.split_by]))
         return rows.select(*schema.names)
 
-    def _parts(self, write: str) -> list[str]:
-        if not self._split_by:
+    def _parts(self, write: str, split_by: str | None) -> list[str]:
+        if not split_by:
             return [write]
         names = Folder(self._spark, f"{self._data}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self._split_by}=")]
+        return [f"{write}/{name}" for name in names if name.startswith(f"{split_by}=")]
 
     def _commit(
         self,
@@ -164,10 +169,11 @@ class StoredTable:
         else:
             writer = rows.write
         writer.options(**self._write_options).parquet(f"{self._data}/{write}")
-        written = self._parts(write)
+        written = self._parts(write, self._split_by)
         version = Version(
             number=previous.number + 1 if previous else 1,
             schema=rows.schema.jsonValue(),
+            split_by=self._split_by,
             folders=[*kept, *written],
             appended=written if is_append else [],
             notes=dict(notes or {}),

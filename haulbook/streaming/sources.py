@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.sources.conform import require_columns
 from haulbook.sources.filesystem import Folder
 from haulbook.sources.readers import CATALOG_PREFIX, DataLocation, locate, read_table
 from haulbook.sources.schemas import Table
@@ -19,7 +20,15 @@ MAX_FILES_PER_BATCH = 10_000
 def follow_folder(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in a folder, now and later, read against the table's declared schema."""
+    """The Parquet files that land in a folder, now and later, read against the table's declared schema.
+
+    Files that are there already must have the declared columns, which would otherwise be read as nulls.
+    """
+    landing = Folder(spark, folder)
+    if not landing.exists():
+        raise NotADirectoryError(f"{table.name} can only be followed in a folder, which {folder} is not")
+    if any(not name.startswith(("_", ".")) for name in landing.names()):
+        require_columns(spark.read.parquet(folder), table.columns, table.name)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
