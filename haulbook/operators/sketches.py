@@ -1,6 +1,5 @@
 """Approximate profiles from one scan, which shuffle fixed-size sketches instead of rows."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,9 @@ LOG2_DISTINCT_ENTRIES = 14
 # A quantile is off by at most 1/2000 of its group's rows.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A frequent-items sketch that tracks this many products miscounts by under 0.05% of all rows.
-TRACKED_PRODUCTS = 6000
+# Sketches that track so many products and pass on so many leaders miscount by under 0.07% of all rows.
+TRACKED_PRODUCTS = 12_000
+LEADING_PRODUCTS = 2500
 # Sketches of the input splits are merged in this many tasks first, so that no task merges them all.
 MERGE_FAN_IN = 256
 
@@ -70,16 +70,20 @@ def approx_frequent_products(charges: DataFrame, share: float = 0.01, margin: fl
 
     So that none is missed, products estimated up to ``margin`` below that share are listed too.
     """
-    cutoff = share - margin
-    return (
+    leaders = (
         _with_merge_group(charges.where("product_id IS NOT NULL"))
         .groupBy("merge_group")
         .agg(
-            F.count("*").alias("total_rows"),
-            F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"),
+            F.count("*").alias("group_rows"),
+            F.expr(f"approx_top_k(product_id, {LEADING_PRODUCTS}, {TRACKED_PRODUCTS}) AS leaders"),
         )
-        .agg(unit_sum("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"))
-        .select("total_rows", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cutoff)}))"))
-        .where(F.col("count") >= cutoff * F.col("total_rows"))
-        .selectExpr("item AS product_id", "count AS estimated_rows", "total_rows")
+        .select("group_rows", F.posexplode_outer("leaders").alias("place", "leader"))
+    )
+    # Each merge group's row count travels with its first leader. The window sees only leaders, a fixed number.
+    products = leaders.groupBy(F.col("leader.item").alias("product_id")).agg(
+        unit_sum("leader.count", "estimated_rows"), unit_sum("group_rows", where="coalesce(place, 0) = 0")
+    )
+    return (
+        products.select("product_id", "estimated_rows", F.sum("group_rows").over(Window.partitionBy()).alias("total_rows"))
+        .where(F.col("estimated_rows") >= (share - margin) * F.col("total_rows"))
     )
