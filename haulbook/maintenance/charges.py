@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.layout import CHARGE_KEY, LINE_KEY
 from haulbook.maintenance.keyed import KeyedTable
-from haulbook.operators.feed import prepare_charges
+from haulbook.operators.feed import drop_soft_deleted, with_fiscal_period
 from haulbook.operators.groups import latest_per_key
 from haulbook.operators.joins import join_lookup
-from haulbook.sources.schemas import CHARGE_FEED, CHARGES
+from haulbook.sources.schemas import CHARGES, REPORT_CHARGES
 from haulbook.sources.stored import StoredTable
+from haulbook.sources.workspace import materialize
 
 
 class ChargeStore:
@@ -20,38 +21,45 @@ class ChargeStore:
     an older change from reviving a deleted charge.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
         self._copy = StoredTable(spark, f"{location}/copy")
         self._changes = KeyedTable(spark, f"{location}/changes", CHARGE_KEY, "change_id")
-        self._calendar = calendar
-        self._config = config
+
+    def exists(self) -> bool:
+        return self._copy.version() is not None
 
     def initialize(self, charges: DataFrame) -> None:
         """Store the working copy, unless an earlier run has."""
-        if self._copy.version() is None:
+        if not self.exists():
             self._copy.replace(charges.select(*CHARGES.columns))
 
-    def merge(self, feed: DataFrame) -> None:
+    def merge(self, feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> None:
         """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
-        self._changes.upsert(latest_per_key(feed.select(*CHARGE_FEED.columns), CHARGE_KEY, "change_id"))
+        deciding = with_fiscal_period(latest_per_key(feed, CHARGE_KEY, "change_id"), calendar, config)
+        self._changes.upsert(deciding.select("change_id", "delete_ind", *CHARGES.columns))
 
     def version(self) -> int:
         """A number that grows with every merge; 0 for the bare working copy."""
         return self._changes.version()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The charges as of a version, or of the latest."""
-        version = self.version() if version is None else version
-        copy = self._copy.read()
+    def read(self) -> DataFrame:
+        """The charges with all changes applied."""
+        return self._overlaid(self._copy.read(), self.version())
+
+    def changed_lines(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The report's columns of all charges of the delivery lines that changed, at each of two versions.
+
+        The working copy is scanned once, and only the rows of those lines leave the scan.
+        """
+        lines = materialize(self._changes.table.appended_since(since).select(*LINE_KEY).distinct(), "changed-lines")
+        copied = self._copy.read().select(*REPORT_CHARGES.columns, "charge_name")
+        copied = materialize(join_lookup(copied, lines, LINE_KEY, "left_semi"), "changed-charges")
+        return self._overlaid(copied, since, lines), self._overlaid(copied, until, lines)
+
+    def _overlaid(self, copied: DataFrame, version: int, lines: DataFrame | None = None) -> DataFrame:
         if version == 0:
-            return copy
-        changes = self._changes.read(version)
-        untouched = join_lookup(copy, changes.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
-        return untouched.unionByName(prepare_charges(changes, self._calendar, self._config).drop("change_id"))
-
-    def lines_changed_since(self, version: int) -> DataFrame:
-        """The distinct delivery lines for which a change arrived after the given version."""
-        return self._changes.table.appended_since(version).select(*LINE_KEY).distinct()
+            return copied
+        changes = self._changes.read(version, among=lines)
+        untouched = join_lookup(copied, changes.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
+        return untouched.unionByName(drop_soft_deleted(changes).select(*copied.columns))

@@ -38,12 +38,13 @@ class KeyedTable:
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows as of a version, or of the latest.
 
-        ``among`` keeps only the keys that occur there, and does so before anything is shuffled.
+        Given ``among``, only rows that match it in the key columns that it has are kept, before any shuffle.
         """
-        version = version or self.version()
+        version = self.version() if version is None else version
         rows = self.table.read(version)
         if among is not None:
-            rows = join_lookup(rows, among.select(*self.keys), self.keys, "left_semi", null_safe=True)
+            shared = [key for key in self.keys if key in among.columns]
+            rows = join_lookup(rows, among.select(*shared), shared, "left_semi", null_safe=True)
         if len(self.table.version(version).folders) == 1:
             return rows
         return latest_per_key(rows, self.keys, self.order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Collection
 from dataclasses import fields, replace
 from functools import cached_property
@@ -11,19 +12,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
+from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
 from haulbook.functions.fiscal import rolling_quarter_offset
 from haulbook.functions.measures import greatest_value, unit_sum
-from haulbook.layout import ITEM_MEASURES, LINE_KEY, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
+from haulbook.layout import ITEM_MEASURES, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.keyed import KeyedTable
 from haulbook.operators.enrich import Lookups, classify_items
 from haulbook.operators.feed import with_rolling_quarter
-from haulbook.operators.joins import join_lookup
 from haulbook.operators.pivot import delivery_items, per_item
 from haulbook.operators.report import report_lines, retail_pickup_units, sum_measures
 from haulbook.operators.scope import in_rolling_quarters, scope_charges
 from haulbook.operators.summaries import stack, stack_metrics
+from haulbook.sources.sizes import input_bytes
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.workspace import materialize
 
@@ -39,11 +40,19 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 class SourceVersion(NamedTuple):
-    """The state of a stored source that a report reflects."""
+    """The state of a source that a report reflects."""
 
-    location: str
+    name: str
     number: int
 
+    @classmethod
+    def of(cls, source: DataFrame | ChargeStore) -> SourceVersion:
+        """A plain table is known by its files' names and total size; one without files is never the same twice."""
+        if isinstance(source, ChargeStore):
+            return cls(source.location, source.version())
+        files = sorted(source.inputFiles())
+        return cls(_digest(files, input_bytes(source)) if files else uuid.uuid4().hex, 0)
+
 
 class StoredReport:
     """A stored report that follows its source.
@@ -79,21 +88,17 @@ class StoredReport:
 
     def rebuild(self, charges: DataFrame) -> None:
         """Replace the whole report by that of the charges, in the window of their stored quarter offsets."""
-        self._rebuild(charges, source=None, as_of=None)
+        self._rebuild(charges, SourceVersion.of(charges), as_of=None)
 
     def refresh(self, store: ChargeStore) -> None:
         """Catch up with the changes merged into the store, restating only the quarters that they alter."""
-        source, as_of = SourceVersion(store.location, store.version()), self._rolled_to()
+        source, as_of = SourceVersion.of(store), self._rolled_to()
         reflected = self._reflected_version(source)
         if reflected is None:
-            self._rebuild(store.read(source.number), source, as_of)
+            self._rebuild(store.read(), source, as_of)
         elif reflected != source.number:
-            changed = store.lines_changed_since(reflected)
-            before, after = (
-                self._items(join_lookup(store.read(number), changed, LINE_KEY, "left_semi"), as_of)
-                for number in (reflected, source.number)
-            )
-            self._apply(before, after, self._notes(source, as_of))
+            before, after = store.changed_lines(reflected, source.number)
+            self._apply(self._items(before, as_of), self._items(after, as_of), self._notes(source, as_of))
 
     def follow(self, items: KeyedTable) -> None:
         """Catch up with a table of delivery items whose later upserts supersede its earlier ones."""
@@ -108,21 +113,18 @@ class StoredReport:
     def roll(self, charges: DataFrame | ChargeStore, as_of: FiscalQuarter) -> None:
         """End the window at ``as_of``, by the charges' fiscal labels rather than their stored offsets.
 
-        The quarters that gain or lose a charge are restated, and all others keep their files. Given a store,
-        the report is refreshed first and can go on following it.
+        The quarters that gain or lose a charge are restated, and all others keep their files.
         """
-        source = None
-        if isinstance(charges, ChargeStore):
-            self.refresh(charges)
-            source, charges = SourceVersion(charges.location, charges.version()), charges.read()
-        if self._stored_notes().get("basis") != self._basis:
-            self._rebuild(charges, source, as_of)
+        source = SourceVersion.of(charges)
+        rows = charges.read() if isinstance(charges, ChargeStore) else charges
+        if self._reflected_version(source) != source.number:
+            self._rebuild(rows, source, as_of)
         elif self._rolled_to() != as_of:
-            quarters = self._quarters_crossed(charges, self._rolled_to(), as_of)
-            items = self._items(charges, as_of).where(_in_quarters(quarters))
-            self.table.replace_parts(self._summarize(items, charges), quarters, self._notes(source, as_of))
+            quarters = quarters_crossed(rows, self._config.scope, self._rolled_to(), as_of)
+            items = self._items(rows, as_of).where(_in_quarters(quarters))
+            self.table.replace_parts(self._summarize(items, rows), quarters, self._notes(source, as_of))
 
-    def _rebuild(self, charges: DataFrame, source: SourceVersion | None, as_of: FiscalQuarter | None) -> None:
+    def _rebuild(self, charges: DataFrame, source: SourceVersion, as_of: FiscalQuarter | None) -> None:
         self.table.replace(self._summarize(self._items(charges, as_of), charges), self._notes(source, as_of))
 
     def _items(self, charges: DataFrame, as_of: FiscalQuarter | None) -> DataFrame:
@@ -136,8 +138,8 @@ class StoredReport:
         return sum_measures(lines, REPORT_KEY, retail_pickup_units(), unit_sum("line_count"))
 
     def _apply(self, before: DataFrame, after: DataFrame, notes: dict) -> None:
-        retracted = before.withColumns({"line_count": F.lit(-1), **{name: F.expr(f"-{name}") for name in ITEM_MEASURES}})
-        signed = retracted.unionByName(after.withColumn("line_count", F.lit(1)))
+        retracted = before.withColumns({name: F.expr(f"-{name}") for name in ITEM_MEASURES})
+        signed = stack([retracted.withColumn("line_count", F.lit(-1)), after.withColumn("line_count", F.lit(1))])
         has_effect = " OR ".join(f"{name} <> 0" for name in (*REPORT_MEASURES, "line_count"))
         difference = materialize(self._summarize_signed(signed).where(has_effect), "report-changes")
         quarters = _quarter_labels(difference)
@@ -145,32 +147,6 @@ class StoredReport:
         restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
         self.table.replace_parts(restated.where("line_count > 0"), quarters, notes)
 
-    def _quarters_crossed(
-        self, charges: DataFrame, old: FiscalQuarter | None, new: FiscalQuarter
-    ) -> list[str | None]:
-        """The labels, before and after, of the items with a charge that is in just one of the two windows."""
-        scope = self._config.scope
-        if scope.quarters is None:
-            return []
-
-        def in_window(as_of: FiscalQuarter | None) -> Column:
-            offset = F.col("rolling_quarter")
-            if as_of:
-                offset = rolling_quarter_offset(F.col("fiscal_year"), F.col("fiscal_quarter"), as_of)
-            return in_rolling_quarters(offset, scope.quarters).eqNullSafe(True)
-
-        marked = (
-            scope_charges(charges, scope.over_all_time())
-            .withColumns({"was_in": in_window(old), "is_in": in_window(new)})
-            .where("was_in OR is_in")
-        )
-        # Wrapped in an array, a null label differs from having no charge in the window at all.
-        labels = [greatest_value(f"array({QUARTER})", f"{side}_label", where=side) for side in ("was_in", "is_in")]
-        items = per_item(marked, labels, [F.expr("bool_or(was_in <> is_in) AS crosses")]).where("crosses")
-        return _quarter_labels(
-            items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
-        )
-
     @cached_property
     def _basis(self) -> str:
         """A fingerprint of the lookups' content and of the settings, apart from the moving as-of values."""
@@ -181,9 +157,9 @@ class StoredReport:
         }
         sums = stack_metrics(hashed).agg(*(unit_sum("row_hash", name, f"label = '{name}'") for name in hashed))
         settings = replace(self._config, as_of=DEFAULT_CONFIG.as_of, as_of_date=DEFAULT_CONFIG.as_of_date)
-        return hashlib.sha256(repr((settings, tuple(sums.first()))).encode()).hexdigest()
+        return _digest(settings, tuple(sums.first()))
 
-    def _notes(self, source: SourceVersion | None, as_of: FiscalQuarter | None) -> dict:
+    def _notes(self, source: SourceVersion, as_of: FiscalQuarter | None) -> dict:
         return {"basis": self._basis, "source": source, "rolled_to": str(as_of) if as_of else None}
 
     def _stored_notes(self) -> dict:
@@ -197,10 +173,42 @@ class StoredReport:
     def _reflected_version(self, source: SourceVersion) -> int | None:
         """The version of this source from which the stored rows can be carried forward, if there is one."""
         notes = self._stored_notes()
-        if not notes.get("source") or notes["basis"] != self._basis:
+        if not notes or notes["basis"] != self._basis:
             return None
         stored = SourceVersion(*notes["source"])
-        return stored.number if stored.location == source.location and stored.number <= source.number else None
+        return stored.number if stored.name == source.name and stored.number <= source.number else None
+
+
+def quarters_crossed(
+    charges: DataFrame, scope: Scope, old: FiscalQuarter | None, new: FiscalQuarter
+) -> list[str | None]:
+    """The labels, before and after, of the items with a charge that is in just one of two windows.
+
+    The windows end at ``old`` and ``new``; without ``old``, the first is that of the stored offsets.
+    """
+    if scope.quarters is None:
+        return []
+
+    def in_window(as_of: FiscalQuarter | None) -> Column:
+        labels = F.col("fiscal_year"), F.col("fiscal_quarter")
+        offset = rolling_quarter_offset(*labels, as_of) if as_of else F.col("rolling_quarter")
+        return in_rolling_quarters(offset, scope.quarters).eqNullSafe(True)
+
+    marked = (
+        scope_charges(charges, scope.over_all_time())
+        .withColumns({"was_in": in_window(old), "is_in": in_window(new)})
+        .where("was_in OR is_in")
+    )
+    # Wrapped in an array, a null label differs from having no charge in the window at all.
+    labels = [greatest_value(f"array({QUARTER})", f"{side}_label", where=side) for side in ("was_in", "is_in")]
+    items = per_item(marked, labels, [F.expr("bool_or(was_in <> is_in) AS crosses")]).where("crosses")
+    return _quarter_labels(
+        items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
+    )
+
+
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()
 
 
 def _quarter_labels(df: DataFrame) -> list[str | None]:

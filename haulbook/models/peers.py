@@ -41,8 +41,8 @@ class PeerModel:
 
     def _overall_answer(self) -> Column:
         overall = self._answers_for(()).select("prediction", "confidence")
-        values = overall.first() or (None, None)
-        return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, overall.schema)))
+        values = zip(overall.first() or (None, None), overall.schema)
+        return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in values))
 
 
 def fit_commonest(training: DataFrame, label: str, feature_sets: FeatureSets, min_peers: int) -> PeerModel:

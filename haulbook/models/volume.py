@@ -76,7 +76,8 @@ def _with_forecast(series: DataFrame, region_count: int) -> DataFrame:
     )
 
     compared = "week < 0 AND last_year IS NOT NULL"
-    growth = F.coalesce(ratio(over_weeks("sum", "total", compared), over_weeks("sum", "last_year", compared)), F.lit(1.0))
+    now, year_before = (over_weeks("sum", volume, compared) for volume in ("total", "last_year"))
+    growth = F.coalesce(ratio(now, year_before), F.lit(1.0))
     # Counts vary by their mean through chance alone; only variance beyond that is a pattern worth repeating.
     season, variance = (over_weeks(aggregate, "last_year", "week >= 0") for aggregate in ("avg", "var_samp"))
     pattern_weight = F.greatest(1 - ratio(season, variance), F.lit(0.0))

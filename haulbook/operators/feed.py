@@ -33,7 +33,11 @@ def with_rolling_quarter(charges: DataFrame, as_of: FiscalQuarter) -> DataFrame:
     return charges.withColumn("rolling_quarter", offset)
 
 
+def with_fiscal_period(changes: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the four fiscal columns that the charge table has and the feed lacks."""
+    return with_rolling_quarter(attach_fiscal_calendar(changes, calendar, config.calendar_region), config.as_of)
+
+
 def prepare_charges(feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The active changes in the layout of the charge table, each with its ``change_id``."""
-    dated = attach_fiscal_calendar(drop_soft_deleted(feed), calendar, config.calendar_region)
-    return with_rolling_quarter(dated, config.as_of).select("change_id", *CHARGES.columns)
+    return with_fiscal_period(drop_soft_deleted(feed), calendar, config).select("change_id", *CHARGES.columns)

@@ -11,9 +11,9 @@ REPEAT_CHUNK = 10_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the greatest ``order``. Rows that tie in it must be copies of each other."""
-    values = F.struct(*without(df.columns, *keys))
-    latest = df.groupBy(*keys).agg(F.max_by(values, order).alias("_latest"))
+    """Each key's row with the greatest ``order``. The other columns settle a tie, so reruns agree."""
+    values = F.struct(order, *without(df.columns, *keys, order))
+    latest = df.groupBy(*keys).agg(F.max(values).alias("_latest"))
     return latest.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in df.columns))
 
 

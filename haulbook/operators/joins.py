@@ -3,32 +3,32 @@
 A side is broadcast only after its size has been checked. Beyond that size the join shuffles, and the rows of
 hot keys are spread over many tasks. The route taken never changes the result.
 
-The limits are session settings:
+Inputs under Spark's own ``spark.sql.autoBroadcastJoinThreshold`` are too small to be worth measuring or
+balancing. The other limits are session settings too:
 
 ``spark.haulbook.join.broadcastBytes``
     The largest side, by size on disk, that is broadcast.
 ``spark.haulbook.join.broadcastRows``
     The most rows that a computed side may have to be broadcast.
-``spark.haulbook.join.smallInputBytes``
-    A join whose inputs are no larger than this would fit in one task, and is left to Spark as it is.
 ``spark.haulbook.join.hotKeyRows``
     A key with about this many rows on one side is hot.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.sources.sizes import estimated_bytes, input_bytes
 from haulbook.sources.workspace import materialize
 
-DEFAULT_LIMITS = {
-    "broadcastBytes": 8 << 20,
-    "broadcastRows": 1_000_000,
-    "smallInputBytes": 16 << 20,
-    "hotKeyRows": 50_000,
-}
+BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "8m")
+BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
+HOT_KEY_ROWS = ("spark.haulbook.join.hotKeyRows", "20000")
+SMALL_INPUT_BYTES = ("spark.sql.autoBroadcastJoinThreshold", "10m")
+
 # The largest hot keys are spread. Any further key holds under 1/1000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
 # Keys are counted in a sample that catches a borderline hot key about this often.
@@ -53,12 +53,12 @@ def join_lookup(
     Spark's estimate for a joined or grouped lookup says little, so such a lookup is computed once and
     measured before any large input is shuffled for its sake. For the options, see ``balanced_join``.
     """
-    fits = _estimated_bytes(lookup) <= _limit(facts, "broadcastBytes")
-    if not fits and not has_small_input(facts, lookup):
+    fits = estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES)
+    if not fits and not _has_small_input(facts, lookup):
         lookup = materialize(lookup, "lookup")
         fits = (
-            _estimated_bytes(lookup) <= _limit(facts, "broadcastBytes")
-            and lookup.count() <= _limit(facts, "broadcastRows")
+            estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES)
+            and lookup.count() <= _limit(facts, BROADCAST_ROWS)
         )
     if fits:
         return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
@@ -89,19 +89,20 @@ def balanced_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"cannot balance a {how} join; choose from {', '.join(_JOIN_TYPES)}")
-    hot = None
-    if not has_small_input(left, *rights):
-        if not null_safe:
-            rights = [right.dropna(subset=list(on)) for right in rights]
-        searched = [] if unique_rights or how in _FILTERING_JOINS else rights
-        hot = _hot_keys([left if key_source is None else key_source, *searched], on)
+    if _has_small_input(left, *rights):
+        return _join_all(left, rights, on, how, null_safe)
+    if not null_safe:
+        rights = [right.dropna(subset=list(on)) for right in rights]
+    searched = [] if unique_rights or how in _FILTERING_JOINS else rights
+    hot = _hot_keys([left if key_source is None else key_source, *searched], on)
+    # Without the hints, Spark would take a few columns of a large table for a small side and broadcast them.
     if hot is None:
-        return reduce(lambda joined, right: equi_join(joined, right, on, how, null_safe), rights, left)
+        return _join_all(left, [right.hint("merge") for right in rights], on, how, null_safe)
 
     joined = _salted(left, 0, hot, on, row_key)
     for side, right in enumerate(rights, start=1):
         salted = _salted(right, side, hot, on).drop("_hot_side").withColumn("_matched", F.lit(True))
-        joined = equi_join(joined, salted, [*on, "_salt"], how, null_safe)
+        joined = equi_join(joined, salted.hint("merge"), [*on, "_salt"], how, null_safe)
         if how == "left":
             # A key that is hot on this side is sure to match, so a copy that met no row is surplus.
             joined = joined.where(f"_matched OR NOT (_hot_side <=> {side})")
@@ -118,27 +119,22 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
-def has_small_input(*frames: DataFrame) -> bool:
-    """Whether everything that the frames read would comfortably fit in a single task."""
-    return sum(map(_input_bytes, frames)) <= _limit(frames[0], "smallInputBytes")
-
-
-def _limit(df: DataFrame, name: str) -> int:
-    return int(df.sparkSession.conf.get(f"spark.haulbook.join.{name}", str(DEFAULT_LIMITS[name])))
-
-
-def _plan_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def _join_all(left: DataFrame, rights: Sequence[DataFrame], on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    return reduce(lambda joined, right: equi_join(joined, right, on, how, null_safe), rights, left)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Spark's upper estimate of the size: file sizes, multiplied across joins and not reduced by filters."""
-    return _plan_bytes(df._jdf.queryExecution().optimizedPlan())
+def _has_small_input(*frames: DataFrame) -> bool:
+    limit = _limit(frames[0], SMALL_INPUT_BYTES)
+    return all(input_bytes(df) <= limit for df in frames)
 
 
-def _input_bytes(df: DataFrame) -> int:
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
+def _limit(df: DataFrame, setting: tuple[str, str]) -> int:
+    """A setting's value, or else its default, as a number. Sizes may be written like ``64m`` or ``10MB``."""
+    text = df.sparkSession.conf.get(*setting)
+    match = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", text.strip().lower())
+    if not match:
+        raise ValueError(f"{setting[0]} must be a number or a size, not {text!r}")
+    return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
 
 
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None:
@@ -146,7 +142,7 @@ def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None
 
     The result is stored, because every side of the join must see the same list, even after a task retry.
     """
-    hot_rows = _limit(sides[0], "hotKeyRows")
+    hot_rows = _limit(sides[0], HOT_KEY_ROWS)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     max_salts = 8 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     samples = (

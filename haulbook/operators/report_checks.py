@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.functions.measures import amount_sum, unit_sum
-from haulbook.layout import LEG_ACCRUALS, QUARTER
-from haulbook.operators import source_checks
+from haulbook.functions.text import is_listed
+from haulbook.layout import LEG_ACCRUALS, LINE_KEY, QUARTER
+from haulbook.operators.groups import first_rows
 from haulbook.operators.hierarchy import legacy_members
 from haulbook.operators.lookup_checks import unknown_products
-from haulbook.operators.scope import scope_charges
-from haulbook.operators.summaries import count_rows, stack, stack_metrics
+from haulbook.operators.scope import in_scope, scope_charges
+from haulbook.operators.summaries import count_rows, stack
 
 # Report dimensions that the rules should always be able to derive.
 DERIVED_DIMENSIONS = ("ship_point_type", "shipment_mode", "channel")
 TOTAL_ACCRUAL = "accrual_cost_total_usd"
+# A delivery line should have one line-haul carrier, one accrual weight and one product.
+LINE_CHECKS = ("linehaul_carrier", "accrual_weight", "grain")
 
 
 def null_audit(report: DataFrame, columns: Sequence[str] = DERIVED_DIMENSIONS) -> DataFrame:
@@ -62,14 +65,33 @@ def report_conservation(items: DataFrame, lines: DataFrame, tolerance: Decimal =
     return totals.withColumn("conserved", F.expr("base_units = item_units") & same_cost)
 
 
-def item_level_offenders(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The offending delivery lines of each item-level validation, found in unscoped charges."""
-    costed = scope_charges(charges, config.scope.over_all_deliveries())
-    return {
-        "linehaul_carrier": source_checks.linehaul_carrier_conflicts(costed, config.legs),
-        "accrual_weight": source_checks.accrual_weight_conflicts(costed),
-        "grain": source_checks.grain_check(scope_charges(charges, config.scope)),
-    }
+def line_findings(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per delivery line of unscoped charges, whether it fails each line check, and its ``unexpected_charges``.
+
+    Telling whether values differ takes only their least and greatest, so all of this needs one scan and one
+    shuffle. Each check still looks at its own scope.
+    """
+    reported = in_scope(config.scope)
+    hauled_by = F.when(F.col("leg_type").isin(*config.legs.line_haul.codes), F.col("carrier_code"))
+    # The prefix makes a missing product a value of its own, as it is to the pivot.
+    product = F.when(reported, F.coalesce(F.concat(F.lit("="), "product_id"), F.lit("")))
+    compared = zip(LINE_CHECKS, (hauled_by, F.col("accrual_wt_kg"), product))
+    unexpected = reported & ~is_listed(F.col("charge_name"), [config.base_charge])
+    return (
+        scope_charges(charges, config.scope.over_all_deliveries())
+        .groupBy(*LINE_KEY)
+        .agg(
+            *((F.min(value) != F.max(value)).alias(check) for check, value in compared),
+            F.count_if(unexpected).alias("unexpected_charges"),
+        )
+    )
+
+
+def violation_samples(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The first offending delivery lines of each line check, beside that check's full count."""
+    offenders = line_findings(charges, config).unpivot(LINE_KEY, LINE_CHECKS, "check_name", "fails").where("fails")
+    samples = first_rows(offenders, ["check_name"], LINE_KEY, config.sample_limit, rank="sample_nr", size="offenders")
+    return samples.select("check_name", "sample_nr", *LINE_KEY, "offenders")
 
 
 def report_validation(
@@ -79,18 +101,16 @@ def report_validation(
 
     A failed check is a row like any other, so it never keeps the rest from running.
     """
-    names = source_checks.charge_name_check(scope_charges(charges, config.scope), config)
+    on_lines = line_findings(charges, config).agg(
+        unit_sum("unexpected_charges", "charge_name"), *(F.count_if(check).alias(check) for check in LINE_CHECKS)
+    )
     unknown = unknown_products(scope_charges(charges, config.scope.over_all_time()), legacy_members(members, config))
-    on_source = {
-        "charge_name": names.agg(unit_sum("cnt", "offenders", where="NOT expected")),
-        "product_match": count_rows(unknown, name="offenders"),
-        **{name: count_rows(lines, name="offenders") for name, lines in item_level_offenders(charges, config).items()},
-    }
     on_report = report.agg(
         F.count_if(reduce(or_, map(F.isnull, DERIVED_DIMENSIONS))).alias("null_dimensions"),
         F.count_if(_does_not_add_up(LEG_ACCRUALS, TOTAL_ACCRUAL, config.tolerance)).alias("additivity"),
     )
-    verdicts = stack([stack_metrics(on_source, "check_name"), on_report.unpivot([], None, "check_name", "offenders")])
+    counts = (on_lines, count_rows(unknown, name="product_match"), on_report)
+    verdicts = stack(row.unpivot([], None, "check_name", "offenders") for row in counts)
     return verdicts.withColumn("passed", F.col("offenders") == 0)
 
 

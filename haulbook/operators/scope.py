@@ -65,6 +65,11 @@ def scope_tests(scope: Scope) -> dict[str, Column]:
     return tests
 
 
+def in_scope(scope: Scope) -> Column:
+    """Whether a charge passes every test of the scope."""
+    return reduce(and_, scope_tests(scope).values())
+
+
 def scope_charges(charges: DataFrame, scope: Scope = REPORT_SCOPE) -> DataFrame:
-    """Keep the charges that pass every test of the scope."""
-    return charges.where(reduce(and_, scope_tests(scope).values()))
+    """Keep the charges in the scope."""
+    return charges.where(in_scope(scope))

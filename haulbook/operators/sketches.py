@@ -50,7 +50,8 @@ def approx_distinct_shipments(charges: DataFrame) -> DataFrame:
         .groupBy(QUARTER)
         .agg(*merged)
     )
-    levels = stack([quarters.withColumn("is_total", F.lit(False)), quarters.agg(F.lit(True).alias("is_total"), *merged)])
+    overall = quarters.agg(*merged).withColumn("is_total", F.lit(True))
+    levels = stack([quarters.withColumn("is_total", F.lit(False)), overall])
     estimates = (F.theta_sketch_estimate(name).alias(name) for name in counted)
     return levels.select("is_total", QUARTER, "charge_rows", *estimates)
 
@@ -84,6 +85,7 @@ def approx_frequent_products(charges: DataFrame, share: float = 0.01, margin: fl
         unit_sum("leader.count", "estimated_rows"), unit_sum("group_rows", where="coalesce(place, 0) = 0")
     )
     return (
-        products.select("product_id", "estimated_rows", F.sum("group_rows").over(Window.partitionBy()).alias("total_rows"))
+        products.withColumn("total_rows", F.sum("group_rows").over(Window.partitionBy()))
         .where(F.col("estimated_rows") >= (share - margin) * F.col("total_rows"))
+        .drop("group_rows")
     )

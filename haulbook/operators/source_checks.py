@@ -12,7 +12,6 @@ from haulbook.config import DEFAULT_CONFIG, LEGS, Legs, ReportConfig
 from haulbook.functions.measures import amount_sum, ratio, unit_sum
 from haulbook.functions.text import is_listed
 from haulbook.layout import AMOUNT_TYPE, CHARGE_KEY, ITEM_KEY, LINE_KEY
-from haulbook.operators.groups import first_rows
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.pivot import per_item
 from haulbook.operators.scope import filter_legs
@@ -24,7 +23,6 @@ from haulbook.operators.summaries import (
     repeated_keys,
     repeated_value_conflicts,
     sort_by_frequency,
-    stack_metrics,
 )
 
 # Columns that should be the same on every charge of an item.
@@ -69,13 +67,6 @@ def grain_check(charges: DataFrame) -> DataFrame:
     return repeated_keys(distinct_values(charges, ITEM_KEY), LINE_KEY)
 
 
-def violation_samples(offenders: Mapping[str, DataFrame], limit: int) -> DataFrame:
-    """The first offending delivery lines of each named check, beside that check's full count."""
-    lines = stack_metrics({name: df.select(*LINE_KEY) for name, df in offenders.items()}, "check_name")
-    samples = first_rows(lines, ["check_name"], LINE_KEY, limit, rank="sample_nr", size="offenders")
-    return samples.select("check_name", "sample_nr", *LINE_KEY, "offenders")
-
-
 def reporting_flag_loss(charges: DataFrame) -> DataFrame:
     """Items whose units would be lost or doubled by summing quantity over the rows with the reporting flag."""
     flagged = "reporting_flag = 'Y'"

@@ -46,8 +46,7 @@ def grain_check(spark: SparkSession, data: DataLocation, config: ReportConfig =
 
 def violation_samples(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """A repeatable short list of offenders for each item-level validation, beside its full count."""
-    offenders = report_checks.item_level_offenders(scan_charges(spark, data), config)
-    return source_checks.violation_samples(offenders, config.sample_limit)
+    return report_checks.violation_samples(scan_charges(spark, data, "charge_name"), config)
 
 
 def reporting_flag_loss(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -26,8 +26,8 @@ from haulbook.plans.items_sql import (
 from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL, MEASURE_SUMS
 
 
-def _records(record_type: str, *columns: str) -> str:
-    return f"(SELECT delivery_id, item_nr, {', '.join(columns)} FROM legacy_records WHERE record_type = '{record_type}')"
+def _records(kind: str, *columns: str) -> str:
+    return f"(SELECT delivery_id, item_nr, {', '.join(columns)} FROM legacy_records WHERE record_type = '{kind}')"
 
 
 def _totals(side: str, keys: str, rows: str) -> str:

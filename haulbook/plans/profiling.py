@@ -45,7 +45,7 @@ def completeness_by_leg(spark: SparkSession, data: DataLocation, config: ReportC
 
 
 def fuel_detail_profile(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How well the fuel columns are filled, to judge whether they could replace the zero surcharge."""
+    """How well the fuel columns are filled, to tell whether they could replace the zero surcharge."""
     return profiles.fuel_detail_profile(scoped_charges(spark, data, config.scope, *FUEL_COLUMNS))
 
 

@@ -5,7 +5,8 @@ from haulbook.plans.items_sql import ANY_COSTING, BOTH_WAYS, REPORTED, amount, c
 
 IS_PROXY_CANDIDATE = "starts_with(deployment_mix, 'INTERNATIONAL_FD_BULK')"
 MEASURE_SUMS = ", ".join([units("delivery_units"), *map(amount, AMOUNTS)])
-PICKUP_SUM = units("delivery_units", "retail_pickup_units", "ship_point_type = 'RETAIL STORE' AND pickup_category <> '$NA'")
+IS_PICKUP = "ship_point_type = 'RETAIL STORE' AND pickup_category <> '$NA'"
+PICKUP_SUM = units("delivery_units", "retail_pickup_units", IS_PICKUP)
 
 
 def report_of(charges: str) -> str:

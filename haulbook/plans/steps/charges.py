@@ -65,8 +65,8 @@ def drop_soft_deleted(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def attach_fiscal_calendar(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The corporate fiscal labels of each change's ship date."""
-    tables = readers.read_tables(spark, data, CHARGE_FEED.only("change_id", "ship_date"), FISCAL_CALENDAR)
-    dated = feed.attach_fiscal_calendar(tables["charge_feed"], tables["fiscal_calendar"], DEFAULT_CONFIG.calendar_region)
+    changes, calendar = readers.read_tables(spark, data, CHARGE_FEED, FISCAL_CALENDAR).values()
+    dated = feed.attach_fiscal_calendar(changes, calendar, DEFAULT_CONFIG.calendar_region)
     return dated.select("change_id", "ship_date", *feed.FISCAL_LABELS)
 
 
@@ -137,5 +137,5 @@ def limit_violations(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def stack_metrics(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The row count of each table that grows with shipments."""
-    tables = readers.read_tables(spark, data, *(table.only(*LINE_KEY) for table in (CHARGES, CHARGE_FEED, LEGACY_RECORDS)))
+    tables = readers.read_tables(spark, data, CHARGES, CHARGE_FEED, LEGACY_RECORDS)
     return summaries.stack_metrics({name: summaries.count_rows(rows) for name, rows in tables.items()})

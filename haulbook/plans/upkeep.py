@@ -11,8 +11,7 @@ from haulbook.maintenance import report
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.operators.feed import prepare_charges
 from haulbook.plans.inputs import REPORT_TABLES, Inputs
-from haulbook.sources.filesystem import Folder
-from haulbook.sources.readers import DataLocation, read_table
+from haulbook.sources.readers import DataLocation
 from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, LOOKUP_TABLES
 from haulbook.sources.views import passthrough_view
 from haulbook.sources.workspace import scratch_folder
@@ -37,9 +36,9 @@ def merge_charge_feed(
     The first run makes the copy; each further run on the same ``output`` takes in another batch of the feed.
     """
     inputs = Inputs(spark, data, config, CHARGES, CHARGE_FEED, FISCAL_CALENDAR)
-    store = ChargeStore(spark, output or scratch_folder(spark, "charges"), inputs["fiscal_calendar"], config)
+    store = ChargeStore(spark, output or scratch_folder(spark, "charges"))
     store.initialize(inputs["charges"])
-    store.merge(inputs["charge_feed"])
+    store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
     return store.read()
 
 
@@ -61,12 +60,12 @@ def refresh_report(
     """
     output = output or scratch_folder(spark, "report")
     inputs = Inputs(spark, data, config, CHARGES, CHARGE_FEED, *LOOKUP_TABLES)
-    store = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}", inputs["fiscal_calendar"], config)
+    store = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}")
     stored = report.StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
     store.initialize(inputs["charges"])
     if not stored.exists():
         stored.refresh(store)
-    store.merge(inputs["charge_feed"])
+    store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
     stored.refresh(store)
     return stored.read()
 
@@ -85,11 +84,8 @@ def roll_report_window(
     output = output or scratch_folder(spark, "report")
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
     stored = report.StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
-    source = inputs["charges"]
+    store = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}")
     if not stored.exists():
-        stored.rebuild(source)
-    elif Folder(spark, f"{output}/{REPORT_CHARGES_FOLDER}").exists():
-        calendar = read_table(spark, data, FISCAL_CALENDAR)
-        source = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}", calendar, config)
-    stored.roll(source, to_quarter or config.as_of.shift(1))
+        stored.rebuild(inputs["charges"])
+    stored.roll(store if store.exists() else inputs["charges"], to_quarter or config.as_of.shift(1))
     return stored.read()

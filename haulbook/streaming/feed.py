@@ -31,8 +31,8 @@ class LatestChangeStream:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in a stream of changes."""
-        states = feed.select(
-            *CHARGE_KEY, "change_id", is_deleted().alias("deleted"), "carrier_code", "rated_cost_usd", "accrual_cost_usd"
+        states = feed.withColumn("deleted", is_deleted()).select(
+            *CHARGE_KEY, "change_id", "deleted", "carrier_code", "rated_cost_usd", "accrual_cost_usd"
         )
 
         def store(batch: DataFrame, _batch_id: int) -> None:

@@ -15,6 +15,8 @@ REPLAY_BATCHES = 3
 STAGED_FILES_PER_BATCH = 4
 # About a terabyte of ordinary Parquet files; a larger backlog takes more batches.
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark skips a file that lands with a time stamp more than a week old.
+ANY_FILE_AGE = "36500d"
 
 
 def follow_folder(
@@ -29,7 +31,8 @@ def follow_folder(
         raise NotADirectoryError(f"{table.name} can only be followed in a folder, which {folder} is not")
     if any(not name.startswith(("_", ".")) for name in landing.names()):
         require_columns(spark.read.parquet(folder), table.columns, table.name)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
 
 
 def replay_table(

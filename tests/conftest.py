@@ -52,7 +52,6 @@ def as_if_huge(settings):
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.haulbook.join.broadcastBytes": 0,
-            "spark.haulbook.join.smallInputBytes": 0,
             "spark.haulbook.join.hotKeyRows": 20,
         }
     )

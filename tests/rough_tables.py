@@ -75,12 +75,12 @@ def rough_tables(seed: int) -> dict[str, list[dict]]:
     charges = [row for line in lines for row in _charges_of(rng, line, rng.randint(1, 5))]
     charges += _charges_of(rng, lines[4], 500) + rng.sample(charges, 100) + [charges[0]] * 300
     rng.shuffle(charges)
-    odd_day = {"cal_date": date(2027, 1, 1), "calendar_region": "AMR"}
+    odd_labels = {"fiscal_year": "FY", "fiscal_quarter": "Q9", "fiscal_qtr_year": ""}
     return {
         "charges": charges,
         "charge_feed": _feed(rng, charges, lines),
         "legacy_records": _legacy_records(rng, charges),
-        "fiscal_calendar": [*calendar(), {**odd_day, "fiscal_year": "FY", "fiscal_quarter": "Q9", "fiscal_qtr_year": ""}],
+        "fiscal_calendar": [*calendar(), {"cal_date": date(2027, 1, 1), "calendar_region": "AMR", **odd_labels}],
         **_lookups(rng),
     }
 
@@ -145,7 +145,8 @@ def _legacy_records(rng: random.Random, charges: list[dict]) -> list[dict]:
 def _lookups(rng: random.Random) -> dict[str, list[dict]]:
     models, hierarchies = ["CURRENT", "LEGACY"], ["PRD"] * 8 + ["GEO", None]
     sites = {"master_type": ["DIRECT", *SITE_TYPES], "origin_kind": ["STORE", "DC", None], "channel_desc": CHANNELS}
-    definition = {"group_owner": ["finance"] * 8 + ["sales"], "hierarchy": hierarchies, "category": ["all"] * 8 + [None]}
+    owners, categories = ["finance"] * 8 + ["sales"], ["all"] * 8 + [None]
+    definition = {"group_owner": owners, "hierarchy": hierarchies, "category": categories}
     named = [*zip(GROUP_CODES, GROUP_NAMES), ("G0", "PRD_Second_Name"), (None, "PRD_Lost")]
     return {
         "group_members": _rows(

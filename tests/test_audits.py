@@ -37,7 +37,8 @@ def test_each_validation_finds_its_own_fault_and_the_verdicts_are_stored(spark,
 
 
 def test_additivity_tolerates_exactly_one_cent(spark, tables):
-    rows = [charge(delivery_id=cost, po_type=cost, leg_type="XX", accrual_cost_usd=cost) for cost in ("0.01", "-0.0101")]
+    costs = ("0.01", "-0.0101")
+    rows = [charge(delivery_id=cost, po_type=cost, leg_type="XX", accrual_cost_usd=cost) for cost in costs]
     assert rows_of(audits.additivity_check(spark, tables(charges=rows))) == [(1,)]
 
 
@@ -60,7 +61,9 @@ def test_final_leg_verdicts(spark, tables):
 
 
 def test_age_bands_include_their_bounds(spark, tables):
-    expected = {-1: "future", 0: "0_30", 30: "0_30", 31: "31_90", 90: "31_90", 91: "91_180", 180: "91_180", 181: "over_180"}
+    expected = {
+        -1: "future", 0: "0_30", 30: "0_30", 31: "31_90", 90: "31_90", 91: "91_180", 180: "91_180", 181: "over_180",
+    }
     rows = [
         charge(carrier_code=str(age), ship_date=date(2026, 7, 19) - timedelta(age), accrual_cost_usd=None)
         for age in expected

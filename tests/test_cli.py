@@ -69,7 +69,7 @@ def test_following_picks_up_files_that_landed_since_the_last_run(spark, tmp_path
 
 def test_drift_is_reported_and_a_lost_column_is_named(tmp_path, capsys):
     layouts = {"old": REPORT_CHARGES.columns, "new": (*REPORT_CHARGES.columns, "remark"), "bad": ("delivery_id",)}
-    old, new, bad = (write_file(tmp_path / name, CHARGES.only(*columns).schema, []) for name, columns in layouts.items())
+    old, new, bad = (write_file(tmp_path / name, CHARGES.only(*kept).schema, []) for name, kept in layouts.items())
     assert main(["drift", old, new]) == 0
     assert capsys.readouterr().out == "added: remark; removed: none\n"
     assert main(["drift", old, bad]) == 2

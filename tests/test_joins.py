@@ -30,7 +30,8 @@ def largest_task_share(df) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_keys_on_either_side_change_no_result(spark, as_if_huge, how, null_safe):
     left = keyed(spark, "l", {("left", 1): 90, ("right", 1): 2, ("both", 1): 25, ("alone", 1): 40, (None, 1): 30})
-    right = keyed(spark, "r", {("left", 1): 2, ("right", 1): 90, ("both", 1): 30, ("unused", 1): 40, (None, 1): 35}, "int")
+    right_counts = {("left", 1): 2, ("right", 1): 90, ("both", 1): 30, ("unused", 1): 40, (None, 1): 35}
+    right = keyed(spark, "r", right_counts, key_type="int")
     balanced = balanced_join(left, [right], KEYS, how, null_safe=null_safe)
     plain = equi_join(left, right, KEYS, how, null_safe)
     assert "_salt" in plan_of(balanced)
@@ -72,12 +73,12 @@ def test_without_hot_keys_nothing_is_salted(spark, as_if_huge):
 def test_a_lookup_is_broadcast_only_within_the_limits(spark, settings):
     facts, lookup = keyed(spark, "l", {}), keyed(spark, "r", {})
     computed = lookup.join(keyed(spark, "s", {}), KEYS)
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.haulbook.join.smallInputBytes": 0})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
     def is_broadcast(side) -> bool:
         return bool(plan_nodes(join_lookup(facts, side, KEYS), "BroadcastHashJoin"))
 
-    settings({"spark.haulbook.join.broadcastBytes": 50_000})
+    settings({"spark.haulbook.join.broadcastBytes": "50k"})
     assert is_broadcast(lookup) and is_broadcast(computed)
     settings({"spark.haulbook.join.broadcastRows": 5})
     assert not is_broadcast(computed)

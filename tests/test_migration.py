@@ -120,13 +120,15 @@ def test_lost_cost_is_explained_too(spark):
 
 
 def test_no_gap_has_no_causes(spark):
-    assert rows_of(find_causes(spark, grid_of_lines(), grid_of_lines()), "cause", "gap_share") == [("everything else", None)]
+    causes = find_causes(spark, grid_of_lines(), grid_of_lines())
+    assert rows_of(causes, "cause", "gap_share") == [("everything else", None)]
     assert rows_of(find_causes(spark, [], [])) == []
 
 
 def test_a_few_causes_explain_most_of_the_gap_between_the_reports(spark, sample_data):
     *causes, remainder = migration.reconciliation_root_causes(spark, sample_data).orderBy("cause_nr").collect()
-    ((gap,),) = sql_rows(sample_data, f"SELECT sum(new_accrual_usd) - sum(old_accrual_usd) FROM ({COMPARE_BY_QUARTER_SQL})")
+    whole_gap = f"SELECT sum(new_accrual_usd) - sum(old_accrual_usd) FROM ({COMPARE_BY_QUARTER_SQL})"
+    ((gap,),) = sql_rows(sample_data, whole_gap)
     assert sum(row.gap_usd for row in causes) + remainder.gap_usd == gap
     assert remainder.cumulative_share == pytest.approx(1)
     assert abs(remainder.gap_share) < 0.25

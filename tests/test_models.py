@@ -12,7 +12,8 @@ from haulbook.plans.items_sql import ALL_TIME, DELIVERY_ITEMS_SQL, ITEM, REPORTE
 from tests.builders import charge, in_quarter
 from tests.comparisons import assert_matches_sql, rows_of, sql_rows
 
-FINAL_LEGS = f"(SELECT *, nullif(upper(trim(carrier_type, ' ')), '') AS known_type FROM {REPORTED} WHERE leg_type = 'FL')"
+KNOWN_TYPE = "nullif(upper(trim(carrier_type, ' ')), '')"
+FINAL_LEGS = f"(SELECT *, {KNOWN_TYPE} AS known_type FROM {REPORTED} WHERE leg_type = 'FL')"
 CLOSED = in_quarter(-1)
 
 
@@ -63,7 +64,8 @@ def test_every_row_outside_training_is_scored_once(spark, rough_data):
     assert_matches_sql(
         estimates.final_carrier_type_inference(spark, rough_data).where("predicted_type <> ''").drop("predicted_type"),
         rough_data,
-        "SELECT delivery_id, item_nr, charge_name, carrier_code, if(known_type IS NULL, 'blank', 'held_out') AS row_kind,"
+        "SELECT delivery_id, item_nr, charge_name, carrier_code,"
+        " if(known_type IS NULL, 'blank', 'held_out') AS row_kind,"
         f" known_type FROM {FINAL_LEGS} WHERE known_type IS NULL OR rolling_quarter = 0",
     )
     sites = estimates.ship_point_type_inference(spark, rough_data)
@@ -84,12 +86,14 @@ def test_accruals_follow_their_carrier_despite_outliers_and_fall_back_for_a_new_
     ]
     scored = [charge(item_nr=n, carrier_code=code, rated_cost_usd=100) for n, code in enumerate(("C1", None, "NEW"))]
     result = estimates.pending_accrual_estimate(spark, tables(charges=[*training, *scored * 50])).distinct()
-    assert [cost for _, cost in rows_of(result, "item_nr", "estimated_accrual_usd")] == pytest.approx([120, 50, 120], rel=0.002)
+    costs = [cost for _, cost in rows_of(result, "item_nr", "estimated_accrual_usd")]
+    assert costs == pytest.approx([120, 50, 120], rel=0.002)
 
 
 def test_held_out_types_and_site_codes_are_not_learned_from(spark, tables):
     training = [charge(item_nr=number, **CLOSED) for number in range(2)]
-    scored = [charge(item_nr=10 + n, carrier_type="parcel ", ship_point="R1", ship_point_type_raw=None) for n in range(9)]
+    from_store = {"carrier_type": "parcel ", "ship_point": "R1", "ship_point_type_raw": None}
+    scored = [charge(item_nr=number, **from_store) for number in range(10, 19)]
     data = tables(charges=training + scored)
     carriers = estimates.final_carrier_type_inference(spark, data)
     assert set(rows_of(carriers, "known_type", "predicted_type")) == {("PARCEL", "BULK")}

@@ -30,12 +30,12 @@ def test_the_report_scans_the_charges_once_with_its_filters_and_columns_pushed_d
     (scan,) = scans_of(reports.freight_report(spark, sample_data), "charges")
     assert columns_read(scan) == set(REPORT_CHARGES.columns)
     pushed = re.search(r"PushedFilters: .*", scan)[0]
-    for test in ("EqualTo(costed_flag,Y)", "EqualTo(direction,OB)", "Not(In(delivery_type", "OrEqual(rolling_quarter,-5)"):
-        assert test in pushed
+    assert "EqualTo(costed_flag,Y)" in pushed and "EqualTo(direction,OB)" in pushed
+    assert "Not(In(delivery_type" in pushed and "GreaterThanOrEqual(rolling_quarter,-5)" in pushed
 
 
 def test_a_large_report_shuffles_only_for_the_pivot_and_the_sums(spark, sample_data, settings):
-    settings({"spark.haulbook.join.smallInputBytes": 0})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     report = reports.freight_report(spark, sample_data)
     assert len(plan_nodes(report, "Exchange")) == 2
     assert len(shuffles_on(report, "delivery_id")) == 1
@@ -54,7 +54,7 @@ def test_the_pivot_combines_charges_before_its_only_shuffle(spark, sample_data):
 
 
 def test_legacy_records_are_shuffled_once_per_type(spark, sample_data, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.haulbook.join.smallInputBytes": 0})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert len(plan_nodes(migration.legacy_items(spark, sample_data), "Exchange")) == 4
 
 

@@ -29,7 +29,8 @@ def test_two_legs_without_reporting_flag_or_accrual_make_one_item(spark, tables)
 
 def test_a_repeated_charge_adds_weight_and_cost_but_not_units(spark, tables):
     result = items.delivery_items(spark, tables(charges=[charge(accrual_wt_kg=3)] * 2))
-    assert rows_of(result, "delivery_units", "accrual_wt_kg", "rated_wt_fl_kg", "accrual_cost_fl_usd") == [(5, 3, 4, 20)]
+    shown = ("delivery_units", "accrual_wt_kg", "rated_wt_fl_kg", "accrual_cost_fl_usd")
+    assert rows_of(result, *shown) == [(5, 3, 4, 20)]
 
 
 def test_later_line_haul_has_cost_but_no_carrier_and_unknown_legs_count_only_in_the_total(spark, tables):
@@ -68,7 +69,7 @@ def test_a_repeated_lookup_key_doubles_the_measures(spark, tables):
 
 def test_proxy_lines_are_full_copies_that_can_merge(spark, tables):
     data = tables(
-        charges=[charge(delivery_id=country, dest_region="EURO", dest_country=country) for country in ("DE", "FR", "SE")],
+        charges=[charge(delivery_id=name, dest_region="EURO", dest_country=name) for name in ("DE", "FR", "SE")],
         origin_forecast=MAPPED_HUB,
         proxy_countries=[
             {"from_country": "DE", "to_country": "CH", "to_region": "ALPS"},
@@ -94,7 +95,8 @@ def test_the_excluded_group_goes_only_when_case_is_ignored(spark, tables):
         **hierarchy(("P1", "PRD_Software_Other"), ("P2", "PRD_Software_Other"), ("P2", "PRD_Lamps")),
     )
     shown = ("product_group", "delivery_units")
-    assert rows_of(reports.freight_report(spark, data), *shown) == [("PRD_LAMPS", 5), ("PRD_SOFTWARE_OTHER", 10), (None, 5)]
+    report = reports.freight_report(spark, data)
+    assert rows_of(report, *shown) == [("PRD_LAMPS", 5), ("PRD_SOFTWARE_OTHER", 10), (None, 5)]
     assert rows_of(reports.report_without_excluded_group(spark, data), *shown) == [("PRD_LAMPS", 5), (None, 5)]
 
 
@@ -126,7 +128,8 @@ def test_the_site_master_is_used_only_on_request(spark, tables):
         ],
     )
     shown = ("ship_point", "ship_point_type", "deployment")
-    assert rows_of(reports.freight_report(spark, data), *shown) == [("A", None, "FD"), ("B", "OEM", "DS"), ("C", "", "FD")]
+    plain = reports.freight_report(spark, data)
+    assert rows_of(plain, *shown) == [("A", None, "FD"), ("B", "OEM", "DS"), ("C", "", "FD")]
     filled = reports.freight_report(spark, data, ReportConfig(backfill_ship_points=True))
     assert rows_of(filled, *shown) == [("A", "OEM", "DS"), ("B", "RETAIL STORE", "DS"), ("C", "", "FD")]
 

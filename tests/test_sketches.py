@@ -76,7 +76,7 @@ def test_frequent_products_are_all_found(spark, data):
 
 
 def test_borderline_products_are_found_among_far_more_products_than_the_sketch_tracks(spark):
-    product = F.expr("CASE WHEN id % 100 < 60 THEN id % 100 WHEN id % 1000 IN (60, 61, 62, 63, 64, 65, 66) THEN -1 ELSE id END")
+    product = F.expr("CASE WHEN id % 100 < 60 THEN id % 100 WHEN id % 1000 BETWEEN 60 AND 66 THEN -1 ELSE id END")
     rows = spark.range(400_000, numPartitions=5).select(product.cast("string").alias("product_id"))
     listed = sketches.approx_frequent_products(rows)
     assert len(plan_nodes(listed, "Range")) == 1

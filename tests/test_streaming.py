@@ -40,7 +40,7 @@ class Landing:
 @pytest.mark.parametrize(
     "name, commits_before_stop", [*((name, 1) for name in STREAMS), ("delivery_items", 0), ("freight_report", 2)]
 )
-def test_a_stop_in_the_middle_of_a_batch_is_harmless(spark, rough_data, tmp_path, monkeypatch, name, commits_before_stop):
+def test_a_stop_within_a_batch_is_harmless(spark, rough_data, tmp_path, monkeypatch, name, commits_before_stop):
     rows = [row.asDict() for row in read_table(spark, rough_data, STREAMS[name].source).collect()]
     random.Random(name).shuffle(rows)
     landing = Landing(spark, name, rough_data, tmp_path)

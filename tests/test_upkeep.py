@@ -55,9 +55,9 @@ def test_calendar_region_and_as_of_quarter_are_settings(spark, tables):
 def test_feed_batches_may_come_in_any_order_and_twice(spark, rough_data, tmp_path):
     batches = feed_batches(spark, rough_data, tmp_path, 3)
     for batch in (*batches, batches[0]):
-        store = ChargeStore(spark, str(tmp_path / "store"), read_table(spark, rough_data, FISCAL_CALENDAR))
+        store = ChargeStore(spark, str(tmp_path / "store"))
         store.initialize(read_table(spark, rough_data, CHARGES))
-        store.merge(spark.read.parquet(batch))
+        store.merge(spark.read.parquet(batch), read_table(spark, rough_data, FISCAL_CALENDAR))
     assert_matches_sql(store.read(), rough_data, MERGE_CHARGE_FEED_SQL)
 
 
@@ -138,6 +138,13 @@ def test_rolling_retires_adds_and_restates_only_what_crosses_the_edge(spark, tab
     assert quarter_folders(spark, tmp_path) == after
 
 
+def test_rolling_on_charges_that_have_changed_leaves_no_stale_quarter(spark, tables, tmp_path):
+    for units, quarter in ((5, FiscalQuarter(2026, 3)), (6, FiscalQuarter(2026, 4))):
+        data = tables(charges=[charge(qty=units)])
+        rolled = upkeep.roll_report_window(spark, data, output=str(tmp_path), to_quarter=quarter)
+        assert rows_of(rolled, *UNITS) == [("Q2-2026", units)]
+
+
 def test_a_refreshed_report_keeps_its_changes_when_rolled_and_its_window_when_refreshed(spark, tables, tmp_path):
     stored = {"charges": [charge(), charge(item_nr=20, **in_quarter(-5))], "fiscal_calendar": calendar()}
     output = str(tmp_path)
