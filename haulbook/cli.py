@@ -187,7 +187,8 @@ def _parser() -> ArgumentParser:
 
     upkeep_options = (inputs, settings, stored)
     add("materialize", _store_with(upkeep.materialize_report), "Store the report by quarter.", *upkeep_options)
-    add("merge-feed", _store_with(upkeep.merge_charge_feed), "Apply the feed to stored charges.", *upkeep_options)
+    merge = add("merge", _store_with(upkeep.merge_charge_feed, "compact"), "Update stored charges.", *upkeep_options)
+    merge.add_argument("--compact", action="store_true", help="then rewrite the quarters that have changed")
     add("refresh", _store_with(upkeep.refresh_report), "Apply the feed to a stored report.", *upkeep_options)
     roll = add("roll", _store_with(upkeep.roll_report_window, "to_quarter"), "Move the window.", *upkeep_options)
     roll.add_argument("--to-quarter", type=FiscalQuarter.parse, required=True, help="the window's new last quarter")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
-from haulbook.layout import CHARGE_KEY, LINE_KEY
+from haulbook.layout import CHARGE_KEY, LINE_KEY, QUARTER
 from haulbook.maintenance.keyed import KeyedTable
 from haulbook.operators.feed import drop_soft_deleted, with_fiscal_period
 from haulbook.operators.groups import latest_per_key
@@ -17,13 +17,13 @@ class ChargeStore:
     """A working copy of the charges, and beside it the deciding change of every charge changed since.
 
     Late accruals land in every quarter, so merging them in place would rewrite nearly the whole table for
-    each batch. They are overlaid on reading instead. Deletes stay among the changes, which is what keeps
-    an older change from reviving a deleted charge.
+    each batch. They are overlaid on reading instead, until ``compact`` folds many batches in at once.
+    Deletes stay among the changes for good, which keeps an older change from reviving a deleted charge.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        self._copy = StoredTable(spark, f"{location}/copy")
+        self._copy = StoredTable(spark, f"{location}/copy", QUARTER)
         self._changes = KeyedTable(spark, f"{location}/changes", CHARGE_KEY, "change_id")
 
     def exists(self) -> bool:
@@ -43,23 +43,43 @@ class ChargeStore:
         """A number that grows with every merge; 0 for the bare working copy."""
         return self._changes.version()
 
+    def compacted_version(self) -> int:
+        """The version up to which the changes are part of the working copy itself."""
+        copy = self._copy.version()
+        return copy.notes.get("changes_version", 0) if copy else 0
+
     def read(self) -> DataFrame:
         """The charges with all changes applied."""
-        return self._overlaid(self._copy.read(), self.version())
+        compacted, version = self.compacted_version(), self.version()
+        if version == compacted:
+            return self._copy.read()
+        pending = self._changes.table.appended_since(compacted) if compacted else None
+        return self._overlaid(self._copy.read(), version, pending)
+
+    def compact(self) -> None:
+        """Fold the pending changes into the quarters that they touch, so that reading is a plain scan again."""
+        compacted, version = self.compacted_version(), self.version()
+        if version == compacted:
+            return
+        pending = self._changes.upserted_since(compacted)
+        located = self._copy.read().select(*CHARGE_KEY, QUARTER)
+        superseded = join_lookup(located, pending.select(*CHARGE_KEY), CHARGE_KEY, "left_semi", null_safe=True)
+        quarters = self._copy.parts_of(superseded.select(QUARTER).union(pending.select(QUARTER)))
+        self._copy.replace_parts(self.read(), quarters, {"changes_version": version})
 
     def changed_lines(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
         """The report's columns of all charges of the delivery lines that changed, at each of two versions.
 
-        The working copy is scanned once, and only the rows of those lines leave the scan.
+        Neither version may be older than the compacted one. The working copy is scanned once for both.
         """
         lines = materialize(self._changes.table.appended_since(since).select(*LINE_KEY).distinct(), "changed-lines")
         copied = self._copy.read().select(*REPORT_CHARGES.columns, "charge_name")
         copied = materialize(join_lookup(copied, lines, LINE_KEY, "left_semi"), "changed-charges")
         return self._overlaid(copied, since, lines), self._overlaid(copied, until, lines)
 
-    def _overlaid(self, copied: DataFrame, version: int, lines: DataFrame | None = None) -> DataFrame:
+    def _overlaid(self, copied: DataFrame, version: int, among: DataFrame | None) -> DataFrame:
         if version == 0:
             return copied
-        changes = self._changes.read(version, among=lines)
+        changes = self._changes.read(version, among)
         untouched = join_lookup(copied, changes.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
         return untouched.unionByName(drop_soft_deleted(changes).select(*copied.columns))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Collection
 from dataclasses import fields, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -94,7 +93,7 @@ class StoredReport:
         """Catch up with the changes merged into the store, restating only the quarters that they alter."""
         source, as_of = SourceVersion.of(store), self._rolled_to()
         reflected = self._reflected_version(source)
-        if reflected is None:
+        if reflected is None or reflected < store.compacted_version():
             self._rebuild(store.read(), source, as_of)
         elif reflected != source.number:
             before, after = store.changed_lines(reflected, source.number)
@@ -120,8 +119,8 @@ class StoredReport:
         if self._reflected_version(source) != source.number:
             self._rebuild(rows, source, as_of)
         elif self._rolled_to() != as_of:
-            quarters = quarters_crossed(rows, self._config.scope, self._rolled_to(), as_of)
-            items = self._items(rows, as_of).where(_in_quarters(quarters))
+            quarters = self.table.parts_of(_crossing_labels(rows, self._config.scope, self._rolled_to(), as_of))
+            items = self._items(rows, as_of).where(self.table.in_parts(quarters))
             self.table.replace_parts(self._summarize(items, rows), quarters, self._notes(source, as_of))
 
     def _rebuild(self, charges: DataFrame, source: SourceVersion, as_of: FiscalQuarter | None) -> None:
@@ -142,8 +141,8 @@ class StoredReport:
         signed = stack([retracted.withColumn("line_count", F.lit(-1)), after.withColumn("line_count", F.lit(1))])
         has_effect = " OR ".join(f"{name} <> 0" for name in (*REPORT_MEASURES, "line_count"))
         difference = materialize(self._summarize_signed(signed).where(has_effect), "report-changes")
-        quarters = _quarter_labels(difference)
-        rows = stack([self.table.read().where(_in_quarters(quarters)), difference])
+        quarters = self.table.parts_of(difference)
+        rows = stack([self.table.read().where(self.table.in_parts(quarters)), difference])
         restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
         self.table.replace_parts(restated.where("line_count > 0"), quarters, notes)
 
@@ -179,17 +178,15 @@ class StoredReport:
         return stored.number if stored.name == source.name and stored.number <= source.number else None
 
 
-def quarters_crossed(
-    charges: DataFrame, scope: Scope, old: FiscalQuarter | None, new: FiscalQuarter
-) -> list[str | None]:
-    """The labels, before and after, of the items with a charge that is in just one of two windows.
+def _crossing_labels(charges: DataFrame, scope: Scope, old: FiscalQuarter | None, new: FiscalQuarter) -> DataFrame:
+    """The quarter labels, before and after, of the items with a charge that is in just one of two windows.
 
     The windows end at ``old`` and ``new``; without ``old``, the first is that of the stored offsets.
     """
-    if scope.quarters is None:
-        return []
 
     def in_window(as_of: FiscalQuarter | None) -> Column:
+        if scope.quarters is None:
+            return F.lit(True)
         labels = F.col("fiscal_year"), F.col("fiscal_quarter")
         offset = rolling_quarter_offset(*labels, as_of) if as_of else F.col("rolling_quarter")
         return in_rolling_quarters(offset, scope.quarters).eqNullSafe(True)
@@ -202,20 +199,8 @@ def quarters_crossed(
     # Wrapped in an array, a null label differs from having no charge in the window at all.
     labels = [greatest_value(f"array({QUARTER})", f"{side}_label", where=side) for side in ("was_in", "is_in")]
     items = per_item(marked, labels, [F.expr("bool_or(was_in <> is_in) AS crosses")]).where("crosses")
-    return _quarter_labels(
-        items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
-    )
+    return items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
 
 
 def _digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()
-
-
-def _quarter_labels(df: DataFrame) -> list[str | None]:
-    """The distinct quarter labels: one short value per folder of the stored table."""
-    return [row[QUARTER] for row in df.select(QUARTER).distinct().collect()]
-
-
-def _in_quarters(labels: Collection[str | None]) -> Column:
-    named = F.col(QUARTER).isin([label for label in labels if label is not None])
-    return named | F.isnull(QUARTER) if None in labels else named

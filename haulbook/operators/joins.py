@@ -33,6 +33,8 @@ SMALL_INPUT_BYTES = ("spark.sql.autoBroadcastJoinThreshold", "10m")
 MAX_HOT_KEYS = 1000
 # Keys are counted in a sample that catches a borderline hot key about this often.
 SAMPLED_ROWS_PER_HOT_KEY = 200
+# With more keys than this in each 64-bit word, a Bloom filter lets too many rows through to be of use.
+MAX_KEYS_PER_WORD = 24
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -51,18 +53,26 @@ def join_lookup(
     """Join a table that is usually small, without shuffling the facts when it really is.
 
     Spark's estimate for a joined or grouped lookup says little, so such a lookup is computed once and
-    measured before any large input is shuffled for its sake. For the options, see ``balanced_join``.
+    measured before any large input is shuffled for its sake. If it is too large and only filters the facts,
+    a summary of its keys still spares most of them the shuffle. For the options, see ``balanced_join``.
     """
-    fits = estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES)
-    if not fits and not _has_small_input(facts, lookup):
-        lookup = materialize(lookup, "lookup")
-        fits = (
-            estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES)
-            and lookup.count() <= _limit(facts, BROADCAST_ROWS)
-        )
-    if fits:
+    if estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES):
         return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
-    return balanced_join(facts, [lookup], on, how, null_safe=null_safe, key_source=key_source, row_key=row_key)
+    if _has_small_input(facts, lookup):
+        return equi_join(facts, lookup, on, how, null_safe)
+
+    lookup = materialize(lookup, "lookup")
+    rows, row_limit = lookup.count(), _limit(facts, BROADCAST_ROWS)
+    if rows <= row_limit and estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES):
+        return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
+
+    options = {"null_safe": null_safe, "key_source": key_source, "row_key": row_key}
+    words = min(rows // 4 + 1, row_limit)
+    if how in _FILTERING_JOINS and rows <= MAX_KEYS_PER_WORD * words and _same_key_types(facts, lookup, on):
+        candidates, unmatched = _screen(facts, lookup, on, words)
+        joined = balanced_join(candidates, [lookup], on, how, **options)
+        return joined if how == "left_semi" else joined.unionByName(unmatched)
+    return balanced_join(facts, [lookup], on, how, **options)
 
 
 def balanced_join(
@@ -137,6 +147,24 @@ def _limit(df: DataFrame, setting: tuple[str, str]) -> int:
     return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
 
 
+def _same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
+    return all(left.schema[key].dataType == right.schema[key].dataType for key in on)
+
+
+def _screen(facts: DataFrame, lookup: DataFrame, on: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The facts that may match the lookup and those that cannot, told apart without a shuffle.
+
+    This is a Bloom filter held in a table of at most ``words`` rows: each key sets three bits of one word.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in on)})"
+    word = F.expr(f"shiftrightunsigned({key_hash}, 18) % {words}")
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({key_hash}, {shift}) & 63 AS INT))" for shift in (0, 6, 12))
+    summary = lookup.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    screened = facts.join(F.broadcast(summary), word == F.col("_word"), "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0")
+    return screened.where(may_match).drop("_word", "_bits"), screened.where(~may_match).drop("_word", "_bits")
+
+
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None:
     """Each hot key with the side on which it is largest and its number of salts; ``None`` if none is hot.
 

@@ -29,16 +29,23 @@ def prepared_charges(
 
 
 def merge_charge_feed(
-    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    output: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """A stored copy of the charges with the feed's accruals, corrections, new charges and deletes applied.
 
     The first run makes the copy; each further run on the same ``output`` takes in another batch of the feed.
+    With ``compact``, the touched quarters are then rewritten, which makes later reads cheaper.
     """
     inputs = Inputs(spark, data, config, CHARGES, CHARGE_FEED, FISCAL_CALENDAR)
     store = ChargeStore(spark, output or scratch_folder(spark, "charges"))
     store.initialize(inputs["charges"])
     store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
+    if compact:
+        store.compact()
     return store.read()
 
 

@@ -106,12 +106,21 @@ class StoredTable:
     def replace_parts(self, rows: DataFrame, values: Collection[str | None], notes: Mapping | None = None) -> None:
         """Replace the parts of a split table that hold these values. A part left without rows disappears.
 
-        ``rows`` must hold no other values.
+        Those of ``rows`` that belong to other parts are ignored.
         """
         previous = self._existing()
         replaced = {f"{self._split_by}={_partition_name(value)}" for value in values}
         kept = [folder for folder in previous.folders if folder.rpartition("/")[2] not in replaced]
-        self._commit(previous, rows, kept, notes)
+        self._commit(previous, rows.where(self.in_parts(values)), kept, notes)
+
+    def parts_of(self, rows: DataFrame) -> list[str | None]:
+        """The distinct values of the split column among the rows: one short text per folder of the table."""
+        return [row[0] for row in rows.select(self._split_by).distinct().collect()]
+
+    def in_parts(self, values: Collection[str | None]) -> Column:
+        """Whether a row belongs to one of the parts with these values."""
+        named = F.col(self._split_by).isin([value for value in values if value is not None])
+        return named | F.isnull(self._split_by) if None in values else named
 
     def append(self, rows: DataFrame) -> None:
         """Add these rows to the table."""
@@ -128,7 +137,7 @@ class StoredTable:
         live_writes = {folder.partition("/")[0] for folder in latest.folders}
         unused = []
         for write in Folder(self._spark, self._data).names():
-            candidates = self._parts(write, latest.split_by) if write in live_writes else [write]
+            candidates = self._folders_of(write, latest.split_by) if write in live_writes else [write]
             unused += [f"{self._data}/{folder}" for folder in candidates if folder not in latest.folders]
         return unused
 
@@ -148,7 +157,7 @@ class StoredTable:
             rows = rows.withColumn(version.split_by, _decode(rows[version.split_by]))
         return rows.select(*schema.names)
 
-    def _parts(self, write: str, split_by: str | None) -> list[str]:
+    def _folders_of(self, write: str, split_by: str | None) -> list[str]:
         if not split_by:
             return [write]
         names = Folder(self._spark, f"{self._data}/{write}").names()
@@ -169,7 +178,7 @@ class StoredTable:
         else:
             writer = rows.write
         writer.options(**self._write_options).parquet(f"{self._data}/{write}")
-        written = self._parts(write, self._split_by)
+        written = self._folders_of(write, self._split_by)
         version = Version(
             number=previous.number + 1 if previous else 1,
             schema=rows.schema.jsonValue(),

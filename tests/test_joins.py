@@ -86,6 +86,22 @@ def test_a_lookup_is_broadcast_only_within_the_limits(spark, settings):
     assert not is_broadcast(lookup)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_screening_by_a_crowded_bloom_filter_changes_no_result(spark, as_if_huge, settings, how, null_safe):
+    settings({"spark.haulbook.join.broadcastRows": 3})
+    facts = keyed(spark, "l", {("hot", 1): 90, (None, 1): 2, (None, None): 2, **{("x", n): 1 for n in range(500)}})
+    lookup = keyed(spark, "r", {("hot", 1): 1, (None, 1): 1})
+    screened = join_lookup(facts, lookup, KEYS, how, null_safe=null_safe)
+    assert "bit_or" in plan_of(screened)
+    assert rows_of(screened) == rows_of(equi_join(facts, lookup, KEYS, how, null_safe))
+
+
+def test_keys_of_different_widths_still_match(spark, as_if_huge):
+    facts, lookup = keyed(spark, "l", {}), keyed(spark, "r", {}, key_type="int")
+    assert rows_of(join_lookup(facts, lookup, KEYS, "left_semi")) == rows_of(facts.join(lookup, KEYS, "left_semi"))
+
+
 def test_a_full_join_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(keyed(spark, "l", {}), [keyed(spark, "r", {})], KEYS, "full")

@@ -15,7 +15,7 @@ from haulbook.sources.readers import read_table
 from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR
 from haulbook.sources.stored import StoredTable
 from tests.builders import calendar, change, charge, first_day, in_quarter, write_file
-from tests.comparisons import assert_matches_sql, rows_of
+from tests.comparisons import assert_matches_sql, plan_of, rows_of
 
 UNITS = ("fiscal_qtr_year", "delivery_units")
 
@@ -49,18 +49,33 @@ def stopped_before_report_commit(monkeypatch):
 def test_calendar_region_and_as_of_quarter_are_settings(spark, tables):
     data = tables(charge_feed=[change(1)], fiscal_calendar=calendar())
     config = ReportConfig(calendar_region="PAC", as_of=FiscalQuarter(2027, 1))
-    assert rows_of(upkeep.prepared_charges(spark, data, config), "fiscal_qtr_year", "rolling_quarter") == [("Q3-2026", -2)]
+    prepared = upkeep.prepared_charges(spark, data, config)
+    assert rows_of(prepared, "fiscal_qtr_year", "rolling_quarter") == [("Q3-2026", -2)]
 
 
-def test_feed_batches_may_come_in_any_order_and_twice(spark, rough_data, tmp_path):
+@pytest.mark.parametrize("compact_after", [(), (0, 2)])
+def test_feed_batches_may_come_in_any_order_and_twice(spark, rough_data, tmp_path, compact_after):
     batches = feed_batches(spark, rough_data, tmp_path, 3)
-    for batch in (*batches, batches[0]):
+    for number, batch in enumerate((*batches, batches[0])):
         store = ChargeStore(spark, str(tmp_path / "store"))
         store.initialize(read_table(spark, rough_data, CHARGES))
         store.merge(spark.read.parquet(batch), read_table(spark, rough_data, FISCAL_CALENDAR))
+        if number in compact_after:
+            store.compact()
     assert_matches_sql(store.read(), rough_data, MERGE_CHARGE_FEED_SQL)
 
 
+def test_compacting_rewrites_only_touched_quarters_and_leaves_a_plain_scan(spark, tables, tmp_path):
+    rows = [charge(item_nr=-n, **in_quarter(n)) for n in (-2, -1)]
+    data = tables(charges=rows, charge_feed=[change(1, item_nr=1, qty=6)], fiscal_calendar=calendar())
+    upkeep.merge_charge_feed(spark, data, output=str(tmp_path))
+    before = quarter_folders(spark, tmp_path / "copy")
+    compacted = upkeep.merge_charge_feed(spark, data, output=str(tmp_path), compact=True)
+    assert rows_of(compacted, "fiscal_qtr_year", "qty") == [("Q2-2026", 6), ("Q4-2025", 5)]
+    assert quarter_folders(spark, tmp_path / "copy")["Q4-2025"] == before["Q4-2025"]
+    assert "Join" not in plan_of(compacted)
+
+
 def test_an_older_change_never_revives_a_deleted_charge(spark, tables, tmp_path):
     def merge(*changes):
         data = tables(charges=[charge(leg_type=None)] * 2 + [charge()] * 2, charge_feed=changes)
@@ -82,7 +97,8 @@ def test_materializing_replaces_all_earlier_content_even_after_a_stop(spark, tab
 
 
 def test_refreshing_batch_by_batch_with_a_stop_equals_one_rebuild(spark, rough_data, tmp_path, monkeypatch):
-    first, second = (Locations(rough_data, {"charge_feed": name}) for name in feed_batches(spark, rough_data, tmp_path, 2))
+    batches = feed_batches(spark, rough_data, tmp_path, 2)
+    first, second = (Locations(rough_data, {"charge_feed": batch}) for batch in batches)
     output = str(tmp_path / "report")
     upkeep.refresh_report(spark, first, output=output)
     with stopped_before_report_commit(monkeypatch):
