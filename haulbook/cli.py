@@ -141,7 +141,8 @@ def _report_options() -> ArgumentParser:
     add("--include-uncosted", dest="costed_only", action="store_false", default=None, help="keep uncosted freight")
     add("--excluded-delivery-types", nargs="*", metavar="TYPE", help="delivery types to leave out")
     add("--quarters", type=int, help="length of the window in fiscal quarters")
-    add("--as-of", type=FiscalQuarter.parse, metavar="QUARTER", help="the quarter with offset 0, such as 2026Q2")
+    add("--last-quarter", type=FiscalQuarter.parse, metavar="QUARTER", help="end the window here, such as 2025Q4")
+    add("--as-of", type=FiscalQuarter.parse, metavar="QUARTER", help="the quarter with offset 0 in the charges")
     add("--as-of-date", type=date.fromisoformat, metavar="DATE", help="the day from which open accruals are aged")
     add("--calendar-region", help="the region whose fiscal calendar applies to all rows")
     add("--excluded-group", help="product group to leave out")

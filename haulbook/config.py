@@ -40,13 +40,15 @@ class FiscalQuarter:
 class Scope:
     """Which charge rows a job looks at.
 
-    An empty ``excluded_delivery_types`` and a ``quarters`` of ``None`` switch those filters off.
+    An empty ``excluded_delivery_types`` and a ``quarters`` of ``None`` switch those filters off. The window of
+    quarters ends where the charges' stored offset is 0, unless ``last_quarter`` names another end.
     """
 
     directions: tuple[str, ...] = ("OB",)
     costed_only: bool = True
     excluded_delivery_types: tuple[str, ...] = ("NL", "NLCC", "LR")
     quarters: int | None = 6
+    last_quarter: FiscalQuarter | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.directions, str) or not self.directions:
@@ -64,7 +66,7 @@ class Scope:
 
     def recent(self) -> Scope:
         """All charges of these directions in the last two quarters, costed or not, of any delivery type."""
-        return Scope(self.directions, costed_only=False, excluded_delivery_types=(), quarters=2)
+        return replace(self, costed_only=False, excluded_delivery_types=(), quarters=2)
 
 
 REPORT_SCOPE = Scope()
@@ -106,7 +108,8 @@ class ReportConfig:
         scope: The charge rows that the report covers.
         legs: How leg codes fold into the report's column families.
         calendar_region: The region whose fiscal calendar is the corporate one.
-        as_of: The quarter with offset 0. It is never taken from the clock, so reruns agree.
+        as_of: The quarter that has offset 0 in the stored charges. Feed rows and the retired model, which
+            have no offsets, are placed against it. It is never taken from the clock, so reruns agree.
         as_of_date: The day from which open accruals are aged.
         hierarchy, group_prefix, group_owner: Select the finance groups of the product hierarchy.
         legacy_category: Selects the finance groups of the retired hierarchy.

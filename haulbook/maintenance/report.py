@@ -8,20 +8,18 @@ from dataclasses import fields, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
-from haulbook.functions.fiscal import rolling_quarter_offset
 from haulbook.functions.measures import greatest_value, unit_sum
 from haulbook.layout import ITEM_MEASURES, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.keyed import KeyedTable
 from haulbook.operators.enrich import Lookups, classify_items
-from haulbook.operators.feed import with_rolling_quarter
 from haulbook.operators.pivot import delivery_items, per_item
 from haulbook.operators.report import report_lines, retail_pickup_units, sum_measures
-from haulbook.operators.scope import in_rolling_quarters, scope_charges
+from haulbook.operators.scope import in_scope
 from haulbook.operators.summaries import stack, stack_metrics
 from haulbook.sources.sizes import input_bytes
 from haulbook.sources.stored import StoredTable
@@ -38,19 +36,13 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
     return StoredTable(spark, location).read().select(*REPORT_COLUMNS)
 
 
-class SourceVersion(NamedTuple):
-    """The state of a source that a report reflects."""
+class Provenance(NamedTuple):
+    """What the rows of a stored report were computed from. It is committed together with them."""
 
-    name: str
-    number: int
-
-    @classmethod
-    def of(cls, source: DataFrame | ChargeStore) -> SourceVersion:
-        """A plain table is known by its files' names and total size; one without files is never the same twice."""
-        if isinstance(source, ChargeStore):
-            return cls(source.location, source.version())
-        files = sorted(source.inputFiles())
-        return cls(_digest(files, input_bytes(source)) if files else uuid.uuid4().hex, 0)
+    lookups_and_settings: str
+    source: str
+    source_version: int
+    rolled_to: str | None
 
 
 class StoredReport:
@@ -60,9 +52,8 @@ class StoredReport:
     contributed and adding what they contribute now. Each row also stores its ``line_count``, which tells
     when its last item has left.
 
-    That is only sound on the report of exactly the earlier state. So the source version, the window and a
-    fingerprint of lookups and settings are committed together with the rows, and on any mismatch the report
-    is rebuilt in full. The same record makes every update safe to repeat.
+    That is only sound on the report of exactly the earlier state, so the report is rebuilt in full whenever
+    its ``Provenance`` does not fit. The same record makes every update safe to repeat.
     """
 
     def __init__(
@@ -73,82 +64,111 @@ class StoredReport:
         proxies: DataFrame,
         config: ReportConfig = DEFAULT_CONFIG,
     ) -> None:
-        self.table = StoredTable(spark, location, QUARTER)
+        self._table = StoredTable(spark, location, QUARTER)
         self._lookups = lookups
         self._proxies = proxies
         self._config = config
 
+    def exists(self) -> bool:
+        return self._table.version() is not None
+
     def read(self) -> DataFrame:
         """The 54 report columns."""
-        return self.table.read().select(*REPORT_COLUMNS)
-
-    def exists(self) -> bool:
-        return self.table.version() is not None
+        return self._table.read().select(*REPORT_COLUMNS)
 
     def rebuild(self, charges: DataFrame) -> None:
-        """Replace the whole report by that of the charges, in the window of their stored quarter offsets."""
-        self._rebuild(charges, SourceVersion.of(charges), as_of=None)
+        """Replace the whole report by that of the charges, in the configured window."""
+        self._rebuild(charges, self._provenance(charges)._replace(rolled_to=None))
 
     def refresh(self, store: ChargeStore) -> None:
         """Catch up with the changes merged into the store, restating only the quarters that they alter."""
-        source, as_of = SourceVersion.of(store), self._rolled_to()
-        reflected = self._reflected_version(source)
+        target = self._provenance(store)
+        reflected = self._reflected_version(target)
+        if reflected == target.source_version:
+            return
         if reflected is None or reflected < store.compacted_version():
-            self._rebuild(store.read(), source, as_of)
-        elif reflected != source.number:
-            before, after = store.changed_lines(reflected, source.number)
-            self._apply(self._items(before, as_of), self._items(after, as_of), self._notes(source, as_of))
+            self._rebuild(store.read(), target)
+        else:
+            before, after = store.changed_lines(reflected, target.source_version)
+            config = self._config_of(target)
+            self._apply(delivery_items(before, config), delivery_items(after, config), target)
 
     def follow(self, items: KeyedTable) -> None:
         """Catch up with a table of delivery items whose later upserts supersede its earlier ones."""
-        source = SourceVersion(items.table.location, items.version())
-        reflected, notes = self._reflected_version(source), self._notes(source, None)
+        target = self._provenance(items)
+        reflected = self._reflected_version(target)
         if reflected is None:
-            self.table.replace(self._summarize(items.read(source.number)), notes)
-        elif reflected != source.number:
+            self._table.replace(self._summarize(_added(items.read())), target._asdict())
+        elif reflected != target.source_version:
             after = items.upserted_since(reflected)
-            self._apply(items.read(reflected, among=after), after, notes)
+            self._apply(items.read(reflected, among=after), after, target)
 
-    def roll(self, charges: DataFrame | ChargeStore, as_of: FiscalQuarter) -> None:
-        """End the window at ``as_of``, by the charges' fiscal labels rather than their stored offsets.
+    def roll(self, source: DataFrame | ChargeStore, last_quarter: FiscalQuarter) -> None:
+        """End the window at another quarter, going by the charges' fiscal labels and not their stored offsets.
 
         The quarters that gain or lose a charge are restated, and all others keep their files.
         """
-        source = SourceVersion.of(charges)
-        rows = charges.read() if isinstance(charges, ChargeStore) else charges
-        if self._reflected_version(source) != source.number:
-            self._rebuild(rows, source, as_of)
-        elif self._rolled_to() != as_of:
-            quarters = self.table.parts_of(_crossing_labels(rows, self._config.scope, self._rolled_to(), as_of))
-            items = self._items(rows, as_of).where(self.table.in_parts(quarters))
-            self.table.replace_parts(self._summarize(items, rows), quarters, self._notes(source, as_of))
-
-    def _rebuild(self, charges: DataFrame, source: SourceVersion, as_of: FiscalQuarter | None) -> None:
-        self.table.replace(self._summarize(self._items(charges, as_of), charges), self._notes(source, as_of))
-
-    def _items(self, charges: DataFrame, as_of: FiscalQuarter | None) -> DataFrame:
-        return delivery_items(with_rolling_quarter(charges, as_of) if as_of else charges, self._config)
-
-    def _summarize(self, items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
-        return self._summarize_signed(items.withColumn("line_count", F.lit(1)), charges)
-
-    def _summarize_signed(self, items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
-        lines = report_lines(classify_items(items, self._lookups, self._config, charges), self._proxies, self._config)
-        return sum_measures(lines, REPORT_KEY, retail_pickup_units(), unit_sum("line_count"))
-
-    def _apply(self, before: DataFrame, after: DataFrame, notes: dict) -> None:
-        retracted = before.withColumns({name: F.expr(f"-{name}") for name in ITEM_MEASURES})
-        signed = stack([retracted.withColumn("line_count", F.lit(-1)), after.withColumn("line_count", F.lit(1))])
+        stored, target = self._stored(), self._provenance(source)._replace(rolled_to=str(last_quarter))
+        if stored == target:
+            return
+        charges = source.read() if isinstance(source, ChargeStore) else source
+        if self._reflected_version(target) != target.source_version:
+            self._rebuild(charges, target)
+            return
+        config = self._config_of(target)
+        quarters = self._table.parts_of(_crossing_labels(charges, self._config_of(stored).scope, config.scope))
+        items = delivery_items(charges, config).where(self._table.in_parts(quarters))
+        self._table.replace_parts(self._summarize(_added(items), charges), quarters, target._asdict())
+
+    def _rebuild(self, charges: DataFrame, target: Provenance) -> None:
+        items = delivery_items(charges, self._config_of(target))
+        self._table.replace(self._summarize(_added(items), charges), target._asdict())
+
+    def _apply(self, before: DataFrame, after: DataFrame, target: Provenance) -> None:
         has_effect = " OR ".join(f"{name} <> 0" for name in (*REPORT_MEASURES, "line_count"))
-        difference = materialize(self._summarize_signed(signed).where(has_effect), "report-changes")
-        quarters = self.table.parts_of(difference)
-        rows = stack([self.table.read().where(self.table.in_parts(quarters)), difference])
+        difference = self._summarize(stack([_retracted(before), _added(after)])).where(has_effect)
+        difference = materialize(difference, "report-changes")
+        quarters = self._table.parts_of(difference)
+        rows = stack([self._table.read().where(self._table.in_parts(quarters)), difference])
         restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
-        self.table.replace_parts(restated.where("line_count > 0"), quarters, notes)
+        self._table.replace_parts(restated.where("line_count > 0"), quarters, target._asdict())
+
+    def _summarize(self, counted_items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
+        classified = classify_items(counted_items, self._lookups, self._config, charges)
+        lines = report_lines(classified, self._proxies, self._config)
+        return sum_measures(lines, REPORT_KEY, retail_pickup_units(), unit_sum("line_count"))
+
+    def _config_of(self, provenance: Provenance) -> ReportConfig:
+        if provenance.rolled_to is None:
+            return self._config
+        return self._config.with_scope(last_quarter=FiscalQuarter.parse(provenance.rolled_to))
+
+    def _stored(self) -> Provenance | None:
+        version = self._table.version()
+        return Provenance(**version.notes) if version and version.notes else None
+
+    def _provenance(self, source: DataFrame | ChargeStore | KeyedTable) -> Provenance:
+        """That of a report of the source as it is now, in the window that the stored report has."""
+        stored = self._stored()
+        rolled_to = stored.rolled_to if stored else None
+        if isinstance(source, DataFrame):
+            return Provenance(self._fingerprint, _file_identity(source), 0, rolled_to)
+        return Provenance(self._fingerprint, source.location, source.version(), rolled_to)
+
+    def _reflected_version(self, target: Provenance) -> int | None:
+        """The version of the target's source from which the stored rows can be carried forward, if any."""
+        stored = self._stored()
+        fits = (
+            stored is not None
+            and stored.lookups_and_settings == target.lookups_and_settings
+            and stored.source == target.source
+            and stored.source_version <= target.source_version
+        )
+        return stored.source_version if fits else None
 
     @cached_property
-    def _basis(self) -> str:
-        """A fingerprint of the lookups' content and of the settings, apart from the moving as-of values."""
+    def _fingerprint(self) -> str:
+        """A digest of the lookups' content and of the settings, apart from the ever moving as-of values."""
         tables = {field.name: getattr(self._lookups, field.name) for field in fields(self._lookups)}
         hashed = {
             name: df.selectExpr("CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20, 0)) AS row_hash")
@@ -158,49 +178,32 @@ class StoredReport:
         settings = replace(self._config, as_of=DEFAULT_CONFIG.as_of, as_of_date=DEFAULT_CONFIG.as_of_date)
         return _digest(settings, tuple(sums.first()))
 
-    def _notes(self, source: SourceVersion, as_of: FiscalQuarter | None) -> dict:
-        return {"basis": self._basis, "source": source, "rolled_to": str(as_of) if as_of else None}
 
-    def _stored_notes(self) -> dict:
-        version = self.table.version()
-        return version.notes if version else {}
+def _added(items: DataFrame) -> DataFrame:
+    return items.withColumn("line_count", F.lit(1))
 
-    def _rolled_to(self) -> FiscalQuarter | None:
-        label = self._stored_notes().get("rolled_to")
-        return FiscalQuarter.parse(label) if label else None
 
-    def _reflected_version(self, source: SourceVersion) -> int | None:
-        """The version of this source from which the stored rows can be carried forward, if there is one."""
-        notes = self._stored_notes()
-        if not notes or notes["basis"] != self._basis:
-            return None
-        stored = SourceVersion(*notes["source"])
-        return stored.number if stored.name == source.name and stored.number <= source.number else None
+def _retracted(items: DataFrame) -> DataFrame:
+    return items.withColumns({"line_count": F.lit(-1), **{name: F.expr(f"-{name}") for name in ITEM_MEASURES}})
 
 
-def _crossing_labels(charges: DataFrame, scope: Scope, old: FiscalQuarter | None, new: FiscalQuarter) -> DataFrame:
-    """The quarter labels, before and after, of the items with a charge that is in just one of two windows.
-
-    The windows end at ``old`` and ``new``; without ``old``, the first is that of the stored offsets.
-    """
-
-    def in_window(as_of: FiscalQuarter | None) -> Column:
-        if scope.quarters is None:
-            return F.lit(True)
-        labels = F.col("fiscal_year"), F.col("fiscal_quarter")
-        offset = rolling_quarter_offset(*labels, as_of) if as_of else F.col("rolling_quarter")
-        return in_rolling_quarters(offset, scope.quarters).eqNullSafe(True)
-
-    marked = (
-        scope_charges(charges, scope.over_all_time())
-        .withColumns({"was_in": in_window(old), "is_in": in_window(new)})
-        .where("was_in OR is_in")
+def _crossing_labels(charges: DataFrame, old: Scope, new: Scope) -> DataFrame:
+    """The quarter labels, before and after, of the items with a charge that is in just one of two scopes."""
+    was_in, is_in = in_scope(old), in_scope(new)
+    marked = charges.where(was_in | is_in).withColumns(
+        {"was_in": was_in.eqNullSafe(True), "is_in": is_in.eqNullSafe(True)}
     )
-    # Wrapped in an array, a null label differs from having no charge in the window at all.
+    # Wrapped in an array, a null label differs from having no charge in the scope at all.
     labels = [greatest_value(f"array({QUARTER})", f"{side}_label", where=side) for side in ("was_in", "is_in")]
     items = per_item(marked, labels, [F.expr("bool_or(was_in <> is_in) AS crosses")]).where("crosses")
     return items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
 
 
+def _file_identity(df: DataFrame) -> str:
+    """A table is known by its files' names and total size; one without files is never the same twice."""
+    files = sorted(df.inputFiles())
+    return _digest(files, input_bytes(df)) if files else uuid.uuid4().hex
+
+
 def _digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()

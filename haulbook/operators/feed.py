@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
-from haulbook.functions.fiscal import rolling_quarter_offset
+from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.operators.joins import join_lookup
+from haulbook.operators.scope import with_rolling_quarter
 from haulbook.sources.schemas import CHARGES
 
 FISCAL_LABELS = ("fiscal_year", "fiscal_quarter", "fiscal_qtr_year")
@@ -27,12 +27,6 @@ def attach_fiscal_calendar(df: DataFrame, calendar: DataFrame, region: str) -> D
     return join_lookup(df, days, ["ship_date"])
 
 
-def with_rolling_quarter(charges: DataFrame, as_of: FiscalQuarter) -> DataFrame:
-    """Set ``rolling_quarter`` to the distance from ``as_of``, replacing any stored offset."""
-    offset = rolling_quarter_offset(F.col("fiscal_year"), F.col("fiscal_quarter"), as_of)
-    return charges.withColumn("rolling_quarter", offset)
-
-
 def with_fiscal_period(changes: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the four fiscal columns that the charge table has and the feed lacks."""
     return with_rolling_quarter(attach_fiscal_calendar(changes, calendar, config.calendar_region), config.as_of)

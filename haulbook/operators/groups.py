@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.layout import without
 
+SLICES_PER_PARTITION = 4
 REPEAT_CHUNK = 10_000
 
 
@@ -25,7 +26,7 @@ def first_rows(
     ``order`` must tell all rows of a group apart. Each group is cut into slices that are counted and
     trimmed on their own, so only the leaders of each slice meet in one task.
     """
-    slices = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_group = Window.partitionBy(*keys).orderBy(*order)
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,9 +4,7 @@ An item's ``ATTR`` record is combined with each of its ``COST``, ``ACCRUAL`` and
 repeated records multiply. The item key and the date key of the calendar are taken to be those of the charges.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, LEGS, LegFamily, Legs, ReportConfig
@@ -34,7 +32,7 @@ from haulbook.operators.feed import attach_fiscal_calendar
 from haulbook.operators.joins import balanced_join, join_lookup
 from haulbook.operators.pivot import normalize_codes
 from haulbook.operators.report import sum_measures
-from haulbook.operators.scope import scope_charges
+from haulbook.operators.scope import in_scope
 
 # The measures that each record type holds.
 MEASURES_BY_RECORD = {
@@ -129,10 +127,11 @@ def reported_legacy_totals(
 
     The retired model holds outbound freight only, and has no quarter offset: the window is given by labels.
     """
+    scope = config.scope
     attributes = _described(attribute_records(records), master_codes, calendar, config)
-    attributes = scope_charges(attributes.withColumn("direction", F.lit("OB")), replace(config.scope, quarters=None))
-    if config.scope.quarters is not None:
-        window = [str(config.as_of.shift(-back)) for back in range(config.scope.quarters)]
+    attributes = attributes.withColumn("direction", F.lit("OB")).where(in_scope(scope.over_all_time()))
+    if scope.quarters is not None:
+        window = [str((scope.last_quarter or config.as_of).shift(-back)) for back in range(scope.quarters)]
         attributes = attributes.where(F.col("fiscal_quarter").isin(window))
     return attach_item_totals(attributes, records)
 
@@ -169,7 +168,7 @@ def legacy_to_charges(items: DataFrame, legs: Legs = LEGS) -> DataFrame:
         "rated_cost_usd": "rated_cost_{}_usd",
     }
 
-    def leg_row(family: LegFamily):
+    def leg_row(family: LegFamily) -> Column:
         values = (F.expr(f"{wide.format(family.suffix)} AS {name}") for name, wide in leg_values.items())
         return F.struct(F.lit(family.identity_code).alias("leg_type"), *values)
 

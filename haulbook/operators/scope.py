@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.config import REPORT_SCOPE, Scope
+from haulbook.config import REPORT_SCOPE, FiscalQuarter, Scope
+from haulbook.functions.fiscal import rolling_quarter_offset
 
 
 def _is_costed() -> Column:
@@ -22,9 +23,22 @@ def _has_direction(directions: Iterable[str]) -> Column:
     return F.col("direction").isin(*directions)
 
 
-def in_rolling_quarters(offset: Column, quarters: int) -> Column:
-    """Whether a quarter offset is the current quarter's or that of one of the ``quarters - 1`` before it."""
-    return offset.between(1 - quarters, 0)
+def _offset_from(quarter: FiscalQuarter) -> Column:
+    return rolling_quarter_offset(F.col("fiscal_year"), F.col("fiscal_quarter"), quarter)
+
+
+def _in_window(quarters: int, last_quarter: FiscalQuarter | None = None) -> Column:
+    if last_quarter is None:
+        return F.col("rolling_quarter").between(1 - quarters, 0)
+    # The scan cannot work out offsets, but it can skip the row groups that hold none of the window's years.
+    years = range(last_quarter.shift(1 - quarters).year, last_quarter.year + 1)
+    in_years = reduce(or_, (F.col("fiscal_year").contains(str(year)) for year in years))
+    return in_years & _offset_from(last_quarter).between(1 - quarters, 0)
+
+
+def with_rolling_quarter(charges: DataFrame, as_of: FiscalQuarter) -> DataFrame:
+    """Set ``rolling_quarter`` to the distance from ``as_of``, replacing any stored offset."""
+    return charges.withColumn("rolling_quarter", _offset_from(as_of))
 
 
 def filter_costed(charges: DataFrame) -> DataFrame:
@@ -44,7 +58,7 @@ def filter_direction(charges: DataFrame, directions: Iterable[str]) -> DataFrame
 
 def filter_rolling_quarters(charges: DataFrame, quarters: int) -> DataFrame:
     """Keep the latest fiscal quarters up to the current one; planned shipments of later quarters go."""
-    return charges.where(in_rolling_quarters(F.col("rolling_quarter"), quarters))
+    return charges.where(_in_window(quarters))
 
 
 def filter_legs(charges: DataFrame, legs: Iterable[str]) -> DataFrame:
@@ -61,7 +75,7 @@ def scope_tests(scope: Scope) -> dict[str, Column]:
         tests["delivery_type"] = _has_other_delivery_type(scope.excluded_delivery_types)
     tests["direction"] = _has_direction(scope.directions)
     if scope.quarters is not None:
-        tests["quarter"] = in_rolling_quarters(F.col("rolling_quarter"), scope.quarters)
+        tests["quarter"] = _in_window(scope.quarters, scope.last_quarter)
     return tests
 
 
@@ -71,5 +85,6 @@ def in_scope(scope: Scope) -> Column:
 
 
 def scope_charges(charges: DataFrame, scope: Scope = REPORT_SCOPE) -> DataFrame:
-    """Keep the charges in the scope."""
-    return charges.where(in_scope(scope))
+    """Keep the charges in the scope, with quarter offsets that count from the end of its window."""
+    kept = charges.where(in_scope(scope))
+    return with_rolling_quarter(kept, scope.last_quarter) if scope.last_quarter else kept

@@ -1,5 +1,6 @@
 """Named views for SQL readers."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from haulbook.sources.conform import require_columns
 from haulbook.sources.readers import open_location
 from haulbook.sources.schemas import REPORT_CHARGES
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SchemaDrift:
@@ -59,7 +62,10 @@ def recreate_source_view(
     if len(frames) == 1:
         return SchemaDrift()
     previous, newest = frames[-2:]
-    return SchemaDrift(added=_columns_beyond(newest, previous), removed=_columns_beyond(previous, newest))
+    drift = SchemaDrift(added=_columns_beyond(newest, previous), removed=_columns_beyond(previous, newest))
+    if drift != SchemaDrift():
+        log.warning("the columns of %s have changed (%s)", name, drift)
+    return drift
 
 
 def _columns_beyond(df: DataFrame, other: DataFrame) -> tuple[str, ...]:

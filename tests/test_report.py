@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from haulbook import Locations, ReportConfig
+from haulbook import FiscalQuarter, Locations, ReportConfig
 from haulbook.config import LEGS
 from haulbook.layout import REPORT_KEY, REPORT_SCHEMA
 from haulbook.plans import items, reports, upkeep
@@ -118,6 +118,13 @@ def test_wider_scopes_reach_stock_transfers_and_uncosted_freight(spark, tables):
     assert rows_of(reports.full_scope_report(spark, data), *shown) == [inbound, ("OB", "NON-STO", None)]
 
 
+def test_the_window_can_end_at_another_quarter_whatever_the_stored_offsets(spark, tables):
+    rows = [charge(item_nr=n, **{**in_quarter(n), "rolling_quarter": None}) for n in (-8, -7, -2, -1)]
+    config = ReportConfig().with_scope(last_quarter=FiscalQuarter(2025, 4))
+    result = items.delivery_items(spark, tables(charges=rows), config)
+    assert rows_of(result, "fiscal_quarter", "rolling_quarter") == [("2024Q3", -5), ("2025Q4", 0)]
+
+
 def test_the_site_master_is_used_only_on_request(spark, tables):
     sites = [("A", None, "OEM", "PLANT"), ("B", "Direct", None, "STORE"), ("C", "", "HUB", "DC")]
     data = tables(
