@@ -1,4 +1,4 @@
-"""The command line. Exit status 0 means success, 1 a failed validation and 2 unusable arguments or input."""
+"""The command line. Exit status 2 means unusable arguments or input, and 3 a failed validation."""
 
 import inspect
 import sys
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
@@ -15,23 +16,18 @@ from haulbook.plans import audits, profiling, reports, upkeep
 from haulbook.plans.catalog import JOBS, Job, summary
 from haulbook.plans.streams import STREAMS
 from haulbook.session import build_session
-from haulbook.sources.conform import MissingColumnsError
 from haulbook.sources.readers import Locations, locate
 from haulbook.sources.schemas import ALL_TABLES
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.views import recreate_source_view
 from haulbook.streaming.sources import follow_folder
 
-CHECK_FAILED = 1
 BAD_INPUT = 2
+CHECK_FAILED = 3
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
 
-class UsageError(ValueError):
-    """The arguments are well formed but do not go together."""
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
@@ -41,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return args.command(build_session(args.master), args) or 0
-    except (MissingColumnsError, UsageError, FileNotFoundError, NotADirectoryError) as error:
+    except (ValueError, AnalysisException, FileNotFoundError, NotADirectoryError) as error:
         print(f"haulbook: {error}", file=sys.stderr)
         return BAD_INPUT
 
@@ -50,7 +46,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     job, config = JOBS[args.job], _config(args)
     takes_config = "config" in inspect.signature(job).parameters
     if config != DEFAULT_CONFIG and not takes_config:
-        raise UsageError(f"the job {args.job} takes no report settings")
+        raise ValueError(f"the job {args.job} takes no report settings")
     _deliver(job(spark, _locations(args), **({"config": config} if takes_config else {})), args)
 
 
@@ -102,7 +98,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def _locations(args: Namespace) -> Locations:
     if not args.data and not args.table:
-        raise UsageError("name the inputs with --data or --table")
+        raise ValueError("name the inputs with --data or --table")
     return Locations(args.data, dict(args.table))
 
 

@@ -1,10 +1,8 @@
 """Comparing results with each other, with DuckDB, and with the plans that they should have."""
 
-import io
 import math
 import re
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -61,9 +59,8 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints, fetched directly because threads share standard output."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def plan_nodes(df: DataFrame, name: str) -> list[str]:

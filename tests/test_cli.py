@@ -36,7 +36,7 @@ def test_a_job_can_be_written_as_csv(spark, tables, tmp_path):
 
 def test_validation_tells_its_caller_about_failures(tables, tmp_path):
     known = [{"product_id": "P1", "model": "LEGACY", "hierarchy": "PRD"}]
-    for members, status in ((known, 0), ([], 1)):
+    for members, status in ((known, 0), ([], 3)):
         data = tables(charges=[charge()], group_members=members)
         assert main(["validate", "--data", data, "--output", str(tmp_path)]) == status
 
@@ -76,6 +76,8 @@ def test_drift_is_reported_and_a_lost_column_is_named(tmp_path, capsys):
     assert "item_nr" in capsys.readouterr().err
 
 
-def test_settings_that_a_job_would_ignore_are_refused(empty_data):
+def test_unusable_arguments_and_input_have_a_status_of_their_own(empty_data, tmp_path):
     assert main(["run", "column_profile", "--data", empty_data, "--quarters", "2"]) == 2
+    assert main(["run", "top_lanes", "--data", empty_data, "--quarters", "0"]) == 2
     assert main(["run", "top_lanes"]) == 2
+    assert main(["validate", "--data", str(tmp_path / "missing"), "--output", str(tmp_path)]) == 2

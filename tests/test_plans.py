@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from haulbook import FiscalQuarter, Locations, ReportConfig
 from haulbook.plans import analytics, items, migration, profiling, reports
 from haulbook.sources.schemas import REPORT_CHARGES
+from tests.builders import charge, charge_frame
 from tests.comparisons import plan_nodes
 
 
@@ -53,6 +55,18 @@ def test_the_pivot_combines_charges_before_its_only_shuffle(spark, sample_data):
     assert "partial_max" in plan_nodes(pivot, r"\w*Aggregate")[0]
 
 
+def test_charges_bucketed_by_delivery_are_pivoted_without_a_shuffle(spark):
+    charge_frame(spark, [charge()]).write.bucketBy(4, "delivery_id").saveAsTable("bucketed_charges")
+    pivot = items.delivery_items(spark, Locations(tables={"charges": "table:bucketed_charges"}))
+    assert not plan_nodes(pivot, "Exchange")
+
+
+def test_a_moved_window_still_reaches_the_scan(spark, sample_data):
+    config = ReportConfig().with_scope(last_quarter=FiscalQuarter(2026, 3))
+    (scan,) = scans_of(items.delivery_items(spark, sample_data, config), "charges")
+    assert "Or(StringContains(fiscal_year,2025),StringContains(fiscal_year,2026))" in scan
+
+
 def test_legacy_records_are_shuffled_once_per_type(spark, sample_data, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert len(plan_nodes(migration.legacy_items(spark, sample_data), "Exchange")) == 4

@@ -1,6 +1,7 @@
 """Every job with an exact result is held to its DuckDB statement."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,34 +14,46 @@ WITHOUT_STATEMENT = {
     "reconciliation_root_causes", "pending_accrual_estimate", "ship_point_type_inference",
     "final_carrier_type_inference", "weekly_volume_forecast",
 }
+JOBS_BY_DATA = {
+    "rough_data": JOBS,
+    "sample_data": jobs_of(*MAIN_MODULES),
+    "empty_data": jobs_of(audits, profiling, migration, analytics, upkeep, streams),
+}
+CASES = [(data, name) for data, jobs in JOBS_BY_DATA.items() for name in jobs if name not in WITHOUT_STATEMENT]
 FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def stated(jobs) -> list[str]:
-    return [name for name in jobs if name not in WITHOUT_STATEMENT]
-
-
 def statement(name: str) -> str:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), f"{name.upper()}_SQL")
 
 
-@pytest.mark.parametrize("name", stated(JOBS))
-def test_job_on_rough_tables(spark, rough_data, name):
-    result = JOBS[name](spark, rough_data)
+def check_job(spark, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
     plan = plan_of(result)
     assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plan]
-    assert sql_rows(rough_data, statement(name)), "an empty result would prove little"
-    assert_matches_sql(result, rough_data, statement(name))
+    assert_matches_sql(result, folder, statement(name))
+
+
+@pytest.fixture(scope="class")
+def outcomes(spark, request):
+    """The selected cases, run a few at a time in sessions of their own: alone, each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (data, name): pool.submit(check_job, spark.newSession(), name, request.getfixturevalue(data))
+        for data, name in ((case["data"], case["name"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", stated(jobs_of(*MAIN_MODULES)))
-def test_job_on_sample_tables(spark, sample_data, name):
-    assert_matches_sql(JOBS[name](spark, sample_data), sample_data, statement(name))
+class TestAgainstStatements:
+    @pytest.mark.parametrize("data, name", CASES)
+    def test_job(self, outcomes, data, name):
+        outcomes[data, name].result()
 
 
-@pytest.mark.parametrize("name", stated(jobs_of(audits, profiling, migration, analytics, upkeep, streams)))
-def test_job_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, statement(name))
+def test_no_statement_is_empty_on_the_rough_tables(rough_data):
+    assert [name for name in JOBS.keys() - WITHOUT_STATEMENT if not sql_rows(rough_data, statement(name))] == []
 
 
 @pytest.mark.parametrize(
