@@ -1 +1 @@
-"""Stored tables that are kept current at a cost that follows the changes, not the size of the table."""
+"""Stored tables that are kept current by recomputing and rewriting only what changed."""

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.layout import CHARGE_KEY, LINE_KEY, QUARTER
 from haulbook.maintenance.keyed import KeyedTable
-from haulbook.operators.feed import drop_soft_deleted, with_fiscal_period
-from haulbook.operators.groups import latest_per_key
+from haulbook.operators.feed import apply_changes, deciding_changes
 from haulbook.operators.joins import join_lookup
-from haulbook.sources.schemas import CHARGES, REPORT_CHARGES
+from haulbook.sources.schemas import CHARGES, NAMED_CHARGES
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.workspace import materialize
 
@@ -36,8 +35,7 @@ class ChargeStore:
 
     def merge(self, feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> None:
         """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
-        deciding = with_fiscal_period(latest_per_key(feed, CHARGE_KEY, "change_id"), calendar, config)
-        self._changes.upsert(deciding.select("change_id", "delete_ind", *CHARGES.columns))
+        self._changes.upsert(deciding_changes(feed, calendar, config))
 
     def version(self) -> int:
         """A number that grows with every merge; 0 for the bare working copy."""
@@ -73,13 +71,9 @@ class ChargeStore:
         Neither version may be older than the compacted one. The working copy is scanned once for both.
         """
         lines = materialize(self._changes.table.appended_since(since).select(*LINE_KEY).distinct(), "changed-lines")
-        copied = self._copy.read().select(*REPORT_CHARGES.columns, "charge_name")
+        copied = self._copy.read().select(*NAMED_CHARGES.columns)
         copied = materialize(join_lookup(copied, lines, LINE_KEY, "left_semi"), "changed-charges")
         return self._overlaid(copied, since, lines), self._overlaid(copied, until, lines)
 
     def _overlaid(self, copied: DataFrame, version: int, among: DataFrame | None) -> DataFrame:
-        if version == 0:
-            return copied
-        changes = self._changes.read(version, among)
-        untouched = join_lookup(copied, changes.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
-        return untouched.unionByName(drop_soft_deleted(changes).select(*copied.columns))
+        return apply_changes(copied, self._changes.read(version, among)) if version else copied

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import LEGS, Legs
-from haulbook.functions.measures import ratio
-from haulbook.layout import CHARGE_KEY, ITEM_KEY, LINE_KEY
+from haulbook.functions.measures import amount_sum, ratio
+from haulbook.layout import CHARGE_KEY, ITEM_KEY, LINE_KEY, QUARTER
 from haulbook.models.peers import fit_commonest, fit_median
 from haulbook.operators.scope import filter_legs
+from haulbook.operators.summaries import stack
 from haulbook.sources.workspace import materialize
 
 ACCRUAL_FEATURES = (("carrier_code", "leg_type"), ("carrier_code",), ("leg_type",))
@@ -31,15 +32,34 @@ def _split(rows: DataFrame, is_known: Column, unknown_kind: str) -> tuple[DataFr
     return rows.where(teaches), rows.where(~teaches).withColumn("row_kind", row_kind)
 
 
-def pending_accrual_estimate(charges: DataFrame, min_peers: int = 10) -> DataFrame:
-    """Estimate an accrual as the contracted cost times the markup that is usual for its carrier and leg."""
+def _scored_accruals(charges: DataFrame, min_peers: int) -> DataFrame:
     rated = charges.where("rated_cost_usd IS NOT NULL")
     training, scored = _split(rated, F.isnotnull("accrual_cost_usd"), "pending")
     markup = ratio("accrual_cost_usd", "rated_cost_usd") - 1
     model = fit_median(training.where("rated_cost_usd <> 0"), markup, ACCRUAL_FEATURES, min_peers)
     estimate = F.col("rated_cost_usd") * (1 + F.coalesce("prediction", F.lit(0.0)))
-    return model.predict(scored).select(
-        *CHARGE_KEY, "row_kind", "rated_cost_usd", "accrual_cost_usd", estimate.alias("estimated_accrual_usd")
+    return model.predict(scored).withColumn("estimated_accrual_usd", estimate)
+
+
+def pending_accrual_estimate(charges: DataFrame, min_peers: int = 10) -> DataFrame:
+    """Estimate an accrual as the contracted cost times the markup that is usual for its carrier and leg."""
+    return _scored_accruals(charges, min_peers).select(
+        *CHARGE_KEY, "row_kind", "rated_cost_usd", "accrual_cost_usd", "estimated_accrual_usd"
+    )
+
+
+def expected_cost_by_quarter(charges: DataFrame, min_peers: int = 10) -> DataFrame:
+    """Per quarter of the charge, the posted accruals, the estimate for those still pending, and their sum."""
+    pending = _scored_accruals(charges, min_peers).where("row_kind = 'pending'")
+    return (
+        stack([charges.select(QUARTER, "accrual_cost_usd"), pending.select(QUARTER, "estimated_accrual_usd")])
+        .groupBy(QUARTER)
+        .agg(
+            amount_sum("accrual_cost_usd", "posted_usd"),
+            F.count("estimated_accrual_usd").alias("pending_charges"),
+            F.expr("coalesce(sum(estimated_accrual_usd), 0D) AS pending_usd"),
+        )
+        .withColumn("expected_usd", F.col("posted_usd") + F.col("pending_usd"))
     )
 
 

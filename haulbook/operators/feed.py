@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
+from haulbook.layout import CHARGE_KEY
+from haulbook.operators.groups import latest_per_key
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.scope import with_rolling_quarter
 from haulbook.sources.schemas import CHARGES
@@ -35,3 +37,15 @@ def with_fiscal_period(changes: DataFrame, calendar: DataFrame, config: ReportCo
 def prepare_charges(feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The active changes in the layout of the charge table, each with its ``change_id``."""
     return with_fiscal_period(drop_soft_deleted(feed), calendar, config).select("change_id", *CHARGES.columns)
+
+
+def deciding_changes(feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each charge's greatest change, whenever it arrived, with its ``change_id`` and ``delete_ind``."""
+    deciding = with_fiscal_period(latest_per_key(feed, CHARGE_KEY, "change_id"), calendar, config)
+    return deciding.select("change_id", "delete_ind", *CHARGES.columns)
+
+
+def apply_changes(charges: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Replace all rows of each changed charge by its deciding change, or by none if that is a delete."""
+    untouched = join_lookup(charges, deciding.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
+    return untouched.unionByName(drop_soft_deleted(deciding).select(*charges.columns))

@@ -29,6 +29,8 @@ BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
 HOT_KEY_ROWS = ("spark.haulbook.join.hotKeyRows", "20000")
 SMALL_INPUT_BYTES = ("spark.sql.autoBroadcastJoinThreshold", "10m")
 
+# A lookup no larger than this on disk is broadcast without counting its rows.
+UNCOUNTED_BYTES = 1 << 20
 # The largest hot keys are spread. Any further key holds under 1/1000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
 # Keys are counted in a sample that catches a borderline hot key about this often.
@@ -52,11 +54,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that is usually small, without shuffling the facts when it really is.
 
-    Spark's estimate for a joined or grouped lookup says little, so such a lookup is computed once and
-    measured before any large input is shuffled for its sake. If it is too large and only filters the facts,
-    a summary of its keys still spares most of them the shuffle. For the options, see ``balanced_join``.
+    Unless its files prove it tiny, the lookup is computed once and measured before any large input is
+    shuffled for its sake. If it is too large and only filters the facts, a summary of its keys still spares
+    most of them the shuffle. For the options, see ``balanced_join``.
     """
-    if estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES):
+    if estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES)):
         return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
     if _has_small_input(facts, lookup):
         return equi_join(facts, lookup, on, how, null_safe)

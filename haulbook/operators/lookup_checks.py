@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.measures import amount_sum, unit_sum
-from haulbook.layout import LINE_KEY
+from haulbook.layout import ITEM_KEY, LINE_KEY
 from haulbook.operators.enrich import Lookups, origin_type_key
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.summaries import count_rows, distinct_values, repeated_keys, stack_metrics
@@ -34,9 +34,10 @@ def unknown_products(charges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def unclassified_products(charges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The products without a group, with their freight. Summing first leaves one row per product to join."""
-    freight = (
-        charges.where("product_id IS NOT NULL")
+    """The products without a group, with their freight. They are few, so only their charges are shuffled."""
+    freight = charges.select(*ITEM_KEY, "rated_cost_usd", "accrual_cost_usd")
+    return (
+        join_lookup(freight, unknown_products(charges, groups), ["product_id"], "left_semi")
         .groupBy("product_id")
         .agg(
             F.count_distinct(*LINE_KEY).alias("item_count"),
@@ -44,7 +45,6 @@ def unclassified_products(charges: DataFrame, groups: DataFrame) -> DataFrame:
             amount_sum("accrual_cost_usd"),
         )
     )
-    return freight.join(_products(groups), "product_id", "left_anti")
 
 
 def _mapping_keys(lookups: Lookups) -> dict[str, DataFrame]:
@@ -69,32 +69,49 @@ def _sought(lookup_name: str, key_value: str, key_type: Column | None = None) ->
     return F.struct(*(part.alias(name) for part, name in zip(parts, LOOKUP_KEY)))
 
 
-def unmapped_lookup_values(items: DataFrame, lookups: Lookups) -> DataFrame:
-    """The keys that items look up in vain, with the items and accrued cost behind each.
+def _freight_by_lookup_key(items: DataFrame, groups: DataFrame, *other_keys: Column) -> DataFrame:
+    """For each key that items look up in the mapping tables: those items, their units and their accrual.
 
-    The items are read once and summed per key. Programs are first summed per product, which is swapped for
-    its groups afterwards, when a best seller is a single row.
+    The items are read once. Programs are first summed per product, which is swapped for its groups
+    afterwards, when a best seller is a single row.
     """
     sought = F.array(
         _sought("carriers", "carrier_sg"),
         _sought("country_forecast", "dest_country"),
         _sought("origin_forecast", "source_city", origin_type_key()),
         _sought("product_programs", "product_id"),
+        *other_keys,
     )
-    freight = (
-        items.select(F.inline(sought), "accrual_cost_total_usd")
-        .groupBy(*LOOKUP_KEY)
-        .agg(F.count("*").alias("item_count"), amount_sum("accrual_cost_total_usd"))
-    )
-    groups = lookups.product_groups.distinct().selectExpr(
+    totals = [unit_sum("item_count"), unit_sum("delivery_units"), amount_sum("accrual_cost_total_usd")]
+    memberships = groups.distinct().selectExpr(
         "'product_programs' AS lookup_name", "product_id AS key_value", "product_group"
     )
-    by_key = (
-        freight.join(groups, ["lookup_name", "key_value"], "left")
+    return (
+        items.select(F.inline(sought), F.lit(1).alias("item_count"), "delivery_units", "accrual_cost_total_usd")
+        .groupBy(*LOOKUP_KEY)
+        .agg(*totals)
+        .join(memberships, ["lookup_name", "key_value"], "left")
         .withColumn("key_value", F.expr("IF(lookup_name = 'product_programs', product_group, key_value)"))
         .where("key_value IS NOT NULL")
         .groupBy(*LOOKUP_KEY)
-        .agg(unit_sum("item_count"), amount_sum("accrual_cost_total_usd"))
+        .agg(*totals)
     )
+
+
+def unmapped_lookup_values(items: DataFrame, lookups: Lookups) -> DataFrame:
+    """The keys that items look up in vain, with the items and accrued cost behind each."""
+    freight = _freight_by_lookup_key(items, lookups.product_groups).drop("delivery_units")
     mapped = stack_metrics(_mapping_keys(lookups), "lookup_name")
-    return join_lookup(by_key, mapped, LOOKUP_KEY, "left_anti", null_safe=True)
+    return join_lookup(freight, mapped, LOOKUP_KEY, "left_anti", null_safe=True)
+
+
+def lookup_conflict_costs(items: DataFrame, lookups: Lookups) -> DataFrame:
+    """The repeated keys that items really meet, with the units and accrual that each on its own adds."""
+    freight = _freight_by_lookup_key(items, lookups.product_groups, _sought("product_groups", "product_id"))
+    return join_lookup(freight, lookup_key_conflicts(lookups), LOOKUP_KEY, "inner", null_safe=True).selectExpr(
+        *LOOKUP_KEY,
+        "row_count",
+        "item_count",
+        "(row_count - 1) * delivery_units AS excess_units",
+        "(row_count - 1) * accrual_cost_total_usd AS excess_accrual_usd",
+    )

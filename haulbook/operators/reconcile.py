@@ -1,4 +1,4 @@
-"""Comparisons between the retired data model and the new one.
+"""Comparisons between two versions of the data: the retired and the new model, or before and after the feed.
 
 Each side is summed to the compared grain before the two meet. Joining the rows first would multiply each
 side's totals by the other side's row count.
@@ -10,11 +10,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.config import DEFAULT_CONFIG
+from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.functions.measures import amount_sum, unit_sum
 from haulbook.layout import LINE_KEY, QUARTER, without
+from haulbook.operators.feed import apply_changes
 from haulbook.operators.groups import repeat_rows
+from haulbook.operators.joins import join_lookup
+from haulbook.operators.pivot import delivery_items
 from haulbook.operators.summaries import count_rows, sort_by_key, stack, stack_metrics
+from haulbook.sources.workspace import materialize
 
 
 def align_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,6 +53,24 @@ def compare_row_counts(versions: Mapping[str, DataFrame]) -> DataFrame:
     return stack_metrics({name: count_rows(report) for name, report in versions.items()}, "report_version")
 
 
+def restatement_by_quarter(charges: DataFrame, deciding: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """By how much the deciding changes would move each quarter's units and accrual, where they move either.
+
+    Only the delivery lines that have a change are pivoted, once as they are and once as they would be.
+    """
+    touched = join_lookup(charges, deciding.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+    touched = materialize(touched, "changed-charges")
+    before, after = (delivery_items(rows, config) for rows in (touched, apply_changes(touched, deciding)))
+    return (
+        compare_totals(before, after, [QUARTER])
+        .fillna(0)
+        .selectExpr(
+            QUARTER, "new_units - old_units AS units_change", "new_accrual_usd - old_accrual_usd AS accrual_change_usd"
+        )
+        .where("units_change <> 0 OR accrual_change_usd <> 0")
+    )
+
+
 def item_reconciliation(old: DataFrame, new: DataFrame, tolerance: Decimal = DEFAULT_CONFIG.tolerance) -> DataFrame:
     """``compare_totals`` per delivery line, with a ``status`` that names the first kind of difference."""
     status = (

@@ -8,10 +8,10 @@ from haulbook.operators.scope import scope_charges
 from haulbook.plans.inputs import CLASSIFICATION_TABLES, REPORT_TABLES, Inputs, scoped_charges
 from haulbook.sources.readers import DataLocation, scan_charges
 from haulbook.sources.schemas import (
-    CHARGES,
     ENRICHMENT_TABLES,
     GROUP_MEMBERS,
     HIERARCHY_TABLES,
+    NAMED_CHARGES,
     PROXY_COUNTRIES,
     REPORT_CHARGES,
 )
@@ -98,6 +98,12 @@ def lookup_key_conflicts(spark: SparkSession, data: DataLocation, config: Report
     return lookup_checks.lookup_key_conflicts(Inputs(spark, data, config, *ENRICHMENT_TABLES).lookups())
 
 
+def lookup_conflict_costs(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many units and dollars each repeated lookup key adds to the report, to tell which to mend first."""
+    inputs = Inputs(spark, data, config, *CLASSIFICATION_TABLES)
+    return lookup_checks.lookup_conflict_costs(inputs.delivery_items(), inputs.lookups())
+
+
 def unmapped_lookup_values(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The values that the mapping tables lack, and how much freight each affects."""
     inputs = Inputs(spark, data, config, *CLASSIFICATION_TABLES)
@@ -125,8 +131,7 @@ def report_validation(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """The seven validations of source and report, stored as a table of one verdict per check."""
-    charges = CHARGES.only(*REPORT_CHARGES.columns, "charge_name")
-    inputs = Inputs(spark, data, config, charges, *ENRICHMENT_TABLES, PROXY_COUNTRIES)
+    inputs = Inputs(spark, data, config, NAMED_CHARGES, *ENRICHMENT_TABLES, PROXY_COUNTRIES)
     verdicts = StoredTable(spark, output or scratch_folder(spark, "verdicts"))
     verdicts.replace(
         report_checks.report_validation(inputs["charges"], inputs["group_members"], inputs.freight_report(), config)

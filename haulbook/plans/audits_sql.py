@@ -130,22 +130,28 @@ SELECT *, count(*) AS row_count
 FROM ({_MAPPING_KEYS} UNION ALL SELECT 'product_groups', product_id, NULL FROM ({PRODUCT_GROUPS_SQL}))
 WHERE key_value IS NOT NULL GROUP BY ALL HAVING row_count > 1"""
 
+_SOUGHT_KEYS = f"""
+WITH items AS ({DELIVERY_ITEMS_SQL})
+SELECT 'carriers' AS lookup_name, carrier_sg AS key_value, NULL::VARCHAR AS key_type, * FROM items
+UNION ALL SELECT 'country_forecast', dest_country, NULL, * FROM items
+UNION ALL SELECT 'origin_forecast', source_city, ifnull(ship_point_type, 'NULL'), * FROM items
+UNION ALL SELECT 'product_groups', product_id, NULL, * FROM items
+UNION ALL SELECT 'product_programs', product_group, NULL, items.*
+FROM items JOIN (SELECT DISTINCT * FROM ({PRODUCT_GROUPS_SQL})) USING (product_id)"""
+
+_SAME_KEY = "m.lookup_name = s.lookup_name AND m.key_value = s.key_value AND m.key_type IS NOT DISTINCT FROM s.key_type"
+
 UNMAPPED_LOOKUP_VALUES_SQL = f"""
-WITH items AS ({DELIVERY_ITEMS_SQL}),
-sought AS (
-    SELECT 'carriers' AS lookup_name, carrier_sg AS key_value, NULL::VARCHAR AS key_type, accrual_cost_total_usd
-    FROM items
-    UNION ALL SELECT 'country_forecast', dest_country, NULL, accrual_cost_total_usd FROM items
-    UNION ALL SELECT 'origin_forecast', source_city, ifnull(ship_point_type, 'NULL'), accrual_cost_total_usd FROM items
-    UNION ALL SELECT 'product_programs', product_group, NULL, accrual_cost_total_usd
-    FROM items JOIN (SELECT DISTINCT * FROM ({PRODUCT_GROUPS_SQL})) USING (product_id)
-)
 SELECT lookup_name, key_value, key_type, count(*) AS item_count, {amount("accrual_cost_total_usd")}
-FROM sought s
-WHERE key_value IS NOT NULL AND NOT EXISTS (
-    FROM ({_MAPPING_KEYS}) m
-    WHERE m.lookup_name = s.lookup_name AND m.key_value = s.key_value AND m.key_type IS NOT DISTINCT FROM s.key_type
-)
+FROM ({_SOUGHT_KEYS}) s
+WHERE key_value IS NOT NULL AND lookup_name <> 'product_groups'
+    AND NOT EXISTS (FROM ({_MAPPING_KEYS}) m WHERE {_SAME_KEY})
+GROUP BY ALL"""
+
+LOOKUP_CONFLICT_COSTS_SQL = f"""
+SELECT m.*, count(*) AS item_count, {units("(row_count - 1) * delivery_units", "excess_units")},
+    {amount("(row_count - 1) * accrual_cost_total_usd", "excess_accrual_usd")}
+FROM ({_SOUGHT_KEYS}) s JOIN ({LOOKUP_KEY_CONFLICTS_SQL}) m ON {_SAME_KEY}
 GROUP BY ALL"""
 
 NULL_AUDIT_SQL = f"""

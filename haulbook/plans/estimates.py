@@ -21,6 +21,13 @@ def pending_accrual_estimate(
     return gaps.pending_accrual_estimate(scoped_charges(spark, data, config.scope, "charge_name"))
 
 
+def expected_cost_by_quarter(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """What each quarter is expected to cost once its pending accruals are posted."""
+    return gaps.expected_cost_by_quarter(scoped_charges(spark, data, config.scope))
+
+
 def ship_point_type_inference(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that store the charges and the report, and keep them current.
 
-Each returns what its stored table holds afterwards. Without an ``output`` location the table goes to scratch
-space and lasts as long as the application.
+A job that stores a table returns what it holds afterwards. Without an ``output`` location the table goes to
+scratch space and lasts as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
 from haulbook.maintenance import report
 from haulbook.maintenance.charges import ChargeStore
-from haulbook.operators.feed import prepare_charges
+from haulbook.operators.feed import deciding_changes, prepare_charges
+from haulbook.operators.reconcile import restatement_by_quarter
 from haulbook.plans.inputs import REPORT_TABLES, Inputs
 from haulbook.sources.readers import DataLocation
-from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, LOOKUP_TABLES
+from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, LOOKUP_TABLES, NAMED_CHARGES
 from haulbook.sources.views import passthrough_view
 from haulbook.sources.workspace import scratch_folder
 
@@ -28,6 +29,13 @@ def prepared_charges(
     return passthrough_view(prepare_charges(inputs["charge_feed"], inputs["fiscal_calendar"], config), view)
 
 
+def feed_restatement(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """By how much the feed would restate each quarter's units and accrual, to see before it is applied."""
+    inputs = Inputs(spark, data, config, NAMED_CHARGES, CHARGE_FEED, FISCAL_CALENDAR)
+    deciding = deciding_changes(inputs["charge_feed"], inputs["fiscal_calendar"], config)
+    return restatement_by_quarter(inputs["charges"], deciding, config)
+
+
 def merge_charge_feed(
     spark: SparkSession,
     data: DataLocation,

@@ -1,6 +1,6 @@
 """DuckDB statements of what the stored tables must hold, each computed from scratch."""
 
-from haulbook.plans.items_sql import CHARGE, REPORT_FILTER
+from haulbook.plans.items_sql import CHARGE, DELIVERY_ITEMS_SQL, REPORT_FILTER, amount, items_of, units
 from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL, report_of
 
 
@@ -35,7 +35,15 @@ UNION ALL SELECT * EXCLUDE (change_id) FROM ({_prepared(DECIDING_CHANGES)})"""
 
 MATERIALIZE_REPORT_SQL = FREIGHT_REPORT_SQL
 
-REFRESH_REPORT_SQL = report_of(f"(FROM ({MERGE_CHARGE_FEED_SQL}) WHERE {REPORT_FILTER})")
+_MERGED_AND_REPORTED = f"(FROM ({MERGE_CHARGE_FEED_SQL}) WHERE {REPORT_FILTER})"
+
+FEED_RESTATEMENT_SQL = f"""
+SELECT fiscal_qtr_year, {units("sign * delivery_units", "units_change")},
+    {amount("sign * accrual_cost_total_usd", "accrual_change_usd")}
+FROM (SELECT -1 AS sign, * FROM ({DELIVERY_ITEMS_SQL}) UNION ALL SELECT 1, * FROM ({items_of(_MERGED_AND_REPORTED)}))
+GROUP BY fiscal_qtr_year HAVING units_change <> 0 OR accrual_change_usd <> 0"""
+
+REFRESH_REPORT_SQL = report_of(_MERGED_AND_REPORTED)
 
 ROLL_REPORT_WINDOW_SQL = report_of(
     f"(FROM (SELECT * REPLACE ({offset_from(2026, 3)} AS rolling_quarter) FROM charges) WHERE {REPORT_FILTER})"

@@ -76,6 +76,7 @@ REPORT_CHARGES = CHARGES.only(
     *ITEM_KEY, *ITEM_ATTRIBUTES, "fiscal_year", "leg_type", "carrier_code", "carrier_type", "qty",
     "accrual_wt_kg", "billed_wt_kg", "billed_final_wt_kg", "rated_wt_kg", "accrual_cost_usd", "rated_cost_usd",
 )
+NAMED_CHARGES = CHARGES.only(*REPORT_CHARGES.columns, "charge_name")
 CHARGE_FEED = Table(
     "charge_feed",
     _fields(LongType(), "change_id") + _fields(TimestampNTZType(), "changed_at") + _text("delete_ind") + _CHARGE,

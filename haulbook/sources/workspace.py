@@ -10,13 +10,17 @@ from haulbook.sources.filesystem import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may fall back on temporary space."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if is_single_machine(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

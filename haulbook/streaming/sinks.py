@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.maintenance.keyed import KeyedTable
+from haulbook.sources.workspace import is_single_machine
 
 BATCH_ID = "batch_id"
 
@@ -56,7 +57,11 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _unless_configured(updates.sparkSession, STATE_SETTINGS):
+    spark, settings = updates.sparkSession, dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark's default would open and commit 200 state stores for every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_configured(spark, settings):
         return writer.foreachBatch(handle).start()
 
 

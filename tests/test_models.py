@@ -90,6 +90,16 @@ def test_accruals_follow_their_carrier_despite_outliers_and_fall_back_for_a_new_
     assert costs == pytest.approx([120, 50, 120], rel=0.002)
 
 
+def test_a_quarters_expected_cost_adds_estimates_for_pending_accruals_only(spark, tables):
+    costs = [(10, 15, CLOSED), (100, None, CLOSED), (10, 70, {}), (20, None, {}), (None, None, {}), (None, 1, {})]
+    rows = [charge(rated_cost_usd=rated, accrual_cost_usd=accrued, **quarter) for rated, accrued, quarter in costs]
+    result = estimates.expected_cost_by_quarter(spark, tables(charges=rows))
+    assert rows_of(result, "fiscal_qtr_year", "posted_usd", "pending_charges", "expected_usd") == [
+        ("Q1-2026", 15, 1, pytest.approx(165, rel=0.002)),
+        ("Q2-2026", 71, 1, pytest.approx(101, rel=0.002)),
+    ]
+
+
 def test_held_out_types_and_site_codes_are_not_learned_from(spark, tables):
     training = [charge(item_nr=number, **CLOSED) for number in range(2)]
     from_store = {"carrier_type": "parcel ", "ship_point": "R1", "ship_point_type_raw": None}
