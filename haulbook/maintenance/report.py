@@ -16,7 +16,7 @@ from haulbook.functions.measures import greatest_value, unit_sum
 from haulbook.layout import ITEM_MEASURES, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.keyed import KeyedTable
-from haulbook.operators.enrich import Lookups, classify_items
+from haulbook.operators.enrich import Lookups, classify_items, enrich_items
 from haulbook.operators.pivot import delivery_items, per_item
 from haulbook.operators.report import report_lines, retail_pickup_units, sum_measures
 from haulbook.operators.scope import in_scope
@@ -134,8 +134,8 @@ class StoredReport:
         self._table.replace_parts(restated.where("line_count > 0"), quarters, target._asdict())
 
     def _summarize(self, counted_items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
-        classified = classify_items(counted_items, self._lookups, self._config, charges)
-        lines = report_lines(classified, self._proxies, self._config)
+        enriched = enrich_items(counted_items, self._lookups, self._config, charges, for_totals=True)
+        lines = report_lines(classify_items(enriched), self._proxies, self._config)
         return sum_measures(lines, REPORT_KEY, retail_pickup_units(), unit_sum("line_count"))
 
     def _config_of(self, provenance: Provenance) -> ReportConfig:

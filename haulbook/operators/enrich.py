@@ -5,7 +5,7 @@ Every lookup keeps unmatched items, and a repeated lookup key repeats the item w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.functions import routing
-from haulbook.layout import LINE_KEY
+from haulbook.layout import ITEM_MEASURES, LINE_KEY
 from haulbook.operators.hierarchy import product_groups
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.pivot import delivery_items
+from haulbook.operators.summaries import count_rows
 
 # How the origin mapping spells a missing ship-point type.
 MISSING_TYPE = "NULL"
@@ -73,6 +74,20 @@ def attach_product_group(items: DataFrame, groups: DataFrame, charges: DataFrame
     return join_lookup(items, groups, ["product_id"], key_source=charges, row_key=LINE_KEY)
 
 
+def attach_weighted_product_group(
+    items: DataFrame, groups: DataFrame, key_source: DataFrame | None = None, row_key: Sequence[str] = LINE_KEY
+) -> DataFrame:
+    """As ``attach_product_group``, for items that will only be summed.
+
+    A membership that repeats multiplies the item's measures and not its rows. The totals are the same, but a
+    best seller's items are never paired with the copies of its membership.
+    """
+    counted = count_rows(groups, ["product_id", "product_group"], "copies")
+    weighted = {name: F.expr(f"IF(copies > 1, copies * {name}, {name})") for name in ITEM_MEASURES}
+    joined = join_lookup(items, counted, ["product_id"], key_source=key_source, row_key=row_key)
+    return joined.withColumns(weighted).drop("copies")
+
+
 def flag_known_carrier(items: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add ``known_carrier_flag``: 1 if the first segment's carrier is on the carrier list, else 0."""
     listed = carriers.selectExpr("carrier_code AS carrier_sg", "1 AS known_carrier_flag")
@@ -133,10 +148,20 @@ def exclude_product_group(items: DataFrame, name: str, ignore_case: bool = False
 
 
 def enrich_items(
-    items: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG, charges: DataFrame | None = None
+    items: DataFrame,
+    lookups: Lookups,
+    config: ReportConfig = DEFAULT_CONFIG,
+    charges: DataFrame | None = None,
+    for_totals: bool = False,
 ) -> DataFrame:
-    """Add product group, carrier flag, program, forecast labels and origin, and drop the excluded group."""
-    items = attach_product_group(items, lookups.product_groups, charges)
+    """Add product group, carrier flag, program, forecast labels and origin, and drop the excluded group.
+
+    Args:
+        charges: The charges of these items, in which best sellers are cheaper to find.
+        for_totals: The rows will only be summed, so identical copies of an item may be merged into one.
+    """
+    attach_group = attach_weighted_product_group if for_totals else attach_product_group
+    items = attach_group(items, lookups.product_groups, charges)
     items = exclude_product_group(items, config.excluded_group, config.exclude_ignore_case)
     if config.backfill_ship_points:
         items = (
@@ -172,18 +197,18 @@ def route_items(items: DataFrame) -> DataFrame:
     )
 
 
-def classify_items(
-    items: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG, charges: DataFrame | None = None
-) -> DataFrame:
-    """Enrich and route delivery items, and give each its ``deployment_mix``."""
+def classify_items(enriched: DataFrame) -> DataFrame:
+    """Route enriched items, and give each its ``deployment_mix``."""
     mix = routing.deployment_mix(
         *map(F.col, ("costed_flag", "origin", "shipment_mode", "deployment", "bulk_parcel", "channel")),
         source=F.col("source_country"),
         dest=F.col("dest_country"),
     )
-    return route_items(enrich_items(items, lookups, config, charges)).withColumn("deployment_mix", mix)
+    return route_items(enriched).withColumn("deployment_mix", mix)
 
 
-def classify_charges(charges: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def classify_charges(
+    charges: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG, for_totals: bool = False
+) -> DataFrame:
     """The classified items of the charges in scope: the detail behind every report row."""
-    return classify_items(delivery_items(charges, config), lookups, config, charges)
+    return classify_items(enrich_items(delivery_items(charges, config), lookups, config, charges, for_totals))

@@ -23,6 +23,7 @@ from haulbook.layout import (
     RATED_WEIGHTS,
 )
 from haulbook.operators.enrich import (
+    attach_weighted_product_group,
     channel_codes,
     listed_ship_point_class,
     site_master,
@@ -145,7 +146,7 @@ def legacy_lines(
 ) -> DataFrame:
     """The cleaned and classified detail behind the retired report."""
     totals = reported_legacy_totals(records, master_codes, calendar, config)
-    grouped = join_lookup(totals, groups, ["product_id"], key_source=attribute_records(records))
+    grouped = attach_weighted_product_group(totals, groups, key_source=attribute_records(records), row_key=())
     cleaned = normalize_codes(grouped).withColumns(
         {"po_type": F.lit(None).cast("string"), **{name: F.upper(name) for name in CARRIER_TYPES}}
     )

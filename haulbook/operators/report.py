@@ -105,4 +105,5 @@ def freight_report(
     charges: DataFrame, lookups: Lookups, proxies: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Base and proxy rows together, from one scan of the charges and two shuffles."""
-    return summarize_lines(report_lines(classify_charges(charges, lookups, config), proxies, config))
+    classified = classify_charges(charges, lookups, config, for_totals=True)
+    return summarize_lines(report_lines(classified, proxies, config))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import BOTH_DIRECTIONS, DEFAULT_CONFIG, ReportConfig
 from haulbook.operators import costs, planning
-from haulbook.plans.inputs import REPORT_TABLES, Inputs, scoped_charges
-from haulbook.plans.items import classified_items, delivery_items
+from haulbook.plans.inputs import CLASSIFICATION_TABLES, REPORT_TABLES, Inputs, scoped_charges
+from haulbook.plans.items import delivery_items
 from haulbook.sources.readers import DataLocation
 
 
+def _classified(spark: SparkSession, data: DataLocation, config: ReportConfig) -> DataFrame:
+    return Inputs(spark, data, config, *CLASSIFICATION_TABLES).classified_totals()
+
+
 def leg_cost_by_quarter(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """What freight cost per leg in each quarter of the report's window."""
     return costs.leg_cost_by_quarter(scoped_charges(spark, data, config.scope), config.legs)
@@ -41,33 +45,33 @@ def store_pickup_units(spark: SparkSession, data: DataLocation, config: ReportCo
 
 def deployment_mix_shares(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each route label's share of units, per quarter, program and forecast region."""
-    return planning.deployment_mix_shares(classified_items(spark, data, config))
+    return planning.deployment_mix_shares(_classified(spark, data, config))
 
 
 def program_unit_cost_trend(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each program's contracted cost per unit against the quarter before and the year before."""
-    return planning.program_unit_cost_trend(classified_items(spark, data, config))
+    return planning.program_unit_cost_trend(_classified(spark, data, config))
 
 
 def cost_change_bridge(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The last full quarter's cost change against a year earlier, split into volume, mix and rate effects."""
-    return planning.cost_change_bridge(classified_items(spark, data, config))
+    return planning.cost_change_bridge(_classified(spark, data, config))
 
 
 def stock_transfer_flows(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The inbound stock transfers from each hub to each forecast distribution centre, per quarter."""
-    return planning.stock_transfer_flows(classified_items(spark, data, config.with_scope(directions=BOTH_DIRECTIONS)))
+    return planning.stock_transfer_flows(_classified(spark, data, config.with_scope(directions=BOTH_DIRECTIONS)))
 
 
 def proxy_reattribution(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """How much bulk freight the report copies from each real destination to each proxy country."""
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
-    return planning.proxy_reattribution(inputs.classified_items(), inputs["proxy_countries"], config)
+    return planning.proxy_reattribution(inputs.classified_totals(), inputs["proxy_countries"], config)
 
 
 def proxy_chain_reach(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Where bulk freight could land if proxy mappings were followed through their chains and cycles."""
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
-    return planning.proxy_chain_reach(inputs.classified_items(), inputs["proxy_countries"], config)
+    return planning.proxy_chain_reach(inputs.classified_totals(), inputs["proxy_countries"], config)

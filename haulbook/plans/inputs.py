@@ -1,7 +1,5 @@
 """The sets of input tables that several jobs share."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import ReportConfig, Scope
@@ -43,8 +41,12 @@ class Inputs:
     def classified_items(self) -> DataFrame:
         return enrich.classify_charges(self["charges"], self.lookups(), self._config)
 
+    def classified_totals(self) -> DataFrame:
+        """Rows that add up to the classified items, however they are grouped."""
+        return enrich.classify_charges(self["charges"], self.lookups(), self._config, for_totals=True)
+
     def report_lines(self) -> DataFrame:
-        return report.report_lines(self.classified_items(), self["proxy_countries"], self._config)
+        return report.report_lines(self.classified_totals(), self["proxy_countries"], self._config)
 
     def freight_report(self) -> DataFrame:
         return report.freight_report(self["charges"], self.lookups(), self["proxy_countries"], self._config)

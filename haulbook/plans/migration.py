@@ -57,7 +57,7 @@ def compare_row_counts(spark: SparkSession, data: DataLocation, config: ReportCo
 def compare_by_quarter(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Units and total accrual of the retired report beside those of the new base rows, per quarter."""
     inputs = Inputs(spark, data, config, *LEGACY_REPORT_TABLES, *CLASSIFICATION_TABLES)
-    return reconcile.compare_by_quarter(inputs.legacy_lines(), inputs.classified_items())
+    return reconcile.compare_by_quarter(inputs.legacy_lines(), inputs.classified_totals())
 
 
 def compare_product_groups(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -100,4 +100,4 @@ def reconciliation_root_causes(
 ) -> DataFrame:
     """The few combinations of report dimensions that explain most of the accrual gap between the reports."""
     inputs = Inputs(spark, data, config, *LEGACY_REPORT_TABLES, *CLASSIFICATION_TABLES)
-    return root_causes.reconciliation_root_causes(inputs.legacy_lines(), inputs.classified_items())
+    return root_causes.reconciliation_root_causes(inputs.legacy_lines(), inputs.classified_totals())

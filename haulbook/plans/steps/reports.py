@@ -55,19 +55,19 @@ def retail_pickup_units(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def base_report(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The report's base rows, whose totals count all freight once."""
-    return report.base_report(classified_items(spark, data))
+    return report.base_report(Inputs(spark, data, DEFAULT_CONFIG, *CLASSIFICATION_TABLES).classified_totals())
 
 
 def proxy_report(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The report's proxy rows."""
     inputs = Inputs(spark, data, DEFAULT_CONFIG, *REPORT_TABLES)
-    return report.proxy_report(inputs.classified_items(), inputs["proxy_countries"])
+    return report.proxy_report(inputs.classified_totals(), inputs["proxy_countries"])
 
 
 def append_proxy_rows(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Base and proxy rows built apart and put together, as a cross-check of the one-pass report."""
     inputs = Inputs(spark, data, DEFAULT_CONFIG, *REPORT_TABLES)
-    classified = inputs.classified_items()
+    classified = inputs.classified_totals()
     proxy_rows = report.proxy_report(classified, inputs["proxy_countries"])
     return report.append_proxy_rows(report.base_report(classified), proxy_rows)
 

@@ -57,6 +57,19 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge, se
     assert largest_task_share(balanced_join(left, [right], KEYS)) < 0.3
 
 
+def test_a_task_that_sees_its_rows_in_another_order_deals_them_out_alike(spark, as_if_huge, settings):
+    """After the loss of an executor, a task that is run again may get its input in another order."""
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = [("hot", 1, number % 50) for number in range(300)]
+
+    def placed(ordered: list[tuple]) -> list[tuple]:
+        left = frame(spark, "a string, b long, value int", ordered).coalesce(1)
+        joined = balanced_join(left, [keyed(spark, "r", {("hot", 1): 1})], KEYS)
+        return rows_of(joined.select("value", F.spark_partition_id()))
+
+    assert placed(rows) == placed(random.Random(0).sample(rows, len(rows)))
+
+
 def test_rows_with_a_key_of_their_own_are_spread_without_sorting_them_first(spark, as_if_huge, settings):
     settings({"spark.sql.adaptive.enabled": False})
     facts = frame(spark, "a string, b long, id int", [("hot", 1, number) for number in range(6000)])

@@ -67,6 +67,14 @@ def test_a_repeated_lookup_key_doubles_the_measures(spark, tables):
     assert rows_of(reports.freight_report(spark, data), "known_carrier_flag", "delivery_units") == [(1, 10)]
 
 
+def test_a_best_seller_is_not_paired_with_the_copies_of_its_membership(spark, tables):
+    """Pairing them would take four hundred million rows."""
+    copies = 20_000
+    rows = [charge(item_nr=number, accrual_cost_usd="0.000001") for number in range(copies)]
+    report = reports.freight_report(spark, tables(charges=rows, **hierarchy(*[("P1", "PRD_Lamps")] * copies)))
+    assert rows_of(report, "delivery_units", "accrual_cost_total_usd") == [(5 * copies**2, 400)]
+
+
 def test_proxy_lines_are_full_copies_that_can_merge(spark, tables):
     data = tables(
         charges=[charge(delivery_id=name, dest_region="EURO", dest_country=name) for name in ("DE", "FR", "SE")],
