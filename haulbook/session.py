@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A report generates dozens of classes. Keeping more than Spark's 100 spares a series of jobs recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Every broadcast table takes at least one page on each executor, and a report has eight tiny ones.
     "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every column expression slows the building of wide plans.

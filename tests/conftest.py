@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of short queries would otherwise fill the JVM's code cache and Spark's job history.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.retainedJobs": "50",
             "spark.ui.retainedStages": "50",
