@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
+from haulbook.maintenance.report import read_report
 from haulbook.operators.report_checks import failed_checks
 from haulbook.plans import audits, profiling, reports, upkeep
 from haulbook.plans.catalog import JOBS, Job, summary
@@ -56,7 +57,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> int:
-    verdicts = audits.report_validation(spark, _locations(args), _config(args), args.output)
+    verdicts = audits.report_validation(spark, _locations(args), _config(args), args.output, args.stored_report)
     verdicts.orderBy("check_name").show(truncate=False)
     return CHECK_FAILED if failed_checks(verdicts) else 0
 
@@ -84,6 +85,10 @@ def _drift(spark: SparkSession, args: Namespace) -> None:
     print(recreate_source_view(spark, "charge_source", args.generations))
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    _deliver(read_report(spark, args.location), args)
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     for folder in StoredTable(spark, args.location).superseded_folders():
         print(folder)
@@ -177,7 +182,8 @@ def _parser() -> ArgumentParser:
     report.add_argument("--view", default="freight_report", help="name of the view")
     report.add_argument("--sql", help="a query over the view, whose result is delivered instead of the report")
 
-    add("validate", _validate, "Store the seven verdicts, and fail if any check does.", inputs, settings, stored)
+    validate = add("validate", _validate, "Store seven verdicts, and fail if a check does.", inputs, settings, stored)
+    validate.add_argument("--stored-report", metavar="LOCATION", help="check this report instead of computing one")
     spot_check = add("spot-check", _spot_check, "Show every charge of one delivery line.", inputs, result)
     spot_check.add_argument("delivery_id")
     spot_check.add_argument("item_nr", type=int)
@@ -196,6 +202,8 @@ def _parser() -> ArgumentParser:
 
     drift = add("drift", _drift, "Tell which columns the newest generation of charge files added or removed.")
     drift.add_argument("generations", nargs="+", metavar="LOCATION", help="oldest first")
+    export = add("export", _export, "Show a stored report, or write it as plain files.", result)
+    export.add_argument("location")
     superseded = add("superseded", _superseded, "List the folders that a stored table no longer uses.")
     superseded.add_argument("location")
     return parser

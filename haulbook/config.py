@@ -46,6 +46,7 @@ class Scope:
 
     directions: tuple[str, ...] = ("OB",)
     costed_only: bool = True
+    # The delivery type codes that the report does not cover.
     excluded_delivery_types: tuple[str, ...] = ("NL", "NLCC", "LR")
     quarters: int | None = 6
     last_quarter: FiscalQuarter | None = None

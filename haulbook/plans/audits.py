@@ -1,20 +1,17 @@
-"""Jobs that test the report's assumptions against the source, the lookups and the report itself."""
+"""Jobs that test the report's assumptions against the source, the lookups and the report itself.
+
+The audits of the report compute it afresh, unless they are given the location of a ``stored_report``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
+from haulbook.maintenance.report import read_report
 from haulbook.operators import hierarchy, lookup_checks, pivot, report_checks, source_checks
 from haulbook.operators.scope import scope_charges
 from haulbook.plans.inputs import CLASSIFICATION_TABLES, REPORT_TABLES, Inputs, scoped_charges
 from haulbook.sources.readers import DataLocation, scan_charges
-from haulbook.sources.schemas import (
-    ENRICHMENT_TABLES,
-    GROUP_MEMBERS,
-    HIERARCHY_TABLES,
-    NAMED_CHARGES,
-    PROXY_COUNTRIES,
-    REPORT_CHARGES,
-)
+from haulbook.sources.schemas import ENRICHMENT_TABLES, GROUP_MEMBERS, HIERARCHY_TABLES, NAMED_CHARGES, REPORT_CHARGES
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.workspace import scratch_folder
 
@@ -110,30 +107,45 @@ def unmapped_lookup_values(spark: SparkSession, data: DataLocation, config: Repo
     return lookup_checks.unmapped_lookup_values(inputs.delivery_items(), inputs.lookups())
 
 
-def null_audit(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def _report(spark: SparkSession, data: DataLocation, config: ReportConfig, stored_report: str | None) -> DataFrame:
+    if stored_report:
+        return read_report(spark, stored_report)
+    return Inputs(spark, data, config, *REPORT_TABLES).freight_report()
+
+
+def null_audit(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, stored_report: str | None = None
+) -> DataFrame:
     """How many report rows lack a ship-point type, a shipment mode or a channel."""
-    return report_checks.null_audit(Inputs(spark, data, config, *REPORT_TABLES).freight_report())
+    return report_checks.null_audit(_report(spark, data, config, stored_report))
 
 
-def additivity_check(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def additivity_check(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, stored_report: str | None = None
+) -> DataFrame:
     """How many report rows have leg accruals that do not add up to their total."""
-    report = Inputs(spark, data, config, *REPORT_TABLES).freight_report()
-    return report_checks.additivity_check(report, tolerance=config.tolerance)
+    return report_checks.additivity_check(_report(spark, data, config, stored_report), tolerance=config.tolerance)
 
 
-def report_conservation(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def report_conservation(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, stored_report: str | None = None
+) -> DataFrame:
     """The report tied back to its items per quarter, showing what repeated lookup keys and proxies add."""
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
-    return report_checks.report_conservation(inputs.delivery_items(), inputs.report_lines(), config.tolerance)
+    lines = read_report(spark, stored_report) if stored_report else inputs.report_lines()
+    return report_checks.report_conservation(inputs.delivery_items(), lines, config.tolerance)
 
 
 def report_validation(
-    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    output: str | None = None,
+    stored_report: str | None = None,
 ) -> DataFrame:
     """The seven validations of source and report, stored as a table of one verdict per check."""
-    inputs = Inputs(spark, data, config, NAMED_CHARGES, *ENRICHMENT_TABLES, PROXY_COUNTRIES)
+    inputs = Inputs(spark, data, config, NAMED_CHARGES, GROUP_MEMBERS)
+    report = _report(spark, data, config, stored_report)
     verdicts = StoredTable(spark, output or scratch_folder(spark, "verdicts"))
-    verdicts.replace(
-        report_checks.report_validation(inputs["charges"], inputs["group_members"], inputs.freight_report(), config)
-    )
+    verdicts.replace(report_checks.report_validation(inputs["charges"], inputs["group_members"], report, config))
     return verdicts.read()

@@ -6,7 +6,7 @@ import pytest
 
 from haulbook import ReportConfig
 from haulbook.operators.report_checks import failed_checks
-from haulbook.plans import audits, profiling
+from haulbook.plans import audits, profiling, upkeep
 from haulbook.sources.stored import StoredTable
 from tests.builders import charge, in_quarter
 from tests.comparisons import rows_of
@@ -42,6 +42,14 @@ def test_additivity_tolerates_exactly_one_cent(spark, tables):
     assert rows_of(audits.additivity_check(spark, tables(charges=rows))) == [(1,)]
 
 
+def test_a_stored_report_that_has_gone_stale_is_not_conserved(spark, tables, tmp_path):
+    upkeep.materialize_report(spark, tables(charges=[charge(qty=5, channel_desc=None)]), output=str(tmp_path))
+    later = tables(charges=[charge(qty=6)])
+    tied = audits.report_conservation(spark, later, stored_report=str(tmp_path))
+    assert rows_of(tied, "item_units", "base_units", "conserved") == [(6, 5, False)]
+    assert rows_of(audits.null_audit(spark, later, stored_report=str(tmp_path)), "null_channel") == [(1,)]
+
+
 def test_samples_are_cut_in_key_order_but_counted_in_full(spark, tables):
     rows = [charge(item_nr=number, product_id=product) for number in range(300, 0, -1) for product in ("P1", "P2")]
     samples = audits.violation_samples(spark, tables(charges=rows), ReportConfig(sample_limit=2))

@@ -59,6 +59,14 @@ def test_a_stored_report_is_rolled_and_its_old_folders_are_listed(spark, tables,
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_a_stored_report_can_be_validated_and_exported(spark, tables, tmp_path):
+    report, verdicts, exported = (str(tmp_path / name) for name in ("report", "verdicts", "exported"))
+    assert main(["materialize", "--data", tables(charges=[charge(leg_type="XX")]), "--output", report]) == 0
+    assert main(["validate", "--data", tables(), "--stored-report", report, "--output", verdicts]) == 3
+    assert main(["export", report, "--output", exported]) == 0
+    assert rows_of(spark.read.parquet(exported)) == rows_of(read_report(spark, report))
+
+
 def test_following_picks_up_files_that_landed_since_the_last_run(spark, tmp_path):
     output = str(tmp_path / "latest")
     for change_id in (2, 1, 3):

@@ -75,6 +75,12 @@ def test_frequent_products_are_all_found(spark, data):
     check_frequent_products(profiling.approx_frequent_products(spark, data), dict(counts))
 
 
+def test_among_few_charges_every_product_is_frequent(spark):
+    counts = {"P1": 2, "p1": 1, "": 1, "東京": 1}
+    rows = [charge(product_id=product) for product in (*Counter(counts).elements(), None)]
+    check_frequent_products(sketches.approx_frequent_products(charge_frame(spark, rows)), counts)
+
+
 def test_borderline_products_are_found_among_far_more_products_than_the_sketch_tracks(spark):
     product = F.expr("CASE WHEN id % 100 < 60 THEN id % 100 WHEN id % 1000 BETWEEN 60 AND 66 THEN -1 ELSE id END")
     rows = spark.range(400_000, numPartitions=5).select(product.cast("string").alias("product_id"))
