@@ -69,7 +69,8 @@ def approx_cost_per_kg_quantiles(charges: DataFrame, quantiles: Mapping[str, flo
 def approx_frequent_products(charges: DataFrame, share: float = 0.01, margin: float = 0.001) -> DataFrame:
     """The products that hold at least ``share`` of the charge rows, with their estimated row counts.
 
-    So that none is missed, products estimated up to ``margin`` below that share are listed too.
+    So that none is missed, products estimated up to ``margin`` below that share are listed too. The
+    margin must exceed the sketches' error.
     """
     leaders = (
         _with_merge_group(charges.where("product_id IS NOT NULL"))

@@ -1,5 +1,6 @@
 """Streams lose and double nothing when they are stopped, whatever the order and cut of their batches."""
 
+import os
 import random
 
 import pytest
@@ -94,6 +95,23 @@ def test_a_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path, f
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_running_stream_takes_in_a_file_however_old_its_time_stamp(spark, tmp_path):
+    first = write_file(tmp_path / "landing" / "1.parquet", CHARGES.schema, [charge()])
+    late = write_file(tmp_path / "2.parquet", CHARGES.schema, [charge(leg_type="SEG1")])
+    a_year_ago = os.path.getmtime(first) - 365 * 86_400
+    os.utime(late, (a_year_ago, a_year_ago))
+
+    job = DeliveryItemStream(spark, str(tmp_path / "output"))
+    query = job.start(follow_folder(spark, str(tmp_path / "landing"), REPORT_CHARGES), interval="1 second")
+    try:
+        query.processAllAvailable()
+        os.link(late, tmp_path / "landing" / "2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "accrual_cost_sg_usd", "accrual_cost_fl_usd") == [(10, 10)]
+
+
 def test_landed_files_must_have_the_declared_columns(spark, tmp_path):
     write_file(tmp_path / "1.parquet", CHARGES.only("delivery_id").schema, [{"delivery_id": "D1"}])
     with pytest.raises(MissingColumnsError, match="item_nr"):
