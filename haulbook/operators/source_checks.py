@@ -147,10 +147,13 @@ def final_leg_weight_check(charges: DataFrame, legs: Legs = LEGS) -> DataFrame:
         " WHEN billed_final_wt_kg = billed_wt_kg THEN 'own' END AS verdict",
         "nullif(billed_final_wt_kg, billed_wt_kg) AS open_weight",
     )
+    # Every charge has a line key. Saying so gives both joins the same line sums, which Spark then computes once.
+    keyed = final_legs.where("delivery_id IS NOT NULL AND item_nr IS NOT NULL")
+    sums = keyed.withColumnRenamed("billed_wt_kg", "open_weight")
     for verdict, keys in (("item_sum", LINE_KEY), ("delivery_sum", ("delivery_id",))):
         # Rows with a verdict drop their keys, so they collapse on the map side instead of being shuffled.
         open_keys = [F.expr(f"IF(verdict IS NULL, {key}, NULL) AS {key}") for key in (*keys, "open_weight")]
-        sums = final_legs.groupBy(*keys).agg(F.sum("billed_wt_kg").alias("open_weight"))
+        sums = sums.groupBy(*keys).agg(F.sum("open_weight").alias("open_weight"))
         judged = (
             judged.groupBy("verdict", *open_keys)
             .agg(*totals)

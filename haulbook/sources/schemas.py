@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. The sources enforce no keys, so every column may be null."""
+"""Declared schemas of the input tables. Any row may repeat, and most columns but the line key may be null."""
 
 from __future__ import annotations
 
