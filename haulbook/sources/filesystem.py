@@ -49,3 +49,8 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove_if_made_by_this_run(self) -> None:
+        """Remove a folder of ``create_for_this_run`` ahead of time. Any other folder is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -34,7 +36,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into scratch space. This cuts their lineage and makes their size known."""
+    return _write_and_reopen(df, f"{scratch_folder(df.sparkSession, purpose)}/rows")
+
+
+class Scratch:
+    """The intermediate tables of one piece of work, in a new folder that is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+
+    def __enter__(self) -> Self:
+        self._location = scratch_folder(self._spark, self._purpose)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        Folder(self._spark, self._location).remove_if_made_by_this_run()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that are not read after the block."""
+        return _write_and_reopen(df, f"{self._location}/{uuid.uuid4().hex}")
+
+
+def _write_and_reopen(df: DataFrame, location: str) -> DataFrame:
+    """Once the table is written, recovery starts from it, so the shuffle files behind it are released at once."""
     spark = df.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    df.write.parquet(location)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(df.schema).parquet(location)
