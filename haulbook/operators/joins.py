@@ -1,47 +1,56 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A side is broadcast only after its size has been checked. Beyond that size the join shuffles, and the rows of
-hot keys are spread over many tasks. The route taken never changes the result.
+hot keys are spread over many tasks. Measurements only choose the route. The join reads its inputs themselves and
+is right for any rows in them, so a view over it stays current.
 
-Inputs under Spark's own ``spark.sql.autoBroadcastJoinThreshold`` are too small to be worth measuring or
-balancing. The other limits are session settings too:
+Inputs under Spark's own ``spark.sql.autoBroadcastJoinThreshold`` are too small to be worth measuring. The other
+limits are session settings too:
 
 ``spark.haulbook.join.broadcastBytes``
-    The largest side, by size on disk, that is broadcast.
+    The largest side, by the size of its values, that is broadcast.
 ``spark.haulbook.join.broadcastRows``
-    The most rows that a computed side may have to be broadcast.
+    The most rows that a measured side may have to be broadcast.
 ``spark.haulbook.join.hotKeyRows``
-    A key with about this many rows on one side is hot.
+    A key is hot if its numbers of rows on all sides multiply to this.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from haulbook.sources.sizes import estimated_bytes, input_bytes
-from haulbook.sources.workspace import materialize
 
-BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "8m")
+BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "32m")
 BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
 HOT_KEY_ROWS = ("spark.haulbook.join.hotKeyRows", "20000")
 SMALL_INPUT_BYTES = ("spark.sql.autoBroadcastJoinThreshold", "10m")
+SHUFFLE_PARTITIONS = ("spark.sql.shuffle.partitions", "200")
 
 # A lookup no larger than this on disk is broadcast without counting its rows.
 UNCOUNTED_BYTES = 1 << 20
 # The largest hot keys are spread. Any further key holds under 1/1000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
-# Keys are counted in a sample that catches a borderline hot key about this often.
+# The keys of a single side are counted in a sample that catches a borderline hot key about this often.
 SAMPLED_ROWS_PER_HOT_KEY = 200
-# With more keys than this in each 64-bit word, a Bloom filter lets too many rows through to be of use.
-MAX_KEYS_PER_WORD = 24
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
 
+class _HotKeys(NamedTuple):
+    """The hot keys with ``_ways``, into how many parts each side's rows are dealt, and the sides that have parts."""
+
+    keys: DataFrame
+    is_dealt: list[bool]
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -54,27 +63,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that is usually small, without shuffling the facts when it really is.
 
-    Unless its files prove it tiny, the lookup is computed once and measured before any large input is
-    shuffled for its sake. If it is too large and only filters the facts, a summary of its keys still spares
-    most of them the shuffle. For the options, see ``balanced_join``.
+    Unless its files prove it tiny, the lookup is measured before any large input is shuffled for its sake. For
+    the options, see ``balanced_join``.
     """
-    if estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES)):
-        return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
-    if _has_small_input(facts, lookup):
+    is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES))
+    if not is_tiny and _has_small_input(facts, lookup):
         return equi_join(facts, lookup, on, how, null_safe)
-
-    lookup = materialize(lookup, "lookup")
-    rows, row_limit = lookup.count(), _limit(facts, BROADCAST_ROWS)
-    if rows <= row_limit and estimated_bytes(lookup) <= _limit(facts, BROADCAST_BYTES):
+    if is_tiny or _fits_broadcast(lookup):
         return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
-
-    options = {"null_safe": null_safe, "key_source": key_source, "row_key": row_key}
-    words = min(rows // 4 + 1, row_limit)
-    if how in _FILTERING_JOINS and rows <= MAX_KEYS_PER_WORD * words and _same_key_types(facts, lookup, on):
-        candidates, unmatched = _screen(facts, lookup, on, words)
-        joined = balanced_join(candidates, [lookup], on, how, **options)
-        return joined if how == "left_semi" else joined.unionByName(unmatched)
-    return balanced_join(facts, [lookup], on, how, **options)
+    return balanced_join(facts, [lookup], on, how, null_safe=null_safe, key_source=key_source, row_key=row_key)
 
 
 def balanced_join(
@@ -88,10 +85,10 @@ def balanced_join(
     key_source: DataFrame | None = None,
     row_key: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``left`` to each of ``rights`` on the same columns, shuffling every side at most once.
+    """Join ``left`` to each of ``rights`` on the same columns, shuffling every side once.
 
-    For each hot key, the side with the most rows is dealt out over several salts, and the other sides'
-    rows for that key are copied to each salt. All other keys are joined unsalted.
+    Each side's rows of a hot key are dealt into parts, the more of them the more rows it has. Every combination
+    of parts gets a salt of its own, to which those parts are copied. All other keys are joined unsalted.
 
     Args:
         null_safe: Whether a null key matches a null key.
@@ -101,25 +98,33 @@ def balanced_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"cannot balance a {how} join; choose from {', '.join(_JOIN_TYPES)}")
-    if _has_small_input(left, *rights):
-        return _join_all(left, rights, on, how, null_safe)
     if not null_safe:
         rights = [right.dropna(subset=list(on)) for right in rights]
     searched = [] if unique_rights or how in _FILTERING_JOINS else rights
-    hot = _hot_keys([left if key_source is None else key_source, *searched], on)
-    # Without the hints, Spark would take a few columns of a large table for a small side and broadcast them.
+    is_small = _has_small_input(left, *rights)
+    # Three or more sides can multiply even a small input into a large result.
+    is_harmless = is_small and len(searched) < 2
+    hot = None if is_harmless else _hot_keys([left if key_source is None else key_source, *searched], on)
     if hot is None:
-        return _join_all(left, [right.hint("merge") for right in rights], on, how, null_safe)
+        # Without the hints, Spark would take a few columns of a large table for a small side and broadcast them.
+        hinted = (right if is_small else right.hint("merge") for right in rights)
+        return reduce(lambda so_far, right: equi_join(so_far, right, on, how, null_safe), hinted, left)
 
     joined = _salted(left, 0, hot, on, row_key)
+    if searched:
+        # Going by the size of its input alone, adaptive execution would merge the tasks again.
+        joined = joined.repartition(_limit(left, SHUFFLE_PARTITIONS), *on, "_salt")
     for side, right in enumerate(rights, start=1):
-        salted = _salted(right, side, hot, on).drop("_hot_side").withColumn("_matched", F.lit(True))
+        has_surplus = how == "left" and bool(searched) and hot.is_dealt[side]
+        if has_surplus:
+            right = _with_every_key(right, hot.keys.where(f"_ways[{side}] > 1").select(*on))
+        salted = _salted(right, side, hot, on).drop("_ways").withColumn("_matched", F.lit(True))
         joined = equi_join(joined, salted.hint("merge"), [*on, "_salt"], how, null_safe)
-        if how == "left":
-            # A key that is hot on this side is sure to match, so a copy that met no row is surplus.
-            joined = joined.where(f"_matched OR NOT (_hot_side <=> {side})")
+        if has_surplus:
+            # A dealt key matches in some part, so a copy that met an empty part is surplus.
+            joined = joined.where(f"_matched OR coalesce(_ways[{side}], 1) = 1")
         joined = joined.drop("_matched")
-    return joined.drop("_hot_side", "_salt")
+    return joined.drop("_ways", "_salt")
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
@@ -131,15 +136,16 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
-def _join_all(left: DataFrame, rights: Sequence[DataFrame], on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    return reduce(lambda joined, right: equi_join(joined, right, on, how, null_safe), rights, left)
-
-
 def _has_small_input(*frames: DataFrame) -> bool:
     limit = _limit(frames[0], SMALL_INPUT_BYTES)
     return all(input_bytes(df) <= limit for df in frames)
 
 
+def _fits_broadcast(df: DataFrame) -> bool:
+    rows, size = df.selectExpr("count(*)", "coalesce(sum(octet_length(CAST(struct(*) AS STRING))), 0)").first()
+    return rows <= _limit(df, BROADCAST_ROWS) and size <= _limit(df, BROADCAST_BYTES)
+
+
 def _limit(df: DataFrame, setting: tuple[str, str]) -> int:
     """A setting's value, or else its default, as a number. Sizes may be written like ``64m`` or ``10MB``."""
     text = df.sparkSession.conf.get(*setting)
@@ -149,65 +155,57 @@ def _limit(df: DataFrame, setting: tuple[str, str]) -> int:
     return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
 
 
-def _same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
-    return all(left.schema[key].dataType == right.schema[key].dataType for key in on)
-
-
-def _screen(facts: DataFrame, lookup: DataFrame, on: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
-    """The facts that may match the lookup and those that cannot, told apart without a shuffle.
-
-    This is a Bloom filter held in a table of at most ``words`` rows: each key sets three bits of one word.
-    """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in on)})"
-    word = F.expr(f"shiftrightunsigned({key_hash}, 18) % {words}")
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({key_hash}, {shift}) & 63 AS INT))" for shift in (0, 6, 12))
-    summary = lookup.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    screened = facts.join(F.broadcast(summary), word == F.col("_word"), "left")
-    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0")
-    return screened.where(may_match).drop("_word", "_bits"), screened.where(~may_match).drop("_word", "_bits")
-
-
-def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame | None:
-    """Each hot key with the side on which it is largest and its number of salts; ``None`` if none is hot.
-
-    The result is stored, because every side of the join must see the same list, even after a task retry.
-    """
-    hot_rows = _limit(sides[0], HOT_KEY_ROWS)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    max_salts = 8 * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = (
-        df.select(*on, F.lit(side).alias("_side")).sample(fraction, seed=side) for side, df in enumerate(sides)
-    )
+def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> _HotKeys | None:
+    """The list becomes a literal of the plan, so that every side sees the same one, even after a task retry."""
+    hot_rows, numbers = _limit(sides[0], HOT_KEY_ROWS), range(len(sides))
+    keys = reduce(DataFrame.unionByName, (sides[side].select(*on, F.lit(side).alias("_side")) for side in numbers))
+    # A product of small counts can be large, so only the counts of a single side may be estimated.
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows) if len(sides) == 1 else 1.0
+    counts = F.array(*(F.greatest(F.count_if(F.col("_side") == side) / fraction, F.lit(1)) for side in numbers))
+    rows = math.prod(F.col("_counts")[side] for side in numbers)
+    salts = F.least(4 * rows / hot_rows, F.lit(8 * _limit(sides[0], SHUFFLE_PARTITIONS)))
+    ways = F.transform("_counts", lambda count: F.round(F.pow(salts, F.try_divide(F.log(count), F.log(rows)))))
     hot = (
-        reduce(DataFrame.unionByName, samples)
-        .groupBy(*on, "_side")
-        .agg((F.count("*") / fraction).alias("_rows"))
-        .where(F.col("_rows") >= hot_rows)
+        keys.sample(fraction, seed=0)
         .groupBy(*on)
-        .agg(F.max_by("_side", "_rows").alias("_hot_side"), F.max("_rows").alias("_rows"))
-        .orderBy(F.desc("_rows"))
+        .agg(counts.alias("_counts"))
+        .where(rows >= hot_rows)
+        .orderBy(rows.desc())
         .limit(MAX_HOT_KEYS)
-        .withColumn("_salts", F.least(F.ceil(4 * F.col("_rows") / hot_rows), F.lit(max_salts)))
-        .drop("_rows")
+        .select(*on, ways.cast("array<int>").alias("_ways"))
     )
-    hot = materialize(hot, "hot-keys")
-    return None if hot.isEmpty() else hot
+    summary = ("to_json(collect_list(struct(*)))", *(f"bool_or(_ways[{side}] > 1)" for side in numbers))
+    listed, *is_dealt = hot.selectExpr(*summary).first()
+    if not any(is_dealt):
+        return None
+    literal = F.inline(F.from_json(F.lit(listed), ArrayType(hot.schema)))
+    return _HotKeys(hot.sparkSession.range(1, numPartitions=1).select(literal), is_dealt)
 
 
-def _salted(df: DataFrame, side: int, hot: DataFrame, on: Sequence[str], row_key: Sequence[str] = ()) -> DataFrame:
-    tagged = equi_join(df, F.broadcast(hot), on, "left", null_safe=True)
-    is_dealt = F.col("_hot_side") == side
+def _with_every_key(right: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add a row of nulls for each of a few keys that the side lacks, which a left join cannot tell from no row."""
+    present = equi_join(right.select(keys.columns), F.broadcast(keys), keys.columns, "left_semi", null_safe=True)
+    absent = equi_join(keys, F.broadcast(present.distinct()), keys.columns, "left_anti", null_safe=True)
+    return right.unionByName(absent, allowMissingColumns=True)
+
+
+def _salted(df: DataFrame, side: int, hot: _HotKeys, on: Sequence[str], row_key: Sequence[str] = ()) -> DataFrame:
+    """A salt has one digit for each side. A row is dealt to one value of its own digit, and copied to all others."""
+    tagged = equi_join(df, F.broadcast(hot.keys), on, "left", null_safe=True)
+    ways = [f"coalesce(get(_ways, {number}), 1)" for number in range(max(len(hot.is_dealt), side + 1))]
     if row_key:
         turn = F.xxhash64(*row_key)
-    elif hot.where(is_dealt).isEmpty():
-        turn = F.lit(0)
-    else:
+    elif side < len(hot.is_dealt) and hot.is_dealt[side]:
         # Identical rows can only be told apart by position. Sorting first gives a retried task the same deal.
-        tagged = tagged.sortWithinPartitions(F.when(is_dealt, F.xxhash64(*df.columns)).asc_nulls_last())
+        content = F.when(F.expr(f"{ways[side]} > 1"), F.xxhash64(*df.columns))
+        tagged = tagged.sortWithinPartitions(content.asc_nulls_last())
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    salts = (
-        F.when(F.col("_hot_side").isNull(), F.array(F.lit(0)))
-        .when(is_dealt, F.array(F.pmod("_turn", "_salts")))
-        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+    else:
+        turn = F.lit(0)
+    own, lower, higher = ways[side], *(f"({' * '.join(['1', *part])})" for part in (ways[:side], ways[side + 1 :]))
+    return (
+        tagged.withColumn("_turn", turn)
+        .withColumn("_copy", F.expr(f"explode(sequence(0, {lower} * {higher} - 1))"))
+        .withColumn("_salt", F.expr(f"(_copy DIV {lower} * {own} + pmod(_turn, {own})) * {lower} + _copy % {lower}"))
+        .drop("_turn", "_copy")
     )
-    return tagged.withColumn("_turn", turn).withColumn("_salt", F.explode(salts)).drop("_turn", "_salts")

@@ -9,6 +9,12 @@ from tests.rough_tables import rough_tables
 
 pytest.register_assert_rewrite("tests.comparisons")
 
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.haulbook.join.broadcastBytes": 0,
+    "spark.haulbook.join.hotKeyRows": 20,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -53,13 +59,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_huge(settings):
     """Make small inputs take the routes of large ones: nothing may be broadcast, and 20 rows make a key hot."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.haulbook.join.broadcastBytes": 0,
-            "spark.haulbook.join.hotKeyRows": 20,
-        }
-    )
+    settings(AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session")

@@ -79,6 +79,21 @@ def test_rows_with_a_key_of_their_own_are_spread_without_sorting_them_first(spar
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_key_that_is_hot_on_three_sides_at_once(spark, as_if_huge):
+    counts = [{("hot", 1): 2}, {("hot", 1): 9, ("part", 1): 30}, {("hot", 1): 7}, {("hot", 1): 5, ("part", 1): 30}]
+    sides = [keyed(spark, f"v{side}", {("part", 1): side == 0} | own) for side, own in enumerate(counts)]
+    plain = reduce(lambda left, right: left.join(right, KEYS, "left"), sides)
+    assert rows_of(balanced_join(sides[0], sides[1:], KEYS)) == rows_of(plain)
+
+
+def test_a_view_stays_right_when_its_hot_key_has_gone(spark, as_if_huge):
+    keyed(spark, "r", {("hot", 1): 90}).write.saveAsTable("changing_lookup")
+    facts = keyed(spark, "l", {("hot", 1): 2})
+    join_lookup(facts, spark.table("changing_lookup"), KEYS).createOrReplaceTempView("looked_up")
+    spark.sql("INSERT OVERWRITE changing_lookup VALUES ('other', 1, 0)")
+    assert rows_of(spark.table("looked_up").where("a = 'hot'")) == [("hot", 1, 0, None), ("hot", 1, 1, None)]
+
+
 def test_without_hot_keys_nothing_is_salted(spark, as_if_huge):
     assert "_salt" not in plan_of(balanced_join(keyed(spark, "l", {}), [keyed(spark, "r", {})], KEYS))
 
@@ -101,13 +116,12 @@ def test_a_lookup_is_broadcast_only_within_the_limits(spark, settings):
 
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-def test_screening_by_a_crowded_bloom_filter_changes_no_result(spark, as_if_huge, settings, how, null_safe):
-    settings({"spark.haulbook.join.broadcastRows": 3})
+def test_filtering_by_a_lookup_too_large_to_broadcast(spark, as_if_huge, how, null_safe):
     facts = keyed(spark, "l", {("hot", 1): 90, (None, 1): 2, (None, None): 2, **{("x", n): 1 for n in range(500)}})
     lookup = keyed(spark, "r", {("hot", 1): 1, (None, 1): 1})
-    screened = join_lookup(facts, lookup, KEYS, how, null_safe=null_safe)
-    assert "bit_or" in plan_of(screened)
-    assert rows_of(screened) == rows_of(equi_join(facts, lookup, KEYS, how, null_safe))
+    filtered = join_lookup(facts, lookup, KEYS, how, null_safe=null_safe)
+    assert "_salt" in plan_of(filtered)
+    assert rows_of(filtered) == rows_of(equi_join(facts, lookup, KEYS, how, null_safe))
 
 
 def test_keys_of_different_widths_still_match(spark, as_if_huge):

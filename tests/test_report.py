@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from haulbook import FiscalQuarter, Locations, ReportConfig
 from haulbook.config import LEGS
 from haulbook.layout import REPORT_KEY, REPORT_SCHEMA
@@ -9,6 +11,7 @@ from haulbook.plans import items, reports, upkeep
 from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL
 from tests.builders import calendar, change, charge, hierarchy, in_quarter
 from tests.comparisons import assert_matches_sql, rows_of
+from tests.conftest import AS_IF_HUGE
 
 MAPPED_HUB = [{"source_city": "SHENZHEN", "ship_point_type": "HUB", "origin_fcst": "CN_HUB"}]
 
@@ -166,3 +169,18 @@ def test_row_order_and_partitioning_change_nothing(spark, rough_data):
     spark.read.parquet(f"{rough_data}/charges.parquet").repartition(13).createOrReplaceTempView("scattered")
     report = reports.freight_report(spark, Locations(rough_data, {"charges": "table:scattered"}))
     assert_matches_sql(report, rough_data, FREIGHT_REPORT_SQL)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"spark.sql.autoBroadcastJoinThreshold": -1}, AS_IF_HUGE],
+    ids=["small", "measured and broadcast", "shuffled"],
+)
+def test_a_published_view_sees_a_product_classified_later(spark, tables, settings, limits):
+    settings(limits)
+    folder = tables(charges=[charge(item_nr=n) for n in range(30)], **hierarchy(("P2", "PRD_A")))
+    spark.read.parquet(f"{folder}/group_members.parquet").write.mode("overwrite").saveAsTable("live_members")
+    reports.freight_report(spark, Locations(folder, {"group_members": "table:live_members"}), view="live_report")
+    assert rows_of(spark.table("live_report"), "product_group", "delivery_units") == [(None, 150)]
+    spark.sql("INSERT INTO live_members (product_id, model, group_code, scope_id) VALUES ('P1', 'CURRENT', 'PRD_A', 1)")
+    assert rows_of(spark.table("live_report"), "product_group", "delivery_units") == [("PRD_A", 150)]
