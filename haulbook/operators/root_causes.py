@@ -1,23 +1,19 @@
 """A search for the few slices of the report that account for the cost gap between two versions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
-from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.measures import amount_sum, ratio
-from haulbook.layout import LINE_KEY
+from haulbook.layout import LEGACY_REPORT_KEY, LINE_KEY, without
 from haulbook.operators.summaries import stack
 from haulbook.sources.workspace import materialize
 
-SEARCHED_DIMENSIONS = (
-    "fiscal_qtr_year", "product_group", "dest_region", "dest_country", "source_city", "ship_point_type",
-    "channel", "carrier_sg",
-)
 REMAINDER = "everything else"
 
 Slice = Mapping[str, str | None]
@@ -26,19 +22,20 @@ Slice = Mapping[str, str | None]
 def reconciliation_root_causes(
     old: DataFrame,
     new: DataFrame,
-    dimensions: Sequence[str] = SEARCHED_DIMENSIONS,
+    dimensions: Sequence[str] = LEGACY_REPORT_KEY,
     measure: str = "accrual_cost_total_usd",
     max_causes: int = 8,
-    max_depth: int = 2,
     min_share: float = 0.02,
+    min_gain: float = 0.05,
 ) -> DataFrame:
     """Split the gap between the totals of two versions' items into its leading causes and a remainder.
 
-    A cause is a slice fixed by the values of up to ``max_depth`` dimensions. Each step takes the slice that
-    holds most of the gap still open, weighted by how large its gap is against its own cost. That prefers a
-    slice that is wrong throughout to a broad one that merely contains it. The slice is then removed, so
-    causes never overlap and all rows add up to the whole gap. The search ends when the open gap, or every
-    slice's, is under ``min_share`` of the whole.
+    A cause is a slice fixed by the values of some dimensions. A slice scores by the part of the open gap that it
+    holds, weighted by how large that is against its own cost, which prefers a slice that is wrong throughout to a
+    broad one that merely contains it. Each step starts from the best value of any dimension, and adds the best value
+    of a further one for as long as that raises the score by ``min_gain`` of itself. The slice is then removed, so
+    causes never overlap and all rows add up to the whole gap. The search ends when the open gap, or every slice's,
+    is under ``min_share`` of the whole.
 
     Returns one row per cause in the order found, then the remainder: ``cause_nr``, ``cause``, both
     versions' cost, ``gap_usd``, and its ``gap_share`` and ``cumulative_share`` of the whole gap.
@@ -51,7 +48,7 @@ def reconciliation_root_causes(
     causes: list[Slice] = []
     unexplained = cells
     while len(causes) < max_causes and abs(open_cents) >= least_cents:
-        found = _worst_slice(unexplained, dimensions, max_depth, least_cents, rising=open_cents > 0)
+        found = _worst_slice(unexplained, dimensions, math.copysign(least_cents, open_cents), min_gain)
         if found is None:
             break
         cause, cents = found
@@ -93,43 +90,45 @@ def _gap_cells(old: DataFrame, new: DataFrame, dimensions: Sequence[str], measur
         stack(sides)
         .groupBy(*LINE_KEY)
         .agg(F.max("place").alias("place"), *costs)
-        .groupBy(*(F.col(f"place.{name}").alias(name) for name in dimensions))
+        .groupBy(*(F.col(f"place.{name}").cast("string").alias(name) for name in dimensions))
         .agg(*costs, amount_sum("new_cost_usd - old_cost_usd", "gap_usd"))
     )
 
 
 def _worst_slice(
-    cells: DataFrame, dimensions: Sequence[str], max_depth: int, least_cents: float, rising: bool
+    cells: DataFrame, dimensions: Sequence[str], least_cents: float, min_gain: float
 ) -> tuple[Slice, int] | None:
-    """The best-scoring slice whose cost rose, or else fell, by at least so much, and its gap in cents.
+    """The best slice whose cost moved by at least so much in that direction, and its gap in cents."""
+    values, best = {}, None
+    while free := without(dimensions, *values):
+        narrower = _worst_value(cells.where(_in_slice(values)), free, least_cents)
+        if narrower is None or (best and narrower.score <= best.score * (1 + min_gain)):
+            break
+        values[free[narrower.dimension]], best = narrower.value, narrower
+    return (values, best.gap_cents) if best else None
 
-    Slices are scored in whole cents, so that equal slices tie exactly and the simpler one wins.
-    """
-    subsets = [list(subset) for depth in range(1, max_depth + 1) for subset in combinations(dimensions, depth)]
-    worst = (
+
+def _worst_value(cells: DataFrame, dimensions: Sequence[str], least_cents: float) -> Row | None:
+    """Every value of every dimension is scored in one pass, and in whole cents, so that equal slices tie exactly."""
+    return (
         cells.selectExpr(
-            *dimensions,
+            f"posexplode(array({', '.join(dimensions)})) AS (dimension, value)",
             "CAST(rint(100D * gap_usd) AS BIGINT) AS gap_cents",
             "ceil(100D * abs(new_cost_usd) + 100D * abs(old_cost_usd)) AS size_cents",
         )
-        .groupingSets(subsets, *dimensions)
+        .groupBy("dimension", "value")
         .agg(
-            F.grouping_id().alias("left_out"),
             F.sum("gap_cents").alias("gap_cents"),
             ratio(F.pow(F.sum("gap_cents"), 2), F.sum("size_cents")).alias("score"),
         )
-        .where(F.col("gap_cents") * (1 if rising else -1) >= least_cents)
-        .orderBy(F.desc("score"), F.desc(F.bit_count("left_out")), "left_out", *dimensions)
+        .where(F.col("gap_cents") / least_cents >= 1)
+        .orderBy(F.desc("score"), "dimension", "value")
         .first()
     )
-    if worst is None:
-        return None
-    left_out = format(worst.left_out, f"0{len(dimensions)}b")
-    return {name: worst[name] for name, bit in zip(dimensions, left_out) if bit == "0"}, worst.gap_cents
 
 
 def _in_slice(values: Slice) -> Column:
-    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()), F.lit(True))
 
 
 def _describe(values: Slice) -> str:

@@ -1,9 +1,11 @@
 """Jobs that rebuild the retired report and reconcile it with its replacement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
-from haulbook.layout import LEGACY_REPORT_COLUMNS, REPORT_SCHEMA
+from haulbook.layout import LEGACY_REPORT_COLUMNS, LEGACY_REPORT_KEY, REPORT_SCHEMA
 from haulbook.operators import crosswalk, enrich, legacy, reconcile, root_causes
 from haulbook.operators.scope import scope_charges
 from haulbook.plans.inputs import CLASSIFICATION_TABLES, LEGACY_ITEM_TABLES, LEGACY_REPORT_TABLES, REPORT_TABLES, Inputs
@@ -96,8 +98,13 @@ def fuel_inclusion_check(spark: SparkSession, data: DataLocation, config: Report
 
 
 def reconciliation_root_causes(
-    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    dimensions: Sequence[str] = LEGACY_REPORT_KEY,
+    max_causes: int = 8,
 ) -> DataFrame:
     """The few combinations of report dimensions that explain most of the accrual gap between the reports."""
     inputs = Inputs(spark, data, config, *LEGACY_REPORT_TABLES, *CLASSIFICATION_TABLES)
-    return root_causes.reconciliation_root_causes(inputs.legacy_lines(), inputs.classified_totals())
+    old, new = inputs.legacy_lines(), inputs.classified_totals()
+    return root_causes.reconciliation_root_causes(old, new, dimensions, max_causes=max_causes)

@@ -78,6 +78,15 @@ def hierarchy(*assignments: tuple[str | None, str]) -> dict[str, list[dict]]:
     }
 
 
+def with_retired_hierarchy(current: Mapping[str, list[dict]], *assignments: tuple[str | None, str]) -> dict:
+    """The tables of a current hierarchy, with a retired one that puts each product in the named group."""
+    retired = {"model": "LEGACY", "hierarchy": "PRD"}
+    members = [{"product_id": product, "group_code": name, **retired} for product, name in assignments]
+    names = sorted({name for _, name in assignments})
+    defs = [{"group_code": name, "group_name": name, "category": "all", **retired} for name in names]
+    return {**current, "group_members": current["group_members"] + members, "group_defs": current["group_defs"] + defs}
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given by column name; omitted columns are null, and decimals may be written as numbers or text."""
     rows = list(rows)

@@ -4,9 +4,10 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook import FiscalQuarter, ReportConfig
-from haulbook.layout import REPORT_SCHEMA
+from haulbook.layout import LEGACY_REPORT_KEY, REPORT_SCHEMA
 from haulbook.operators import reconcile
 from haulbook.operators.crosswalk import group_crosswalk_families
 from haulbook.operators.legacy import LEGACY_REPORT_DEFAULTS
@@ -14,7 +15,7 @@ from haulbook.operators.root_causes import reconciliation_root_causes
 from haulbook.plans import migration
 from haulbook.plans.migration_sql import COMPARE_BY_QUARTER_SQL
 from haulbook.sources.conform import conform_schema
-from tests.builders import calendar, charge, first_day, frame
+from tests.builders import calendar, charge, first_day, frame, hierarchy, with_retired_hierarchy
 from tests.comparisons import rows_of, sql_rows
 
 COSTED_LINES = "delivery_id string, item_nr long, country string, channel string, cost decimal(38,6)"
@@ -113,6 +114,28 @@ def test_planted_causes_are_found_and_a_renaming_is_not_one(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "planted", [["carrier_fl"], ["delivery_type"], ["charter_flag", "ship_point", "shipment_mode"]], ids="+".join
+)
+def test_a_cause_on_any_shared_dimensions_is_named(spark, planted):
+    values = (F.pmod(F.xxhash64("id", F.lit(name)), F.lit(3)).cast("string").alias(name) for name in LEGACY_REPORT_KEY)
+    lines = spark.range(1500).select(F.lit("D1").alias("delivery_id"), F.col("id").alias("item_nr"), *values)
+    conditions = [f"{name} = '1'" for name in planted]
+    old, new = (
+        lines.selectExpr("*", f"IF({' AND '.join(conditions)}, {cost}, 10) AS accrual_cost_total_usd")
+        for cost in (10, 30)
+    )
+    cause, remainder = reconciliation_root_causes(old, new).orderBy("cause_nr").collect()
+    assert sorted(cause.cause.split(" and ")) == conditions and remainder.gap_usd == 0
+
+
+def test_the_combinations_of_one_items_records_are_spread_over_tasks(spark, tables):
+    copies = [record("COST", qty=1), record("ACCRUAL", accrual_wt_kg=1), record("WEIGHT", rated_wt_fl_kg=1)] * 200
+    items = migration.legacy_items(spark, tables(legacy_records=[attributes(), *copies]))
+    by_task = [row["count"] for row in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 200**3 and max(by_task) <= 0.3 * sum(by_task)
+
+
 def test_lost_cost_is_explained_too(spark):
     old = grid_of_lines()
     causes = find_causes(spark, old, [line for line in old if line[3] != "ONLINE"])
@@ -132,3 +155,56 @@ def test_a_few_causes_explain_most_of_the_gap_between_the_reports(spark, sample_
     assert sum(row.gap_usd for row in causes) + remainder.gap_usd == gap
     assert remainder.cumulative_share == pytest.approx(1)
     assert abs(remainder.gap_share) < 0.25
+
+
+def test_each_line_gets_the_first_status_that_fits(spark, tables):
+    def old(item_nr: int, qty: int, accrual: str) -> list[dict]:
+        measures = [record("COST", qty=qty), record("ACCRUAL", accrual_cost_total_usd=accrual)]
+        return [row | {"item_nr": item_nr} for row in (attributes(), *measures)]
+
+    records = [*old(1, 5, "10.01"), *old(2, 5, "10.02"), *old(3, 4, "99"), attributes(item_nr=4)]
+    charges = [charge(item_nr=n) for n in (1, 2, 3, 5)]
+    data = tables(charges=charges, legacy_records=records, fiscal_calendar=calendar())
+    assert rows_of(migration.item_reconciliation(spark, data)) == [
+        ("D1", 1, 5, 5, Decimal("10.01"), 10, "match"),
+        ("D1", 2, 5, 5, Decimal("10.02"), 10, "cost_differs"),
+        ("D1", 3, 4, 5, 99, 10, "units_differ"),
+        ("D1", 4, 0, None, 0, None, "old_only"),
+        ("D1", 5, None, 5, None, 10, "new_only"),
+    ]
+
+
+def test_a_store_that_only_the_site_master_knew_has_changed_class(spark, tables):
+    sites = [("H1", "HUB", "DC"), ("S1", "DIRECT", "STORE")]
+    data = tables(
+        charges=[charge(), charge(item_nr=20, ship_point="S1", ship_point_type_raw="DIRECT"), charge(item_nr=30)],
+        legacy_records=[attributes(ship_point="H1")] * 2 + [attributes(item_nr=20, ship_point="S1")],
+        master_codes=[
+            {"code": code, "code_set": "SHIP_POINT", "master_type": listed, "origin_kind": kind}
+            for code, listed, kind in sites
+        ],
+    )
+    assert rows_of(migration.classification_changes(spark, data)) == [
+        ("HUB", "FD", "HUB", "FD", 1, False),
+        ("RETAIL STORE", "DS", "OEM", "DS", 1, True),
+    ]
+
+
+def test_hierarchies_are_compared_with_their_repeats(spark, tables):
+    current = hierarchy(*[("P1", "PRD_A")] * 3, (None, "PRD_A"))
+    data = tables(**with_retired_hierarchy(current, ("P1", "PRD_a"), (None, "PRD_a"), ("P2", "PRD_B")))
+    assert rows_of(migration.compare_product_groups(spark, data)) == [
+        *[("current_only", "P1", "PRD_A")] * 2,
+        ("legacy_only", "P2", "PRD_B"),
+    ]
+
+
+def test_a_leg_family_becomes_a_charge_if_it_holds_any_value_even_zero(spark, tables):
+    records = [
+        attributes(carrier_fl="C1"),
+        record("COST", qty=5, rated_cost_sg_usd=0, fuel_surcharge_usd=1),
+        record("ACCRUAL", billed_wt_sg_kg=3, billed_wt_fl_kg=2),
+    ]
+    shown = ("leg_type", "carrier_code", "qty", "billed_wt_kg", "billed_final_wt_kg", "rated_cost_usd")
+    charges = migration.legacy_to_charges(spark, tables(legacy_records=records))
+    assert rows_of(charges, *shown) == [("FL", "C1", 5, 2, 2, None), ("SEG1", None, 5, 3, None, 0)]
