@@ -1,8 +1,9 @@
 """A seasonal forecast of weekly deliveries per region.
 
-The regions share their season, so it is estimated on their total, where counting noise is least. The total
-of a forecast week is that of a year before, times the growth since; the regions then take their shares of
-the past year. With less than a year of history, the latest quarter's mean stands in.
+The regions share their season, so it is estimated on their total, where counting noise is least. Every year of
+history is scaled to the level of the latest, and a week's season is its mean over those years. The forecast is
+that times the latest year's growth, of which the regions take their shares of the past year. With less than a
+year of history, the latest quarter's mean stands in.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,6 @@ from haulbook.operators.summaries import count_distinct_values, stack
 
 WEEKS_PER_QUARTER = 13
 WEEKS_PER_YEAR = 52
-HISTORY_WEEKS = 2 * WEEKS_PER_YEAR
 
 
 def weekly_volume_forecast(
@@ -28,62 +28,75 @@ def weekly_volume_forecast(
 ) -> DataFrame:
     """Forecast and actual distinct deliveries for each region and each of the weeks from ``first_week``.
 
-    The forecast reads only shipments before ``first_week``, on whose weekday all weeks start.
+    The forecast reads all shipments before ``first_week``, on whose weekday all weeks start, and no others.
     """
     if not 1 <= weeks <= WEEKS_PER_YEAR:
         raise ValueError(f"a forecast covers 1 to {WEEKS_PER_YEAR} weeks, not {weeks}")
-    series = _weekly_deliveries(charges, first_week, weeks, regions)
-    return (
-        _with_forecast(series, len(regions))
-        .where("week >= 0")
-        .select(
-            "dest_region",
+    series = _with_total_forecast(_weekly_deliveries(charges, first_week, weeks, regions))
+
+    def of_region(number: int, region: str) -> Column:
+        share = ratio(_over("sum", f"region_{number}", "year = -1"), _over("sum", "total", "year = -1"))
+        return F.struct(
+            F.lit(region).alias("dest_region"),
             F.date_add(F.lit(first_week), (7 * F.col("week")).cast("int")).alias("week_start"),
-            F.col("deliveries").alias("actual_deliveries"),
-            "forecast_deliveries",
+            F.col(f"region_{number}").alias("actual_deliveries"),
+            (F.col("forecast") * F.coalesce(share, F.lit(1 / len(regions)))).alias("forecast_deliveries"),
         )
-    )
+
+    by_region = F.array(*(of_region(*numbered) for numbered in enumerate(regions)))
+    return series.withColumn("regions", by_region).where("week >= 0").select(F.inline("regions"))
 
 
 def _weekly_deliveries(charges: DataFrame, first_week: date, weeks: int, regions: Sequence[str]) -> DataFrame:
-    """A row for every region and week, counted from ``first_week``, with 0 where nothing was shipped."""
+    """One row for every week since the first shipment, counted from ``first_week``, with a count for each region."""
     shipments = charges.select(
-        F.trim("dest_region").alias("dest_region"),
+        (F.array_position(F.lit(list(regions)), F.trim("dest_region")) - 1).alias("region"),
         F.floor(F.datediff("ship_date", F.lit(first_week)) / 7).alias("week"),
         "delivery_id",
-    ).where(F.col("dest_region").isin(*regions) & F.col("week").between(-HISTORY_WEEKS, weeks - 1))
-    counted = count_distinct_values(shipments, ["dest_region", "week"], "delivery_id", "deliveries")
-    every_week = charges.sparkSession.range(-HISTORY_WEEKS, weeks, numPartitions=1).select(
-        F.explode(F.lit(list(regions))).alias("dest_region"), F.col("id").alias("week")
+    ).where(f"region >= 0 AND week < {weeks}")
+    counted = count_distinct_values(shipments, ["region", "week"], "delivery_id", "deliveries")
+    needed = charges.sparkSession.range(-WEEKS_PER_YEAR, weeks, numPartitions=1).toDF("week")
+    names = [f"region_{number}" for number in range(len(regions))]
+    counts = (unit_sum("deliveries", name, f"region = {number}") for number, name in enumerate(names))
+    until_next = F.lead("week", default=weeks).over(Window.orderBy("week")) - F.col("week")
+    return (
+        stack([counted, needed])
+        .groupBy("week")
+        .agg(*counts)
+        .withColumn("span", until_next)
+        .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
+        .selectExpr("week + later AS week", *(f"IF(later = 0, {name}, 0) AS {name}" for name in names))
+        .withColumns(
+            {
+                "total": F.expr(" + ".join(names)),
+                "year": F.floor(F.col("week") / WEEKS_PER_YEAR),
+                "week_of_year": F.pmod("week", F.lit(WEEKS_PER_YEAR)),
+            }
+        )
     )
-    return stack([counted, every_week]).groupBy("dest_region", "week").agg(unit_sum("deliveries"))
 
 
-def _with_forecast(series: DataFrame, region_count: int) -> DataFrame:
-    """The series has a few rows per week of a fixed span, so its windows stay small at any volume."""
-    region = Window.partitionBy("dest_region")
+def _over(aggregate: str, value: str, where: str, *within: str) -> Column:
+    """The series has one row per week at any volume, so windows over it stay small."""
+    return F.expr(f"{aggregate}(IF({where}, {value}, NULL))").over(Window.partitionBy(*within))
 
-    def over_weeks(aggregate: str, value: str, where: str) -> Column:
-        return F.expr(f"{aggregate}(IF({where}, {value}, NULL))").over(region)
 
-    series = series.withColumn("total", F.sum("deliveries").over(Window.partitionBy("week")))
-    # History starts with the first week of a substantial volume, so that stray early dates do not count.
-    series = series.withColumn("recent_mean", over_weeks("avg", "total", f"week BETWEEN -{WEEKS_PER_QUARTER} AND -1"))
-    series = series.withColumn("first_known", over_weeks("min", "week", "week < 0 AND total > recent_mean / 10"))
-    has_last_year = F.col("week") - WEEKS_PER_YEAR >= F.col("first_known")
-    series = series.withColumn(
-        "last_year", F.when(has_last_year, F.lag("total", WEEKS_PER_YEAR).over(region.orderBy("week")))
-    )
+def _with_total_forecast(series: DataFrame) -> DataFrame:
+    steps = {
+        "recent_mean": _over("avg", "total", f"week BETWEEN -{WEEKS_PER_QUARTER} AND -1"),
+        # History starts with the first week of a substantial volume, so that stray early dates do not count.
+        "known": F.col("week").between(_over("min", "week", "week < 0 AND total > recent_mean / 10"), -1),
+        "latest": _over("max", "total", "known AND year = -1", "week_of_year"),
+        "level": ratio(_over("sum", "total", "known", "year"), _over("sum", "latest", "known", "year")),
+        "years": _over("sum", "level", "known", "week_of_year"),
+        "season": ratio(_over("sum", "total", "known AND level IS NOT NULL", "week_of_year"), "years"),
+    }
+    for name, value in steps.items():
+        series = series.withColumn(name, value)
 
-    compared = "week < 0 AND last_year IS NOT NULL"
-    now, year_before = (over_weeks("sum", volume, compared) for volume in ("total", "last_year"))
-    growth = F.coalesce(ratio(now, year_before), F.lit(1.0))
+    growth = F.coalesce(ratio(F.lit(1), _over("max", "level", "year = -2")), F.lit(1.0))
     # Counts vary by their mean through chance alone; only variance beyond that is a pattern worth repeating.
-    season, variance = (over_weeks(aggregate, "last_year", "week >= 0") for aggregate in ("avg", "var_samp"))
-    pattern_weight = F.greatest(1 - ratio(season, variance), F.lit(0.0))
-    seasonal_total = growth * (season + pattern_weight * (F.col("last_year") - season))
-
-    past_year = f"week BETWEEN -{WEEKS_PER_YEAR} AND -1"
-    share = ratio(over_weeks("sum", "deliveries", past_year), over_weeks("sum", "total", past_year))
-    forecast = F.coalesce(seasonal_total, "recent_mean") * F.coalesce(share, F.lit(1 / region_count))
-    return series.withColumn("forecast_deliveries", forecast)
+    mean, variance = (_over(aggregate, "season", "week >= 0") for aggregate in ("avg", "var_samp"))
+    pattern_weight = F.greatest(1 - ratio(_over("avg", "try_divide(season, years)", "week >= 0"), variance), F.lit(0.0))
+    seasonal = growth * (mean + pattern_weight * (F.col("season") - mean))
+    return series.withColumn("forecast", F.coalesce(seasonal, "recent_mean"))

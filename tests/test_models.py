@@ -154,3 +154,17 @@ def test_the_forecast_repeats_last_years_season_with_growth_and_ignores_the_actu
 def test_a_short_history_gives_its_recent_mean(spark, tables, history, expected):
     result = estimates.weekly_volume_forecast(spark, tables(charges=shipments(history)))
     assert rows_of(result.where("dest_region = 'AMR'"), "forecast_deliveries") == [(expected,)] * 13
+
+
+def test_a_third_year_of_history_shapes_the_season(spark, tables):
+    """Its first week was three times the usual 50, and its second week was dead."""
+    two_years = dict.fromkeys(range(-104, 0), 50)
+    third_year = dict.fromkeys(range(-154, -104), 50) | {-156: 150, -130: 0}
+
+    def forecast(history: dict[int, int]) -> list[float]:
+        result = estimates.weekly_volume_forecast(spark, tables(charges=shipments(history)))
+        return [value for _, value in rows_of(result.where("dest_region = 'AMR'"), "week_start", "forecast_deliveries")]
+
+    assert forecast(two_years) == [50.0] * 13
+    first, second, *others = forecast(two_years | third_year)
+    assert first > 70 and second < 40 and others == pytest.approx([50] * 11, abs=1)
