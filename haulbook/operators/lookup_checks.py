@@ -1,7 +1,10 @@
 """Checks of the product hierarchy and the hand-kept mapping tables against the freight that needs them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulbook.functions.measures import amount_sum, unit_sum
 from haulbook.layout import ITEM_KEY, LINE_KEY
@@ -58,56 +61,82 @@ def _mapping_keys(lookups: Lookups) -> dict[str, DataFrame]:
     }
 
 
+def _repeated(keys: Mapping[str, DataFrame]) -> DataFrame:
+    typed = {name: df.to(StructType.fromDDL("key_value string, key_type string")) for name, df in keys.items()}
+    return repeated_keys(stack_metrics(typed, "lookup_name").where("key_value IS NOT NULL"), LOOKUP_KEY)
+
+
 def lookup_key_conflicts(lookups: Lookups) -> DataFrame:
     """The repeated keys of each lookup, every one of which multiplies its items' units and costs."""
-    keys = {**_mapping_keys(lookups), "product_groups": lookups.product_groups.selectExpr("product_id AS key_value")}
-    return repeated_keys(stack_metrics(keys, "lookup_name").where("key_value IS NOT NULL"), LOOKUP_KEY)
+    products = lookups.product_groups.selectExpr("product_id AS key_value")
+    return _repeated({**_mapping_keys(lookups), "product_groups": products})
+
+
+def _sought_keys() -> dict[str, Column]:
+    """The key that an item looks up in each table. Programs are sought by product, which is swapped for its groups."""
+    no_type = F.lit(None).cast("string")
+    keys = {
+        "carriers": ("carrier_sg", no_type),
+        "country_forecast": ("dest_country", no_type),
+        "origin_forecast": ("source_city", origin_type_key()),
+        "product_groups": ("product_id", no_type),
+        "product_programs": ("product_id", no_type),
+    }
+    return {
+        name: F.struct(F.lit(name).alias("lookup_name"), F.col(value).alias("key_value"), kind.alias("key_type"))
+        for name, (value, kind) in keys.items()
+    }
 
 
-def _sought(lookup_name: str, key_value: str, key_type: Column | None = None) -> Column:
-    parts = (F.lit(lookup_name), F.col(key_value), F.lit(None).cast("string") if key_type is None else key_type)
-    return F.struct(*(part.alias(name) for part, name in zip(parts, LOOKUP_KEY)))
+def _freight_by_lookup_key(items: DataFrame, memberships: DataFrame, copies: Mapping[str, Column]) -> DataFrame:
+    """For each key that items look up: those items, and the units and accrual of the ``copies`` of them that do.
 
+    The items are read once. Programs are first summed per product, which is swapped for its groups, each
+    ``times`` over, when a best seller is a single row.
+    """
+    sought = F.array(*(key.withField("copies", copies[name]) for name, key in _sought_keys().items() if name in copies))
 
-def _freight_by_lookup_key(items: DataFrame, groups: DataFrame, *other_keys: Column) -> DataFrame:
-    """For each key that items look up in the mapping tables: those items, their units and their accrual.
+    def totals(weight: str) -> list[Column]:
+        units = unit_sum(f"{weight} * delivery_units", "delivery_units")
+        accrual = amount_sum(f"{weight} * accrual_cost_total_usd", "accrual_cost_total_usd")
+        return [unit_sum("item_count"), units, accrual]
 
-    The items are read once. Programs are first summed per product, which is swapped for its groups
-    afterwards, when a best seller is a single row.
-    """
-    sought = F.array(
-        _sought("carriers", "carrier_sg"),
-        _sought("country_forecast", "dest_country"),
-        _sought("origin_forecast", "source_city", origin_type_key()),
-        _sought("product_programs", "product_id"),
-        *other_keys,
-    )
-    totals = [unit_sum("item_count"), unit_sum("delivery_units"), amount_sum("accrual_cost_total_usd")]
-    memberships = groups.distinct().selectExpr(
-        "'product_programs' AS lookup_name", "product_id AS key_value", "product_group"
+    memberships = memberships.selectExpr(
+        "'product_programs' AS lookup_name", "product_id AS key_value", "product_group", "times"
     )
     return (
         items.select(F.inline(sought), F.lit(1).alias("item_count"), "delivery_units", "accrual_cost_total_usd")
         .groupBy(*LOOKUP_KEY)
-        .agg(*totals)
+        .agg(*totals("copies"))
         .join(memberships, ["lookup_name", "key_value"], "left")
         .withColumn("key_value", F.expr("IF(lookup_name = 'product_programs', product_group, key_value)"))
         .where("key_value IS NOT NULL")
         .groupBy(*LOOKUP_KEY)
-        .agg(*totals)
+        .agg(*totals("coalesce(times, 1)"))
     )
 
 
 def unmapped_lookup_values(items: DataFrame, lookups: Lookups) -> DataFrame:
     """The keys that items look up in vain, with the items and accrued cost behind each."""
-    freight = _freight_by_lookup_key(items, lookups.product_groups).drop("delivery_units")
-    mapped = stack_metrics(_mapping_keys(lookups), "lookup_name")
-    return join_lookup(freight, mapped, LOOKUP_KEY, "left_anti", null_safe=True)
+    mapped, memberships = _mapping_keys(lookups), lookups.product_groups.distinct().withColumn("times", F.lit(1))
+    freight = _freight_by_lookup_key(items, memberships, dict.fromkeys(mapped, F.lit(1))).drop("delivery_units")
+    return join_lookup(freight, stack_metrics(mapped, "lookup_name"), LOOKUP_KEY, "left_anti", null_safe=True)
 
 
 def lookup_conflict_costs(items: DataFrame, lookups: Lookups) -> DataFrame:
-    """The repeated keys that items really meet, with the units and accrual that each on its own adds."""
-    freight = _freight_by_lookup_key(items, lookups.product_groups, _sought("product_groups", "product_id"))
+    """The repeated keys that items really meet, with the units and accrual that each adds to the report's base rows.
+
+    Repeated keys multiply each other. Each is charged for the copies that it makes of those that the lookups before
+    it have made, in the order carriers, countries, origins, groups and programs, so all add up to the whole excess.
+    """
+    keys, mapped = _sought_keys(), _mapping_keys(lookups)
+    copies, so_far = {}, F.lit(1).cast("long")
+    for name in ("carriers", "country_forecast", "origin_forecast"):
+        repeats = _repeated({name: mapped[name]}).select(F.struct(*LOOKUP_KEY), "row_count").toDF("key", name)
+        items = join_lookup(items.withColumn("key", keys[name]), repeats, ["key"])
+        copies[name], so_far = so_far, so_far * F.coalesce(name, F.lit(1))
+    memberships = count_rows(lookups.product_groups, ["product_id", "product_group"], "times")
+    freight = _freight_by_lookup_key(items, memberships, dict.fromkeys(keys, so_far) | copies)
     return join_lookup(freight, lookup_key_conflicts(lookups), LOOKUP_KEY, "inner", null_safe=True).selectExpr(
         *LOOKUP_KEY,
         "row_count",

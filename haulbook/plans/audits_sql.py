@@ -149,9 +149,23 @@ WHERE key_value IS NOT NULL AND lookup_name <> 'product_groups'
 GROUP BY ALL"""
 
 LOOKUP_CONFLICT_COSTS_SQL = f"""
-SELECT m.*, count(*) AS item_count, {units("(row_count - 1) * delivery_units", "excess_units")},
-    {amount("(row_count - 1) * accrual_cost_total_usd", "excess_accrual_usd")}
-FROM ({_SOUGHT_KEYS}) s JOIN ({LOOKUP_KEY_CONFLICTS_SQL}) m ON {_SAME_KEY}
+WITH met AS (
+    SELECT s.*, row_count,
+        list_position(['carriers', 'country_forecast', 'origin_forecast'], m.lookup_name) AS turn,
+        (
+            SELECT greatest(count(*), 1) FROM ({PRODUCT_GROUPS_SQL}) g
+            WHERE s.lookup_name = 'product_programs' AND g.product_id = s.product_id AND product_group = s.key_value
+        ) AS memberships
+    FROM ({_SOUGHT_KEYS}) s JOIN ({LOOKUP_KEY_CONFLICTS_SQL}) m ON {_SAME_KEY}
+)
+SELECT lookup_name, key_value, key_type, row_count, count(*) AS item_count,
+    {units("added * delivery_units", "excess_units")}, {amount("added * accrual_cost_total_usd", "excess_accrual_usd")}
+FROM (
+    SELECT *,
+        (row_count - 1) * memberships * coalesce(product(row_count) FILTER (turn > 0) OVER earlier, 1)::BIGINT AS added
+    FROM met
+    WINDOW earlier AS (PARTITION BY {ITEM} ORDER BY turn NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
 GROUP BY ALL"""
 
 NULL_AUDIT_SQL = f"""

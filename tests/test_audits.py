@@ -1,6 +1,6 @@
 """Each audit stays quiet on clean charges and finds the fault that is planted for it."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -8,7 +8,7 @@ from haulbook import ReportConfig
 from haulbook.operators.report_checks import failed_checks
 from haulbook.plans import audits, profiling, upkeep
 from haulbook.sources.stored import StoredTable
-from tests.builders import charge, in_quarter
+from tests.builders import charge, hierarchy, in_quarter
 from tests.comparisons import rows_of
 
 KNOWN_PRODUCTS = [{"product_id": name, "model": "LEGACY", "hierarchy": "PRD"} for name in ("P1", "P2")]
@@ -101,3 +101,86 @@ def test_any_delivery_line_can_be_spot_checked(spark, tables):
     data = tables(charges=[charge(), charge(delivery_id="D2", costed_flag="N", qty=9)])
     assert rows_of(profiling.spot_check_item(spark, data, ("D2", 10)), "qty") == [(9,)]
     assert rows_of(profiling.spot_check_item(spark, data, ("D2", 20))) == []
+
+
+def test_all_but_the_dearest_row_of_a_repeated_charge_are_excess(spark, tables):
+    rerated = charge(product_id="P2", rated_cost_usd=9, loaded_at=datetime(2026, 6, 1))
+    rows = [charge(), charge(), rerated, charge(leg_type="fl"), *[charge(leg_type=None, rated_cost_usd=None)] * 2]
+    assert rows_of(audits.duplicate_charges(spark, tables(charges=rows))) == [
+        ("D1", 10, "FL", "BASE FREIGHT", 3, 2, 2, 16),
+        ("D1", 10, None, "BASE FREIGHT", 2, 1, 0, 0),
+    ]
+
+
+def test_each_fault_of_a_leg_sequence_has_its_own_flag(spark, tables):
+    lines = {1: (2, ["LH1", "FL", "FL"]), 2: (3, ["SEG1", "FL"]), 3: (None, ["LH1", "LH3"]), 4: (1, ["FL", None])}
+    rows = [charge(item_nr=n, leg_count=count, leg_type=leg) for n, (count, legs) in lines.items() for leg in legs]
+    assert rows_of(audits.leg_sequence_check(spark, tables(charges=rows))) == [
+        ("D1", 2, 3, 2, True, False, False),
+        ("D1", 3, None, 2, False, True, False),
+        ("D1", 4, 1, 1, False, False, True),
+    ]
+
+
+def test_attributes_conflict_by_case_and_a_null_beside_a_value_is_counted_apart(spark, tables):
+    rows = [charge(), charge(dest_country="us", qty=None), charge(dest_country=None), charge(product_id="P2", qty=1)]
+    result = audits.attribute_conflicts(spark, tables(charges=rows))
+    assert len(rows_of(result)) == 15
+    assert [row for row in rows_of(result) if any(row[1:])] == [("dest_country", 1, 1), ("qty", 0, 1)]
+
+
+def test_the_reporting_flag_loses_unflagged_items_and_doubles_twice_flagged_ones(spark, tables):
+    flags = {1: ["Y", "N"], 2: ["y", None], 3: ["Y", "Y"]}
+    rows = [charge(item_nr=n, reporting_flag=flag) for n in flags for flag in flags[n]] + [charge(qty=None)]
+    lost = audits.reporting_flag_loss(spark, tables(charges=rows))
+    assert rows_of(lost) == [("D1", 2, "P1", 5, 0, 0), ("D1", 3, "P1", 5, 2, 10)]
+
+
+def test_untyped_sites_are_grouped_by_code_as_a_share_of_all_items(spark, tables):
+    codes = ["V1", "V1", "V2", "H9", "FAC1", "123", "v1", None, "R12"]
+    rows = [charge(item_nr=n, ship_point=code, ship_point_type_raw=None) for n, code in enumerate(codes)]
+    assert rows_of(audits.untyped_ship_points(spark, tables(charges=[*rows, rows[0], charge()]))) == [
+        ("facility_prefix", 1, 1, 0.1),
+        ("hub_prefix", 1, 1, 0.1),
+        ("numeric", 1, 1, 0.1),
+        ("other", 2, 1, 0.2),
+        ("v_prefix", 3, 2, 0.3),
+    ]
+
+
+def test_a_row_with_null_labels_still_maps_its_key(spark, tables):
+    data = tables(
+        charges=[charge(leg_type="SEG1"), charge(item_nr=20, dest_country="DE", ship_point_type_raw=None)],
+        country_forecast=[{"country": "US"}],
+        origin_forecast=[{"source_city": "SHENZHEN", "ship_point_type": "HUB"}],
+        **hierarchy(("P1", "PRD_A"), ("P1", "PRD_A")),
+    )
+    assert rows_of(audits.unmapped_lookup_values(spark, data)) == [
+        ("carriers", "C1", None, 1, 10),
+        ("country_forecast", "DE", None, 1, 10),
+        ("origin_forecast", "SHENZHEN", "NULL", 1, 10),
+        ("product_programs", "PRD_A", None, 2, 20),
+    ]
+
+
+def test_repeated_keys_are_charged_for_multiplying_each_other(spark, tables):
+    """One item of 5 units and 10 dollars becomes 2, then 6, then 12 copies."""
+    data = tables(
+        charges=[charge()],
+        country_forecast=[{"country": "US"}] * 2,
+        product_programs=[{"product_group": "PRD_A"}] * 2,
+        **hierarchy(*[("P1", "PRD_A")] * 3),
+    )
+    assert rows_of(audits.lookup_conflict_costs(spark, data)) == [
+        ("country_forecast", "US", None, 2, 1, 5, 10),
+        ("product_groups", "P1", None, 3, 1, 20, 40),
+        ("product_programs", "PRD_A", None, 2, 1, 30, 60),
+    ]
+
+
+@pytest.mark.parametrize("data", ["rough_data", "sample_data"])
+def test_the_costs_of_repeated_keys_add_up_to_the_reports_excess(spark, request, data):
+    folder = request.getfixturevalue(data)
+    costs = audits.lookup_conflict_costs(spark, folder).selectExpr("sum(excess_units)", "sum(excess_accrual_usd)")
+    totals = ("sum(base_units - item_units)", "sum(base_accrual_usd - item_accrual_usd)")
+    assert costs.first() == audits.report_conservation(spark, folder).selectExpr(*totals).first() != (0, 0)
