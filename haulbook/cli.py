@@ -90,8 +90,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    for folder in StoredTable(spark, args.location).superseded_folders():
-        print(folder)
+    for path in StoredTable(spark, args.location).superseded():
+        print(path)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -189,11 +189,12 @@ def _parser() -> ArgumentParser:
     spot_check.add_argument("item_nr", type=int)
 
     upkeep_options = (inputs, settings, stored)
-    add("materialize", _store_with(upkeep.materialize_report), "Store the report by quarter.", *upkeep_options)
-    merge = add("merge", _store_with(upkeep.merge_charge_feed, "compact"), "Update stored charges.", *upkeep_options)
-    merge.add_argument("--compact", action="store_true", help="then rewrite the quarters that have changed")
-    add("refresh", _store_with(upkeep.refresh_report), "Apply the feed to a stored report.", *upkeep_options)
-    roll = add("roll", _store_with(upkeep.roll_report_window, "to_quarter"), "Move the window.", *upkeep_options)
+    named = ArgumentParser(add_help=False, parents=upkeep_options)
+    named.add_argument("--name", help="also show the stored report in the catalog under this name, from now on")
+    add("materialize", _store_with(upkeep.materialize_report, "name"), "Store the report by quarter.", named)
+    add("merge", _store_with(upkeep.merge_charge_feed), "Update stored charges.", *upkeep_options)
+    add("refresh", _store_with(upkeep.refresh_report, "name"), "Apply the feed to a stored report.", named)
+    roll = add("roll", _store_with(upkeep.roll_report_window, "to_quarter", "name"), "Move the window.", named)
     roll.add_argument("--to-quarter", type=FiscalQuarter.parse, required=True, help="the window's new last quarter")
 
     follow = add("follow", _follow, "Keep a table current from the files that land in a folder.", *upkeep_options)
@@ -204,6 +205,6 @@ def _parser() -> ArgumentParser:
     drift.add_argument("generations", nargs="+", metavar="LOCATION", help="oldest first")
     export = add("export", _export, "Show a stored report, or write it as plain files.", result)
     export.add_argument("location")
-    superseded = add("superseded", _superseded, "List the folders that a stored table no longer uses.")
+    superseded = add("superseded", _superseded, "List the folders and files that a stored table no longer uses.")
     superseded.add_argument("location")
     return parser

@@ -3,77 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
-from haulbook.layout import CHARGE_KEY, LINE_KEY, QUARTER
-from haulbook.maintenance.keyed import KeyedTable
+from haulbook.layout import CHARGE_KEY, LINE_KEY
+from haulbook.maintenance.keyed import KeyedTable, RangedTable
 from haulbook.operators.feed import apply_changes, deciding_changes
 from haulbook.operators.joins import join_lookup
-from haulbook.sources.schemas import CHARGES, NAMED_CHARGES
-from haulbook.sources.stored import StoredTable
-from haulbook.sources.workspace import materialize
+
+
+def require_as_of(stored: str, config: ReportConfig, location: str) -> None:
+    """Offsets that count from two different quarters would mix two windows in one report."""
+    if stored != str(config.as_of):
+        raise ValueError(
+            f"the charges behind {location} count their quarters from {stored}, not from {config.as_of}; "
+            "roll the report to move its window, or store it anew from the later charges"
+        )
 
 
 class ChargeStore:
     """A working copy of the charges, and beside it the deciding change of every charge changed since.
 
-    Late accruals land in every quarter, so merging them in place would rewrite nearly the whole table for
-    each batch. They are overlaid on reading instead, until ``compact`` folds many batches in at once.
-    Deletes stay among the changes for good, which keeps an older change from reviving a deleted charge.
+    A merge first records its changes and then rewrites the files of the copy that they touch, so one that stops
+    in between is completed by the next. Deletes stay among the changes for good, which keeps an older change
+    from reviving a deleted charge.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = location
-        self._copy = StoredTable(spark, f"{location}/copy", QUARTER)
+        self._location = location
+        self._copy = RangedTable(spark, f"{location}/copy", CHARGE_KEY)
         self._changes = KeyedTable(spark, f"{location}/changes", CHARGE_KEY, "change_id")
 
     def exists(self) -> bool:
-        return self._copy.version() is not None
+        return self._copy.writes() > 0
 
-    def initialize(self, charges: DataFrame) -> None:
-        """Store the working copy, unless an earlier run has."""
+    def initialize(self, charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG, origin: str | None = None) -> None:
+        """Store the working copy with the given columns, unless an earlier run has."""
         if not self.exists():
-            self._copy.replace(charges.select(*CHARGES.columns))
+            notes = {"origin": origin or self._location, "as_of": str(config.as_of), "changes_version": 0}
+            self._copy.rewrite((), charges, notes)
 
-    def merge(self, feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> None:
-        """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
-        self._changes.upsert(deciding_changes(feed, calendar, config))
+    def origin(self) -> str:
+        """What identifies the charges that were copied."""
+        return self._copy.version().notes["origin"]
 
     def version(self) -> int:
-        """A number that grows with every merge; 0 for the bare working copy."""
-        return self._changes.version()
+        """A number that grows with every merge that changes something; 0 for the bare copy."""
+        return self._copy.writes() - 1
 
-    def compacted_version(self) -> int:
-        """The version up to which the changes are part of the working copy itself."""
-        copy = self._copy.version()
-        return copy.notes.get("changes_version", 0) if copy else 0
+    def merge(self, feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> None:
+        """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
+        notes = self._copy.version().notes
+        require_as_of(notes["as_of"], config, self._location)
+        self._changes.upsert(deciding_changes(feed, calendar, config, self.read().columns))
+        pending = self._changes.upserted_since(notes["changes_version"])
+        if not pending.isEmpty():
+            files = self._copy.files_holding(pending)
+            merged = apply_changes(self._copy.read(files), pending)
+            self._copy.rewrite(files, merged, notes | {"changes_version": self._changes.version()})
 
     def read(self) -> DataFrame:
-        """The charges with all changes applied."""
-        compacted, version = self.compacted_version(), self.version()
-        if version == compacted:
-            return self._copy.read()
-        pending = self._changes.table.appended_since(compacted) if compacted else None
-        return self._overlaid(self._copy.read(), version, pending)
-
-    def compact(self) -> None:
-        """Fold the pending changes into the quarters that they touch, so that reading is a plain scan again."""
-        compacted, version = self.compacted_version(), self.version()
-        if version == compacted:
-            return
-        pending = self._changes.upserted_since(compacted)
-        located = self._copy.read().select(*CHARGE_KEY, QUARTER)
-        superseded = join_lookup(located, pending.select(*CHARGE_KEY), CHARGE_KEY, "left_semi", null_safe=True)
-        quarters = self._copy.parts_of(superseded.select(QUARTER).union(pending.select(QUARTER)))
-        self._copy.replace_parts(self.read(), quarters, {"changes_version": version})
-
-    def changed_lines(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-        """The report's columns of all charges of the delivery lines that changed, at each of two versions.
-
-        Neither version may be older than the compacted one. The working copy is scanned once for both.
-        """
-        lines = materialize(self._changes.table.appended_since(since).select(*LINE_KEY).distinct(), "changed-lines")
-        copied = self._copy.read().select(*NAMED_CHARGES.columns)
-        copied = materialize(join_lookup(copied, lines, LINE_KEY, "left_semi"), "changed-charges")
-        return self._overlaid(copied, since, lines), self._overlaid(copied, until, lines)
-
-    def _overlaid(self, copied: DataFrame, version: int, among: DataFrame | None) -> DataFrame:
-        return apply_changes(copied, self._changes.read(version, among)) if version else copied
+        """The charges with all changes applied, as a plain scan."""
+        return self._copy.read()
+
+    def changed_lines(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """All charges of the delivery lines that have changed since a version, as they were and as they are."""
+        earlier = self._copy.version(since + 1)
+        lines = self._changes.upserted_since(earlier.notes["changes_version"]).select(*LINE_KEY).distinct()
+        candidates = (self._copy.files_in_range(lines, version) for version in (earlier, self._copy.version()))
+        before, after = (join_lookup(self._copy.read(files), lines, LINE_KEY, "left_semi") for files in candidates)
+        return before, after

@@ -1,56 +1,107 @@
-"""A stored table with one current row per key."""
+"""Stored tables that are changed by key, rewriting only the files that hold a changed key.
 
-from collections.abc import Sequence
+Reading such a table is a plain scan. Each file's range of the leading key is recorded, and deliveries are numbered
+as they ship, so a batch of recent changes never opens the files of earlier history.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.operators.groups import latest_per_key
 from haulbook.operators.joins import join_lookup
-from haulbook.sources.stored import StoredTable
+from haulbook.sources.stored import StoredTable, Version
+from haulbook.sources.workspace import Scratch
 
+# Once more than so many files are under this size, the next upsert merges them.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 1 << 20
+_UPSERT = "upsert_nr"
+
+
+def _file() -> Column:
+    """A row's file, as its table lists it."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
 
-class KeyedTable:
-    """Upserts are appended, and for each key the row with the greatest ``order`` value is the current one.
 
-    An upsert therefore writes only its own rows, and upserts may be repeated or come in any order. Once
-    ``compact_after`` of them have piled up, they are folded into one.
-    """
+class RangedTable(StoredTable):
+    """Each part is a file, listed with its least and greatest leading key and its size."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], order: str, compact_after: int = 64
-    ) -> None:
-        self.location = location
-        self.table = StoredTable(spark, location)
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, location)
         self.keys = tuple(keys)
-        self.order = order
-        self._compact_after = compact_after
+
+    def files_in_range(self, rows: DataFrame, version: Version) -> list[str]:
+        """The files of a version whose range of the leading key meets that of the rows."""
+        low, high = rows.agg(*self._key_range()).first()
+        ranges = {} if low is None else version.parts
+        return [file for file, (least, greatest, _) in ranges.items() if least <= high and low <= greatest]
+
+    def files_holding(self, changed: DataFrame) -> list[str]:
+        """The files with a key of these rows. Only the keys are scanned, and only in files of a fitting range."""
+        candidates = self.files_in_range(changed, self.version())
+        if not candidates:
+            return []
+        located = self.read(candidates).select(*self.keys, _file())
+        touched = join_lookup(located, changed.select(*self.keys), self.keys, "left_semi", null_safe=True)
+        return [row[0] for row in touched.select("_file").distinct().collect()]
+
+    def small_files(self) -> list[str]:
+        return [file for file, (_, _, size) in self.version().parts.items() if size < SMALL_FILE_BYTES]
+
+    def rewrite(self, files: Collection[str], rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Put the rows in the place of these files."""
+        earlier, replaced = self.version().parts if self.writes() else {}, set(files)
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(self._write(rows.write)))
+        written = stored.groupBy(_file()).agg(*self._key_range(), F.max("_metadata.file_size")).collect()
+        kept = {file: known for file, known in earlier.items() if file not in replaced}
+        self._commit(rows.schema, kept | {file: known for file, *known in written}, notes)
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that have gone since a version, and of those that have come. At 0 it was empty."""
+        before, after = self.version(version).parts if version else {}, self.version().parts
+        return self.read(before.keys() - after), self.read(after.keys() - before)
+
+    def _key_range(self) -> tuple[Column, Column]:
+        leading = F.coalesce(F.col(self.keys[0]).cast("string"), F.lit(""))
+        return F.min(leading), F.max(leading)
+
+
+class KeyedTable:
+    """One row per key, that with the greatest ``order`` value, so upserts may be repeated or come in any order."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], order: str) -> None:
+        self.table = RangedTable(spark, location, keys)
+        self._order = order
 
     def version(self) -> int:
-        """A number that grows with every write; 0 before the first."""
-        latest = self.table.version()
-        return latest.number if latest else 0
+        """A number that grows with every upsert; 0 before the first."""
+        return self.table.writes()
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store the rows, of which there must be at most one per key."""
-        self.table.append(rows)
-        if len(self.table.version().folders) > self._compact_after:
-            self.table.replace(self.read())
-
-    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows as of a version, or of the latest.
-
-        Given ``among``, only rows that match it in the key columns that it has are kept, before any shuffle.
-        """
-        version = self.version() if version is None else version
-        rows = self.table.read(version)
-        if among is not None:
-            shared = [key for key in self.keys if key in among.columns]
-            rows = join_lookup(rows, among.select(*shared), shared, "left_semi", null_safe=True)
-        if len(self.table.version(version).folders) == 1:
-            return rows
-        return latest_per_key(rows, self.keys, self.order)
+        """Take in rows, of which there must be at most one per key, and lay them out in key order."""
+        keys, files = self.table.keys, set()
+        with Scratch(self.table.spark, "upsert") as scratch:
+            rows = scratch.store(rows.withColumn(_UPSERT, F.lit(self.version() + 1)))
+            if self.version():
+                small = self.table.small_files()
+                files = {*self.table.files_holding(rows), *(small if len(small) > MAX_SMALL_FILES else ())}
+            if files:
+                # Negated, the number lets a stored row win over its repetition, which then counts as no change.
+                negated = {_UPSERT: -F.col(_UPSERT)}
+                together = self.table.read(files).unionByName(rows).withColumns(negated)
+                rows = latest_per_key(together, keys, self._order).withColumns(negated)
+            self.table.rewrite(files, rows.repartitionByRange(*keys))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_UPSERT)
 
     def upserted_since(self, version: int) -> DataFrame:
-        """For each key that was upserted after the given version, the latest of those rows."""
-        rows = self.table.appended_since(version)
-        return rows if self.version() <= version + 1 else latest_per_key(rows, self.keys, self.order)
+        """The rows that are new or have changed since the given version."""
+        return self.table.rewritten_since(version)[1].where(F.col(_UPSERT) > version).drop(_UPSERT)
+
+    def superseded_since(self, version: int) -> DataFrame:
+        """The rows of the given version that have changed since."""
+        gone, keys = self.table.rewritten_since(version)[0].drop(_UPSERT), self.table.keys
+        return join_lookup(gone, self.upserted_since(version).select(*keys), keys, "left_semi", null_safe=True)

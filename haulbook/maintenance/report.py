@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import fields, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -12,36 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
-from haulbook.functions.measures import greatest_value, unit_sum
-from haulbook.layout import ITEM_MEASURES, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
+from haulbook.functions.measures import unit_sum
+from haulbook.layout import ITEM_MEASURES, LINE_KEY, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.keyed import KeyedTable
+from haulbook.maintenance.quarters import QuarterTable, quarters_of
 from haulbook.operators.enrich import Lookups, classify_items, enrich_items
-from haulbook.operators.pivot import delivery_items, per_item
+from haulbook.operators.joins import join_lookup
+from haulbook.operators.pivot import delivery_items
 from haulbook.operators.report import report_lines, retail_pickup_units, sum_measures
 from haulbook.operators.scope import in_scope
 from haulbook.operators.summaries import stack, stack_metrics
-from haulbook.sources.sizes import input_bytes
-from haulbook.sources.stored import StoredTable
-from haulbook.sources.workspace import materialize
-
-
-def materialize_report(report: DataFrame, location: str) -> None:
-    """Store a finished report in place of whatever the table held."""
-    StoredTable(report.sparkSession, location, QUARTER).replace(report)
+from haulbook.sources.readers import file_identity
+from haulbook.sources.workspace import Scratch
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """The 54 columns of a stored report. A filter on the quarter label skips the other quarters' files."""
-    return StoredTable(spark, location).read().select(*REPORT_COLUMNS)
+    return QuarterTable(spark, location).read().select(*REPORT_COLUMNS)
 
 
 class Provenance(NamedTuple):
-    """What the rows of a stored report were computed from. It is committed together with them."""
+    """What the rows of a stored report were computed from. It is committed together with them.
+
+    A working copy of the charges has the ``source`` of the files that it was copied from, at version 0.
+    """
 
     lookups_and_settings: str
     source: str
     source_version: int
+    as_of: str
     rolled_to: str | None
 
 
@@ -54,6 +53,9 @@ class StoredReport:
 
     That is only sound on the report of exactly the earlier state, so the report is rebuilt in full whenever
     its ``Provenance`` does not fit. The same record makes every update safe to repeat.
+
+    Args:
+        name: The catalog name under which ``publish`` shows the report. Once given, it is remembered.
     """
 
     def __init__(
@@ -63,101 +65,111 @@ class StoredReport:
         lookups: Lookups,
         proxies: DataFrame,
         config: ReportConfig = DEFAULT_CONFIG,
+        name: str | None = None,
     ) -> None:
-        self._table = StoredTable(spark, location, QUARTER)
+        self._spark = spark
+        self._table = QuarterTable(spark, location)
         self._lookups = lookups
         self._proxies = proxies
         self._config = config
+        self._name = name or self._notes().get("name")
 
-    def exists(self) -> bool:
-        return self._table.version() is not None
+    def provenance(self) -> Provenance | None:
+        """That of the stored rows; ``None`` before the first write."""
+        notes = self._notes()
+        return Provenance(**notes["provenance"]) if notes else None
 
     def read(self) -> DataFrame:
         """The 54 report columns."""
         return self._table.read().select(*REPORT_COLUMNS)
 
+    def publish(self) -> None:
+        """Let the report's name in the catalog, if it has one, show the present rows."""
+        if self._name:
+            self._table.publish(self._name, REPORT_COLUMNS)
+
     def rebuild(self, charges: DataFrame) -> None:
         """Replace the whole report by that of the charges, in the configured window."""
-        self._rebuild(charges, self._provenance(charges)._replace(rolled_to=None))
+        self._rebuild(charges, self._target(charges)._replace(as_of=str(self._config.as_of), rolled_to=None))
 
     def refresh(self, store: ChargeStore) -> None:
         """Catch up with the changes merged into the store, restating only the quarters that they alter."""
-        target = self._provenance(store)
+        target = self._target(store)
         reflected = self._reflected_version(target)
-        if reflected == target.source_version:
-            return
-        if reflected is None or reflected < store.compacted_version():
+        if reflected is None:
             self._rebuild(store.read(), target)
-        else:
-            before, after = store.changed_lines(reflected, target.source_version)
-            config = self._config_of(target)
-            self._apply(delivery_items(before, config), delivery_items(after, config), target)
+        elif reflected != target.source_version:
+            before, after = (delivery_items(rows, self._config_of(target)) for rows in store.changed_lines(reflected))
+            self._apply(before, after, target)
 
     def follow(self, items: KeyedTable) -> None:
         """Catch up with a table of delivery items whose later upserts supersede its earlier ones."""
-        target = self._provenance(items)
+        target = self._target(items)
         reflected = self._reflected_version(target)
         if reflected is None:
-            self._table.replace(self._summarize(_added(items.read())), target._asdict())
+            self._write(self._summarize(_added(items.read())), target)
         elif reflected != target.source_version:
-            after = items.upserted_since(reflected)
-            self._apply(items.read(reflected, among=after), after, target)
+            self._apply(items.superseded_since(reflected), items.upserted_since(reflected), target)
 
     def roll(self, source: DataFrame | ChargeStore, last_quarter: FiscalQuarter) -> None:
         """End the window at another quarter, going by the charges' fiscal labels and not their stored offsets.
 
-        The quarters that gain or lose a charge are restated, and all others keep their files.
+        Only the delivery lines with a charge that leaves or enters the window are pivoted.
         """
-        stored, target = self._stored(), self._provenance(source)._replace(rolled_to=str(last_quarter))
+        stored, target = self.provenance(), self._target(source)._replace(rolled_to=str(last_quarter))
         if stored == target:
             return
         charges = source.read() if isinstance(source, ChargeStore) else source
         if self._reflected_version(target) != target.source_version:
             self._rebuild(charges, target)
             return
-        config = self._config_of(target)
-        quarters = self._table.parts_of(_crossing_labels(charges, self._config_of(stored).scope, config.scope))
-        items = delivery_items(charges, config).where(self._table.in_parts(quarters))
-        self._table.replace_parts(self._summarize(_added(items), charges), quarters, target._asdict())
+        old, new = self._config_of(stored), self._config_of(target)
+        with Scratch(self._spark, "roll") as scratch:
+            crossing = crossing_lines(charges, old.scope, new.scope, scratch)
+            self._apply(delivery_items(crossing, old), delivery_items(crossing, new), target, crossing)
 
     def _rebuild(self, charges: DataFrame, target: Provenance) -> None:
         items = delivery_items(charges, self._config_of(target))
-        self._table.replace(self._summarize(_added(items), charges), target._asdict())
+        self._write(self._summarize(_added(items), charges), target)
 
-    def _apply(self, before: DataFrame, after: DataFrame, target: Provenance) -> None:
+    def _apply(self, before: DataFrame, after: DataFrame, target: Provenance, charges: DataFrame | None = None) -> None:
         has_effect = " OR ".join(f"{name} <> 0" for name in (*REPORT_MEASURES, "line_count"))
-        difference = self._summarize(stack([_retracted(before), _added(after)])).where(has_effect)
-        difference = materialize(difference, "report-changes")
-        quarters = self._table.parts_of(difference)
-        rows = stack([self._table.read().where(self._table.in_parts(quarters)), difference])
-        restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
-        self._table.replace_parts(restated.where("line_count > 0"), quarters, target._asdict())
+        difference = self._summarize(stack([_retracted(before), _added(after)]), charges).where(has_effect)
+        with Scratch(self._spark, "report-changes") as scratch:
+            difference = scratch.store(difference)
+            quarters = quarters_of(difference)
+            rows = stack([self._table.read_quarters(quarters), difference])
+            restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
+            self._write(restated.where("line_count > 0"), target, quarters)
 
     def _summarize(self, counted_items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
         enriched = enrich_items(counted_items, self._lookups, self._config, charges, for_totals=True)
         lines = report_lines(classify_items(enriched), self._proxies, self._config)
         return sum_measures(lines, REPORT_KEY, retail_pickup_units(), unit_sum("line_count"))
 
+    def _write(self, rows: DataFrame, target: Provenance, quarters: list[str | None] | None = None) -> None:
+        self._table.restate(rows, quarters, {"provenance": target._asdict(), "name": self._name})
+
+    def _notes(self) -> dict:
+        return self._table.version().notes if self._table.writes() else {}
+
     def _config_of(self, provenance: Provenance) -> ReportConfig:
         if provenance.rolled_to is None:
             return self._config
         return self._config.with_scope(last_quarter=FiscalQuarter.parse(provenance.rolled_to))
 
-    def _stored(self) -> Provenance | None:
-        version = self._table.version()
-        return Provenance(**version.notes) if version and version.notes else None
-
-    def _provenance(self, source: DataFrame | ChargeStore | KeyedTable) -> Provenance:
-        """That of a report of the source as it is now, in the window that the stored report has."""
-        stored = self._stored()
-        rolled_to = stored.rolled_to if stored else None
+    def _target(self, source: DataFrame | ChargeStore | KeyedTable) -> Provenance:
+        """The provenance of a report of the source as it is now, in the window that the stored report has."""
+        stored = self.provenance()
+        window = (stored.as_of, stored.rolled_to) if stored else (str(self._config.as_of), None)
         if isinstance(source, DataFrame):
-            return Provenance(self._fingerprint, _file_identity(source), 0, rolled_to)
-        return Provenance(self._fingerprint, source.location, source.version(), rolled_to)
+            return Provenance(self._fingerprint, file_identity(source), 0, *window)
+        origin = source.origin() if isinstance(source, ChargeStore) else source.table.location
+        return Provenance(self._fingerprint, origin, source.version(), *window)
 
     def _reflected_version(self, target: Provenance) -> int | None:
         """The version of the target's source from which the stored rows can be carried forward, if any."""
-        stored = self._stored()
+        stored = self.provenance()
         fits = (
             stored is not None
             and stored.lookups_and_settings == target.lookups_and_settings
@@ -176,34 +188,27 @@ class StoredReport:
         }
         sums = stack_metrics(hashed).agg(*(unit_sum("row_hash", name, f"label = '{name}'") for name in hashed))
         settings = replace(self._config, as_of=DEFAULT_CONFIG.as_of, as_of_date=DEFAULT_CONFIG.as_of_date)
-        return _digest(settings, tuple(sums.first()))
+        return hashlib.sha256(repr((settings, tuple(sums.first()))).encode()).hexdigest()
 
 
-def _added(items: DataFrame) -> DataFrame:
-    return items.withColumn("line_count", F.lit(1))
-
-
-def _retracted(items: DataFrame) -> DataFrame:
-    return items.withColumns({"line_count": F.lit(-1), **{name: F.expr(f"-{name}") for name in ITEM_MEASURES}})
+def crossing_lines(charges: DataFrame, old: Scope, new: Scope, scratch: Scratch) -> DataFrame:
+    """The charges in either scope of the delivery lines that have a charge in just one of them.
 
-
-def _crossing_labels(charges: DataFrame, old: Scope, new: Scope) -> DataFrame:
-    """The quarter labels, before and after, of the items with a charge that is in just one of two scopes."""
+    Nearly all such lines cross whole, and a filter finds those. The few that straddle the edge are found among the
+    keys alone, so that the other quarters' charges are never shuffled.
+    """
     was_in, is_in = in_scope(old), in_scope(new)
-    marked = charges.where(was_in | is_in).withColumns(
-        {"was_in": was_in.eqNullSafe(True), "is_in": is_in.eqNullSafe(True)}
-    )
-    # Wrapped in an array, a null label differs from having no charge in the scope at all.
-    labels = [greatest_value(f"array({QUARTER})", f"{side}_label", where=side) for side in ("was_in", "is_in")]
-    items = per_item(marked, labels, [F.expr("bool_or(was_in <> is_in) AS crosses")]).where("crosses")
-    return items.selectExpr(f"explode(flatten(array_compact(array(was_in_label, is_in_label)))) AS {QUARTER}")
+    crosses = was_in.eqNullSafe(True) != is_in.eqNullSafe(True)
+    either = charges.where(was_in | is_in)
+    lines = either.groupBy(*LINE_KEY).agg((F.bool_or(crosses) & F.bool_or(~crosses)).alias("straddles"))
+    straddling = scratch.store(lines.where("straddles").drop("straddles"))
+    staying = scratch.store(join_lookup(charges.where(was_in & is_in), straddling, LINE_KEY, "left_semi"))
+    return either.where(crosses).unionByName(staying)
 
 
-def _file_identity(df: DataFrame) -> str:
-    """A table is known by its files' names and total size; one without files is never the same twice."""
-    files = sorted(df.inputFiles())
-    return _digest(files, input_bytes(df)) if files else uuid.uuid4().hex
+def _added(items: DataFrame) -> DataFrame:
+    return items.withColumn("line_count", F.lit(1))
 
 
-def _digest(*values: object) -> str:
-    return hashlib.sha256(repr(values).encode()).hexdigest()
+def _retracted(items: DataFrame) -> DataFrame:
+    return items.withColumns({"line_count": F.lit(-1), **{name: F.expr(f"-{name}") for name in ITEM_MEASURES}})

@@ -6,7 +6,7 @@ Every lookup keeps unmatched items, and a repeated lookup key repeats the item w
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from haulbook.operators.hierarchy import product_groups
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.pivot import delivery_items
 from haulbook.operators.summaries import count_rows
+from haulbook.sources.workspace import materialize
 
 # How the origin mapping spells a missing ship-point type.
 MISSING_TYPE = "NULL"
@@ -63,6 +64,15 @@ class Lookups:
             origins=tables["origin_forecast"],
         )
 
+    def fixed_for_totals(self) -> Lookups:
+        """These lookups with the hierarchy resolved and stored once, for a job that sums items many times over."""
+        return replace(self, product_groups=materialize(_counted(self.product_groups), "hierarchy"))
+
+
+def _counted(groups: DataFrame) -> DataFrame:
+    """One row per product and group, with the number of its ``copies``."""
+    return groups if "copies" in groups.columns else count_rows(groups, ["product_id", "product_group"], "copies")
+
 
 def attach_product_group(items: DataFrame, groups: DataFrame, charges: DataFrame | None = None) -> DataFrame:
     """Add ``product_group``, null for an unclassified product.
@@ -82,9 +92,8 @@ def attach_weighted_product_group(
     A membership that repeats multiplies the item's measures and not its rows. The totals are the same, but a
     best seller's items are never paired with the copies of its membership.
     """
-    counted = count_rows(groups, ["product_id", "product_group"], "copies")
     weighted = {name: F.expr(f"IF(copies > 1, copies * {name}, {name})") for name in ITEM_MEASURES}
-    joined = join_lookup(items, counted, ["product_id"], key_source=key_source, row_key=row_key)
+    joined = join_lookup(items, _counted(groups), ["product_id"], key_source=key_source, row_key=row_key)
     return joined.withColumns(weighted).drop("copies")
 
 

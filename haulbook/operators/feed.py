@@ -1,5 +1,7 @@
 """Turning the raw change feed into charges that the report can read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,15 @@ def prepare_charges(feed: DataFrame, calendar: DataFrame, config: ReportConfig =
     return with_fiscal_period(drop_soft_deleted(feed), calendar, config).select("change_id", *CHARGES.columns)
 
 
-def deciding_changes(feed: DataFrame, calendar: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each charge's greatest change, whenever it arrived, with its ``change_id`` and ``delete_ind``."""
+def deciding_changes(
+    feed: DataFrame,
+    calendar: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+    columns: Sequence[str] = CHARGES.columns,
+) -> DataFrame:
+    """These columns of each charge's greatest change, whenever it arrived, with ``change_id`` and ``delete_ind``."""
     deciding = with_fiscal_period(latest_per_key(feed, CHARGE_KEY, "change_id"), calendar, config)
-    return deciding.select("change_id", "delete_ind", *CHARGES.columns)
+    return deciding.select("change_id", "delete_ind", *columns)
 
 
 def apply_changes(charges: DataFrame, deciding: DataFrame) -> DataFrame:

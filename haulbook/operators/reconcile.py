@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.functions.measures import amount_sum, unit_sum
 from haulbook.layout import LINE_KEY, QUARTER, without
+from haulbook.operators.enrich import Lookups, classify_charges
 from haulbook.operators.feed import apply_changes
 from haulbook.operators.groups import repeat_rows
 from haulbook.operators.joins import join_lookup
-from haulbook.operators.pivot import delivery_items
 from haulbook.operators.summaries import count_rows, sort_by_key, stack, stack_metrics
 from haulbook.sources.workspace import materialize
 
@@ -53,14 +53,18 @@ def compare_row_counts(versions: Mapping[str, DataFrame]) -> DataFrame:
     return stack_metrics({name: count_rows(report) for name, report in versions.items()}, "report_version")
 
 
-def restatement_by_quarter(charges: DataFrame, deciding: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """By how much the deciding changes would move each quarter's units and accrual, where they move either.
+def restatement_by_quarter(
+    charges: DataFrame, deciding: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """By how much the deciding changes would move the units and accrual of each quarter's base rows, if at all.
 
-    Only the delivery lines that have a change are pivoted, once as they are and once as they would be.
+    Only the delivery lines that have a change are pivoted and looked up, once as they are and once as they would be.
     """
     touched = join_lookup(charges, deciding.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
     touched = materialize(touched, "changed-charges")
-    before, after = (delivery_items(rows, config) for rows in (touched, apply_changes(touched, deciding)))
+    before, after = (
+        classify_charges(rows, lookups, config, for_totals=True) for rows in (touched, apply_changes(touched, deciding))
+    )
     return (
         compare_totals(before, after, [QUARTER])
         .fillna(0)

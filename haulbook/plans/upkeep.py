@@ -1,23 +1,24 @@
 """Jobs that store the charges and the report, and keep them current.
 
 A job that stores a table returns what it holds afterwards. Without an ``output`` location the table goes to
-scratch space and lasts as long as the application.
+scratch space and lasts as long as the application. A stored report that is given a ``name`` is also shown in the
+catalog, where every later job on the same ``output`` keeps it current.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
-from haulbook.maintenance import report
-from haulbook.maintenance.charges import ChargeStore
+from haulbook.maintenance.charges import ChargeStore, require_as_of
+from haulbook.maintenance.report import StoredReport
 from haulbook.operators.feed import deciding_changes, prepare_charges
 from haulbook.operators.reconcile import restatement_by_quarter
 from haulbook.plans.inputs import REPORT_TABLES, Inputs
-from haulbook.sources.readers import DataLocation
-from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, LOOKUP_TABLES, NAMED_CHARGES
+from haulbook.sources.readers import DataLocation, file_identity
+from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, LOOKUP_TABLES, NAMED_CHARGES, NAMED_FEED
 from haulbook.sources.views import passthrough_view
 from haulbook.sources.workspace import scratch_folder
 
-# The folder, within a refreshed report's location, of the charges that it follows.
+# The folder, within a refreshed report's location, of the working copy of each set of charges that it has followed.
 REPORT_CHARGES_FOLDER = "_charges"
 
 
@@ -31,57 +32,66 @@ def prepared_charges(
 
 def feed_restatement(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """By how much the feed would restate each quarter's units and accrual, to see before it is applied."""
-    inputs = Inputs(spark, data, config, NAMED_CHARGES, CHARGE_FEED, FISCAL_CALENDAR)
-    deciding = deciding_changes(inputs["charge_feed"], inputs["fiscal_calendar"], config)
-    return restatement_by_quarter(inputs["charges"], deciding, config)
+    inputs = Inputs(spark, data, config, NAMED_CHARGES, NAMED_FEED, *LOOKUP_TABLES)
+    deciding = deciding_changes(inputs["charge_feed"], inputs["fiscal_calendar"], config, NAMED_CHARGES.columns)
+    return restatement_by_quarter(inputs["charges"], deciding, inputs.lookups(), config)
 
 
 def merge_charge_feed(
-    spark: SparkSession,
-    data: DataLocation,
-    config: ReportConfig = DEFAULT_CONFIG,
-    output: str | None = None,
-    compact: bool = False,
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """A stored copy of the charges with the feed's accruals, corrections, new charges and deletes applied.
 
     The first run makes the copy; each further run on the same ``output`` takes in another batch of the feed.
-    With ``compact``, the touched quarters are then rewritten, which makes later reads cheaper.
     """
     inputs = Inputs(spark, data, config, CHARGES, CHARGE_FEED, FISCAL_CALENDAR)
     store = ChargeStore(spark, output or scratch_folder(spark, "charges"))
-    store.initialize(inputs["charges"])
+    store.initialize(inputs["charges"], config)
     store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
-    if compact:
-        store.compact()
     return store.read()
 
 
 def materialize_report(
-    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    output: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """The freight report stored as a table split by fiscal quarter, in place of any earlier content."""
-    output = output or scratch_folder(spark, "report")
-    report.materialize_report(Inputs(spark, data, config, *REPORT_TABLES).freight_report(), output)
-    return report.read_report(spark, output)
+    inputs = Inputs(spark, data, config, *REPORT_TABLES)
+    stored = _stored_report(spark, inputs, config, output or scratch_folder(spark, "report"), name)
+    stored.rebuild(inputs["charges"])
+    stored.publish()
+    return stored.read()
 
 
 def refresh_report(
-    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, output: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    output: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """The stored report brought up to date with the feed, restating only the quarters that it touches.
 
-    The first run stores the charges and their report; each further run only takes in the feed.
+    The first run copies the report's columns of the charges, and stores their report unless that is there already.
+    Each further run only takes in the feed. The as-of quarter must stay that of the stored charges.
     """
     output = output or scratch_folder(spark, "report")
-    inputs = Inputs(spark, data, config, CHARGES, CHARGE_FEED, *LOOKUP_TABLES)
-    store = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}")
-    stored = report.StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
-    store.initialize(inputs["charges"])
-    if not stored.exists():
-        stored.refresh(store)
+    inputs = Inputs(spark, data, config, NAMED_CHARGES, NAMED_FEED, *LOOKUP_TABLES)
+    stored = _stored_report(spark, inputs, config, output, name)
+    if not stored.provenance():
+        stored.rebuild(inputs["charges"])
+    require_as_of(stored.provenance().as_of, config, output)
+    store = _working_copy(spark, output, stored.provenance().source)
+    if not store.exists():
+        origin = file_identity(inputs["charges"])
+        store = _working_copy(spark, output, origin)
+        store.initialize(inputs["charges"], config, origin)
     store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
     stored.refresh(store)
+    stored.publish()
     return stored.read()
 
 
@@ -91,6 +101,7 @@ def roll_report_window(
     config: ReportConfig = DEFAULT_CONFIG,
     output: str | None = None,
     to_quarter: FiscalQuarter | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """The stored report with its window moved on, by default to the quarter after the as-of quarter.
 
@@ -98,9 +109,20 @@ def roll_report_window(
     """
     output = output or scratch_folder(spark, "report")
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
-    stored = report.StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config)
-    store = ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}")
-    if not stored.exists():
+    stored = _stored_report(spark, inputs, config, output, name)
+    if not stored.provenance():
         stored.rebuild(inputs["charges"])
+    store = _working_copy(spark, output, stored.provenance().source)
     stored.roll(store if store.exists() else inputs["charges"], to_quarter or config.as_of.shift(1))
+    stored.publish()
     return stored.read()
+
+
+def _stored_report(
+    spark: SparkSession, inputs: Inputs, config: ReportConfig, output: str, name: str | None
+) -> StoredReport:
+    return StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config, name)
+
+
+def _working_copy(spark: SparkSession, output: str, origin: str) -> ChargeStore:
+    return ChargeStore(spark, f"{output}/{REPORT_CHARGES_FOLDER}/{origin}")

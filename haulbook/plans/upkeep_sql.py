@@ -1,6 +1,6 @@
 """DuckDB statements of what the stored tables must hold, each computed from scratch."""
 
-from haulbook.plans.items_sql import CHARGE, DELIVERY_ITEMS_SQL, REPORT_FILTER, amount, items_of, units
+from haulbook.plans.items_sql import CHARGE, CLASSIFIED_ITEMS_SQL, REPORT_FILTER, amount, classified, units
 from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL, report_of
 
 
@@ -40,7 +40,9 @@ _MERGED_AND_REPORTED = f"(FROM ({MERGE_CHARGE_FEED_SQL}) WHERE {REPORT_FILTER})"
 FEED_RESTATEMENT_SQL = f"""
 SELECT fiscal_qtr_year, {units("sign * delivery_units", "units_change")},
     {amount("sign * accrual_cost_total_usd", "accrual_change_usd")}
-FROM (SELECT -1 AS sign, * FROM ({DELIVERY_ITEMS_SQL}) UNION ALL SELECT 1, * FROM ({items_of(_MERGED_AND_REPORTED)}))
+FROM (
+    SELECT -1 AS sign, * FROM ({CLASSIFIED_ITEMS_SQL}) UNION ALL SELECT 1, * FROM ({classified(_MERGED_AND_REPORTED)})
+)
 GROUP BY fiscal_qtr_year HAVING units_change <> 0 OR accrual_change_usd <> 0"""
 
 REFRESH_REPORT_SQL = report_of(_MERGED_AND_REPORTED)

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructField, StructType
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
 
-    def __init__(self, table: str, columns: Iterable[str]) -> None:
+    def __init__(self, table: str, columns: Iterable[str], file: str | None = None) -> None:
         self.columns = tuple(columns)
-        super().__init__(f"{table} lacks required column(s): {', '.join(self.columns)}")
+        place = f" (in {file})" if file else ""
+        super().__init__(f"{table} lacks required column(s): {', '.join(self.columns)}{place}")
 
 
 def _column_names(df: DataFrame) -> set[str]:

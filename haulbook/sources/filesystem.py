@@ -16,6 +16,13 @@ class Folder:
         """Whether there is a folder, rather than a file or nothing, at this place."""
         return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isDirectory()
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def uri(self) -> str:
+        """The place in a form that means the same to every session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.conform import require_columns
+from haulbook.sources.file_columns import require_in_every_file
+from haulbook.sources.filesystem import Folder
 from haulbook.sources.schemas import CHARGES, LOOKUP_TABLES, REPORT_CHARGES, Table
 
 CATALOG_PREFIX = "table:"
@@ -40,20 +44,38 @@ def locate(data: DataLocation, table: Table) -> str:
     return f"{locations.folder.rstrip('/')}/{table.name}.parquet"
 
 
-def open_location(spark: SparkSession, location: str) -> DataFrame:
-    """Whatever the place holds, with the columns that it has today."""
+def open_location(spark: SparkSession, location: str, merge_schemas: bool = True) -> DataFrame:
+    """Whatever the place holds, with every column that any of its files has today, or else with those of one."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return spark.read.parquet(location)
+    return spark.read.option("mergeSchema", merge_schemas).parquet(location)
 
 
-def read_table(spark: SparkSession, data: DataLocation, table: Table) -> DataFrame:
-    """The table's declared columns, bound by name. Extra columns are ignored; a missing one stops the job."""
-    found = open_location(spark, locate(data, table))
+def read_location(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """The table's declared columns, bound by name. Extra columns are ignored; one that any file lacks stops the job."""
+    found = open_location(spark, location, merge_schemas=False)
+    if not location.startswith(CATALOG_PREFIX) and not Folder(spark, location).is_file():
+        stored = {field.name.lower(): field for field in found.schema}
+        require_in_every_file(spark, location, (stored.get(field.name, field) for field in table.fields), table.name)
     require_columns(found, table.columns, table.name)
     return found.to(table.schema)
 
 
+def read_table(spark: SparkSession, data: DataLocation, table: Table) -> DataFrame:
+    """One input table, as ``read_location`` gives it."""
+    return read_location(spark, locate(data, table), table)
+
+
+def file_identity(table: DataFrame) -> str:
+    """A digest of the names, sizes and times of a table's Parquet files. Any other table is never the same twice."""
+    try:
+        files = table.select("_metadata").select("_metadata.*").where("row_index = 0")
+    except AnalysisException:
+        return uuid.uuid4().hex
+    digest = "hex(coalesce(bit_xor(xxhash64(file_path, file_size, file_modification_time)), 0))"
+    return files.selectExpr(digest).first()[0]
+
+
 def read_tables(spark: SparkSession, data: DataLocation, *tables: Table) -> dict[str, DataFrame]:
     """Several tables by name, opened side by side because each waits for a file listing and a footer."""
     with ThreadPoolExecutor(len(tables)) as pool:

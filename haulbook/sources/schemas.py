@@ -81,6 +81,9 @@ CHARGE_FEED = Table(
     "charge_feed",
     _fields(LongType(), "change_id") + _fields(TimestampNTZType(), "changed_at") + _text("delete_ind") + _CHARGE,
 )
+NAMED_FEED = CHARGE_FEED.only(
+    "change_id", "delete_ind", "ship_date", *(name for name in NAMED_CHARGES.columns if name in CHARGE_FEED.columns)
+)
 LEGACY_RECORDS = Table(
     "legacy_records",
     _DELIVERY_LINE

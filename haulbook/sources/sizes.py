@@ -16,3 +16,8 @@ def input_bytes(df: DataFrame) -> int:
     """The total size of the tables that the DataFrame reads; enormous if any size is unknown."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
+
+
+def file_count(df: DataFrame) -> int:
+    """How many files the DataFrame reads, without fetching their names."""
+    return len(df._jdf.inputFiles())

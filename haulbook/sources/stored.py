@@ -1,48 +1,24 @@
 """Parquet tables that change all at once or not at all.
 
 A write never touches existing files. It fills a new folder under ``_data`` and then adds a small file
-under ``_versions`` that lists the folders now making up the table. A job that stops midway therefore leaves
-the previous content in place, and a job may read the very table that it is replacing.
+under ``_versions`` that lists the parts, folders or files, now making up the table. A job that stops midway
+therefore leaves the previous content in place, and a job may read the very table that it is replacing.
 
-Nothing is deleted here: ``StoredTable.superseded_folders`` tells a retention job what may go. A table takes
-one writer at a time.
+Nothing is deleted here: ``StoredTable.superseded`` tells a retention job what may go. A table takes one writer
+at a time.
 """
 
-from __future__ import annotations
-
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from haulbook.sources.filesystem import Folder
 
-# Spark writes empty text to the same partition folder as null, so all but plain values are spelled in hex.
-_PLAIN_VALUE = "[A-Za-z0-9-]+"
-_HEX_MARK = "~"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITE_COLUMN = "write_id"
-
-
-def _encode(value: Column) -> Column:
-    return F.when(value.rlike(rf"\A{_PLAIN_VALUE}\z"), value).otherwise(F.concat(F.lit(_HEX_MARK), F.hex(value)))
-
-
-def _decode(name: Column) -> Column:
-    spelled_out = F.unhex(F.substr(name, F.lit(2))).cast("string")
-    return F.when(name.startswith(_HEX_MARK), spelled_out).otherwise(name)
-
-
-def _partition_name(value: str | None) -> str:
-    if value is None:
-        return _NULL_PARTITION
-    return value if re.fullmatch(_PLAIN_VALUE, value) else _HEX_MARK + value.encode().hex().upper()
-
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
@@ -50,141 +26,69 @@ def _version_file(number: int) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, those of them that it appended, and its writer's notes."""
+    """One state of a table: its parts, each with what its writer knows of it, and its writer's notes."""
 
     number: int
     schema: dict
-    split_by: str | None
-    folders: list[str]
-    appended: list[str]
+    parts: dict[str, object]
     notes: dict
 
 
 class StoredTable:
-    """A versioned table at ``location``.
-
-    Args:
-        split_by: A text column for each of whose values a write makes a folder of its own.
-        rows_per_file: The most rows to write to one file.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, split_by: str | None = None, rows_per_file: int | None = None
-    ) -> None:
-        self._spark = spark
-        self._split_by = split_by
-        self._write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    """The table at ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
         self.location = location.rstrip("/")
         self._data = f"{self.location}/_data"
         self._versions = Folder(spark, f"{self.location}/_versions")
         numbered = (re.fullmatch(r"([0-9]+)\.json", name) for name in self._versions.names())
-        self._latest_seen = max((int(match[1]) for match in numbered if match), default=0)
-
-    def version(self, number: int | None = None) -> Version | None:
-        """The given version, or the latest; ``None`` before the first write."""
-        if number is None:
-            while self._versions.has(_version_file(self._latest_seen + 1)):
-                self._latest_seen += 1
-            number = self._latest_seen
-        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else None
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The table's rows at the given version, or at the latest."""
-        version = self._existing(number)
-        return self._read_folders(version, version.folders)
-
-    def appended_since(self, number: int) -> DataFrame:
-        """The rows that were appended after the given version."""
-        latest = self._existing()
-        later = (self._existing(n) for n in range(number + 1, latest.number + 1))
-        return self._read_folders(latest, [folder for version in later for folder in version.appended])
-
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Make these rows the table's whole content."""
-        self._commit(self.version(), rows, kept=(), notes=notes)
-
-    def replace_parts(self, rows: DataFrame, values: Collection[str | None], notes: Mapping | None = None) -> None:
-        """Replace the parts of a split table that hold these values. A part left without rows disappears.
-
-        Those of ``rows`` that belong to other parts are ignored.
-        """
-        previous = self._existing()
-        replaced = {f"{self._split_by}={_partition_name(value)}" for value in values}
-        kept = [folder for folder in previous.folders if folder.rpartition("/")[2] not in replaced]
-        self._commit(previous, rows.where(self.in_parts(values)), kept, notes)
-
-    def parts_of(self, rows: DataFrame) -> list[str | None]:
-        """The distinct values of the split column among the rows: one short text per folder of the table."""
-        return [row[0] for row in rows.select(self._split_by).distinct().collect()]
-
-    def in_parts(self, values: Collection[str | None]) -> Column:
-        """Whether a row belongs to one of the parts with these values."""
-        named = F.col(self._split_by).isin([value for value in values if value is not None])
-        return named | F.isnull(self._split_by) if None in values else named
-
-    def append(self, rows: DataFrame) -> None:
-        """Add these rows to the table."""
-        previous = self.version()
-        self._commit(previous, rows, kept=previous.folders if previous else (), notes=None, is_append=True)
-
-    def folders(self) -> list[str]:
-        """The data folders that make up the latest version."""
-        return [f"{self._data}/{folder}" for folder in self._existing().folders]
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the latest version does not use, including those of writes that were cut short."""
-        latest = self._existing()
-        live_writes = {folder.partition("/")[0] for folder in latest.folders}
-        unused = []
-        for write in Folder(self._spark, self._data).names():
-            candidates = self._folders_of(write, latest.split_by) if write in live_writes else [write]
-            unused += [f"{self._data}/{folder}" for folder in candidates if folder not in latest.folders]
-        return unused
-
-    def _existing(self, number: int | None = None) -> Version:
-        version = self.version(number)
-        if version is None:
+        self._writes = max((int(match[1]) for match in numbered if match), default=0)
+
+    def writes(self) -> int:
+        """How often the table has been written, which is the number of its latest version."""
+        while self._versions.has(_version_file(self._writes + 1)):
+            self._writes += 1
+        return self._writes
+
+    def version(self, number: int | None = None) -> Version:
+        """The given version, or the latest."""
+        if not self.writes():
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return version
-
-    def _read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self._spark.read.schema(schema)
-        if not folders:
-            return reader.parquet()
-        rows = reader.option("basePath", self._data).parquet(*(f"{self._data}/{folder}" for folder in folders))
-        if version.split_by:
-            rows = rows.withColumn(version.split_by, _decode(rows[version.split_by]))
-        return rows.select(*schema.names)
-
-    def _folders_of(self, write: str, split_by: str | None) -> list[str]:
-        if not split_by:
-            return [write]
-        names = Folder(self._spark, f"{self._data}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{split_by}=")]
-
-    def _commit(
-        self,
-        previous: Version | None,
-        rows: DataFrame,
-        kept: Iterable[str],
-        notes: Mapping | None,
-        is_append: bool = False,
-    ) -> None:
-        write_id = f"w{uuid.uuid4().hex}"
-        write = f"{_WRITE_COLUMN}={write_id}"
-        if self._split_by:
-            writer = rows.withColumn(self._split_by, _encode(rows[self._split_by])).write.partitionBy(self._split_by)
-        else:
-            writer = rows.write
-        writer.options(**self._write_options).parquet(f"{self._data}/{write}")
-        written = self._folders_of(write, self._split_by)
-        version = Version(
-            number=previous.number + 1 if previous else 1,
-            schema=rows.schema.jsonValue(),
-            split_by=self._split_by,
-            folders=[*kept, *written],
-            appended=written if is_append else [],
-            notes=dict(notes or {}),
-        )
-        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)), f"draft-{write_id}")
+        return Version(**json.loads(self._versions.read_text(_version_file(number or self._writes))))
+
+    def path(self, part: str) -> str:
+        return f"{self._data}/{part}"
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some parts."""
+        latest = self.version()
+        schema = StructType.fromJson(latest.schema)
+        paths = [self.path(part) for part in (latest.parts if parts is None else parts)]
+        return self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(schema.names)
+
+    def replace(self, rows: DataFrame, **options: object) -> None:
+        """Make these rows the table's whole content, with any options of Spark's Parquet writer."""
+        self._commit(rows.schema, {self._write(rows.write.options(**options)): None})
+
+    def superseded(self) -> list[str]:
+        """The folders and files that the latest version does not use, including those of writes that were cut short."""
+        live = self.version().parts
+        partly_live = {part.partition("/")[0] for part in live if "/" in part}
+        parts = []
+        for write in Folder(self.spark, self._data).names():
+            parts += self._entries(write) if write in partly_live else [write]
+        return [self.path(part) for part in parts if part not in live]
+
+    def _write(self, writer: DataFrameWriter) -> str:
+        folder = f"write_id=w{uuid.uuid4().hex}"
+        writer.parquet(self.path(folder))
+        return folder
+
+    def _entries(self, folder: str) -> list[str]:
+        names = Folder(self.spark, self.path(folder)).names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def _commit(self, schema: StructType, parts: Mapping[str, object], notes: Mapping | None = None) -> None:
+        version = Version(self.writes() + 1, schema.jsonValue(), dict(parts), dict(notes or {}))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)), f"draft-{uuid.uuid4()}")

@@ -1,14 +1,15 @@
 """Named views for SQL readers."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.conform import require_columns
-from haulbook.sources.readers import open_location
-from haulbook.sources.schemas import REPORT_CHARGES
+from haulbook.sources.filesystem import Folder
+from haulbook.sources.readers import CATALOG_PREFIX, open_location, read_location
+from haulbook.sources.schemas import REPORT_CHARGES, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +37,25 @@ def publish_view(df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     return passthrough_view(df if df.columns == list(columns) else df.select(*columns), name)
 
 
+def sql_relation(spark: SparkSession, location: str) -> str:
+    """How SQL in any session names the rows at a place."""
+    if location.startswith(CATALOG_PREFIX):
+        return location.removeprefix(CATALOG_PREFIX)
+    return f"parquet.`{Folder(spark, location).uri().replace('`', '``')}`"
+
+
+def create_catalog_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a view that lasts as long as the catalog, and its database if the name has one."""
+    if database := name.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def recreate_source_view(
     spark: SparkSession,
     name: str,
     generations: Sequence[str],
-    required: Iterable[str] = REPORT_CHARGES.columns,
+    required: Table = REPORT_CHARGES,
 ) -> SchemaDrift:
     """Expose every generation of a source whose columns drift through one view, matched by column name.
 
@@ -53,8 +68,8 @@ def recreate_source_view(
     """
     if not generations:
         raise ValueError("a source view needs at least one generation of files")
+    read_location(spark, generations[-1], Table(generations[-1], required.fields))
     frames = [open_location(spark, location) for location in generations]
-    require_columns(frames[-1], required, generations[-1])
     combined = frames[0]
     for frame in frames[1:]:
         combined = combined.unionByName(frame, allowMissingColumns=True)

@@ -43,7 +43,10 @@ class DeliveryItemStream:
 
 
 class FreightReportStream:
-    """A stored report that follows the streamed items. A changed item moves whole to its new report rows."""
+    """A stored report that follows the streamed items. A changed item moves whole to its new report rows.
+
+    The hierarchy is resolved once, and each batch frees its own scratch space.
+    """
 
     def __init__(
         self,
@@ -54,7 +57,7 @@ class FreightReportStream:
         config: ReportConfig = DEFAULT_CONFIG,
     ) -> None:
         self._items = DeliveryItemStream(spark, location, config)
-        self._report = StoredReport(spark, f"{location}/report", lookups, proxies, config)
+        self._report = StoredReport(spark, f"{location}/report", lookups.fixed_for_totals(), proxies, config)
 
     def start(self, charges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in a stream of charges, updating the report after each batch."""

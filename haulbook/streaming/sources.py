@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.sources.conform import require_columns
+from haulbook.sources.file_columns import marked_schema, stop_at_incomplete_file
 from haulbook.sources.filesystem import Folder
-from haulbook.sources.readers import CATALOG_PREFIX, DataLocation, locate, read_table
+from haulbook.sources.readers import CATALOG_PREFIX, DataLocation, locate, read_location
 from haulbook.sources.schemas import Table
+from haulbook.sources.sizes import file_count
 from haulbook.sources.stored import StoredTable
 
 # A stored table is replayed in about this many batches, so that a failure repeats only a part of it.
@@ -24,15 +25,14 @@ def follow_folder(
 ) -> DataFrame:
     """The Parquet files that land in a folder, now and later, read against the table's declared schema.
 
-    Files that are there already must have the declared columns, which would otherwise be read as nulls.
+    A file that lacks a declared column stops the job: at once if it is there already, and else in its batch.
     """
     landing = Folder(spark, folder)
     if not landing.exists():
         raise NotADirectoryError(f"{table.name} can only be followed in a folder, which {folder} is not")
     if any(not name.startswith(("_", ".")) for name in landing.names()):
-        require_columns(spark.read.parquet(folder), table.columns, table.name)
-    reader = spark.readStream.schema(table.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+        read_location(spark, folder, table)
+    return _stream(spark, folder, table, files_per_batch)
 
 
 def replay_table(
@@ -42,14 +42,17 @@ def replay_table(
 
     A folder of enough files is read in place. Anything else is cut into files under ``staging`` once.
     """
-    rows, folder = read_table(spark, data, table), locate(data, table)
+    folder, staged = locate(data, table), StoredTable(spark, staging)
+    rows = read_location(spark, folder, table)
     is_folder = not folder.startswith(CATALOG_PREFIX) and Folder(spark, folder).exists()
-    staged = StoredTable(spark, staging)
-    if staged.version() is None and not (is_folder and len(rows.inputFiles()) >= batches):
-        rows_per_file = math.ceil(rows.count() / (batches * STAGED_FILES_PER_BATCH))
-        staged = StoredTable(spark, staging, rows_per_file=rows_per_file)
-        staged.replace(rows)
-    if staged.version() is not None:
-        rows, folder = staged.read(), staged.folders()[0]
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return follow_folder(spark, folder, table, min(files_per_batch, MAX_FILES_PER_BATCH))
+    if not staged.writes() and not (is_folder and file_count(rows) >= batches):
+        staged.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / (batches * STAGED_FILES_PER_BATCH)))
+    if staged.writes():
+        rows, folder = staged.read(), staged.path(*staged.version().parts)
+    return _stream(spark, folder, table, min(math.ceil(file_count(rows) / batches), MAX_FILES_PER_BATCH))
+
+
+def _stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(marked_schema(table.fields))
+    rows = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+    return stop_at_incomplete_file(rows, table)

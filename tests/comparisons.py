@@ -66,3 +66,11 @@ def plan_of(df: DataFrame) -> str:
 def plan_nodes(df: DataFrame, name: str) -> list[str]:
     """The details of each node of the physical plan whose name starts like this."""
     return re.findall(rf"^\(\d+\) {name}.*?(?=\n\n)", plan_of(df), re.MULTILINE | re.DOTALL)
+
+
+def scan_total(df: DataFrame, metric: str) -> int:
+    """Run a plan without shuffles, and add up one metric of its scans, such as ``numFiles`` or ``numOutputRows``."""
+    fresh = df.select("*")
+    fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply(metric).value() for index in range(scans.size()))

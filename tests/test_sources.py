@@ -2,19 +2,23 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
 
 from haulbook import Locations
-from haulbook.plans import reports
+from haulbook.plans import items, profiling, reports
+from haulbook.plans.steps.charges import passthrough_view
 from haulbook.sources.conform import MissingColumnsError, conform_schema
+from haulbook.sources.file_columns import incomplete_files
+from haulbook.sources.filesystem import Folder
 from haulbook.sources.readers import scan_charges, scan_lookup
 from haulbook.sources.schemas import CHARGES, REPORT_CHARGES
 from haulbook.sources.views import SchemaDrift, recreate_source_view
-from haulbook.sources.workspace import materialize, shared_folder
-from tests.builders import charge, charge_frame, frame
-from tests.comparisons import rows_of
+from haulbook.sources.workspace import Scratch, materialize, shared_folder
+from tests.builders import charge, charge_frame, frame, write_file
+from tests.comparisons import rows_of, scan_total
 
 
 def test_inputs_bind_by_name_whatever_their_order_case_width_or_extras(spark, tables, tmp_path):
@@ -83,3 +87,42 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert rows_of(stored) == [(0,), (1,), (2,)]
     assert all(f"/{Path(shared_folder(spark)).name}/" in name for name in stored.inputFiles())
+
+
+def test_scratch_space_is_freed_but_no_other_folder_ever_is(spark, tmp_path):
+    with Scratch(spark, "test") as scratch:
+        file = Path(urlparse(scratch.store(spark.range(1)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    Folder(spark, str(tmp_path)).remove_if_made_by_this_run()
+    assert tmp_path.exists()
+
+
+def two_files(folder: Path, incomplete: int, *lost: str) -> str:
+    """A folder of input tables whose charges are two files, one of which lacks some columns."""
+    for number in (1, 2):
+        table = CHARGES.only(*(name for name in CHARGES.columns if number != incomplete or name not in lost))
+        row = {name: value for name, value in charge(remark="fragile").items() if name in table.columns}
+        write_file(folder / "charges.parquet" / f"{number}.parquet", table.schema, [row])
+    return str(folder)
+
+
+@pytest.mark.parametrize("incomplete", [1, 2])
+@pytest.mark.parametrize("lost", ["accrual_cost_usd", "direction", "qty", "rolling_quarter", "ship_date", "loaded_at"])
+def test_a_column_that_any_one_file_lacks_stops_the_job(spark, tmp_path, incomplete, lost):
+    with pytest.raises(MissingColumnsError, match=rf": {lost} \(in .*{incomplete}\.parquet"):
+        scan_charges(spark, two_files(tmp_path, incomplete, lost), "ship_date", "loaded_at")
+
+
+def test_complete_files_are_checked_without_reading_a_row(spark, tmp_path, sample_data):
+    search = incomplete_files(spark, f"{sample_data}/charges.parquet", REPORT_CHARGES.fields)
+    assert scan_total(search, "numOutputRows") == 0
+    totals = rows_of(items.delivery_items(spark, two_files(tmp_path, 2, "remark")), "accrual_cost_total_usd")
+    assert totals == [(20,)]
+
+
+@pytest.mark.parametrize("incomplete", [1, 2])
+def test_a_column_that_only_some_files_have_is_passed_through_and_profiled(spark, tmp_path, incomplete):
+    data = two_files(tmp_path, incomplete, "remark")
+    assert rows_of(passthrough_view(spark, data), "remark") == [("fragile",), (None,)]
+    assert ("remark",) in rows_of(profiling.column_profile(spark, data), "column_name")

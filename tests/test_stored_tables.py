@@ -6,58 +6,70 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from haulbook.maintenance import keyed as keyed_tables
 from haulbook.maintenance.keyed import KeyedTable
+from haulbook.maintenance.quarters import QuarterTable
 from haulbook.sources.filesystem import Folder
-from haulbook.sources.stored import StoredTable
 from tests.builders import frame
-from tests.comparisons import in_order, plan_of, rows_of
+from tests.comparisons import in_order, rows_of, scan_total
 
-COLUMNS = "part string, value int"
+COLUMNS = "fiscal_qtr_year string, value int"
+KEYED_COLUMNS = "key string, value int"
 ODD_VALUES = [None, "", " ", "$NA", "NULL", "null", "007", "~", "~41", "a/b=c%", "Ü", "__HIVE_DEFAULT_PARTITION__"]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), split_by="part")
+    return QuarterTable(spark, str(tmp_path))
 
 
 def test_odd_values_survive_as_parts_and_can_be_replaced_one_by_one(spark, table):
-    table.replace(frame(spark, COLUMNS, [(value, 1) for value in ODD_VALUES]))
-    assert table.read().dtypes == [("part", "string"), ("value", "int")]
+    table.restate(frame(spark, COLUMNS, [(value, 1) for value in ODD_VALUES]))
+    assert table.read().dtypes == [("fiscal_qtr_year", "string"), ("value", "int")]
     expected = dict.fromkeys(ODD_VALUES, 1)
     for replaced in (ODD_VALUES[::2], ODD_VALUES[1::2]):
-        table.replace_parts(frame(spark, COLUMNS, [(value, 2) for value in replaced]), replaced)
+        table.restate(frame(spark, COLUMNS, [(value, 2) for value in replaced]), replaced)
         expected.update(dict.fromkeys(replaced, 2))
         assert rows_of(table.read()) == in_order(expected.items())
 
 
 def test_a_filter_on_the_split_column_prunes_folders(spark, table):
-    table.replace(frame(spark, COLUMNS, [("a", 1), ("b", 2)]))
-    one_part = table.read().where("part = 'a'")
-    assert "PartitionFilters: [" in plan_of(one_part)
-    assert rows_of(one_part) == [("a", 1)]
+    table.restate(frame(spark, COLUMNS, [("a", 1), ("b", 2)]))
+    table.publish("by_quarter", ["fiscal_qtr_year", "value"])
+    for rows in (table.read(), spark.newSession().table("by_quarter")):
+        one_part = rows.where("fiscal_qtr_year = 'a'")
+        assert rows_of(one_part) == [("a", 1)]
+        assert (scan_total(one_part, "numFiles"), scan_total(rows, "numFiles")) == (1, 2)
+
+
+@pytest.mark.parametrize("labels", [[*ODD_VALUES, "it's \\ `${x}`"], []], ids=["odd", "none"])
+def test_the_catalog_shows_every_label_as_it_is(spark, table, labels):
+    table.restate(frame(spark, COLUMNS, [(label, 1) for label in labels]))
+    table.publish("published.by_quarter", ["fiscal_qtr_year", "value"])
+    shown = spark.newSession().table("published.by_quarter")
+    assert shown.dtypes == table.read().dtypes and rows_of(shown) == in_order((label, 1) for label in labels)
 
 
 def test_replacing_drops_earlier_parts_but_leaves_all_files(spark, table, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
-    table.replace(frame(spark, COLUMNS, [("a", 1), ("b", 1)]))
-    first_folders = table.folders()
-    table.replace_parts(frame(spark, COLUMNS, []), ["a"])
+    table.restate(frame(spark, COLUMNS, [("a", 1), ("b", 1)]))
+    first_folders = table.folders().values()
+    table.restate(frame(spark, COLUMNS, []), ["a"])
     assert rows_of(table.read()) == [("b", 1)]
-    assert [folder in table.superseded_folders() for folder in first_folders] == [True, False]
-    table.replace(frame(spark, COLUMNS, []))
-    assert rows_of(table.read()) == [] and table.read().columns == ["part", "value"]
-    assert rows_of(table.read(1)) == [("a", 1), ("b", 1)]
+    assert [folder in table.superseded() for folder in first_folders] == [True, False]
+    table.restate(frame(spark, COLUMNS, []))
+    assert rows_of(table.read()) == [] and table.read().columns == ["fiscal_qtr_year", "value"]
+    assert rows_of(table.read(table.version(1).parts)) == [("a", 1), ("b", 1)]
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table):
-    table.replace(frame(spark, COLUMNS, [("a", 1)]))
+    table.restate(frame(spark, COLUMNS, [("a", 1)]))
     value = F.when(F.col("id") < 7, 2).otherwise(F.raise_error(F.lit("stopped")))
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        table.replace(spark.range(8, numPartitions=8).select(F.lit("a").alias("part"), value.alias("value")))
-    assert rows_of(StoredTable(spark, table.location).read()) == [("a", 1)]
-    table.replace(table.read().withColumn("value", F.lit(3)))
+        table.restate(spark.range(8, numPartitions=8).select(F.lit("a"), value).toDF("fiscal_qtr_year", "value"))
+    assert rows_of(QuarterTable(spark, table.location).read()) == [("a", 1)]
+    table.restate(table.read().withColumn("value", F.lit(3)))
     assert rows_of(table.read()) == [("a", 3)]
 
 
@@ -74,12 +86,19 @@ def test_reading_before_the_first_write_says_so(table):
         table.read()
 
 
-def test_upserts_may_repeat_and_come_in_any_order_across_compactions(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["part"], "value", compact_after=2)
-    for batch in ([("a", 2), (None, 1)], [("a", 1), ("b", 1)], [(None, 5)]):
-        keyed.upsert(frame(spark, COLUMNS, batch))
-    assert len(keyed.table.folders()) == 1
-    keyed.upsert(frame(spark, COLUMNS, [(None, 5)]))
+def test_upserts_may_repeat_and_come_in_any_order(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], "value")
+    for batch in ([("a", 2), (None, 1)], [("a", 1), ("b", 1)], [(None, 5)], [], [(None, 5)]):
+        keyed.upsert(frame(spark, KEYED_COLUMNS, batch))
     assert rows_of(keyed.read()) == [("a", 2), ("b", 1), (None, 5)]
-    assert rows_of(keyed.read(2, among=frame(spark, COLUMNS, [(None, 0), ("z", 0)]))) == [(None, 1)]
+    assert rows_of(keyed.superseded_since(2)) == [(None, 1)]
     assert rows_of(keyed.upserted_since(2)) == [(None, 5)]
+    assert rows_of(keyed.upserted_since(3)) == []
+
+
+def test_small_files_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MAX_SMALL_FILES", 1)
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], "value")
+    for key in "abc":
+        keyed.upsert(frame(spark, KEYED_COLUMNS, [(key, 1)]))
+    assert len(keyed.read().inputFiles()) == 1 and rows_of(keyed.read()) == [("a", 1), ("b", 1), ("c", 1)]

@@ -2,6 +2,8 @@
 
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,10 +15,12 @@ from haulbook.sources.conform import MissingColumnsError
 from haulbook.sources.filesystem import Folder
 from haulbook.sources.readers import read_table
 from haulbook.sources.schemas import CHARGES, REPORT_CHARGES
+from haulbook.sources.stored import StoredTable
+from haulbook.sources.workspace import shared_folder
 from haulbook.streaming.items import DeliveryItemStream
 from haulbook.streaming.sinks import STATE_SETTINGS
 from haulbook.streaming.sources import follow_folder, replay_table
-from tests.builders import charge, charge_frame, in_quarter, write_file
+from tests.builders import charge, charge_frame, hierarchy, in_quarter, write_file
 from tests.comparisons import assert_matches_sql, rows_of
 
 
@@ -116,3 +120,32 @@ def test_landed_files_must_have_the_declared_columns(spark, tmp_path):
     write_file(tmp_path / "1.parquet", CHARGES.only("delivery_id").schema, [{"delivery_id": "D1"}])
     with pytest.raises(MissingColumnsError, match="item_nr"):
         follow_folder(spark, str(tmp_path), REPORT_CHARGES)
+
+
+@pytest.mark.parametrize("lost", ["accrual_cost_usd", "direction"])
+def test_a_file_that_lands_without_a_column_stops_a_running_stream(spark, tmp_path, lost):
+    write_file(tmp_path / "landing" / "1.parquet", CHARGES.schema, [charge()])
+    charges = follow_folder(spark, str(tmp_path / "landing"), REPORT_CHARGES)
+    kept = {name: value for name, value in charge().items() if name != lost}
+    narrower = CHARGES.only(*(name for name in CHARGES.columns if name != lost))
+    write_file(tmp_path / "landing" / "2.parquet", narrower.schema, [kept])
+    with pytest.raises(StreamingQueryException, match=rf"column\(s\): {lost} \(in .*2\.parquet"):
+        DeliveryItemStream(spark, str(tmp_path / "output")).start(charges).awaitTermination()
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_history(spark, tables, tmp_path, as_if_huge):
+    """The hierarchy's file and the earlier batches' item files are made unreadable on purpose, to prove them unread."""
+    data, landing = tables(**hierarchy(("P1", "PRD_A"))), tmp_path / "landing"
+    job = STREAMS["freight_report"].build(spark, data, ReportConfig(), str(tmp_path / "output"))
+    Path(data, "group_members.parquet").write_bytes(b"unreadable")
+    shared, scratch_counts = Path(urlparse(shared_folder(spark)).path), []
+    for batch in range(10):
+        leg = charge(delivery_id=f"D{batch // 2}", leg_type=("SEG1", "FL")[batch % 2])
+        write_file(landing / f"{batch}.parquet", CHARGES.schema, [leg])
+        job.start(follow_folder(spark, str(landing), REPORT_CHARGES)).awaitTermination()
+        scratch_counts.append(len(list(shared.iterdir())))
+        items = StoredTable(spark, str(tmp_path / "output" / "items"))
+        for file in items.version().parts if batch % 2 else ():
+            Path(items.path(file)).write_bytes(b"unreadable")
+    assert rows_of(job.read(), "product_group", "delivery_units", "accrual_cost_total_usd") == [("PRD_A", 25, 100)]
+    assert len(set(scratch_counts)) == 1

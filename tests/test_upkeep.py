@@ -2,26 +2,28 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from haulbook import FiscalQuarter, Locations, ReportConfig
 from haulbook.maintenance.charges import ChargeStore
-from haulbook.maintenance.report import read_report
-from haulbook.plans import upkeep
+from haulbook.maintenance.quarters import QuarterTable
+from haulbook.maintenance.report import crossing_lines, read_report
+from haulbook.plans import reports, upkeep
 from haulbook.plans.upkeep_sql import MERGE_CHARGE_FEED_SQL, REFRESH_REPORT_SQL
 from haulbook.sources.filesystem import Folder
 from haulbook.sources.readers import read_table
-from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR
-from haulbook.sources.stored import StoredTable
-from tests.builders import calendar, change, charge, first_day, in_quarter, write_file
+from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, NAMED_CHARGES, NAMED_FEED
+from haulbook.sources.workspace import Scratch
+from tests.builders import calendar, change, charge, charge_frame, first_day, in_quarter, write_file
 from tests.comparisons import assert_matches_sql, plan_of, rows_of
 
 UNITS = ("fiscal_qtr_year", "delivery_units")
 
 
 def quarter_folders(spark, location) -> dict[str, str]:
-    return {folder.rpartition("=")[2]: folder for folder in StoredTable(spark, str(location)).folders()}
+    return QuarterTable(spark, str(location)).folders()
 
 
 def feed_batches(spark, data: str, folder, count: int) -> list[str]:
@@ -37,7 +39,7 @@ def stopped_before_report_commit(monkeypatch):
     create_text = Folder.create_text
 
     def stop(folder, name, text, draft_name):
-        if '"split_by": "fiscal_qtr_year"' in text:
+        if '"provenance"' in text:
             raise InterruptedError
         create_text(folder, name, text, draft_name)
 
@@ -53,27 +55,27 @@ def test_calendar_region_and_as_of_quarter_are_settings(spark, tables):
     assert rows_of(prepared, "fiscal_qtr_year", "rolling_quarter") == [("Q3-2026", -2)]
 
 
-@pytest.mark.parametrize("compact_after", [(), (0, 2)])
-def test_feed_batches_may_come_in_any_order_and_twice(spark, rough_data, tmp_path, compact_after):
+def test_feed_batches_may_come_in_any_order_and_twice(spark, rough_data, tmp_path):
     batches = feed_batches(spark, rough_data, tmp_path, 3)
-    for number, batch in enumerate((*batches, batches[0])):
+    for batch in (*batches, batches[0]):
         store = ChargeStore(spark, str(tmp_path / "store"))
         store.initialize(read_table(spark, rough_data, CHARGES))
         store.merge(spark.read.parquet(batch), read_table(spark, rough_data, FISCAL_CALENDAR))
-        if number in compact_after:
-            store.compact()
     assert_matches_sql(store.read(), rough_data, MERGE_CHARGE_FEED_SQL)
 
 
-def test_compacting_rewrites_only_touched_quarters_and_leaves_a_plain_scan(spark, tables, tmp_path):
-    rows = [charge(item_nr=-n, **in_quarter(n)) for n in (-2, -1)]
-    data = tables(charges=rows, charge_feed=[change(1, item_nr=1, qty=6)], fiscal_calendar=calendar())
-    upkeep.merge_charge_feed(spark, data, output=str(tmp_path))
-    before = quarter_folders(spark, tmp_path / "copy")
-    compacted = upkeep.merge_charge_feed(spark, data, output=str(tmp_path), compact=True)
-    assert rows_of(compacted, "fiscal_qtr_year", "qty") == [("Q2-2026", 6), ("Q4-2025", 5)]
-    assert quarter_folders(spark, tmp_path / "copy")["Q4-2025"] == before["Q4-2025"]
-    assert "Join" not in plan_of(compacted)
+def test_a_merge_rewrites_only_touched_files_and_leaves_a_plain_scan(spark, tables, tmp_path, as_if_huge):
+    for number in (1, 2):
+        write_file(tmp_path / "charges" / f"{number}.parquet", CHARGES.schema, [charge(item_nr=number)])
+
+    def merge(*changes):
+        data = Locations(tables(charge_feed=changes), {"charges": str(tmp_path / "charges")})
+        return upkeep.merge_charge_feed(spark, data, output=str(tmp_path / "store"))
+
+    before, after = merge(), merge(change(1, item_nr=1, qty=6))
+    assert rows_of(after, "item_nr", "qty") == [(1, 6), (2, 5)]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert "Join" not in plan_of(after) and "Exchange" not in plan_of(after)
 
 
 def test_an_older_change_never_revives_a_deleted_charge(spark, tables, tmp_path):
@@ -88,12 +90,60 @@ def test_an_older_change_never_revives_a_deleted_charge(spark, tables, tmp_path)
 
 
 def test_materializing_replaces_all_earlier_content_even_after_a_stop(spark, tables, tmp_path, monkeypatch):
-    upkeep.materialize_report(spark, tables(charges=[charge(**in_quarter(-1))]), output=str(tmp_path))
-    later = tables(charges=[charge(qty=6)])
+    def assert_live_rows(*expected):
+        by_name = spark.newSession().sql("SELECT * FROM finance.freight")
+        assert rows_of(by_name) == rows_of(read_report(spark, str(tmp_path)))
+        assert rows_of(by_name, *UNITS) == list(expected)
+
+    earlier, later = tables(charges=[charge(**in_quarter(-1))]), tables(charges=[charge(qty=6)])
+    upkeep.materialize_report(spark, earlier, output=str(tmp_path), name="finance.freight")
     with stopped_before_report_commit(monkeypatch):
         upkeep.materialize_report(spark, later, output=str(tmp_path))
-    assert rows_of(read_report(spark, str(tmp_path)), *UNITS) == [("Q1-2026", 5)]
+    assert_live_rows(("Q1-2026", 5))
     assert rows_of(upkeep.materialize_report(spark, later, output=str(tmp_path)), *UNITS) == [("Q2-2026", 6)]
+    assert_live_rows(("Q2-2026", 6))
+
+
+def test_materialize_refresh_and_roll_build_on_one_table(spark, tables, tmp_path):
+    rows = [charge(item_nr=n, **in_quarter(n)) for n in (-5, -2, 0)]
+    data = tables(charges=rows, charge_feed=[change(1, item_nr=0, qty=6)], fiscal_calendar=calendar())
+    upkeep.materialize_report(spark, data, output=str(tmp_path), name="one_table")
+    stored = quarter_folders(spark, tmp_path)
+    upkeep.refresh_report(spark, data, output=str(tmp_path))
+    refreshed = quarter_folders(spark, tmp_path)
+    assert [quarter for quarter in stored if stored[quarter] != refreshed[quarter]] == ["Q2-2026"]
+    upkeep.roll_report_window(spark, data, output=str(tmp_path))
+    assert quarter_folders(spark, tmp_path) == {quarter: refreshed[quarter] for quarter in ("Q4-2025", "Q2-2026")}
+    assert rows_of(spark.newSession().table("one_table"), *UNITS) == [("Q2-2026", 6), ("Q4-2025", 5)]
+
+
+def test_another_as_of_quarter_is_refused_until_the_report_is_stored_anew(spark, tables, tmp_path):
+    data, later = tables(charges=[charge()]), ReportConfig(as_of=FiscalQuarter(2026, 3))
+    for job in (upkeep.refresh_report, upkeep.merge_charge_feed):
+        job(spark, data, output=str(tmp_path / job.__name__))
+        with pytest.raises(ValueError, match="from 2026Q2, not from 2026Q3"):
+            job(spark, data, later, output=str(tmp_path / job.__name__))
+
+    data, output = tables(charges=[charge(qty=7, rolling_quarter=-1)]), str(tmp_path / "refresh_report")
+    upkeep.materialize_report(spark, data, later, output)
+    assert rows_of(upkeep.refresh_report(spark, data, later, output), *UNITS) == [("Q2-2026", 7)]
+
+
+def test_a_refresh_needs_only_the_columns_that_it_uses(spark, tables):
+    data = Path(tables(fiscal_calendar=calendar()))
+    for table, row in ((NAMED_CHARGES, charge()), (NAMED_FEED, change(1, qty=6))):
+        assert "remark" not in table.columns
+        write_file(data / f"{table.name}.parquet", table.schema, [{name: row.get(name) for name in table.columns}])
+    assert rows_of(upkeep.refresh_report(spark, data), *UNITS) == [("Q2-2026", 6)]
+
+
+def test_the_preview_of_a_feed_is_what_a_refresh_moves(spark, rough_data):
+    def base_totals(report):
+        return report.where("proxy_flag = 0").selectExpr("sum(delivery_units)", "sum(accrual_cost_total_usd)").first()
+
+    before, after = (base_totals(job(spark, rough_data)) for job in (reports.freight_report, upkeep.refresh_report))
+    preview = upkeep.feed_restatement(spark, rough_data).selectExpr("sum(units_change)", "sum(accrual_change_usd)")
+    assert preview.first() == (after[0] - before[0], after[1] - before[1])
 
 
 def test_refreshing_batch_by_batch_with_a_stop_equals_one_rebuild(spark, rough_data, tmp_path, monkeypatch):
@@ -154,11 +204,22 @@ def test_rolling_retires_adds_and_restates_only_what_crosses_the_edge(spark, tab
     assert quarter_folders(spark, tmp_path) == after
 
 
-def test_rolling_on_charges_that_have_changed_leaves_no_stale_quarter(spark, tables, tmp_path):
+def test_a_roll_pivots_only_the_lines_with_a_charge_that_leaves_or_enters(spark):
+    offsets = {1: [-5], 2: [-5, -4], 3: [-4, -3], 4: [0, 1, 2], 5: [-6]}
+    charges = charge_frame(spark, [charge(item_nr=n, **in_quarter(at)) for n in offsets for at in offsets[n]])
+    old, new = ReportConfig().scope, ReportConfig().with_scope(last_quarter=FiscalQuarter(2026, 3)).scope
+    with Scratch(spark, "test") as scratch:
+        crossing = rows_of(crossing_lines(charges, old, new, scratch), "item_nr", "rolling_quarter")
+    assert crossing == [(1, -5), (2, -5), (2, -4), (4, 0), (4, 1)]
+
+
+def test_rolling_on_charges_overwritten_at_the_same_size_leaves_no_stale_quarter(spark, tables, tmp_path):
+    data, sizes = Path(tables()), set()
     for units, quarter in ((5, FiscalQuarter(2026, 3)), (6, FiscalQuarter(2026, 4))):
-        data = tables(charges=[charge(qty=units)])
+        sizes.add(Path(write_file(data / "charges.parquet", CHARGES.schema, [charge(qty=units)])).stat().st_size)
         rolled = upkeep.roll_report_window(spark, data, output=str(tmp_path), to_quarter=quarter)
         assert rows_of(rolled, *UNITS) == [("Q2-2026", units)]
+    assert len(sizes) == 1
 
 
 def test_a_refreshed_report_keeps_its_changes_when_rolled_and_its_window_when_refreshed(spark, tables, tmp_path):
