@@ -67,7 +67,8 @@ def require_in_every_file(spark: SparkSession, folder: str, fields: Iterable[Str
 def stop_at_incomplete_file(rows: DataFrame, table: Table) -> DataFrame:
     """Make a stream that is read with the table's ``marked_schema`` fail in the batch that meets such a file."""
     schema = marked_schema(table.fields)
-    absent, file = F.array_join(_absent(schema), ", "), F.col("_metadata.file_path")
+    # Spark takes this way of naming the file for non-deterministic, and so lets no later filter drop the rows first.
+    absent, file = F.array_join(_absent(schema), ", "), F.input_file_name()
     failure = F.raise_error(F.format_string(f"{table.name} lacks required column(s): %s (in %s)", absent, file))
     return rows.where(F.when(_lacks_any(schema), failure).otherwise(True))
 
