@@ -56,6 +56,16 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.sql) if args.sql else report, args)
 
 
+def _deploy(spark: SparkSession, args: Namespace) -> None:
+    reports.deploy_report_view(spark, _locations(args), _config(args), args.database, args.view)
+    print(f"{args.database}.{args.view} is deployed")
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    changes = upkeep.mapping_restatement(spark, _locations(args), _config(args), args.output, args.name)
+    print(f"{changes.count()} rows of {args.output} have changed")
+
+
 def _validate(spark: SparkSession, args: Namespace) -> int:
     verdicts = audits.report_validation(spark, _locations(args), _config(args), args.output, args.stored_report)
     verdicts.orderBy("check_name").show(truncate=False)
@@ -182,6 +192,9 @@ def _parser() -> ArgumentParser:
     report.add_argument("--view", default="freight_report", help="name of the view")
     report.add_argument("--sql", help="a query over the view, whose result is delivered instead of the report")
 
+    deploy = add("deploy", _deploy, "Deploy the freight report as a permanent catalog view.", inputs, settings)
+    deploy.add_argument("--database", default="freight", help="catalog database, which is created if need be")
+    deploy.add_argument("--view", default="freight_report", help="name of the view")
     validate = add("validate", _validate, "Store seven verdicts, and fail if a check does.", inputs, settings, stored)
     validate.add_argument("--stored-report", metavar="LOCATION", help="check this report instead of computing one")
     spot_check = add("spot-check", _spot_check, "Show every charge of one delivery line.", inputs, result)
@@ -197,6 +210,7 @@ def _parser() -> ArgumentParser:
     roll = add("roll", _store_with(upkeep.roll_report_window, "to_quarter", "name"), "Move the window.", named)
     roll.add_argument("--to-quarter", type=FiscalQuarter.parse, required=True, help="the window's new last quarter")
 
+    add("restate", _restate, "Restate a stored report with new hierarchy or mapping tables.", named)
     follow = add("follow", _follow, "Keep a table current from the files that land in a folder.", *upkeep_options)
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--interval", help="keep running with this trigger, such as '5 minutes'")

@@ -19,12 +19,17 @@ from haulbook.maintenance.quarters import QuarterTable, quarters_of
 from haulbook.operators.enrich import Lookups, classify_items, enrich_items
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.pivot import delivery_items
+from haulbook.operators.reconcile import changed_report_rows
 from haulbook.operators.report import report_lines, retail_pickup_units, sum_measures
 from haulbook.operators.scope import in_scope
 from haulbook.operators.summaries import stack, stack_metrics
 from haulbook.sources.readers import file_identity
+from haulbook.sources.stored import StoredTable
 from haulbook.sources.workspace import Scratch
 
+# The folder, within a report's location, of the rows that each change of the lookups has changed.
+RESTATEMENTS_FOLDER = "_restatements"
+
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """The 54 columns of a stored report. A filter on the quarter label skips the other quarters' files."""
@@ -128,6 +133,23 @@ class StoredReport:
             crossing = crossing_lines(charges, old.scope, new.scope, scratch)
             self._apply(delivery_items(crossing, old), delivery_items(crossing, new), target, crossing)
 
+    def remap(self, source: DataFrame | ChargeStore) -> DataFrame:
+        """Restate the report if it was made with other lookups, and return the rows that this changed.
+
+        They are worked out from the two versions of the report and stored beside it, so repeating the call returns
+        the same rows until the report is next written.
+        """
+        if self.provenance().lookups_and_settings != self._fingerprint:
+            self._rebuild(source.read() if isinstance(source, ChargeStore) else source, self._target(source))
+        latest = self._table.writes()
+        changes = StoredTable(self._spark, f"{self._table.location}/{RESTATEMENTS_FOLDER}/{latest}")
+        if not changes.writes():
+            earlier = self._table.version(max(latest - 1, 1))
+            was_remapped = Provenance(**earlier.notes["provenance"]).lookups_and_settings != self._fingerprint
+            rows = changed_report_rows(self._table.read(earlier.parts), self._table.read())
+            changes.replace(rows if was_remapped else rows.limit(0))
+        return changes.read()
+
     def _rebuild(self, charges: DataFrame, target: Provenance) -> None:
         items = delivery_items(charges, self._config_of(target))
         self._write(self._summarize(_added(items), charges), target)

@@ -148,12 +148,20 @@ def backfill_ship_point_type(
     )
 
 
+def is_in_group(name: str, ignore_case: bool = False) -> Column:
+    """Whether an item belongs to a product group; false for an unclassified one."""
+    group, wanted = F.col("product_group"), F.lit(name)
+    return F.upper(group).eqNullSafe(F.upper(wanted)) if ignore_case else group.eqNullSafe(wanted)
+
+
 def exclude_product_group(items: DataFrame, name: str, ignore_case: bool = False) -> DataFrame:
     """Drop the items of one product group; unclassified items stay."""
-    group, excluded = F.col("product_group"), F.lit(name)
-    if ignore_case:
-        group, excluded = F.upper(group), F.upper(excluded)
-    return items.where(~group.eqNullSafe(excluded))
+    return items.where(~is_in_group(name, ignore_case))
+
+
+def origin() -> dict[str, Column]:
+    """The ``origin`` of an item that has been looked up in the origin mapping."""
+    return {"origin": routing.resolve_origin(F.col("origin_fcst"), F.col("ship_point_type"))}
 
 
 def enrich_items(
@@ -182,38 +190,46 @@ def enrich_items(
     items = attach_program(items, lookups.programs)
     items = attach_country_forecast(items, lookups.countries)
     items = attach_origin_forecast(items, lookups.origins)
-    return items.withColumn("origin", routing.resolve_origin(F.col("origin_fcst"), F.col("ship_point_type")))
+    return items.withColumns(origin())
 
 
-def with_mode_and_channel(items: DataFrame) -> DataFrame:
-    """Add ``shipment_mode`` and ``channel``, the two classes that the retired report had too."""
+def mode_and_channel() -> dict[str, Column]:
+    """``shipment_mode`` and ``channel``, the two classes that the retired report had too."""
     route = map(F.col, ("dest_region", "deployment", "source_country", "dest_country", "source_city"))
-    return items.withColumns(
-        {
-            "shipment_mode": routing.classify_shipment_mode(*route),
-            "channel": routing.map_channel(F.col("channel_desc")),
-        }
-    )
+    return {
+        "shipment_mode": routing.classify_shipment_mode(*route),
+        "channel": routing.map_channel(F.col("channel_desc")),
+    }
+
+
+def route_classes() -> dict[str, Column]:
+    """``bulk_parcel`` and ``sto_type`` of an item that has its channel."""
+    return {
+        "bulk_parcel": routing.classify_bulk_parcel(*map(F.col, ("dest_region", "carrier_type_fl", "channel"))),
+        "sto_type": routing.classify_stock_transfer(F.col("ship_point_type"), F.col("direction")),
+    }
+
+
+def route_label() -> dict[str, Column]:
+    """The ``deployment_mix`` of an enriched and routed item."""
+    classes = map(F.col, ("costed_flag", "origin", "shipment_mode", "deployment", "bulk_parcel", "channel"))
+    mix = routing.deployment_mix(*classes, source=F.col("source_country"), dest=F.col("dest_country"))
+    return {"deployment_mix": mix}
+
+
+def with_mode_and_channel(items: DataFrame) -> DataFrame:
+    """Add the ``mode_and_channel``."""
+    return items.withColumns(mode_and_channel())
 
 
 def route_items(items: DataFrame) -> DataFrame:
     """Add ``shipment_mode``, ``channel``, ``bulk_parcel`` and ``sto_type``, none of which needs a lookup."""
-    return with_mode_and_channel(items).withColumns(
-        {
-            "bulk_parcel": routing.classify_bulk_parcel(*map(F.col, ("dest_region", "carrier_type_fl", "channel"))),
-            "sto_type": routing.classify_stock_transfer(F.col("ship_point_type"), F.col("direction")),
-        }
-    )
+    return with_mode_and_channel(items).withColumns(route_classes())
 
 
 def classify_items(enriched: DataFrame) -> DataFrame:
     """Route enriched items, and give each its ``deployment_mix``."""
-    mix = routing.deployment_mix(
-        *map(F.col, ("costed_flag", "origin", "shipment_mode", "deployment", "bulk_parcel", "channel")),
-        source=F.col("source_country"),
-        dest=F.col("dest_country"),
-    )
-    return route_items(enriched).withColumn("deployment_mix", mix)
+    return route_items(enriched).withColumns(route_label())
 
 
 def classify_charges(

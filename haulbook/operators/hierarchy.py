@@ -4,7 +4,7 @@ Nothing is de-duplicated: a product in two groups, or a repeated row, gives two
 in the report. ``lookup_key_conflicts`` lists such products before a run.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
@@ -30,15 +30,20 @@ def described_memberships(members: DataFrame, scopes: DataFrame, defs: DataFrame
     return join_lookup(scoped, names, ["group_code"], "inner")
 
 
-def filter_group_scope(memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keep the memberships of groups that have the configured hierarchy, owner and name prefix."""
-    return memberships.where(
+def is_reported_group(config: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a described membership's group has the configured hierarchy, owner and name prefix."""
+    return (
         (F.col("scope_type") == config.hierarchy)
         & (F.col("group_owner") == config.group_owner)
         & F.col("group_name").startswith(config.group_prefix)
     )
 
 
+def filter_group_scope(memberships: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Keep the memberships of reported groups."""
+    return memberships.where(is_reported_group(config))
+
+
 def product_groups(
     members: DataFrame, scopes: DataFrame, defs: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

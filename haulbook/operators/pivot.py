@@ -84,7 +84,8 @@ def pivot_rated_cost(legs: Legs = LEGS) -> list[Column]:
     return [amount_sum("rated_cost_usd", f"rated_cost_{leg.suffix}_usd", _on_family(leg)) for leg in legs]
 
 
-def _leg_measures(legs: Legs) -> list[Column]:
+def leg_measures(legs: Legs = LEGS) -> list[Column]:
+    """All carriers, quantities, weights and costs of an item."""
     return [
         *pivot_leg_carriers(legs),
         *pivot_leg_carrier_types(legs),
@@ -98,29 +99,43 @@ def _leg_measures(legs: Legs) -> list[Column]:
     ]
 
 
+def published_codes() -> dict[str, Column]:
+    """An item's region, city, channel and charter columns in their published form."""
+    return {
+        "dest_region": F.trim("dest_region"),
+        "source_city": normalize_city(F.col("source_city")),
+        **{name: F.upper(name) for name in ("channel_desc", "charter_deal_type", "charter_flag")},
+    }
+
+
+def ship_point_class() -> dict[str, Column]:
+    """``ship_point_type`` and ``deployment`` from the ship point's code and raw type."""
+    raw_type, code = F.col("ship_point_type_raw"), F.col("ship_point")
+    return {"ship_point_type": classify_ship_point(raw_type, code), "deployment": classify_deployment(raw_type, code)}
+
+
+def joined_quarter_label() -> dict[str, Column]:
+    """Year and quarter are joined per charge, so that an item never mixes those of two rows."""
+    return {"fiscal_quarter": fiscal_quarter_label(F.col("fiscal_year"), F.col("fiscal_quarter"))}
+
+
+def zero_fuel() -> dict[str, Column]:
+    """Fuel is part of the base charge, so the surcharge column that older readers expect is always 0."""
+    return {"fuel_surcharge_usd": F.lit(0).cast(AMOUNT_TYPE)}
+
+
 def normalize_codes(items: DataFrame) -> DataFrame:
-    """Bring an item's region, city, channel and charter columns into their published form."""
-    return items.withColumns(
-        {
-            "dest_region": F.trim("dest_region"),
-            "source_city": normalize_city(F.col("source_city")),
-            **{name: F.upper(name) for name in ("channel_desc", "charter_deal_type", "charter_flag")},
-        }
-    )
+    """Bring an item's codes into their published form."""
+    return items.withColumns(published_codes())
 
 
 def with_ship_point_class(df: DataFrame) -> DataFrame:
-    """Add ``ship_point_type`` and ``deployment`` from the ship point's code and raw type."""
-    raw_type, code = F.col("ship_point_type_raw"), F.col("ship_point")
-    return df.withColumns(
-        {"ship_point_type": classify_ship_point(raw_type, code), "deployment": classify_deployment(raw_type, code)}
-    )
+    """Add the ``ship_point_class``."""
+    return df.withColumns(ship_point_class())
 
 
 def _labelled_charges(charges: DataFrame, config: ReportConfig) -> DataFrame:
-    """Charges in scope. Year and quarter are joined per row, so an item never mixes those of two rows."""
-    label = fiscal_quarter_label(F.col("fiscal_year"), F.col("fiscal_quarter"))
-    return scope_charges(charges, config.scope).withColumn("fiscal_quarter", label)
+    return scope_charges(charges, config.scope).withColumns(joined_quarter_label())
 
 
 def item_attributes(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -130,17 +145,10 @@ def item_attributes(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
 
 def item_leg_measures(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Carriers, weights and costs per leg family for each item in scope."""
-    return per_item(scope_charges(charges, config.scope), _leg_measures(config.legs)).select(*LEG_MEASURE_COLUMNS)
+    return per_item(scope_charges(charges, config.scope), leg_measures(config.legs)).select(*LEG_MEASURE_COLUMNS)
 
 
 def delivery_items(charges: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The wide item table: attributes, ship-point class and leg measures, from one scan and one shuffle.
-
-    Fuel is part of the base charge, so the surcharge column that older readers expect is always 0.
-    """
-    items = per_item(_labelled_charges(charges, config), collapse_attributes(), _leg_measures(config.legs))
-    return (
-        with_ship_point_class(normalize_codes(items))
-        .withColumn("fuel_surcharge_usd", F.lit(0).cast(AMOUNT_TYPE))
-        .select(*ITEM_COLUMNS)
-    )
+    """The wide item table: attributes, ship-point class and leg measures, from one scan and one shuffle."""
+    items = per_item(_labelled_charges(charges, config), collapse_attributes(), leg_measures(config.legs))
+    return items.withColumns(published_codes() | ship_point_class() | zero_fuel()).select(*ITEM_COLUMNS)

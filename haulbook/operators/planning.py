@@ -112,3 +112,31 @@ def proxy_chain_reach(classified: DataFrame, proxies: DataFrame, config: ReportC
     return join_lookup(freight, reach, ["dest_country"], "inner").select(
         *reach.columns, "delivery_units", "accrual_cost_total_usd"
     )
+
+
+def proxy_cost_allocation(
+    classified: DataFrame, proxies: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each country's accrual per quarter and program, with proxied freight moved to its proxies in equal shares.
+
+    Unlike the report's proxy rows, this counts every dollar once. Costs are summed before they meet the mappings.
+    """
+    targets = (
+        proxies.dropna(subset=["from_country", "to_country"])
+        .groupBy(F.col("from_country").alias("dest_country"), F.lit(True).alias("is_candidate"))
+        .agg(F.collect_set("to_country").alias("targets"))
+    )
+    is_candidate = F.col("deployment_mix").startswith(config.proxy_prefix).alias("is_candidate")
+    shipped = classified.groupBy(QUARTER, "program_code", "dest_country", is_candidate)
+    shipped = shipped.agg(amount_sum("accrual_cost_total_usd", "cost"))
+    return (
+        join_lookup(shipped, targets, ["dest_country", "is_candidate"])
+        .selectExpr("*", "posexplode(array(dest_country) || coalesce(targets, array())) AS (target_nr, country)")
+        .groupBy(QUARTER, "program_code", "country")
+        .agg(
+            amount_sum("cost", "shipped_usd", "target_nr = 0"),
+            amount_sum("cost", "moved_out_usd", "target_nr = 0 AND targets IS NOT NULL"),
+            F.expr("sum(IF(target_nr > 0, double(cost) / size(targets), 0)) AS moved_in_usd"),
+        )
+        .withColumn("allocated_usd", F.expr("double(shipped_usd - moved_out_usd) + moved_in_usd"))
+    )

@@ -7,16 +7,28 @@ side's totals by the other side's row count.
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.functions.measures import amount_sum, unit_sum
-from haulbook.layout import LINE_KEY, QUARTER, without
+from haulbook.layout import (
+    AMOUNT_TYPE,
+    ITEM_MEASURES,
+    LEGACY_REPORT_COLUMNS,
+    LEGACY_REPORT_KEY,
+    LINE_KEY,
+    QUARTER,
+    REPORT_COLUMNS,
+    REPORT_KEY,
+    REPORT_MEASURES,
+    without,
+)
 from haulbook.operators.enrich import Lookups, classify_charges
 from haulbook.operators.feed import apply_changes
 from haulbook.operators.groups import repeat_rows
 from haulbook.operators.joins import join_lookup
+from haulbook.operators.report import sum_measures
 from haulbook.operators.summaries import count_rows, sort_by_key, stack, stack_metrics
 from haulbook.sources.workspace import materialize
 
@@ -53,6 +65,56 @@ def compare_row_counts(versions: Mapping[str, DataFrame]) -> DataFrame:
     return stack_metrics({name: count_rows(report) for name, report in versions.items()}, "report_version")
 
 
+def changed_report_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that were ``removed``, ``added`` or ``changed`` between two reports, with after minus before."""
+    retracted = before.withColumns({"side": F.lit(-1), **{name: F.expr(f"-{name}") for name in REPORT_MEASURES}})
+    both = stack([retracted, after.withColumn("side", F.lit(1))])
+    kind = F.when(F.col("side") < 0, "removed").when(F.col("side") > 0, "added").otherwise("changed")
+    return (
+        sum_measures(both, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("side"))
+        .where(" OR ".join(f"{name} <> 0" for name in ("side", *REPORT_MEASURES)))
+        .select(kind.alias("change_kind"), *REPORT_COLUMNS)
+    )
+
+
+def column_map_parity(old: DataFrame, new: DataFrame, tolerance: Decimal = DEFAULT_CONFIG.tolerance) -> DataFrame:
+    """For each column that both reports have: on how many of their common delivery lines they disagree.
+
+    A key column disagrees if its sets of values do, and a measure if its sums do beyond the tolerance. Such a line
+    counts as lost if the new model has nothing there. One pass gathers, per line, the sums and the distinct codes.
+    """
+
+    def of_side(name: str, side: str) -> Column:
+        if name in ITEM_MEASURES:
+            return amount_sum(name, f"{side}_{name}", f"side = '{side}'")
+        # The mark makes null a value of its own, the empty text.
+        value = f"IF(side = '{side}', coalesce('=' || {name}, ''), NULL)"
+        return F.expr(f"sort_array(collect_set({value})) AS {side}_{name}")
+
+    def verdict(name: str) -> Column:
+        if name in LEGACY_REPORT_KEY:
+            differs, is_empty = f"old_{name} <> new_{name}", f"array_max(new_{name}) <= '='"
+            totals = [F.lit(None).cast(AMOUNT_TYPE).alias(f"{side}_total") for side in sides]
+        else:
+            differs = f"old_{name} - new_{name} NOT BETWEEN -{tolerance} AND {tolerance}"
+            is_empty = f"new_{name} = 0"
+            totals = [amount_sum(f"{side}_{name}", f"{side}_total") for side in sides]
+        counts = {"compared": "true", "differing": differs, "lost": f"{differs} AND {is_empty}"}
+        counted = (F.expr(f"count_if({test}) AS {label}_items") for label, test in counts.items())
+        return F.struct(F.lit(name).alias("column_name"), *counted, *totals)
+
+    sides = {side: lines.select(*LINE_KEY, *LEGACY_REPORT_COLUMNS) for side, lines in (("old", old), ("new", new))}
+    gathered = (of_side(name, side) for name in LEGACY_REPORT_COLUMNS for side in sides)
+    return (
+        stack_metrics(sides, "side")
+        .groupBy(*LINE_KEY)
+        .agg(F.expr("min(side) <> max(side) AS in_both"), *gathered)
+        .where("in_both")
+        .agg(F.array(*map(verdict, LEGACY_REPORT_COLUMNS)).alias("verdicts"))
+        .select(F.inline("verdicts"))
+    )
+
+
 def restatement_by_quarter(
     charges: DataFrame, deciding: DataFrame, lookups: Lookups, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

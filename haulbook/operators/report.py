@@ -18,9 +18,14 @@ from haulbook.operators.enrich import Lookups, classify_charges
 from haulbook.operators.joins import join_lookup
 
 
+def constant_columns(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """An item's data model, and the flag of a base line."""
+    return {"source_dataset": F.lit(config.source_dataset), "proxy_flag": F.lit(0)}
+
+
 def add_constant_columns(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tag items with their data model and mark them as base lines."""
-    return items.withColumns({"source_dataset": F.lit(config.source_dataset), "proxy_flag": F.lit(0)})
+    return items.withColumns(constant_columns(config))
 
 
 def _has_mix_prefix(prefix: str) -> Column:
@@ -41,19 +46,27 @@ def join_proxy_countries(items: DataFrame, proxies: DataFrame) -> DataFrame:
     return join_lookup(items, _by_destination(proxies), ["dest_country"], "inner")
 
 
+def proxy_destination() -> dict[str, Column]:
+    """The country, forecast region and flag of a line that may carry a proxy mapping."""
+    is_proxy = F.col("from_country").isNotNull()
+    return {
+        "dest_country": F.when(is_proxy, F.col("to_country")).otherwise(F.col("dest_country")),
+        "country_fcst": F.when(is_proxy, F.col("to_region")).otherwise(F.col("country_fcst")),
+        "proxy_flag": is_proxy.cast("int"),
+    }
+
+
 def override_destination(lines: DataFrame) -> DataFrame:
     """Move each line that carries a proxy mapping to the proxy's country and forecast region, and flag it.
 
     Nothing is reclassified: region, mode, route label and distribution centre describe the real trip.
     """
-    is_proxy = F.col("from_country").isNotNull()
-    return lines.withColumns(
-        {
-            "dest_country": F.when(is_proxy, F.col("to_country")).otherwise(F.col("dest_country")),
-            "country_fcst": F.when(is_proxy, F.col("to_region")).otherwise(F.col("country_fcst")),
-            "proxy_flag": is_proxy.cast("int"),
-        }
-    ).drop("from_country", "to_country", "to_region")
+    return lines.withColumns(proxy_destination()).drop("from_country", "to_country", "to_region")
+
+
+def copy_flags(config: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """False for an item's base line, followed by true if the item is a candidate for proxy lines."""
+    return F.when(_has_mix_prefix(config.proxy_prefix), F.lit([False, True])).otherwise(F.lit([False]))
 
 
 def report_lines(classified: DataFrame, proxies: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -62,8 +75,7 @@ def report_lines(classified: DataFrame, proxies: DataFrame, config: ReportConfig
     A union of the two kinds would scan and pivot the charges twice. Instead each candidate is doubled in
     place, and only the double can match a proxy mapping.
     """
-    copies = F.when(_has_mix_prefix(config.proxy_prefix), F.lit([False, True])).otherwise(F.lit([False]))
-    doubled = add_constant_columns(classified, config).withColumn("is_copy", F.explode(copies))
+    doubled = add_constant_columns(classified, config).withColumn("is_copy", F.explode(copy_flags(config)))
     mappings = _by_destination(proxies).withColumn("is_copy", F.lit(True))
     matched = join_lookup(doubled, mappings, ["dest_country", "is_copy"])
     return override_destination(matched.where("NOT is_copy OR from_country IS NOT NULL")).drop("is_copy")
@@ -75,9 +87,14 @@ def retail_pickup_units() -> Column:
     return unit_sum("delivery_units", "retail_pickup_units", where=picked_up)
 
 
+def measure_sums() -> list[Column]:
+    """The sums of units, weights and costs."""
+    return [unit_sum("delivery_units"), *map(amount_sum, AMOUNTS)]
+
+
 def sum_measures(items: DataFrame, dimensions: Sequence[str], *extra: Column) -> DataFrame:
     """Units, weights and costs per combination of the dimensions, with any extra aggregates."""
-    return items.groupBy(*dimensions).agg(unit_sum("delivery_units"), *map(amount_sum, AMOUNTS), *extra)
+    return items.groupBy(*dimensions).agg(*measure_sums(), *extra)
 
 
 def summarize_lines(lines: DataFrame) -> DataFrame:

@@ -75,3 +75,9 @@ def proxy_chain_reach(spark: SparkSession, data: DataLocation, config: ReportCon
     """Where bulk freight could land if proxy mappings were followed through their chains and cycles."""
     inputs = Inputs(spark, data, config, *REPORT_TABLES)
     return planning.proxy_chain_reach(inputs.classified_totals(), inputs["proxy_countries"], config)
+
+
+def proxy_cost_allocation(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each country's cost once international bulk freight is shared evenly among its proxy countries."""
+    inputs = Inputs(spark, data, config, *REPORT_TABLES)
+    return planning.proxy_cost_allocation(inputs.classified_totals(), inputs["proxy_countries"], config)

@@ -142,3 +142,22 @@ FROM (SELECT dest_country, reached_country, min(hops) AS hops FROM walks WHERE r
 JOIN (
     SELECT dest_country, {_UNITS_AND_ACCRUAL} FROM ({CLASSIFIED_ITEMS_SQL}) WHERE {IS_PROXY_CANDIDATE} GROUP BY ALL
 ) USING (dest_country)"""
+
+PROXY_COST_ALLOCATION_SQL = f"""
+WITH detail AS ({CLASSIFIED_ITEMS_SQL}),
+targets AS (
+    SELECT *, count(*) OVER (PARTITION BY from_country) AS shares
+    FROM (SELECT DISTINCT from_country, to_country FROM proxy_countries WHERE to_country IS NOT NULL)
+),
+postings AS (
+    SELECT fiscal_qtr_year, program_code, dest_country AS country, accrual_cost_total_usd AS shipped,
+        {IS_PROXY_CANDIDATE} AND dest_country IN (SELECT from_country FROM targets) AS moves, 0::DOUBLE AS received
+    FROM detail
+    UNION ALL
+    SELECT fiscal_qtr_year, program_code, to_country, 0, false, accrual_cost_total_usd::DOUBLE / shares
+    FROM detail JOIN targets ON from_country = dest_country WHERE {IS_PROXY_CANDIDATE}
+)
+SELECT fiscal_qtr_year, program_code, country, {amount("shipped", "shipped_usd")},
+    {amount("shipped", "moved_out_usd", "moves")}, sum(received) AS moved_in_usd,
+    (shipped_usd - moved_out_usd)::DOUBLE + moved_in_usd AS allocated_usd
+FROM postings GROUP BY fiscal_qtr_year, program_code, country"""

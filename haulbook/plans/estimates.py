@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
-from haulbook.models import gaps, volume
+from haulbook.layout import LINE_KEY
+from haulbook.models import fuel, gaps, volume
 from haulbook.plans.inputs import scoped_charges
 from haulbook.plans.items import delivery_items
-from haulbook.sources.readers import DataLocation
+from haulbook.sources.readers import DataLocation, read_table
+from haulbook.sources.schemas import LEGACY_RECORDS
 
 # The first day of fiscal 2026 Q1, the last quarter whose actual figures are complete.
 FORECAST_START = date(2026, 2, 1)
@@ -42,6 +44,14 @@ def final_carrier_type_inference(
     return gaps.final_carrier_type_inference(scoped_charges(spark, data, config.scope, "charge_name"), config.legs)
 
 
+def fuel_surcharge_estimate(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The fuel within each item's contracted cost, which the report shows as zero, beside the retired surcharge."""
+    records = read_table(spark, data, LEGACY_RECORDS.only(*LINE_KEY, "record_type", "fuel_surcharge_usd"))
+    return fuel.fuel_surcharge_estimate(scoped_charges(spark, data, config.scope, "fuel_rate"), records, config.legs)
+
+
 def weekly_volume_forecast(
     spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, first_week: date = FORECAST_START
 ) -> DataFrame:

@@ -132,13 +132,13 @@ WHERE m.model = 'CURRENT' AND d.model = 'CURRENT'
 PRODUCT_GROUPS_SQL = f"SELECT product_id, upper(group_name) AS product_group FROM ({FINANCE_MEMBERSHIPS_SQL})"
 
 
-def enriched(items: str) -> str:
+def enriched(items: str, groups: str = PRODUCT_GROUPS_SQL) -> str:
     return f"""
 SELECT i.*, g.product_group, (k.code IS NOT NULL)::INTEGER AS known_carrier_flag, program_code, country_fcst,
     dc_fcst, origin_fcst,
     coalesce(origin_fcst, if(i.ship_point_type IN ('RETAIL STORE', 'HUB', 'HUB-RETURN'), 'DC_OUTBOUND', NULL)) AS origin
 FROM ({items}) i
-LEFT JOIN ({PRODUCT_GROUPS_SQL}) g ON g.product_id = i.product_id
+LEFT JOIN ({groups}) g ON g.product_id = i.product_id
 LEFT JOIN product_programs p ON p.product_group = g.product_group
 LEFT JOIN (FROM master_codes WHERE code_set = 'CARRIER') k ON k.code = i.carrier_sg
 LEFT JOIN country_forecast c ON c.country = i.dest_country
@@ -156,6 +156,10 @@ FROM (SELECT *, {MODE_AND_CHANNEL} FROM ({items}))"""
 
 
 def classified(charges: str) -> str:
+    return classified_from(enriched(items_of(charges)))
+
+
+def classified_from(enriched_items: str) -> str:
     return f"""
 SELECT {", ".join(CLASSIFIED_ITEM_COLUMNS)}
 FROM (
@@ -166,7 +170,7 @@ FROM (
             WHEN shipment_mode = 'LOCAL' OR source_country = dest_country THEN 'LOCAL_' || deployment
             WHEN source_country <> dest_country THEN 'INTERNATIONAL_' || deployment
         END || '_' || bulk_parcel || '_' || channel AS deployment_mix
-    FROM ({routed(enriched(items_of(charges)))})
+    FROM ({routed(enriched_items)})
 )"""
 
 

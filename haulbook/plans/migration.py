@@ -97,6 +97,12 @@ def fuel_inclusion_check(spark: SparkSession, data: DataLocation, config: Report
     return reconcile.fuel_inclusion_check(charges, inputs["legacy_records"], config.tolerance)
 
 
+def column_map_parity(spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each of the 42 columns that the two reports share, on how many delivery lines their values disagree."""
+    inputs = Inputs(spark, data, config, *LEGACY_REPORT_TABLES, *CLASSIFICATION_TABLES)
+    return reconcile.column_map_parity(inputs.legacy_lines(), inputs.classified_totals(), config.tolerance)
+
+
 def reconciliation_root_causes(
     spark: SparkSession,
     data: DataLocation,

@@ -3,6 +3,7 @@
 from haulbook.layout import (
     ACCRUED_AMOUNTS,
     AMOUNTS,
+    ITEM_MEASURES,
     LEGACY_ITEM_COLUMNS,
     LEGACY_REPORT_KEY,
     RATED_COSTS,
@@ -10,6 +11,7 @@ from haulbook.layout import (
     REPORT_COLUMNS,
 )
 from haulbook.plans.items_sql import (
+    CLASSIFIED_ITEMS_SQL,
     CLEAN_CODES,
     COSTED,
     COVERED_TYPE,
@@ -64,20 +66,43 @@ SELECT * FROM ({LEGACY_ITEMS_SQL})
 WHERE costed_flag = 'Y' AND {COVERED_TYPE}
     AND fiscal_quarter IN ('2025Q1', '2025Q2', '2025Q3', '2025Q4', '2026Q1', '2026Q2')"""
 
-LEGACY_REPORT_SQL = f"""
-SELECT {", ".join(LEGACY_REPORT_KEY)}, {MEASURE_SUMS}
+_LEGACY_LINES = f"""
+SELECT *, 'OB' AS direction, NULL::VARCHAR AS po_type, {MODE_AND_CHANNEL}
 FROM (
-    SELECT *, 'OB' AS direction, NULL::VARCHAR AS po_type, {MODE_AND_CHANNEL}
-    FROM (
-        SELECT * REPLACE (
-            {CLEAN_CODES}, upper(carrier_type_sg) AS carrier_type_sg, upper(carrier_type_lh) AS carrier_type_lh,
-            upper(carrier_type_fl) AS carrier_type_fl
-        )
-        FROM ({REPORTED_LEGACY_ITEMS_SQL})
+    SELECT * REPLACE (
+        {CLEAN_CODES}, upper(carrier_type_sg) AS carrier_type_sg, upper(carrier_type_lh) AS carrier_type_lh,
+        upper(carrier_type_fl) AS carrier_type_fl
     )
-    LEFT JOIN ({LEGACY_PRODUCT_GROUPS_SQL}) USING (product_id)
+    FROM ({REPORTED_LEGACY_ITEMS_SQL})
 )
-GROUP BY ALL"""
+LEFT JOIN ({LEGACY_PRODUCT_GROUPS_SQL}) USING (product_id)"""
+
+LEGACY_REPORT_SQL = f"SELECT {', '.join(LEGACY_REPORT_KEY)}, {MEASURE_SUMS} FROM ({_LEGACY_LINES}) GROUP BY ALL"
+
+
+def _by_line_and_column(lines: str) -> str:
+    cells = [f"{{name: '{name}', code: {name}, amount: NULL::DECIMAL(38, 6)}}" for name in LEGACY_REPORT_KEY]
+    cells += [f"{{name: '{name}', code: NULL, amount: ifnull({name}, 0)::DECIMAL(38, 6)}}" for name in ITEM_MEASURES]
+    return f"""(
+    SELECT delivery_id, item_nr, cell.name AS column_name, list_sort(list(DISTINCT cell.code)) AS codes,
+        max(ifnull(cell.code, '')) = '' AND ifnull(sum(cell.amount), 0) = 0 AS is_empty, sum(cell.amount) AS total
+    FROM (SELECT delivery_id, item_nr, unnest([{", ".join(cells)}]) AS cell FROM ({lines})) GROUP BY ALL
+)"""
+
+
+COLUMN_MAP_PARITY_SQL = f"""
+SELECT column_name, count(delivery_id) AS compared_items, count(*) FILTER (differs) AS differing_items,
+    count(*) FILTER (differs AND is_empty) AS lost_items,
+    if(column_name IN {list(ITEM_MEASURES)}, ifnull(sum(old_total), 0), NULL) AS old_total,
+    if(column_name IN {list(ITEM_MEASURES)}, ifnull(sum(new_total), 0), NULL) AS new_total
+FROM (SELECT unnest({[*LEGACY_REPORT_KEY, *ITEM_MEASURES]}) AS column_name)
+LEFT JOIN (
+    SELECT delivery_id, column_name, n.is_empty, o.total AS old_total, n.total AS new_total,
+        o.codes IS DISTINCT FROM n.codes OR abs(o.total - n.total) > 0.01 AS differs
+    FROM {_by_line_and_column(_LEGACY_LINES)} o
+    JOIN {_by_line_and_column(CLASSIFIED_ITEMS_SQL)} n USING (delivery_id, item_nr, column_name)
+) USING (column_name)
+GROUP BY column_name"""
 
 CONFORM_LEGACY_REPORT_SQL = f"""
 SELECT {", ".join(REPORT_COLUMNS)}

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import BOTH_DIRECTIONS, DEFAULT_CONFIG, ReportConfig
 from haulbook.layout import REPORT_COLUMNS
+from haulbook.operators.report_query import report_query
 from haulbook.plans.inputs import REPORT_TABLES, Inputs
-from haulbook.sources.readers import DataLocation
-from haulbook.sources.views import publish_view
+from haulbook.sources.readers import DataLocation, locate, read_tables
+from haulbook.sources.views import create_catalog_view, publish_view, sql_relation
 
 
 def freight_report(
@@ -40,3 +41,33 @@ def report_without_excluded_group(
 ) -> DataFrame:
     """The freight report with the excluded product group really left out, in whatever case it is given."""
     return freight_report(spark, data, replace(config, exclude_ignore_case=True), view)
+
+
+def backfilled_report(
+    spark: SparkSession, data: DataLocation, config: ReportConfig = DEFAULT_CONFIG, view: str = "backfilled_report"
+) -> DataFrame:
+    """The freight report with missing ship-point types filled, and stores recognised, from the site master."""
+    return freight_report(spark, data, replace(config, backfill_ship_points=True), view)
+
+
+def deploy_report_view(
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    database: str = "freight",
+    view: str = "freight_report",
+) -> DataFrame:
+    """The freight report deployed as a permanent catalog view, and read by its name in a fresh session.
+
+    Each input gets a view beside it, ``VIEW_TABLE``, that reads it where it lies. Nothing is copied, so readers always
+    see current figures. All inputs are checked first: one that lacks a column leaves an earlier deployment as it was.
+    """
+    read_tables(spark, data, *REPORT_TABLES)
+    inputs = {table.name: f"{database}.{view}_{table.name}" for table in REPORT_TABLES}
+    query = report_query(spark, inputs, config)
+    for table in REPORT_TABLES:
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.fields)
+        source = sql_relation(spark, locate(data, table))
+        create_catalog_view(spark, inputs[table.name], f"SELECT {', '.join(typed)} FROM {source}")
+    create_catalog_view(spark, f"{database}.{view}", query)
+    return spark.newSession().sql(f"SELECT * FROM {database}.{view}")

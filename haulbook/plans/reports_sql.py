@@ -1,7 +1,18 @@
 """DuckDB statements of the freight report and its variants."""
 
 from haulbook.layout import AMOUNTS, REPORT_COLUMNS, REPORT_KEY
-from haulbook.plans.items_sql import ANY_COSTING, BOTH_WAYS, REPORTED, amount, classified, units
+from haulbook.plans.items_sql import (
+    ANY_COSTING,
+    BACKFILL_SHIP_POINT_TYPE_SQL,
+    BOTH_WAYS,
+    DELIVERY_ITEMS_SQL,
+    REPORTED,
+    amount,
+    classified,
+    classified_from,
+    enriched,
+    units,
+)
 
 IS_PROXY_CANDIDATE = "starts_with(deployment_mix, 'INTERNATIONAL_FD_BULK')"
 MEASURE_SUMS = ", ".join([units("delivery_units"), *map(amount, AMOUNTS)])
@@ -10,8 +21,12 @@ PICKUP_SUM = units("delivery_units", "retail_pickup_units", IS_PICKUP)
 
 
 def report_of(charges: str) -> str:
+    return report_from(classified(charges))
+
+
+def report_from(classified_items: str) -> str:
     return f"""
-WITH detail AS ({classified(charges)}),
+WITH detail AS ({classified_items}),
 lines AS (
     SELECT *, 0 AS proxy_flag FROM detail
     UNION ALL
@@ -35,3 +50,13 @@ FULL_SCOPE_REPORT_SQL = report_of(ANY_COSTING)
 
 REPORT_WITHOUT_EXCLUDED_GROUP_SQL = f"""
 SELECT * FROM ({FREIGHT_REPORT_SQL}) WHERE product_group IS DISTINCT FROM 'PRD_SOFTWARE_OTHER'"""
+
+_BACKFILLED_ITEMS = f"""
+SELECT i.* REPLACE (new_ship_point_type AS ship_point_type, new_deployment AS deployment)
+FROM ({DELIVERY_ITEMS_SQL}) i
+JOIN ({BACKFILL_SHIP_POINT_TYPE_SQL}) b
+    ON i.delivery_id = b.delivery_id AND i.item_nr = b.item_nr AND i.product_id IS NOT DISTINCT FROM b.product_id"""
+
+BACKFILLED_REPORT_SQL = report_from(classified_from(enriched(_BACKFILLED_ITEMS)))
+
+DEPLOY_REPORT_VIEW_SQL = FREIGHT_REPORT_SQL

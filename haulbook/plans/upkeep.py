@@ -5,6 +5,8 @@ scratch space and lasts as long as the application. A stored report that is give
 catalog, where every later job on the same ``output`` keeps it current.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
@@ -112,12 +114,38 @@ def roll_report_window(
     stored = _stored_report(spark, inputs, config, output, name)
     if not stored.provenance():
         stored.rebuild(inputs["charges"])
-    store = _working_copy(spark, output, stored.provenance().source)
-    stored.roll(store if store.exists() else inputs["charges"], to_quarter or config.as_of.shift(1))
+    stored.roll(_source_of(spark, inputs, output, stored), to_quarter or config.as_of.shift(1))
     stored.publish()
     return stored.read()
 
 
+def mapping_restatement(
+    spark: SparkSession,
+    data: DataLocation,
+    config: ReportConfig = DEFAULT_CONFIG,
+    output: str | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """The rows of the stored report that change when it is restated with the given hierarchy and mapping tables.
+
+    Where no report is stored yet, the change is the move from the retired product hierarchy to the current one.
+    """
+    output = output or scratch_folder(spark, "report")
+    inputs = Inputs(spark, data, config, *REPORT_TABLES)
+    stored = _stored_report(spark, inputs, config, output, name)
+    if not stored.provenance():
+        retired = replace(inputs.lookups(), product_groups=inputs.legacy_product_groups())
+        StoredReport(spark, output, retired, inputs["proxy_countries"], config, name).rebuild(inputs["charges"])
+    changes = stored.remap(_source_of(spark, inputs, output, stored))
+    stored.publish()
+    return changes
+
+
+def _source_of(spark: SparkSession, inputs: Inputs, output: str, stored: StoredReport) -> DataFrame | ChargeStore:
+    store = _working_copy(spark, output, stored.provenance().source)
+    return store if store.exists() else inputs["charges"]
+
+
 def _stored_report(
     spark: SparkSession, inputs: Inputs, config: ReportConfig, output: str, name: str | None
 ) -> StoredReport:

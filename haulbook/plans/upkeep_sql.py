@@ -1,7 +1,19 @@
 """DuckDB statements of what the stored tables must hold, each computed from scratch."""
 
-from haulbook.plans.items_sql import CHARGE, CLASSIFIED_ITEMS_SQL, REPORT_FILTER, amount, classified, units
-from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL, report_of
+from haulbook.layout import REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
+from haulbook.plans.items_sql import (
+    CHARGE,
+    CLASSIFIED_ITEMS_SQL,
+    DELIVERY_ITEMS_SQL,
+    REPORT_FILTER,
+    amount,
+    classified,
+    classified_from,
+    enriched,
+    units,
+)
+from haulbook.plans.migration_sql import LEGACY_PRODUCT_GROUPS_SQL
+from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL, report_from, report_of
 
 
 def offset_from(year: int, quarter: int) -> str:
@@ -50,3 +62,17 @@ REFRESH_REPORT_SQL = report_of(_MERGED_AND_REPORTED)
 ROLL_REPORT_WINDOW_SQL = report_of(
     f"(FROM (SELECT * REPLACE ({offset_from(2026, 3)} AS rolling_quarter) FROM charges) WHERE {REPORT_FILTER})"
 )
+
+_RESTATED_COLUMNS = ", ".join(
+    f"ifnull(n.{name}, 0) - ifnull(o.{name}, 0) AS {name}"
+    if name in REPORT_MEASURES
+    else f"ifnull(n.{name}, o.{name}) AS {name}"
+    for name in REPORT_COLUMNS
+)
+
+MAPPING_RESTATEMENT_SQL = f"""
+SELECT if(o.proxy_flag IS NULL, 'added', if(n.proxy_flag IS NULL, 'removed', 'changed')) AS change_kind,
+    {_RESTATED_COLUMNS}
+FROM ({report_from(classified_from(enriched(DELIVERY_ITEMS_SQL, LEGACY_PRODUCT_GROUPS_SQL)))}) o
+FULL JOIN ({FREIGHT_REPORT_SQL}) n ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in REPORT_KEY)}
+WHERE {" OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in REPORT_MEASURES)}"""

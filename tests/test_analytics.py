@@ -137,3 +137,14 @@ def test_chains_of_proxies_are_followed_round_a_cycle_by_the_shortest_way(spark,
     assert rows_of(analytics.proxy_chain_reach(spark, data)) == [
         ("US", reached, hops, 5, 10) for reached, hops in (("BR", 2), ("CA", 1), ("MX", 2), ("US", 3))
     ]
+
+
+def test_allocation_shares_each_dollar_among_the_distinct_proxies(spark, tables):
+    rows = [charge(accrual_cost_usd=30), charge(item_nr=20, carrier_type="Parcel")]
+    mappings = proxies(("US", "CA"), ("US", "CA"), ("US", "US"), ("US", "MX"), ("US", None), ("CA", "BR"))
+    data = tables(charges=rows, origin_forecast=MAPPED_HUB, proxy_countries=mappings)
+    assert rows_of(analytics.proxy_cost_allocation(spark, data)) == [
+        ("Q2-2026", None, "CA", 0, 0, 10.0, 10.0),
+        ("Q2-2026", None, "MX", 0, 0, 10.0, 10.0),
+        ("Q2-2026", None, "US", 40, 30, 10.0, 20.0),
+    ]

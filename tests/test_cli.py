@@ -89,3 +89,12 @@ def test_unusable_arguments_and_input_have_a_status_of_their_own(empty_data, tmp
     assert main(["run", "top_lanes", "--data", empty_data, "--quarters", "0"]) == 2
     assert main(["run", "top_lanes"]) == 2
     assert main(["validate", "--data", str(tmp_path / "missing"), "--output", str(tmp_path)]) == 2
+
+
+def test_a_deployed_and_a_restated_report_are_found_by_name(spark, tables, tmp_path, capsys):
+    data = tables(charges=[charge()], **hierarchy(("P1", "PRD_A")))
+    assert main(["deploy", "--data", data, "--database", "cli", "--view", "live"]) == 0
+    assert main(["restate", "--data", data, "--output", str(tmp_path), "--name", "cli.stored"]) == 0
+    assert "2 rows" in capsys.readouterr().out
+    reader = spark.newSession()
+    assert rows_of(reader.table("cli.live")) == rows_of(reader.table("cli.stored")) != []

@@ -208,3 +208,17 @@ def test_a_leg_family_becomes_a_charge_if_it_holds_any_value_even_zero(spark, ta
     shown = ("leg_type", "carrier_code", "qty", "billed_wt_kg", "billed_final_wt_kg", "rated_cost_usd")
     charges = migration.legacy_to_charges(spark, tables(legacy_records=records))
     assert rows_of(charges, *shown) == [("FL", "C1", 5, 2, 2, None), ("SEG1", None, 5, 3, None, 0)]
+
+
+def test_parity_compares_sets_of_codes_and_sums_on_the_common_lines(spark, tables):
+    old = [attributes(dest_country=country, source_country="CN", charter_flag="Y") for country in ("US", None)]
+    old += [record("COST", qty=3, rated_cost_fl_usd="4.005", fuel_surcharge_usd=1), attributes(item_nr=99)]
+    data = tables(charges=[charge(po_type=""), charge(item_nr=20)], legacy_records=old, fiscal_calendar=calendar())
+    verdicts = {name: tuple(rest) for name, *rest in rows_of(migration.column_map_parity(spark, data))}
+    assert len(verdicts) == 42
+    assert verdicts["source_country"] == (1, 0, 0, None, None)
+    assert verdicts["dest_country"] == (1, 1, 0, None, None)
+    assert verdicts["charter_flag"] == verdicts["po_type"] == (1, 1, 1, None, None)
+    assert verdicts["delivery_units"] == (1, 1, 0, 6, 5)
+    assert verdicts["rated_cost_fl_usd"] == (1, 0, 0, Decimal("8.01"), 8)
+    assert verdicts["fuel_surcharge_usd"] == (1, 1, 1, 2, 0)

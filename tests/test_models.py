@@ -10,7 +10,7 @@ from haulbook.plans import estimates
 from haulbook.plans.estimates import FORECAST_START
 from haulbook.plans.items_sql import ALL_TIME, DELIVERY_ITEMS_SQL, ITEM, REPORTED
 from tests.builders import charge, in_quarter
-from tests.comparisons import assert_matches_sql, rows_of, sql_rows
+from tests.comparisons import assert_matches_sql, in_order, rows_of, sql_rows
 
 KNOWN_TYPE = "nullif(upper(trim(carrier_type, ' ')), '')"
 FINAL_LEGS = f"(SELECT *, {KNOWN_TYPE} AS known_type FROM {REPORTED} WHERE leg_type = 'FL')"
@@ -168,3 +168,31 @@ def test_a_third_year_of_history_shapes_the_season(spark, tables):
     assert forecast(two_years) == [50.0] * 13
     first, second, *others = forecast(two_years | third_year)
     assert first > 70 and second < 40 and others == pytest.approx([50] * 11, abs=1)
+
+
+def test_the_fuel_estimate_beats_a_flat_share(spark, sample_data):
+    rows = estimates.fuel_surcharge_estimate(spark, sample_data).collect()
+    training, held_out = ([row for row in rows if row.row_kind == kind] for kind in ("training", "held_out"))
+    share = sum(row.legacy_fuel_usd for row in training) / sum(row.rated_cost_usd for row in training)
+    naive_error = statistics.median(abs(share * row.rated_cost_usd - row.legacy_fuel_usd) for row in held_out)
+    error = statistics.median(abs(row.estimated_fuel_usd - float(row.legacy_fuel_usd)) for row in held_out)
+    assert len(held_out) >= 400 and error <= naive_error / 2
+    items = f"SELECT {ITEM}, rated_cost_sg_usd + rated_cost_lh_usd + rated_cost_fl_usd FROM ({DELIVERY_ITEMS_SQL})"
+    assert in_order((*row[:3], row.rated_cost_usd) for row in rows) == sql_rows(sample_data, items)
+
+
+def test_a_fuel_rate_comes_from_the_nearest_source_and_never_from_a_held_out_surcharge(spark, tables):
+    cases = [{"fuel_rate": "0.25"}, {}, {"carrier_code": "C2", "fuel_rate": "0.75"}, {"carrier_code": "C3"}]
+    cases += [in_quarter(-1), in_quarter(-2), {"leg_type": "XX"}]
+    rows = [charge(item_nr=n, rated_cost_usd=105, **case) for n, case in enumerate(cases)]
+    fuel = [
+        {"delivery_id": "D1", "item_nr": n, "record_type": "COST", "fuel_surcharge_usd": amount}
+        for n, amount in ((0, None), (4, 99), (5, 5), (5, "5.5"))
+    ]
+    result = estimates.fuel_surcharge_estimate(spark, tables(charges=rows, legacy_records=fuel))
+    assert [row[1:] for row in rows_of(result, "item_nr", "row_kind", "estimated_fuel_usd")] == [
+        *(("unknown", amount) for amount in (21, 21, 45, 35)),
+        ("held_out", 10.5),
+        ("training", 10.5),
+        ("unknown", 0),
+    ]

@@ -1,6 +1,7 @@
 """Hand-worked cases and invariants of the pivot and the report."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,9 @@ from haulbook.config import LEGS
 from haulbook.layout import REPORT_KEY, REPORT_SCHEMA
 from haulbook.plans import items, reports, upkeep
 from haulbook.plans.reports_sql import FREIGHT_REPORT_SQL
-from tests.builders import calendar, change, charge, hierarchy, in_quarter
+from haulbook.sources.conform import MissingColumnsError
+from haulbook.sources.schemas import CHARGES, GROUP_MEMBERS
+from tests.builders import calendar, change, charge, hierarchy, in_quarter, write_file
 from tests.comparisons import assert_matches_sql, rows_of
 from tests.conftest import AS_IF_HUGE
 
@@ -184,3 +187,28 @@ def test_a_published_view_sees_a_product_classified_later(spark, tables, setting
     assert rows_of(spark.table("live_report"), "product_group", "delivery_units") == [(None, 150)]
     spark.sql("INSERT INTO live_members (product_id, model, group_code, scope_id) VALUES ('P1', 'CURRENT', 'PRD_A', 1)")
     assert rows_of(spark.table("live_report"), "product_group", "delivery_units") == [("PRD_A", 150)]
+
+
+def test_a_deployed_view_follows_its_inputs_and_outlives_a_failed_deployment(spark, tables, tmp_path):
+    def seen_by_a_reader() -> list[tuple]:
+        return rows_of(spark.newSession().sql("SELECT product_group, delivery_units FROM deployed.report"))
+
+    folder = tables(charges=[charge()], **hierarchy(("P2", "PRD_A")))
+    for _ in range(2):
+        reports.deploy_report_view(spark, folder, database="deployed", view="report")
+    assert seen_by_a_reader() == [(None, 5)]
+
+    broken = write_file(tmp_path / "broken.parquet", CHARGES.only("delivery_id").schema, [])
+    with pytest.raises(MissingColumnsError, match="item_nr"):
+        reports.deploy_report_view(spark, Locations(folder, {"charges": broken}), database="deployed", view="report")
+    write_file(Path(folder, "group_members.parquet"), GROUP_MEMBERS.schema, hierarchy(("P1", "PRD_A"))["group_members"])
+    write_file(Path(folder, "charges.parquet"), CHARGES.schema, [charge(qty=6)])
+    assert seen_by_a_reader() == [("PRD_A", 6)]
+
+
+def test_a_deployed_view_honours_every_setting(spark, rough_data):
+    config = ReportConfig(backfill_ship_points=True, exclude_ignore_case=True, source_dataset="it's \\ new").with_scope(
+        directions=("OB", "IB"), costed_only=False, quarters=3, last_quarter=FiscalQuarter(2026, 1)
+    )
+    deployed = rows_of(reports.deploy_report_view(spark, rough_data, config, view="wide"))
+    assert deployed and deployed == rows_of(reports.freight_report(spark, rough_data, config))

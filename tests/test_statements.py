@@ -12,7 +12,7 @@ from tests.comparisons import assert_matches_sql, plan_of, sql_rows
 WITHOUT_STATEMENT = {
     "approx_cost_per_kg_quantiles", "approx_distinct_shipments", "approx_frequent_products", "spot_check_sample",
     "reconciliation_root_causes", "pending_accrual_estimate", "ship_point_type_inference",
-    "final_carrier_type_inference", "weekly_volume_forecast", "expected_cost_by_quarter",
+    "final_carrier_type_inference", "weekly_volume_forecast", "expected_cost_by_quarter", "fuel_surcharge_estimate",
 }
 JOBS_BY_DATA = {
     "rough_data": JOBS,

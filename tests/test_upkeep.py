@@ -15,8 +15,19 @@ from haulbook.plans.upkeep_sql import MERGE_CHARGE_FEED_SQL, REFRESH_REPORT_SQL
 from haulbook.sources.filesystem import Folder
 from haulbook.sources.readers import read_table
 from haulbook.sources.schemas import CHARGE_FEED, CHARGES, FISCAL_CALENDAR, NAMED_CHARGES, NAMED_FEED
+from haulbook.sources.stored import StoredTable
 from haulbook.sources.workspace import Scratch
-from tests.builders import calendar, change, charge, charge_frame, first_day, in_quarter, write_file
+from tests.builders import (
+    calendar,
+    change,
+    charge,
+    charge_frame,
+    first_day,
+    hierarchy,
+    in_quarter,
+    with_retired_hierarchy,
+    write_file,
+)
 from tests.comparisons import assert_matches_sql, plan_of, rows_of
 
 UNITS = ("fiscal_qtr_year", "delivery_units")
@@ -230,3 +241,25 @@ def test_a_refreshed_report_keeps_its_changes_when_rolled_and_its_window_when_re
     later = [change(2, item_nr=20, ship_date=first_day(-5)), change(3, item_nr=30, ship_date=first_day(1))]
     refreshed = upkeep.refresh_report(spark, tables(charge_feed=later, **stored), output=output)
     assert rows_of(refreshed, *UNITS) == [("Q2-2026", 6), ("Q3-2026", 5)]
+
+
+def test_a_restatement_that_stops_midway_still_hands_out_its_changed_rows(spark, tables, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    rows, output = [charge(product_id=product) for product in ("P1", "P2", "P3")], str(tmp_path)
+    upkeep.materialize_report(spark, tables(charges=rows, **hierarchy(("P2", "PRD_OLD"))), output=output)
+    later = tables(charges=rows, **hierarchy(("P1", "PRD_NEW"), ("P2", "PRD_NEW")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", stop)
+        upkeep.mapping_restatement(spark, later, output=output)
+    for _ in range(2):
+        changes = upkeep.mapping_restatement(spark, later, output=output)
+        expected = [("added", "PRD_NEW", 10), ("changed", None, -5), ("removed", "PRD_OLD", -5)]
+        assert rows_of(changes, "change_kind", "product_group", "delivery_units") == expected
+    assert rows_of(read_report(spark, output), "product_group", "delivery_units") == [("PRD_NEW", 10), (None, 5)]
+
+
+def test_hierarchies_with_the_same_assignments_restate_nothing(spark, tables):
+    data = tables(charges=[charge()], **with_retired_hierarchy(hierarchy(("P1", "PRD_A")), ("P1", "PRD_A")))
+    assert rows_of(upkeep.mapping_restatement(spark, data)) == []
