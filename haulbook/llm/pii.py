@@ -2,7 +2,7 @@
 
 1. Matches of the well-known formats, and any identifiers that the caller names, are the seeds.
 2. The one or two words before or after a seed or another identifier-like token are its patterns.
-3. A pattern's confidence is the share of all its occurrences in the corpus that lead to a trusted identifier.
+3. A pattern's confidence weighs its occurrences that lead to a trusted identifier against all others in the corpus.
 4. An identifier's confidence is the chance that at least one of its accepted patterns is right.
 
 The last two steps are repeated, so that discoveries vouch for further patterns, after Agichtein and Gravano,
@@ -33,12 +33,15 @@ class Bootstrapping:
         rounds: The most times that patterns and identifiers are scored in turn.
         min_support: A pattern needs so many different trusted identifiers, which copies of one text cannot supply.
         min_confidence: A pattern is accepted from this confidence.
+        unknown_weight: How much an occurrence that leads to an untrusted identifier counts against a pattern, where
+            one that leads to no identifier at all counts 1.
         block_bytes: The most of the table of contexts that is broadcast at a time to count their occurrences.
     """
 
     rounds: int = 4
     min_support: int = 3
     min_confidence: float = 0.5
+    unknown_weight: float = 0.25
     block_bytes: int = BROADCAST_BLOCK_BYTES
 
 
@@ -122,7 +125,7 @@ def _context_words(text: Column) -> Column:
 
 
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping, scratch: Scratch) -> DataFrame:
-    """Edges from a pattern (``side`` and ``context``) to a ``value``, with their ``share`` of its occurrences."""
+    """Edges from a pattern (``side`` and ``context``) to a ``value``: ``mentions`` of its ``occurrences``."""
 
     def pattern(side: str, length: int) -> Column:
         words = F.slice(side, -length if side == "before" else 1, length)
@@ -138,9 +141,7 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping
         scratch,
         settings.block_bytes,
     )
-    # One imagined miss keeps a pattern with few occurrences from being certain.
-    share = F.least(F.col("mentions") / (F.col("count") + 1), F.lit(1.0))
-    return scratch.store(edges.join(occurrences, "context").select("side", "context", "value", share.alias("share")))
+    return scratch.store(edges.join(occurrences.withColumnRenamed("count", "occurrences"), "context"))
 
 
 def _all_contexts(docs: DataFrame) -> DataFrame:
@@ -156,12 +157,14 @@ def _all_contexts(docs: DataFrame) -> DataFrame:
 
 def _bootstrap(graph: DataFrame, known: DataFrame, settings: Bootstrapping, scratch: Scratch) -> DataFrame:
     """``value`` and ``confidence`` of the seeds and of the identifiers that accepted patterns lead to."""
+    hits, mentions = F.sum(F.col("mentions") * F.col("confidence")), F.sum("mentions")
+    # One imagined miss keeps a pattern with few occurrences from being certain.
+    misses = F.greatest(F.max("occurrences") - mentions, F.lit(0)) + settings.unknown_weight * (mentions - hits) + 1
+    scores = [F.round(hits / (hits + misses), 9).alias("precision"), F.count("confidence").alias("support")]
+    is_accepted = (F.col("precision") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
     trusted, total = known, known.count()
     for _ in range(settings.rounds):
-        precision = F.least(F.sum(F.col("share") * F.col("confidence")), F.lit(0.999))
-        scored = graph.join(trusted, "value").groupBy("side", "context")
-        scored = scored.agg(F.round(precision, 9).alias("precision"), F.count("*").alias("support"))
-        is_accepted = (F.col("precision") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
+        scored = graph.join(trusted, "value", "left").groupBy("side", "context").agg(*scores)
         vouched = graph.join(scratch.store(scored.where(is_accepted)), ["side", "context"]).groupBy("value")
         vouched = vouched.agg(F.round(1 - F.product(1 - F.col("precision")), 9).alias("confidence"))
         trusted = known.unionByName(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))

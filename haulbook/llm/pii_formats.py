@@ -16,9 +16,9 @@ from haulbook.llm.expressions import all_matches, let, running
 # So much of the text on either side of a match is kept as its context.
 CONTEXT_CHARS = 80
 # Every format and every identifier has one of these characters.
-TELLTALE = "[0-9@]"
-# A token of six or more characters with a digit or an at sign, such as an account number or a handle.
-IDENTIFIER = r"(?<![\w.@/+-])(?=[A-Za-z_./+-]*+[0-9@])[\w@+][\w.@/+-]{4,}\w"
+TELLTALE = "[0-9@_]"
+# A token of six or more characters with a digit, an at sign or an underscore, such as an account or a handle.
+IDENTIFIER = r"(?<![\w.@/+-])(?=[A-Za-z./+-]*+[0-9@_])[\w@+][\w.@/+-]{4,}\w"
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 
 def identifiers(result) -> set[str]:
-    return {row.text[start:end] for row in result.collect() for kind, start, end in row.pii_spans if kind == "identifier"}
+    rows = result.collect()
+    return {row.text[start:end] for row in rows for kind, start, end in row.pii_spans if kind == "identifier"}
 
 
 def test_the_job_agrees_with_plain_regular_expressions(spark, sample_data):
@@ -53,7 +54,7 @@ def test_the_job_agrees_with_plain_regular_expressions(spark, sample_data):
 
 def test_formats_on_awkward_texts(spark):
     chance = random.Random(1)
-    parts = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+", "_", "(", "😀", "\n", "0", "1.2", "255", "256", "4111 1111", "11"]
+    parts = ["a", "b.c", "@", "@x.y", *".- +_(😀\n0", "1.2", "255", "256", "4111 1111", "11"]
     rows = list(enumerate("".join(chance.choices(parts, k=60)) for _ in range(400))) + ODD_ROWS + [
         (500, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 001.002.003.0000000000004 1.2.3.99999999999999999999 +378282246310005"),
         (500, "4111-1111-1111-1111 and 4111 1111 1111 1112 and +1 (555) 010-0199."),
@@ -67,7 +68,7 @@ def test_formats_on_awkward_texts(spark):
 def test_redaction_of_overlaps_nulls_and_very_long_texts(spark):
     runs = f"{'a' * 300_000} {'1' * 300_000} {'1 ' * 100_000}"
     cases = [
-        ("😀 a@b.example﻿, 10.0.0.1", "😀 [EMAIL]﻿, [IP]"),
+        ("😀 a@b.example\ufeff, 10.0.0.1", "😀 [EMAIL]\ufeff, [IP]"),
         ("call +378282246310005 now", "call [PHONE] now"),
         ("x10.0.0.1y@b.example!", "[EMAIL]!"),
         ("é 10.0.0.1 " * 30_000, "é [IP] " * 30_000),
@@ -84,7 +85,7 @@ CHAINED = [
     *(f"Reach me: user{n}@mail.example" for n in range(30)),
     *(f"Reach me: @handle{n}" for n in range(8)),
     *(f"Follow @handle{n}" for n in range(8)),
-    "Follow player_77x",
+    "Follow player_one",
     *(f"the user{n}@mail.example" for n in range(30)),
     *["the weather of the day"] * 40,
     "the model X-2000b",
@@ -98,13 +99,13 @@ def test_discoveries_vouch_for_further_patterns_but_common_words_and_copies_do_n
     docs, handles = corpus(spark, enumerate(CHAINED)), {f"@handle{n}" for n in range(8)}
     assert identifiers(pii.find_personal_data(docs, settings=pii.Bootstrapping(rounds=1))) == handles
     in_blocks = pii.Bootstrapping(block_bytes=400)
-    assert identifiers(pii.find_personal_data(docs, settings=in_blocks)) == handles | {"player_77x"}
+    assert identifiers(pii.find_personal_data(docs, settings=in_blocks)) == handles | {"player_one"}
 
 
 def test_the_caller_may_name_seeds(spark):
-    docs = corpus(spark, [(n, f"AB-100{n} is my badge") for n in range(6)])
+    docs = corpus(spark, [(n, f"AB-100{n} is my badge") for n in range(10)])
     seeds = spark.createDataFrame([(f"AB-100{n}",) for n in range(4)] + [(None,)], "value string")
-    assert identifiers(pii.find_personal_data(docs, seeds)) == {f"AB-100{n}" for n in range(6)}
+    assert identifiers(pii.find_personal_data(docs, seeds)) == {f"AB-100{n}" for n in range(10)}
 
 
 def test_no_documents(spark):
