@@ -8,7 +8,7 @@ The first segments of a chain are checked by an equi-join, the rest in the task,
 holds get the full Hamming check. No link is lost.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import combinations
 
@@ -25,6 +25,8 @@ from haulbook.llm.expressions import lower_ascii, spaced_words, text_or_empty
 from haulbook.sources.workspace import Scratch, materialize
 
 BITS = 64
+# Keys are lengthened until about so many unrelated fingerprints share one by chance.
+MAX_CHANCE_COLLISIONS = 32
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Pigeonring:
     """The filter for one distance.
 
     Attributes:
-        key_segments: How much of a chain the join keys check; it changes the cost, never the result. At distance
-            4, three segments make 25 keys of about 26 bits for each fingerprint, and four make 70 keys of 32 bits.
+        key_segments: How much of a chain the join keys check at least; it changes the cost, never the result. At
+            distance 4, three segments make 25 keys of about 26 bits for a fingerprint, and four make 70 of 32 bits.
     """
 
     max_distance: int = 4
@@ -51,6 +53,13 @@ class Pigeonring:
         """How many bits may differ in a chain of so many segments."""
         return length * self.max_distance // self.segments
 
+    def sized_for(self, fingerprints: int) -> "Pigeonring":
+        """This filter with keys that are long enough for so many fingerprints."""
+        shortest = min(mask.bit_count() for _, mask in self.key_masks())
+        if self.key_segments >= self.segments or fingerprints >> shortest <= MAX_CHANCE_COLLISIONS:
+            return self
+        return replace(self, key_segments=self.key_segments + 1).sized_for(fingerprints)
+
     def key_masks(self) -> list[tuple[int, int]]:
         """Pairs of a first segment and a mask. Fingerprints whose chain from there holds agree on one of its masks.
 
@@ -177,7 +186,7 @@ def link_fingerprints(
 
 def _grouped_documents(docs: DataFrame, shingle_words: int, ring: Pigeonring, scratch: Scratch) -> DataFrame:
     prints = scratch.store(fingerprints(docs, shingle_words))
-    grouped = prints.join(link_fingerprints(prints, ring, scratch), "fingerprint", "left")
+    grouped = prints.join(link_fingerprints(prints, ring.sized_for(prints.count()), scratch), "fingerprint", "left")
     return scratch.store(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
 
 

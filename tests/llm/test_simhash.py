@@ -28,7 +28,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_groups(prints: set[int], distance: int = 4) -> dict[int, int]:
-    return least_reachable(prints, (p for p in combinations(prints, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance))
+    links = ((a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance)
+    return least_reachable(prints, links)
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -85,3 +86,7 @@ def test_a_cloud_larger_than_a_block_links_as_by_brute_force(spark):
     with Scratch(spark, "test") as scratch:
         found = dict(simhash.link_fingerprints(prints, Pigeonring(), scratch, block_rows=32).collect())
     assert found == {value: group for value, group in plain_groups(cloud).items() if value != group}
+
+
+def test_keys_grow_with_the_corpus():
+    assert [Pigeonring().sized_for(count).key_segments for count in (0, 10**8, 10**10, 10**15)] == [3, 3, 4, 5]
