@@ -7,6 +7,7 @@ Archives may be on any file system that Arrow opens by URI, such as HDFS, S3 or
 """
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from haulbook.llm import warc_format
 from haulbook.llm.batches import expose_library, in_portions
 from haulbook.llm.warc_format import Chunk, MalformedArchiveError
+from haulbook.sources.filesystem import Folder
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -61,7 +63,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     that it does not list were left by failed attempts.
     """
     expose_library(chunks.sparkSession)
-    folder = folder.rstrip("/")
+    folder = Folder(chunks.sparkSession, folder).uri()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
@@ -96,7 +98,9 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    """Arrow's file system and name for a path that is written as Spark takes it."""
+    uri = quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
+    return FileSystem.from_uri(path if path.startswith("/") else uri)
 
 
 def _fill_archive(path: str, parts: Iterator[tuple[bytes, bool]], archive_bytes: int) -> int:

@@ -43,9 +43,9 @@ def test_the_job_reads_back_what_it_wrote(spark, sample_data):
 def test_revisits_ties_and_odd_rows(spark, tmp_path):
     tricky, long = "é\0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(1, 400_000)
     expected = [
-        (1, "a", tricky, "revisit", 3), (3, "c", tricky), (3, "c", tricky, "revisit", 3), (3, "b", tricky, "revisit", 3),
-        (None, "d", tricky, "revisit", 3), (4, "e", None, "revisit", 5), (5, "f", ""), (6, "g", long, "revisit", 7),
-        (7, "ü", long), (None, "h", "alone"),
+        (1, "a", tricky, "revisit", 3), (3, "c", tricky), (3, "c", tricky, "revisit", 3),
+        (3, "b", tricky, "revisit", 3), (None, "d", tricky, "revisit", 3),
+        (4, "e", None, "revisit", 5), (5, "f", ""), (6, "g", long, "revisit", 7), (7, "ü", long), (None, "h", "alone"),
     ]
     rows = [row[:3] for row in expected] + [(8, None, "no url"), (9, "x\r\nPage-ID: 1", "broken url")]
     expected += [(8, "about:blank", "no url"), (9, "x%0D%0APage-ID: 1", "broken url")]
@@ -99,7 +99,9 @@ def test_an_oversized_record_is_never_held_whole(tmp_path):
     assert sizes[-1] == 64 << 20 and peak < 8 << 20
 
 
-@pytest.mark.parametrize("damaged", [record(b"payload")[:-8], b"not an archive", b"WARC/1.1\r\nContent-Length: x\r\n\r\n"])
+@pytest.mark.parametrize(
+    "damaged", [record(b"payload")[:-8], b"not an archive", b"WARC/1.1\r\nContent-Length: x\r\n\r\n"]
+)
 def test_damage_is_noticed(damaged):
     with pytest.raises(warc_format.MalformedArchiveError):
         list(warc_format.read_chunks(io.BytesIO(damaged), 4))
