@@ -5,11 +5,14 @@ but the last return the columns that they were given. Null and empty texts pass
 of which the near-duplicate stage keeps one, as it does of repeated rows. No documents give no sequences.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm import decontamination, jobs, packing, pii, simhash, toxicity
 from haulbook.llm.corpus import unused_name
+from haulbook.session import build_session
 from haulbook.sources.workspace import materialize
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

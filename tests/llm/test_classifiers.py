@@ -37,10 +37,8 @@ def test_held_out_accuracy(spark, large_sample_data, job, label, threshold):
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in scored.values())
     labels = table_rows(large_sample_data, "labels", "doc_id", label)
-    recalls = [
-        np.mean([scored[doc_id].predicted == value for doc_id, given in labels if given == value and scored[doc_id].held_out])
-        for value in (0, 1)
-    ]
+    held_out = [(given, scored[doc_id].predicted) for doc_id, given in labels if scored[doc_id].held_out]
+    recalls = [np.mean([predicted == given for given, predicted in held_out if given == value]) for value in (0, 1)]
     assert min(recalls) > 0.8 and max(recalls) > 0.98
 
 

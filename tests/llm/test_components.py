@@ -12,11 +12,12 @@ from tests.llm.corpora import least_reachable
 
 CHANCE = random.Random(1)
 SHUFFLED = CHANCE.sample(range(-100, 100), 200)
+NOISE = [tuple(CHANCE.sample(range(300), 2)) for _ in range(150)]
 GRAPHS = {
     "none": [],
     "loops": [(1, 1), (2, 2)],
     "long path": list(zip(SHUFFLED, SHUFFLED[1:])),
-    "hub, repeats and noise": [(999, n) for n in range(50)] * 2 + [tuple(CHANCE.sample(range(300), 2)) for _ in range(150)],
+    "hub, repeats and noise": [(999, n) for n in range(50)] * 2 + NOISE,
 }
 
 

@@ -33,7 +33,8 @@ def test_the_automaton_counts_greedy_longest_matches(text, reference):
 def test_held_out_accuracy(spark, sample_data):
     truth = dict(table_rows(sample_data, "documents", "doc_id", "lang"))
     result = jobs.languages(spark, sample_data).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in result)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in result)
+    assert all(0 <= row.score <= 1 for row in result)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.97
 
 
@@ -43,8 +44,8 @@ def test_odd_rows_and_ties(spark):
     assert list(automata) == ["en", "en-twin", "ru"]
 
     cases = [
-        ("THE BILL ARRIVED", "en"), ("счёт прибыл", "ru"), ("счёт прибыл", "ru"), (ENGLISH * 100 + RUSSIAN * 40_000, "ru"),
-        (None, "und"), ("", "und"), ("12 + 3 ́\0😀", "und"),
+        ("THE BILL ARRIVED", "en"), ("счёт прибыл", "ru"), ("счёт прибыл", "ru"),
+        (ENGLISH * 100 + RUSSIAN * 40_000, "ru"), (None, "und"), ("", "und"), ("12 + 3 \u0301\0😀", "und"),
     ]
     docs = cluttered(corpus(spark, [(None, text) for text, _ in cases]), "lang_pred")
     result = identify_languages(docs, automata).collect()

@@ -82,7 +82,7 @@ def test_a_piece_goes_to_the_cheapest_sequence_and_not_the_emptiest():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85 aS'1.Σİé") | st.just("a<|endoftext|> b"), min_size=1))
+@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\u00a0aS'1.Σİe\u0301") | st.just("a<|endoftext|> b"), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(texts):
     expected = [WORD_TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in WORD_ENCODER.encode(texts)] == expected

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from haulbook.llm import jobs
+from haulbook.llm.__main__ import main
 from tests.llm.corpora import ODD_ROWS, cluttered, corpus, prose
 
 
@@ -44,3 +45,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
 def test_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], []))
     assert result.count() == 0 and "token_ids" in result.columns
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    main(["rule_verdicts", write_inputs(spark, tmp_path, [(1, "too short")], [], []), str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).select("doc_id", "kept").collect() == [(1, False)]

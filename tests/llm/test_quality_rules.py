@@ -37,7 +37,7 @@ def test_the_job_agrees_with_plain_counting(spark, sample_data):
 def test_odd_rows(spark):
     rows = ODD_ROWS + [
         (1, "a a a"), (2, "a a a a"), (2, "a a a a"), (3, "a b c x a b c"), (4, "x\n\n \nx\nx\r\n \nx"),
-        (5, "<a> & #b \x1c  c"), (6, f"{prose(1, 100_000)} {'same old words ' * 30_000}"),
+        (5, "<a> & #b \x1c\u2028 c"), (6, f"{prose(1, 100_000)} {'same old words ' * 30_000}"),
     ]
     ledger = rule_ledger(cluttered(corpus(spark, rows), "n_words", "failures", "lines"))
     assert rows_of(ledger, *MEASUREMENTS) == in_order(measure(*row) for row in rows)
