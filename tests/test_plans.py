@@ -36,11 +36,12 @@ def test_the_report_scans_the_charges_once_with_its_filters_and_columns_pushed_d
     assert "Not(In(delivery_type" in pushed and "GreaterThanOrEqual(rolling_quarter,-5)" in pushed
 
 
-def test_a_large_report_shuffles_only_for_the_pivot_and_the_sums(spark, sample_data, settings):
+def test_a_large_report_shuffles_its_freight_only_for_the_pivot_and_the_sums(spark, sample_data, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     report = reports.freight_report(spark, sample_data)
-    assert len(plan_nodes(report, "Exchange")) == 2
-    assert len(shuffles_on(report, "delivery_id")) == 1
+    pivot, memberships, sums = plan_nodes(report, "Exchange")
+    assert (shuffles_on(report, "delivery_id"), shuffles_on(report, "direction")) == ([pivot], [sums])
+    assert re.search(r"Input \[3\]: \[product_id\S+ product_group\S+ count", memberships)
     assert not plan_nodes(report, "SortMergeJoin")
 
 
