@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm import warc
+from haulbook.operators.groups import repeat_rows
+from haulbook.operators.summaries import stack
 from haulbook.sources.workspace import Scratch, materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,27 +34,18 @@ def archive_pages(
     page = F.struct("page_id", "url").alias("page")
     hashed = pages.select(page, payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
     with Scratch(pages.sparkSession, "page-archive") as scratch:
-        listed = scratch.store(hashed.where(F.length("payload") >= min_revisit_bytes).select("sha1", "page"))
-        groups = listed.groupBy("sha1").agg(F.max("page").alias("page"), F.count("*").alias("size"))
-        originals = scratch.store(groups.where("size > 1").drop("size"))
-
-        # Each payload that occurs once goes straight to the archive, and only one copy of any other is shuffled.
-        singles = hashed.join(originals, "sha1", "left_anti").withColumn("uuid", F.uuid())
-        revisited = hashed.join(originals, ["sha1", "page"], "left_semi").dropDuplicates(["sha1"])
-        revisits = listed.join(originals, "sha1", "left_semi").exceptAll(originals).withColumn("uuid", F.uuid())
-        records = singles.unionByName(revisited.withColumn("uuid", _original_uuid(folder)))
-        records = records.unionByName(revisits, allowMissingColumns=True)
-        return warc.write_archives(warc.split_into_chunks(_with_heads(records, folder, date), chunk_bytes), folder)
+        records = _with_heads(_with_roles(hashed, min_revisit_bytes, scratch), folder, date)
+        return warc.write_archives(warc.split_into_chunks(records, chunk_bytes), folder)
 
 
 def page_index(chunks: DataFrame) -> DataFrame:
-    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url`` of each record.
+    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url`` of each page.
 
     Sizes and digests are those of the bytes that were read, and a revisit has those of the response that it refers
     to. The job stops if they do not match the digest that a record declares.
     """
     headers = F.col("headers")
-    records = chunks.where("is_last").select(
+    records = chunks.where(F.col("is_last") & headers["warc-type"].isin("response", "revisit")).select(
         "record_id",
         "bytes_so_far",
         "digest_so_far",
@@ -82,6 +75,26 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _with_roles(hashed: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+    """Add ``is_revisit``, which is null for a page whose payload no other has. Roles are settled without payloads."""
+    copies = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1", "page").count()
+    groups = copies.groupBy("sha1").agg(F.max(F.struct("page", "count")).alias("last"), F.sum("count").alias("size"))
+    originals = scratch.store(groups.where("size > 1").selectExpr("sha1", "last.page AS original", "last.count"))
+    judged = hashed.join(originals, "sha1", "left").withColumn("is_revisit", F.col("page") != F.col("original"))
+
+    repeated = originals.where("count > 1").selectExpr("sha1", "original AS page", "count - 1 AS surplus")
+    if repeated.isEmpty():
+        return judged
+    responses = scratch.store(hashed.join(repeated, ["sha1", "page"], "left_semi")).dropDuplicates(["sha1"])
+    return stack(
+        [
+            judged.where("is_revisit IS NOT FALSE OR count = 1"),
+            responses.withColumn("is_revisit", F.lit(False)),
+            repeat_rows(repeated, "surplus").withColumn("is_revisit", F.lit(True)),
+        ]
+    )
+
+
 def _original_uuid(folder: str) -> Column:
     """A revisited response is named after its payload and collection, so that its revisits know the name."""
     digits = F.md5(F.concat(F.lit(folder.encode()), "sha1"))
@@ -89,12 +102,14 @@ def _original_uuid(folder: str) -> Column:
 
 
 def _with_heads(records: DataFrame, folder: str, date: str) -> DataFrame:
-    """``record_id``, ``head`` and ``payload``. Rows without a payload become revisits."""
-    is_revisit = F.col("payload").isNull()
-    payload = F.coalesce("payload", F.lit(b""))
+    """``record_id``, ``head`` and ``payload``, which a revisit leaves out."""
+    is_revisit = F.col("is_revisit").eqNullSafe(True)
+    stored = F.when(~is_revisit, F.col("payload"))
+    payload = F.coalesce(stored, F.lit(b""))
+    records = records.withColumn("uuid", F.when(~F.col("is_revisit"), _original_uuid(folder)).otherwise(F.uuid()))
     record_id = F.format_string("<urn:uuid:%s>", "uuid")
     url = F.replace(F.replace("page.url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length(stored)}
     http_head = _head("HTTP/1.1 200 OK", http_fields)
     warc_head = _head(
         "WARC/1.1",

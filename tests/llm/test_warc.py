@@ -57,7 +57,7 @@ def test_revisits_ties_and_odd_rows(spark, tmp_path):
 def test_small_payloads_are_not_revisited_and_records_are_well_formed(spark, tmp_path):
     pages = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "b", "long"), (3, "c", "long")], PAGES)
     manifest = archive_pages(pages, str(tmp_path / "archive"), min_revisit_bytes=4).collect()
-    stream = io.BytesIO(b"".join(gzip.open(row.path).read() for row in manifest))
+    stream = io.BytesIO(b"".join(gzip.open(row.path.removeprefix("file:")).read() for row in manifest))
     records = []
     while stream.readline() == b"WARC/1.1\r\n":
         fields = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
