@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulbook.llm import decontamination, jobs, packing, pii, simhash, toxicity
 from haulbook.llm.corpus import unused_name
 from haulbook.session import build_session
-from haulbook.sources.workspace import materialize
+from haulbook.sources.workspace import Scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = jobs.open_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with Scratch(spark, "pipeline") as scratch:
+        for _, stage in filters:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.corpus import BROADCAST_BLOCK_BYTES, document_key, probe_in_blocks, with_findings
-from haulbook.llm.expressions import all_matches, let, running, text_or_empty
+from haulbook.llm.expressions import all_matches, let, running
 from haulbook.llm.pii_formats import FORMATS, IDENTIFIER, TELLTALE, format_matches, located_matches
 from haulbook.sources.workspace import Scratch, materialize
 
 KINDS = (*(known.kind for known in FORMATS), "identifier")
 _DISCOVERED = len(FORMATS)
+_SPAN_ORDER = ("start", "rank", "end")
 _CONTEXT_WORD = r"\p{L}+"
 
 
@@ -57,7 +58,8 @@ def find_personal_data(
     Args:
         seeds: Further known identifiers, in a column ``value``.
     """
-    return with_findings(docs, _discoveries(docs, seeds, settings), lambda found: {"pii_spans": _spans(found)})
+    discoveries, matched = _discoveries(docs, seeds, settings), docs.withColumn("pii_spans", _format_spans())
+    return with_findings(matched, discoveries, lambda found: {"pii_spans": _all_spans(F.col("pii_spans"), found)})
 
 
 def redact_personal_data(
@@ -69,11 +71,13 @@ def redact_personal_data(
     text stays null.
     """
 
-    def redacted(spans: Column) -> Column:
+    def replaced(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _redact(F.col("text"), spans)).otherwise(F.col("text"))
 
-    discoveries = _discoveries(docs, seeds, settings)
-    return with_findings(docs, discoveries, lambda found: {"text": let(_spans(found), redacted)})
+    def redacted(found: Column) -> dict[str, Column]:
+        return {"text": let(_all_spans(_format_spans(), found), replaced)}
+
+    return with_findings(docs, _discoveries(docs, seeds, settings), redacted)
 
 
 def _discoveries(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrapping) -> DataFrame:
@@ -86,7 +90,7 @@ def _discoveries(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrappi
         known = scratch.store(known.distinct().withColumn("confidence", F.lit(1.0)))
         trusted = _bootstrap(_pattern_graph(docs, mentions, settings, scratch), known, settings, scratch)
         found = mentions.where(F.col("rank") == _DISCOVERED).join(trusted, "value", "left_semi")
-        spans = F.collect_set(F.struct("start", "rank", "end"))
+        spans = F.collect_set(F.struct(*_SPAN_ORDER))
         return materialize(found.groupBy("document").agg(spans.alias("spans")), "identifiers")
 
 
@@ -175,16 +179,20 @@ def _bootstrap(graph: DataFrame, known: DataFrame, settings: Bootstrapping, scra
     return trusted
 
 
-def _spans(found: Column) -> Column:
-    text = text_or_empty()
-    matches = F.transform(format_matches(text), lambda match: F.struct(match["start"], match["rank"], match["end"]))
-    spans = F.concat(matches.cast("array<struct<start:int,rank:int,end:int>>"), F.coalesce(found["spans"], F.array()))
+def _format_spans() -> Column:
+    def span(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in _SPAN_ORDER))
+
+    text = F.col("text")
+    return F.when(text.rlike(TELLTALE), F.transform(format_matches(text), span)).otherwise(F.array())
+
 
+def _all_spans(of_formats: Column, found: Column) -> Column:
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    return F.when(text.rlike(TELLTALE), F.transform(F.sort_array(spans), named)).otherwise(F.array())
+    return F.transform(F.sort_array(F.concat(of_formats, F.coalesce(found["spans"], F.array()))), named)
 
 
 def _redact(text: Column, spans: Column) -> Column:

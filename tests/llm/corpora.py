@@ -14,7 +14,7 @@ CLASHING_COLUMNS = (
     "node", "bucket", "group", "start", "token", "spans", "odd.name",
 )
 
-ODD_ROWS = [(9001, None), (9002, ""), (9003, " \t\r\n\x0b\x0c"), (None, "a row without an id"), (9004, "😀 É ß İ")]
+ODD_ROWS = [(9001, None), (9002, ""), (9003, " \t\r\n\x0b\x0c"), (None, "a row without an id"), (9004, "😀 É\u00a0ß İ")]
 
 
 def prose(seed: int, words: int) -> str:
