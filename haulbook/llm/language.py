@@ -10,6 +10,7 @@ The references are a bounded sample. Prediction is one pass over whole texts, wi
 import math
 import sys
 import unicodedata
+import zlib
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,7 +24,10 @@ from haulbook.llm.corpus import with_derived
 from haulbook.llm.training import SampleBound, sample_texts
 
 UNDETERMINED = "und"
-DEFAULT_SAMPLE = SampleBound(rows=1000, text_bytes=48 << 10)
+DEFAULT_SAMPLE = SampleBound(rows=500, text_bytes=1 << 20)
+REFERENCE_BYTES = 48 << 10
+# A reference is made of excerpts of so many words from all over its sample, so that no one text dominates it.
+EXCERPT_WORDS = 8
 # Texts are parsed in blocks of this size, thousands of them side by side. No phrase spans two blocks.
 BLOCK_BYTES = 256
 _BLOCKS_AT_ONCE = 8192
@@ -70,15 +74,15 @@ class PhraseAutomaton:
 
 
 def fit_languages(
-    docs: DataFrame, label: str = "lang", sample: SampleBound = DEFAULT_SAMPLE
+    docs: DataFrame, label: str = "lang", sample: SampleBound = DEFAULT_SAMPLE, reference_bytes: int = REFERENCE_BYTES
 ) -> dict[str, PhraseAutomaton]:
-    """An automaton for each language, from at most ``sample`` of its texts.
+    """An automaton for each language, over ``reference_bytes`` drawn from at most ``sample`` of its texts.
 
     Null labels and texts without letters teach nothing. An automaton takes at most eight bytes for each byte of
-    its sample and each different byte value in it, which is about 10 MB with the default sample.
+    its reference and each different byte value in it, which by default is about 10 MB.
     """
     samples = sample_texts(docs, label, sample)
-    references = {language: _letters(" ".join(drawn.texts)) for language, drawn in samples.items()}
+    references = {language: _reference(drawn.texts, reference_bytes) for language, drawn in samples.items()}
     return {language: PhraseAutomaton.of(reference) for language, reference in references.items() if reference}
 
 
@@ -100,6 +104,12 @@ def identify_languages(docs: DataFrame, automata: dict[str, PhraseAutomaton]) ->
     return with_derived(docs, best, lambda found: {"lang_pred": found["language"], "lang_score": found["score"]})
 
 
+def _reference(texts: tuple[str, ...], size: int) -> bytes:
+    words = _letters(" ".join(texts)).split()
+    excerpts = {b" ".join(words[start : start + EXCERPT_WORDS]) for start in range(0, len(words), EXCERPT_WORDS)}
+    return b"".join(b" " + excerpt for excerpt in sorted(sorted(excerpts), key=zlib.crc32))[:size]
+
+
 def _predict(automata: dict[str, PhraseAutomaton], texts: pa.Array) -> pa.StructArray:
     languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if automata:

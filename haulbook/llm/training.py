@@ -37,8 +37,9 @@ def sample_texts(
 ) -> dict[Hashable, Sample]:
     """A sample for each value of a label, which is a column of ``labels`` (by ``doc_id``) or else of ``docs``.
 
-    Null labels and null or empty texts are left out. Copies of a text count once for each label that they have.
-    Texts are chosen by their hash and size, so none is shuffled and the partitioning makes no difference.
+    Null labels and null or empty texts are left out, and so is a text that no longer fits the bound. Copies of a text
+    count once for each label that they have. Texts are chosen by their hash and size, so only the chosen ones are
+    shuffled, and the partitioning makes no difference.
     """
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAW_RANGE)).alias("draw")
     size = F.octet_length("text").alias("size")
