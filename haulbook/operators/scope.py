@@ -23,22 +23,21 @@ def _has_direction(directions: Iterable[str]) -> Column:
     return F.col("direction").isin(*directions)
 
 
-def _offset_from(quarter: FiscalQuarter) -> Column:
-    return rolling_quarter_offset(F.col("fiscal_year"), F.col("fiscal_quarter"), quarter)
-
-
 def _in_window(quarters: int, last_quarter: FiscalQuarter | None = None) -> Column:
     if last_quarter is None:
         return F.col("rolling_quarter").between(1 - quarters, 0)
-    # The scan cannot work out offsets, but it can skip the row groups that hold none of the window's years.
-    years = range(last_quarter.shift(1 - quarters).year, last_quarter.year + 1)
+    window = [last_quarter.shift(offset) for offset in range(1 - quarters, 1)]
+    label = F.concat(F.trim("fiscal_year"), F.lit("/"), F.trim("fiscal_quarter"))
+    # The scan cannot join labels, but it can skip the row groups that hold none of the window's years.
+    years = range(window[0].year, last_quarter.year + 1)
     in_years = reduce(or_, (F.col("fiscal_year").contains(str(year)) for year in years))
-    return in_years & _offset_from(last_quarter).between(1 - quarters, 0)
+    return in_years & label.isin([f"{quarter.year:04d}/Q{quarter.number}" for quarter in window])
 
 
 def with_rolling_quarter(charges: DataFrame, as_of: FiscalQuarter) -> DataFrame:
     """Set ``rolling_quarter`` to the distance from ``as_of``, replacing any stored offset."""
-    return charges.withColumn("rolling_quarter", _offset_from(as_of))
+    offset = rolling_quarter_offset(F.col("fiscal_year"), F.col("fiscal_quarter"), as_of)
+    return charges.withColumn("rolling_quarter", offset)
 
 
 def filter_costed(charges: DataFrame) -> DataFrame:
