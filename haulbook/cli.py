@@ -92,7 +92,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _drift(spark: SparkSession, args: Namespace) -> None:
-    print(recreate_source_view(spark, "charge_source", args.generations))
+    print(recreate_source_view(spark, args.name or "charge_source", args.generations, permanent=bool(args.name)))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -217,6 +217,7 @@ def _parser() -> ArgumentParser:
 
     drift = add("drift", _drift, "Tell which columns the newest generation of charge files added or removed.")
     drift.add_argument("generations", nargs="+", metavar="LOCATION", help="oldest first")
+    drift.add_argument("--name", help="also keep a view of all generations in the catalog under this name")
     export = add("export", _export, "Show a stored report, or write it as plain files.", result)
     export.add_argument("location")
     superseded = add("superseded", _superseded, "List the folders and files that a stored table no longer uses.")

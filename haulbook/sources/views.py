@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,7 @@ def recreate_source_view(
     name: str,
     generations: Sequence[str],
     required: Table = REPORT_CHARGES,
+    permanent: bool = False,
 ) -> SchemaDrift:
     """Expose every generation of a source whose columns drift through one view, matched by column name.
 
@@ -65,15 +67,24 @@ def recreate_source_view(
 
     Args:
         generations: The place of each generation of files, oldest first.
+        permanent: Keep the view in the catalog, for other sessions too.
     """
     if not generations:
         raise ValueError("a source view needs at least one generation of files")
     read_location(spark, generations[-1], Table(generations[-1], required.fields))
     frames = [open_location(spark, location) for location in generations]
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame, allowMissingColumns=True)
-    passthrough_view(combined, name)
+    combined = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+    def rows_of(location: str, frame: DataFrame) -> str:
+        lacking = _columns_beyond(combined, frame)
+        listed = (f"NULL AS `{column}`" if column in lacking else f"`{column}`" for column in combined.columns)
+        options = "" if location.startswith(CATALOG_PREFIX) else " WITH (mergeSchema = true)"
+        return f"SELECT {', '.join(listed)} FROM {sql_relation(spark, location)}{options}"
+
+    if permanent:
+        create_catalog_view(spark, name, " UNION ALL ".join(map(rows_of, generations, frames)))
+    else:
+        passthrough_view(combined, name)
     if len(frames) == 1:
         return SchemaDrift()
     previous, newest = frames[-2:]

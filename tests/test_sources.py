@@ -126,3 +126,11 @@ def test_a_column_that_only_some_files_have_is_passed_through_and_profiled(spark
     data = two_files(tmp_path, incomplete, "remark")
     assert rows_of(passthrough_view(spark, data), "remark") == [("fragile",), (None,)]
     assert ("remark",) in rows_of(profiling.column_profile(spark, data), "column_name")
+
+
+def test_a_permanent_source_view_shows_every_generation_to_other_sessions(spark, tmp_path):
+    older = write_file(tmp_path / "older.parquet", CHARGES.only("qty").schema, [{"qty": 1}])
+    newer = f"{two_files(tmp_path, 1, 'remark')}/charges.parquet"
+    recreate_source_view(spark, "costing.charge_source", [older, newer], permanent=True)
+    seen = rows_of(spark.newSession().table("costing.charge_source"), "qty", "remark")
+    assert seen == [(1, None), (5, "fragile"), (5, None)]
