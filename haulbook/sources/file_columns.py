@@ -9,12 +9,13 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, IntegerType, ShortType, StructField, StructType, TimestampNTZType
 
 from haulbook.sources.conform import MissingColumnsError
 from haulbook.sources.schemas import Table
+from haulbook.sources.sizes import first_file
 
 # An unlikely value near the top of each type's range, as SQL.
 _MARKERS = {
@@ -44,10 +45,17 @@ def marked_schema(fields: Iterable[StructField]) -> StructType:
     return marked
 
 
-def incomplete_files(spark: SparkSession, folder: str, fields: Iterable[StructField]) -> DataFrame:
-    """The ``file`` and its ``absent`` columns, for every row of a file that lacks any of the fields."""
-    schema = marked_schema(fields)
-    rows = spark.read.schema(schema).parquet(folder)
+def incomplete_files(opened: DataFrame, folder: str, table: Table) -> DataFrame:
+    """The ``file`` and its ``absent`` columns, for every row of a file that lacks any of the table's.
+
+    Args:
+        opened: The folder as Spark opens it, which tells how the columns are stored.
+    """
+    stored, some_file = {field.name.lower(): field for field in opened.schema}, first_file(opened).lower()
+    # A column that names the subfolders is in no file, and a test of it would keep the others from the scan.
+    in_files = [field for field in table.fields if f"/{field.name}=" not in some_file or field.name not in stored]
+    schema = marked_schema(stored.get(field.name, field) for field in in_files)
+    rows = opened.sparkSession.read.schema(schema).parquet(folder)
     # Filters on local times do not reach the scan, and would take those on the other columns with them.
     times = [field for field in schema if isinstance(field.dataType, TimestampNTZType)]
     found = (
@@ -57,11 +65,11 @@ def incomplete_files(spark: SparkSession, folder: str, fields: Iterable[StructFi
     return reduce(DataFrame.union, found)
 
 
-def require_in_every_file(spark: SparkSession, folder: str, fields: Iterable[StructField], table: str) -> None:
-    """Stop, naming a file of the folder that lacks any of the fields, and those that it lacks."""
-    first = incomplete_files(spark, folder, fields).agg(F.min(F.struct("file", "absent"))).first()[0]
+def require_in_every_file(opened: DataFrame, folder: str, table: Table) -> None:
+    """Stop, naming the first of the ``incomplete_files`` and the columns that it lacks."""
+    first = incomplete_files(opened, folder, table).agg(F.min(F.struct("file", "absent"))).first()[0]
     if first:
-        raise MissingColumnsError(table, first.absent, first.file)
+        raise MissingColumnsError(table.name, first.absent, first.file)
 
 
 def stop_at_incomplete_file(rows: DataFrame, table: Table) -> DataFrame:

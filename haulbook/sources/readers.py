@@ -55,8 +55,7 @@ def read_location(spark: SparkSession, location: str, table: Table) -> DataFrame
     """The table's declared columns, bound by name. Extra columns are ignored; one that any file lacks stops the job."""
     found = open_location(spark, location, merge_schemas=False)
     if not location.startswith(CATALOG_PREFIX) and not Folder(spark, location).is_file():
-        stored = {field.name.lower(): field for field in found.schema}
-        require_in_every_file(spark, location, (stored.get(field.name, field) for field in table.fields), table.name)
+        require_in_every_file(found, location, table)
     require_columns(found, table.columns, table.name)
     return found.to(table.schema)
 

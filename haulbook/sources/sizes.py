@@ -21,3 +21,8 @@ def input_bytes(df: DataFrame) -> int:
 def file_count(df: DataFrame) -> int:
     """How many files the DataFrame reads, without fetching their names."""
     return len(df._jdf.inputFiles())
+
+
+def first_file(df: DataFrame) -> str:
+    """The name of one of those files; empty if there is none."""
+    return next(iter(df._jdf.inputFiles()), "")

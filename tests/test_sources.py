@@ -114,9 +114,15 @@ def test_a_column_that_any_one_file_lacks_stops_the_job(spark, tmp_path, incompl
         scan_charges(spark, two_files(tmp_path, incomplete, lost), "ship_date", "loaded_at")
 
 
-def test_complete_files_are_checked_without_reading_a_row(spark, tmp_path, sample_data):
-    search = incomplete_files(spark, f"{sample_data}/charges.parquet", REPORT_CHARGES.fields)
-    assert scan_total(search, "numOutputRows") == 0
+@pytest.mark.parametrize("split_by", [[], ["fiscal_qtr_year"]], ids=["flat", "partitioned"])
+def test_complete_files_are_checked_without_reading_a_row(spark, tmp_path, split_by):
+    folder = str(tmp_path / "complete")
+    charge_frame(spark, [charge(), charge(qty=None)]).write.partitionBy(split_by).parquet(folder)
+    assert scan_total(incomplete_files(spark.read.parquet(folder), folder, REPORT_CHARGES), "numOutputRows") == 0
+    assert rows_of(scan_charges(spark, Locations(tables={"charges": folder})), "qty") == [(5,), (None,)]
+
+
+def test_a_column_that_no_job_needs_may_be_missing_from_a_file(spark, tmp_path):
     totals = rows_of(items.delivery_items(spark, two_files(tmp_path, 2, "remark")), "accrual_cost_total_usd")
     assert totals == [(20,)]
 
