@@ -11,6 +11,7 @@ from haulbook.layout import ITEM_KEY, LINE_KEY
 from haulbook.operators.enrich import Lookups, origin_type_key
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.summaries import count_rows, distinct_values, repeated_keys, stack_metrics
+from haulbook.sources.workspace import materialize
 
 LOOKUP_KEY = ("lookup_name", "key_value", "key_type")
 
@@ -39,8 +40,9 @@ def unknown_products(charges: DataFrame, members: DataFrame) -> DataFrame:
 def unclassified_products(charges: DataFrame, groups: DataFrame) -> DataFrame:
     """The products without a group, with their freight. They are few, so only their charges are shuffled."""
     freight = charges.select(*ITEM_KEY, "rated_cost_usd", "accrual_cost_usd")
+    unknown = materialize(unknown_products(charges, groups), "unknown-products")
     return (
-        join_lookup(freight, unknown_products(charges, groups), ["product_id"], "left_semi")
+        join_lookup(freight, unknown, ["product_id"], "left_semi")
         .groupBy("product_id")
         .agg(
             F.count_distinct(*LINE_KEY).alias("item_count"),

@@ -19,6 +19,7 @@ from haulbook.operators.medians import exact_medians
 from haulbook.operators.pivot import with_ship_point_class
 from haulbook.operators.scope import scope_tests
 from haulbook.operators.summaries import count_rows, distinct_values, sort_by_frequency, sort_by_key, stack
+from haulbook.sources.workspace import materialize
 
 SPOT_CHECK_COLUMNS = (
     *LINE_KEY, "leg_type", "leg_count", "charge_name", "carrier_code", "carrier_type", "qty",
@@ -154,7 +155,7 @@ def accrual_outliers(charges: DataFrame, factor: float = 3.0) -> DataFrame:
     )
     medians = exact_medians(accrued, peers, "accrual_ratio", "median_ratio")
     return (
-        join_lookup(accrued, medians, peers, "inner", null_safe=True)
+        join_lookup(accrued, materialize(medians, "medians"), peers, "inner", null_safe=True)
         .where(F.col("accrual_ratio") > factor * F.col("median_ratio"))
         .select(*shown, "accrual_ratio", "median_ratio")
     )

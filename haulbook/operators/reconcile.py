@@ -122,6 +122,7 @@ def restatement_by_quarter(
 
     Only the delivery lines that have a change are pivoted and looked up, once as they are and once as they would be.
     """
+    deciding = materialize(deciding, "deciding-changes")
     touched = join_lookup(charges, deciding.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
     touched = materialize(touched, "changed-charges")
     before, after = (

@@ -24,6 +24,7 @@ from haulbook.operators.summaries import (
     repeated_value_conflicts,
     sort_by_frequency,
 )
+from haulbook.sources.workspace import materialize
 
 # Columns that should be the same on every charge of an item.
 REPEATED_COLUMNS = (
@@ -101,7 +102,7 @@ def duplicate_charges(charges: DataFrame) -> DataFrame:
     repeated = repeated_keys(rows, CHARGE_KEY).select(*CHARGE_KEY)
     excess = F.coalesce(F.sum("rated_cost_usd") - F.max("rated_cost_usd"), F.lit(0))
     return (
-        join_lookup(rows, repeated, CHARGE_KEY, "left_semi", null_safe=True)
+        join_lookup(rows, materialize(repeated, "repeated-keys"), CHARGE_KEY, "left_semi", null_safe=True)
         .groupBy(*CHARGE_KEY)
         .agg(
             F.count("*").alias("row_count"),

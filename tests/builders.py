@@ -121,7 +121,3 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 def charge_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(CHARGES.schema, rows), CHARGES.schema)
-
-
-def feed_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(CHARGE_FEED.schema, rows), CHARGE_FEED.schema)
