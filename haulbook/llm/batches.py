@@ -11,10 +11,18 @@ from pyspark.sql import SparkSession
 from haulbook.sources.workspace import is_single_machine
 
 LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The JVM and Python each hold a batch of texts several times over, so Spark's default costs hundreds of MB a task.
+BATCH_BYTES = 4 << 20
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let the Python workers of a single-machine session import this checkout. Clusters use ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session has chosen their size, and make this library importable.
+
+    The workers of a single-machine session import this checkout. Clusters ship it with ``--py-files``.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if is_single_machine(spark) and LIBRARY_ROOT not in paths:

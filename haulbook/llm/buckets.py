@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import each_array, expose_library, in_portions
+from haulbook.llm.batches import each_array, in_portions, prepare_workers
 from haulbook.sources.workspace import Scratch
 
 # Takes the features of some members of one bucket, and tells for every two of them whether they are similar.
@@ -43,7 +43,7 @@ def spanning_links(
     Args:
         members: ``bucket``, its ``size``, ``node`` and ``features``, an array of longs.
     """
-    expose_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     draw, blocks = F.xxhash64("bucket", "node"), F.ceil(F.col("size") / block_rows)
     is_pivot = F.pmod(draw, "size") < PIVOTS
     own_blocks = F.when(is_pivot, _below(blocks)).otherwise(F.array(F.pmod(draw, blocks)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm import training
-from haulbook.llm.batches import each_text, expose_library
+from haulbook.llm.batches import each_text, prepare_workers
 from haulbook.llm.training import Sample, SampleBound
 
 DEFAULT_SAMPLE = SampleBound(rows=2000, text_bytes=8 << 20)
@@ -67,7 +67,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality_s
     Null and empty texts measure zero, like a text that compresses to nothing, and are scored accordingly. Equal
     texts get equal scores. An input column named ``output`` is replaced.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -45,7 +45,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def word_vocabulary(tokenizer_dir: str | None = None) -> packing.Vocabulary:
     """The word-level tokenizer in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.Vocabulary(file, END_OF_DOCUMENT, drops_white_space=True)
+    return packing.Vocabulary(file, END_OF_DOCUMENT, uncased_words=True)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import each_text, expose_library, in_portions
+from haulbook.llm.batches import each_text, in_portions, prepare_workers
 from haulbook.llm.corpus import with_derived
 from haulbook.llm.training import SampleBound, sample_texts
 
@@ -93,7 +93,7 @@ def identify_languages(docs: DataFrame, automata: dict[str, PhraseAutomaton]) ->
     Ties go to the language that sorts first, and equal texts get equal results. Input columns with these two
     names are replaced.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
 
     @F.arrow_udf("language string, score double")

@@ -21,14 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from haulbook.llm.batches import each_text, expose_library, in_portions
+from haulbook.llm.batches import each_text, in_portions, prepare_workers
 from haulbook.llm.tokenizing import encoder_for
 
 PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("token_ids", pa.binary())]
 )
-_CHARS_ENCODED_AT_ONCE = 8 << 20
+_CHARS_ENCODED_AT_ONCE = 4 << 20
+_TOKENS_SENT_AT_ONCE = 1 << 19
 _SEQUENCES_PER_TASK = 1 << 32
 
 
@@ -39,13 +40,13 @@ class Vocabulary:
     Attributes:
         tokenizer_file: A JSON file of the ``tokenizers`` library, on the machine that submits the job.
         end_id: Follows every document.
-        drops_white_space: Whether the tokenizer splits at white space and makes no token of it. Words can then be
-            encoded once and remembered.
+        uncased_words: Whether the tokenizer lower-cases, drops white space and separates letters from punctuation.
+            Words can then be encoded once and remembered.
     """
 
     tokenizer_file: str | os.PathLike
     end_id: int
-    drops_white_space: bool = False
+    uncased_words: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,11 +89,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     A null or empty text is the end id alone. Every row is packed, whether or not its id is null or repeated, and
     pieces of equal length go in the order of their ids. Other columns are not returned.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.tokenizer_file).read_text(encoding="utf-8"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        encoder = encoder_for(definition.value, vocabulary.drops_white_space)
+        encoder = encoder_for(definition.value, vocabulary.uncased_words)
         end = np.array([vocabulary.end_id], "<u4")
         rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])))
         for portion in in_portions(rows, lambda row: len(row[1]) + 64, _CHARS_ENCODED_AT_ONCE):
@@ -103,7 +104,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for pool in in_portions(encoded(batches), lambda row: len(row[1]), packing.pool_sequences * packing.capacity):
             pieces = plan_pool([len(ids) for _, ids in pool], packing)
-            yield _piece_rows(pool, pieces, first_sequence)
+            for some in in_portions(pieces, lambda piece: piece.length, _TOKENS_SENT_AT_ONCE):
+                yield _piece_rows(pool, some, first_sequence)
             first_sequence += pieces[-1].sequence + 1
 
     # In a fixed order, a task that is run again packs its rows in the same way.

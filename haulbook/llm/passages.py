@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from haulbook.llm import buckets, minhash
-from haulbook.llm.batches import each_array, expose_library
+from haulbook.llm.batches import each_array, prepare_workers
 from haulbook.llm.components import connected_components
 from haulbook.llm.corpus import unused_name, with_derived, with_findings
 from haulbook.llm.expressions import SPACED_WORD, spaced_words, text_or_empty
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, repetition: Repetition = Repetitio
     count as one document and do not cut each other, and null ids come last. Input columns with the two added names
     are replaced.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     owner, text_hash = F.coalesce(F.col("doc_id"), F.lit(_LAST_ID)), F.xxhash64("text")
     cuts = _plan_cuts(docs.select(owner.alias("owner"), text_hash.alias("text_hash"), "text"), repetition)
 

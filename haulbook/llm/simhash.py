@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm import buckets
-from haulbook.llm.batches import each_array, expose_library
+from haulbook.llm.batches import each_array, prepare_workers
 from haulbook.llm.components import connected_components
 from haulbook.llm.corpus import document_key, unused_name
 from haulbook.llm.expressions import lower_ascii, spaced_words, text_or_empty
@@ -113,7 +113,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     Shingles are runs of words with A to Z in lower case, joined by spaces and hashed by XXH64 with seed 42. Repeats
     count. A text of fewer words is one shingle, and a null or wordless text has the fingerprint zero.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     words = F.col("words")
 
     def shingle(start: Column) -> Column:

@@ -1,5 +1,6 @@
 """Turning texts into token ids inside tasks."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -7,8 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A worker forgets the words that it has encoded once they and their ids take more than this.
-WORD_MEMORY_BYTES = 48 << 20
+from haulbook.llm.batches import each_array
+
+# Once a worker's words and their ids take more than this, it forgets the later and therefore rarer half.
+WORD_MEMORY_BYTES = 64 << 20
+_IDS = pa.list_(pa.uint32())
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PUNCTUATION = '[!"#$%&)*,.:;?]'
 
 
 class TextEncoder:
@@ -25,35 +31,54 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids many times faster for a tokenizer that drops white space, by encoding each word only once."""
+    """Gives the same ids several times faster by encoding each word only once.
+
+    The tokenizer must lower-case, drop white space, and separate letters from the punctuation that follows them.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self._forget()
+        self._memory = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > WORD_MEMORY_BYTES:
-            self._forget()
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        known = len(self._words)
-        # A dictionary lists values as they first appear, so the known words keep their places and new ones follow.
-        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        by_word = self._ids.take(numbered.indices[known:])
-        return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
-
-    def _encode_words(self, words: list[str], at_once: int = 1024) -> list[pa.ListArray]:
-        lists = []
+        return each_array(_ids_by_parts(pa.array(texts, pa.string()), self._ids_of_spellings))
+
+    def _ids_of_spellings(self, words: pa.StringArray) -> pa.ListArray:
+        """A plain word is the same word with or without capitals and closing punctuation."""
+        is_plain = pc.match_substring_regex(words, f"^{_LATIN_LETTER}+{_PUNCTUATION}*$")
+        apart = pc.replace_substring_regex(pc.ascii_lower(words), f"{_PUNCTUATION}+$", r" \0")
+        return _ids_by_parts(pc.if_else(is_plain, apart, words), self._remembered_ids)
+
+    def _remembered_ids(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of some distinct words, of which the new ones are encoded and remembered."""
+        if self._memory.nbytes > WORD_MEMORY_BYTES:
+            self._memory = self._memory[: len(self._memory) // 2]
+        # The many known words are looked up among the few given ones, which keeps the hash table small.
+        found = pc.index_in(self._memory["word"], words)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learnt = pa.table({"word": words.take(new), "ids": self._encode_words(words.take(new))})
+        ids = pa.concat_arrays([*self._memory["ids"].filter(found.is_valid()).chunks, *learnt["ids"].chunks])
+        if len(new):
+            self._memory = pa.concat_tables([self._memory, learnt])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_words(self, words: pa.StringArray, at_once: int = 256) -> pa.ListArray:
+        lists = [pa.array([], _IDS)]
         for start in range(0, len(words), at_once):
-            some = words[start : start + at_once]
+            some = words[start : start + at_once].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)).astype(np.int32)
             lists.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32())))
-        return lists
+        return pa.concat_arrays(lists)
+
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+def _ids_by_parts(strings: pa.StringArray, ids_of: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """Split the strings at white space and join the ids of their parts, asking once for each distinct part."""
+    split = pc.ascii_split_whitespace(strings)
+    numbered = split.values.dictionary_encode()
+    by_part = ids_of(numbered.dictionary).take(numbered.indices)
+    return pa.ListArray.from_arrays(by_part.offsets.take(split.offsets), by_part.values)
 
 
 @lru_cache(maxsize=1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm import training
-from haulbook.llm.batches import each_text, expose_library
+from haulbook.llm.batches import each_text, prepare_workers
 from haulbook.llm.training import Sample, SampleBound
 
 GRAM_LENGTHS = (4, 6, 8, 10)
@@ -69,7 +69,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
     Null and empty texts have no n-grams and score by the bias alone. Equal texts get equal scores. An input column
     named ``output`` is replaced.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

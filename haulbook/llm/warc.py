@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulbook.llm import warc_format
-from haulbook.llm.batches import expose_library, in_portions
+from haulbook.llm.batches import in_portions, prepare_workers
 from haulbook.llm.warc_format import Chunk, MalformedArchiveError
 from haulbook.sources.filesystem import Folder
 
@@ -62,7 +62,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     a Parquet table of ``path`` and ``records`` in the folder, lists those of the attempts that Spark committed. Files
     that it does not list were left by failed attempts.
     """
-    expose_library(chunks.sparkSession)
+    prepare_workers(chunks.sparkSession)
     folder = Folder(chunks.sparkSession, folder).uri()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     Every chunk carries its record's ``headers`` by lower-case name, and the size and base32 SHA-1 of the payload so
     far. The chunk that ``is_last`` therefore describes the whole payload. A damaged archive stops the job by name.
     """
-    expose_library(manifest.sparkSession)
+    prepare_workers(manifest.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())

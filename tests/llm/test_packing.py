@@ -20,6 +20,7 @@ WORDS = jobs.word_vocabulary()
 BYTES = Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
 WORD_TOKENIZER = Tokenizer.from_file(str(WORDS.tokenizer_file))
 WORD_ENCODER = tokenizing.WordEncoder(WORD_TOKENIZER)
+AWKWARD_PARTS = [*"   \t\n\x0b\x1c\x85\xa0aSJ'1.,!\"#)ΣİÉßÿ\u0301\u030c", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def plain_ids(rows: list[tuple], vocabulary: Vocabulary) -> dict:
@@ -81,8 +82,8 @@ def test_a_piece_goes_to_the_cheapest_sequence_and_not_the_emptiest():
     assert [(piece.sequence, piece.document) for piece in pieces] == [(0, 0), (0, 4), (1, 1), (1, 2), (1, 3)]
 
 
-@settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\u00a0aS'1.Σİe\u0301") | st.just("a<|endoftext|> b"), min_size=1))
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(texts):
     expected = [WORD_TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in WORD_ENCODER.encode(texts)] == expected
