@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -30,6 +30,9 @@ from haulbook.llm.corpus import unused_name, with_derived, with_findings
 from haulbook.llm.expressions import SPACED_WORD, spaced_words, text_or_empty
 from haulbook.sources.workspace import Scratch, materialize
 
+# The most paragraphs that are compared with each other at once.
+BLOCK_ROWS = 256
+
 _LONGS = pa.list_(pa.int64())
 _PARAGRAPH = pa.struct({"node": pa.int64(), "start": pa.int32(), "end": pa.int32(), "buckets": _LONGS})
 _SKETCH = pa.struct({"n_words": pa.int32(), "anchors": _LONGS, "paragraphs": pa.list_(_PARAGRAPH)})
@@ -148,14 +151,31 @@ def _repeated_paragraphs(
 ) -> DataFrame:
     """``text_hash`` and word span of each paragraph whose cluster also occurs in an earlier document."""
     shingles = scratch.store(evidence.select(F.inline("found.paragraphs")).dropDuplicates(["node"]))
-    members = banded.select("bucket", "size", "node").join(shingles, "node")
+    crowded = shingles.join(banded.where(F.col("size") > BLOCK_ROWS), "node", "left_semi")
+    members = banded.where(F.col("size") <= BLOCK_ROWS).select("bucket", "size", "node")
+    members = members.unionByName(_by_rarest_shingles(crowded, repetition.similarity, scratch)).join(shingles, "node")
     compare = partial(minhash.jaccard_at_least, similarity=repetition.similarity)
-    links = buckets.spanning_links(members, compare, scratch)
+    links = buckets.spanning_links(members, compare, scratch, BLOCK_ROWS)
     clustered = paragraphs.join(connected_components(links, scratch), "node", "left")
     clustered = clustered.select("text_hash", "owner", "start", "end", F.coalesce("component", "node").alias("cluster"))
     return _later_occurrences(scratch.store(clustered), "cluster", scratch)
 
 
+def _by_rarest_shingles(crowded: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """New buckets for the paragraphs of crowded bands, in which no similar pair is lost.
+
+    A band is mostly crowded because many different paragraphs quote one passage. Similar paragraphs must also share
+    one of the rarest shingles of each, as many as each may lack plus one, and those tell the quoting paragraphs apart.
+    """
+    length = F.size("features")
+    enough = length - F.ceil(F.round(length * similarity, 9)) + 1
+    shingles = scratch.store(crowded).select("node", enough.alias("enough"), F.explode("features").alias("bucket"))
+    counts = scratch.store(shingles.groupBy("bucket").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "bucket"))
+    rarest = shingles.join(counts, "bucket", "left").withColumn("rank", rank).where("rank <= enough AND count > 1")
+    return buckets.shared_buckets(scratch.store(rarest.select("bucket", "node")), scratch)
+
+
 def _repeated_windows(evidence: DataFrame, repetition: Repetition, scratch: Scratch) -> DataFrame:
     """``text_hash`` and word span of each window that also occurs in an earlier document."""
     windows = evidence.select("text_hash", "owner", F.inline(F.arrays_zip("found.window", "found.start")))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from haulbook.llm import jobs, minhash
+from haulbook.llm import jobs, minhash, passages
 from haulbook.llm.passages import Repetition, remove_repeated_passages
 from tests.comparisons import in_order, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_clutter_survives, cluttered, corpus, least_reachable, prose, table_rows
@@ -42,7 +42,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
             if first.setdefault((kind, cluster[words] if kind == "paragraph" else hash(words)), doc_id) != doc_id:
                 removed.update(range(start, start + len(words)))
         numbers = iter(range(len(text or "")))
-        left = text and re.sub(r"\S+\s*", lambda word: "" if next(numbers) in removed else word[0], text, flags=re.ASCII)
+        left = text and re.sub(r"(?a)\S+\s*", lambda word: "" if next(numbers) in removed else word[0], text)
         results.append((doc_id, left, len(removed)))
     return in_order(results)
 
@@ -83,6 +83,15 @@ def test_planted_passages_and_odd_rows(spark):
     assert by_id[5].text == f"{prose(12, 100)} {prose(13, 100)}"
 
 
+def test_crowded_bands_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 16)
+    quoting = [f"{prose(1, 45)} {prose(100 + n, 5 + n % 30)}" for n in range(150)]
+    near_copies = [edited(prose(2, 90), 30 + n % 30, n % 7) for n in range(100)]
+    rows = list(enumerate([*quoting, *near_copies, *(edited(text, 30) for text in quoting[::7])]))
+    found = remove_repeated_passages(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "text", "n_removed_words") == brute_force(rows)
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
 
