@@ -29,6 +29,12 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, LIBRARY_ROOT]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would hold their peak through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_portions[T](items: Iterable[T], size: Callable[[T], int], portion: int) -> Iterator[list[T]]:
     """Consecutive items in lists, each of which ends with the item that fills the portion."""
     gathered, total = [], 0

@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from haulbook.llm.batches import each_text, in_portions, prepare_workers
+from haulbook.llm.batches import each_text, in_portions, prepare_workers, release_memory
 from haulbook.llm.tokenizing import encoder_for
 
 PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("token_ids", pa.binary())]
 )
-_CHARS_ENCODED_AT_ONCE = 4 << 20
+_CHARS_ENCODED_AT_ONCE = 1 << 20
 _TOKENS_SENT_AT_ONCE = 1 << 19
 _SEQUENCES_PER_TASK = 1 << 32
 
@@ -107,6 +107,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
             for some in in_portions(pieces, lambda piece: piece.length, _TOKENS_SENT_AT_ONCE):
                 yield _piece_rows(pool, some, first_sequence)
             first_sequence += pieces[-1].sequence + 1
+            pool.clear()
+            release_memory()
 
     # In a fixed order, a task that is run again packs its rows in the same way.
     ordered = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").sortWithinPartitions("doc_id", "text")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from haulbook.llm.batches import each_array
 
 # Once a worker's words and their ids take more than this, it forgets the later and therefore rarer half.
-WORD_MEMORY_BYTES = 64 << 20
+WORD_MEMORY_BYTES = 24 << 20
 _IDS = pa.list_(pa.uint32())
 _LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PUNCTUATION = '[!"#$%&)*,.:;?]'
