@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -151,9 +151,9 @@ def _repeated_paragraphs(
 ) -> DataFrame:
     """``text_hash`` and word span of each paragraph whose cluster also occurs in an earlier document."""
     shingles = scratch.store(evidence.select(F.inline("found.paragraphs")).dropDuplicates(["node"]))
-    crowded = shingles.join(banded.where(F.col("size") > BLOCK_ROWS), "node", "left_semi")
-    members = banded.where(F.col("size") <= BLOCK_ROWS).select("bucket", "size", "node")
-    members = members.unionByName(_by_rarest_shingles(crowded, repetition.similarity, scratch)).join(shingles, "node")
+    members, is_crowded = banded.select("bucket", "size", "node"), F.col("size") > BLOCK_ROWS
+    thinned = _thinned_out(members.where(is_crowded), shingles, repetition.similarity, scratch)
+    members = members.where(~is_crowded).unionByName(thinned).join(shingles, "node")
     compare = partial(minhash.jaccard_at_least, similarity=repetition.similarity)
     links = buckets.spanning_links(members, compare, scratch, BLOCK_ROWS)
     clustered = paragraphs.join(connected_components(links, scratch), "node", "left")
@@ -161,19 +161,18 @@ def _repeated_paragraphs(
     return _later_occurrences(scratch.store(clustered), "cluster", scratch)
 
 
-def _by_rarest_shingles(crowded: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """New buckets for the paragraphs of crowded bands, in which no similar pair is lost.
+def _thinned_out(crowded: DataFrame, shingles: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The members of crowded buckets, without those that cannot be similar to any other.
 
-    A band is mostly crowded because many different paragraphs quote one passage. Similar paragraphs must also share
-    one of the rarest shingles of each, as many as each may lack plus one, and those tell the quoting paragraphs apart.
+    A bucket is often crowded because many different paragraphs quote one passage. The shingles that only one of
+    them has set a limit to its similarity with all the rest.
     """
-    length = F.size("features")
-    enough = length - F.ceil(F.round(length * similarity, 9)) + 1
-    shingles = scratch.store(crowded).select("node", enough.alias("enough"), F.explode("features").alias("bucket"))
-    counts = scratch.store(shingles.groupBy("bucket").count().where("count > 1"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "bucket"))
-    rarest = shingles.join(counts, "bucket", "left").withColumn("rank", rank).where("rank <= enough AND count > 1")
-    return buckets.shared_buckets(scratch.store(rarest.select("bucket", "node")), scratch)
+    theirs = shingles.join(crowded, "node", "left_semi")
+    each = theirs.select("node", F.size("features").alias("length"), F.explode("features").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count("*"), F.min("node"), F.min("length"))
+    own = holders.toDF("shingle", "holders", "node", "length").where("holders = 1").groupBy("node", "length").count()
+    unlike = scratch.store(own.where((F.col("length") - F.col("count")) / F.col("length") < similarity))
+    return buckets.shared_buckets(scratch.store(crowded.join(unlike, "node", "left_anti").drop("size")), scratch)
 
 
 def _repeated_windows(evidence: DataFrame, repetition: Repetition, scratch: Scratch) -> DataFrame:
