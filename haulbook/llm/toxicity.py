@@ -1,7 +1,8 @@
 """Toxicity scores from a linear model on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. The model is fitted
-on a bounded sample and has a fixed size. Scoring is one pass over whole texts, without a shuffle.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. An n-gram counts by
+the logarithm of its occurrences, which tells a recurring insult from letters that meet once by chance. The model is
+fitted on a bounded sample and has a fixed size. Scoring is one pass over whole texts, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from haulbook.llm import training
 from haulbook.llm.batches import each_text, prepare_workers
 from haulbook.llm.training import Sample, SampleBound
 
-GRAM_LENGTHS = (4, 6, 8, 10)
+GRAM_LENGTHS = range(3, 9)
 HASH_BITS = 22
 DEFAULT_SAMPLE = SampleBound(rows=2500, text_bytes=8 << 20)
 # An n-gram is a feature if its chi-squared statistic reaches this, which chance does about once in a million.
@@ -26,7 +27,7 @@ _STRETCH_CHARS = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the n-grams that matter, what each adds to the logit of a text that has it, and a bias."""
+    """The sorted hashes of the n-grams that matter, what one occurrence of each adds to the logit, and a bias."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -55,9 +56,11 @@ def fit_on_samples(toxic: Sample, clean: Sample, max_features: int, penalty: flo
         return ToxicityModel(np.empty(0, int), np.empty(0), training.log_odds(toxic.population, clean.population + 1))
     grams, ratios = _log_count_ratios(toxic.texts, clean.texts, max_features)
     known = _membership(grams)
-    found = [np.searchsorted(grams, _distinct_grams(text, known)) for text in toxic.texts + clean.texts]
-    rows, columns = np.repeat(np.arange(len(found)), [len(row) for row in found]), np.concatenate(found)
-    features = training.SparseMatrix(rows, columns, ratios[columns], (len(found), len(grams)))
+    found, strengths = zip(*(_gram_strengths(text, known) for text in toxic.texts + clean.texts))
+    rows = np.repeat(np.arange(len(found)), [len(row) for row in found])
+    columns = grams.searchsorted(np.concatenate(found))
+    values = ratios[columns] * np.concatenate(strengths)
+    features = training.SparseMatrix(rows, columns, values, (len(found), len(grams)))
     counts = len(toxic.texts), len(clean.texts)
     weights, bias = training.fit_logistic(features, np.repeat([1, 0], counts), penalty)
     return ToxicityModel(grams, weights * ratios, bias + training.sampling_offset(toxic, clean, *counts))
@@ -81,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     known = _membership(model.grams)
-    sums = [model.weights[model.grams.searchsorted(_distinct_grams(text, known))].sum() for text in each_text(texts)]
+    found = (_gram_strengths(text, known) for text in each_text(texts))
+    sums = [model.weights[model.grams.searchsorted(grams)] @ strengths for grams, strengths in found]
     return training.sigmoid(np.array(sums) + model.bias)
 
 
@@ -112,24 +116,26 @@ def _membership(grams: np.ndarray) -> np.ndarray:
     return known
 
 
-def _distinct_grams(text: str, known: np.ndarray) -> np.ndarray:
-    """The known n-grams of a text, which is hashed in overlapping stretches to bound the memory."""
+def _gram_strengths(text: str, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The known n-grams of a text and their damped counts. The text is hashed in stretches to bound the memory."""
     text, found = _padded(text), []
     for start in range(0, len(text), _STRETCH_CHARS):
-        hashes = _gram_hashes(text[start : start + _STRETCH_CHARS + max(GRAM_LENGTHS)])
+        hashes = _gram_hashes(text[start : start + _STRETCH_CHARS + max(GRAM_LENGTHS)], _STRETCH_CHARS)
         found.append(hashes[known.take(hashes)])
-    return np.unique(np.concatenate(found))
+    grams, counts = np.unique(np.concatenate(found), return_counts=True)
+    return grams, 1 + np.log(counts)
 
 
 def _padded(text: str) -> str:
     return f" {text.lower()} "
 
 
-def _gram_hashes(text: str) -> np.ndarray:
+def _gram_hashes(text: str, starts: int | None = None) -> np.ndarray:
+    """The hashes of all n-grams, or of those that begin within the first ``starts`` characters."""
     characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     rolling, hashes = characters * _MULTIPLIER, []
     for length in range(2, max(GRAM_LENGTHS) + 1):
         rolling = (rolling[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
         if length in GRAM_LENGTHS:
-            hashes.append(rolling)
+            hashes.append(rolling[:starts])
     return np.concatenate(hashes) >> (32 - HASH_BITS)

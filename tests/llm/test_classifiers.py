@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haulbook.llm import compression_quality, jobs, toxicity, training
-from haulbook.llm.training import SampleBound, sample_texts
+from haulbook.llm.training import Sample, SampleBound, sample_texts
 from tests.comparisons import plan_nodes, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_clutter_survives, cluttered, corpus, prose, table_rows
 
@@ -39,7 +40,7 @@ def test_held_out_accuracy(spark, large_sample_data, job, label, threshold):
     labels = table_rows(large_sample_data, "labels", "doc_id", label)
     held_out = [(given, scored[doc_id].predicted) for doc_id, given in labels if scored[doc_id].held_out]
     recalls = [np.mean([predicted == given for given, predicted in held_out if given == value]) for value in (0, 1)]
-    assert min(recalls) > 0.8 and max(recalls) > 0.98
+    assert min(recalls) > 0.9 and max(recalls) > 0.98
 
 
 def test_held_out_labels_are_not_learnt(spark, sample_data):
@@ -75,6 +76,19 @@ def test_too_few_labels_still_give_scores(spark, label, given):
     assert score(corpus(spark, []), model).collect() == []
 
 
+def test_a_word_that_clean_texts_use_once_is_toxic_when_it_recurs(monkeypatch):
+    def text(seed: int, times: int) -> str:
+        return " nitwit ".join(prose(10 * seed + part, 20) for part in range(times + 1))
+
+    toxic, clean = [text(n, 4) for n in range(60)], [text(n, n % 3 == 0) for n in range(100, 220)]
+    model = toxicity.fit_on_samples(*(Sample(tuple(texts), len(texts)) for texts in (toxic, clean)), 1000, penalty=5)
+    unseen = pa.array([text(300, 1), text(301, 4)])
+    once, often = toxicity.score_texts(model, unseen)
+    assert once < 0.2 and often > 0.8
+    monkeypatch.setattr(toxicity, "_STRETCH_CHARS", 5)
+    assert toxicity.score_texts(model, unseen).tolist() == [once, often]
+
+
 def test_samples_are_bounded_whole_distinct_and_repeatable(spark):
     rows = [(n, prose(n % 150, 10 + n % 150)) for n in range(450)]
     docs = corpus(spark, rows).withColumn("kind", F.when(F.col("doc_id") % 150 < 5, "rare").otherwise("common"))
