@@ -5,7 +5,8 @@ Each window of a benchmark item is a set of shingles with their offsets. A stret
 must leave room in the document for the whole window, at the place that the shingle's offset fixes, and is then
 verified on the words themselves.
 
-The benchmark is broadcast in blocks of bounded size, so the words of the corpus are never shuffled.
+The benchmark is broadcast in blocks of bounded size, so the words of the corpus are never shuffled. A window that
+many items share, such as their common prompt, is searched for once. Items are looked up afterwards, per document.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.corpus import BROADCAST_BLOCK_BYTES, document_key, probe_in_blocks, unused_name, with_findings
-from haulbook.llm.expressions import all_matches, covered_length, lower_ascii, text_or_empty
+from haulbook.llm.expressions import all_matches, covered_length, lower_ascii, merged_spans, text_or_empty
 from haulbook.sources.workspace import Scratch, materialize
 
 # ASCII digits and letters, and everything beyond ASCII.
@@ -45,14 +46,17 @@ class Matching:
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words inside an occurrence of a window) and the sorted ``item_ids`` that occur.
 
+    ``hit_spans`` is added too: the runs of hit words, each with its ``start`` and exclusive ``end``, in words from 0.
+
     Words are compared with A to Z in lower case. A null or wordless text has no words and no hits, and such an
     item has no window. Items with a null id cause hits but are not listed. Repeated items count once, and repeated
-    documents are marked alike. Input columns with these three names are replaced.
+    documents are marked alike. Input columns with these four names are replaced.
     """
     hits = _hits(docs, benchmark, matching)
 
     def marks(found: Column) -> dict[str, Column]:
-        return {"n_hit": F.zeroifnull(found["n_hit"]), "item_ids": F.coalesce(found["item_ids"], F.array())}
+        lists = {name: F.coalesce(found[name], F.array()) for name in ("item_ids", "hit_spans")}
+        return {"n_hit": F.zeroifnull(found["n_hit"]), **lists}
 
     counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
     return with_findings(counted, hits, marks)
@@ -61,35 +65,47 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``mark_contamination`` would find no hit, unchanged."""
     key = unused_name(docs, "_key")
-    hits = _hits(docs, benchmark, matching).select(F.col("document").alias(key))
+    with Scratch(docs.sparkSession, "decontamination") as scratch:
+        occurrences = _occurrences(docs, _distinct_windows(_item_windows(benchmark, matching)), matching, scratch)
+        hits = materialize(occurrences.select(F.col("document").alias(key)).distinct(), "contaminated")
     return docs.withColumn(key, document_key()).join(hits, key, "left_anti").drop(key)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``document``, ``n_hit`` and ``item_ids`` of the contaminated documents."""
+    """``document``, ``n_hit``, ``item_ids`` and ``hit_spans`` of the contaminated documents."""
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        tokens = scratch.store(_window_tokens(benchmark, matching))
-        widths = sorted(row[0] for row in tokens.select("width").distinct().collect())
-        corpus = _corpus_tokens(docs, widths or [matching.shingle_words])
-        frequencies = probe_in_blocks(
-            scratch.store(tokens.select("token").distinct()),
-            lambda block: corpus.join(block, "token", "left_semi").groupBy("token").count(),
-            scratch,
-            matching.block_bytes,
-        )
-        occurrences = probe_in_blocks(
-            scratch.store(_prefixes(tokens, frequencies)),
-            lambda block: _verified(corpus.join(block, "token"), matching),
-            scratch,
-            matching.block_bytes,
-        )
-        hits = occurrences.groupBy("document").agg(
-            covered_length(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        of_items = scratch.store(_item_windows(benchmark, matching))
+        windows = scratch.store(_distinct_windows(of_items))
+        items = scratch.store(of_items.join(windows, "window").select("owners", "item_id").distinct())
+        occurrences = _occurrences(docs, windows, matching, scratch)
+
+        spans = F.collect_set(F.struct("start", "end"))
+        covered = occurrences.groupBy("document").agg(merged_spans(spans).alias("hit_spans"))
+        quoted = occurrences.select("document", "owners").distinct().join(items, "owners")
+        listed = quoted.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        hits = covered.withColumn("n_hit", covered_length(F.col("hit_spans"))).join(listed, "document")
         return materialize(hits, "contaminated")
 
 
+def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """``document``, the window's ``owners`` and the word span of every occurrence of a window."""
+    tokens = scratch.store(_window_tokens(windows, matching))
+    widths = sorted(row[0] for row in tokens.select("width").distinct().collect())
+    corpus = _corpus_tokens(docs, widths or [matching.shingle_words])
+    frequencies = probe_in_blocks(
+        scratch.store(tokens.select("token").distinct()),
+        lambda block: corpus.join(block, "token", "left_semi").groupBy("token").count(),
+        scratch,
+        matching.block_bytes,
+    )
+    return probe_in_blocks(
+        scratch.store(_prefixes(tokens, frequencies)),
+        lambda block: _verified(corpus.join(block, "token"), matching),
+        scratch,
+        matching.block_bytes,
+    )
+
+
 def _words() -> Column:
     return all_matches(lower_ascii(text_or_empty()), WORD)
 
@@ -103,24 +119,34 @@ def _starts(words: Column, width: int) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
 
 
-def _window_tokens(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row for each shingle of each window, with how many shingles the window has and how many are required."""
-    words, window = F.col("words"), F.col("window")
-    offsets = _starts(window, matching.shingle_words)
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The different pairs of ``item_id`` and ``window``."""
+    words = F.col("words")
     return (
         benchmark.select("item_id", _words().alias("words"))
         .where(F.size(words) > 0)
         .withColumn("start", F.explode(_starts(words, matching.window_words)))
         .select("item_id", F.slice(words, F.col("start") + 1, matching.window_words).alias("window"))
         .distinct()
-        .withColumns({"offset": F.explode(offsets), "shingles": F.size(offsets)})
-        .withColumns(
-            {
-                "token": _token(window, F.col("offset"), matching.shingle_words),
-                "width": F.least(F.size(window), F.lit(matching.shingle_words)),
-                "required": F.greatest(F.ceil(F.round(F.col("shingles") * matching.containment, 9)), F.lit(1)),
-            }
-        )
+    )
+
+
+def _distinct_windows(of_items: DataFrame) -> DataFrame:
+    """Each ``window`` with its ``owners``, a 128-bit digest that stands for its set of items without gathering it."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    return of_items.groupBy("window").agg(F.struct(*halves).alias("owners"))
+
+
+def _window_tokens(windows: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each shingle of each window, with how many shingles the window has and how many are required."""
+    window = F.col("window")
+    offsets = _starts(window, matching.shingle_words)
+    return windows.withColumns({"offset": F.explode(offsets), "shingles": F.size(offsets)}).withColumns(
+        {
+            "token": _token(window, F.col("offset"), matching.shingle_words),
+            "width": F.least(F.size(window), F.lit(matching.shingle_words)),
+            "required": F.greatest(F.ceil(F.round(F.col("shingles") * matching.containment, 9)), F.lit(1)),
+        }
     )
 
 
@@ -137,12 +163,12 @@ def _corpus_tokens(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 def _prefixes(tokens: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The rarest shingles of each window, of which every occurrence must have one. Those that never occur go."""
-    rarest_first = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("count"), "token", "offset")
+    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "token", "offset")
     return (
         tokens.join(frequencies, "token", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= shingles - required + 1 AND count IS NOT NULL")
-        .select("token", "offset", "window", "shingles", "required", "item_id")
+        .select("token", "offset", "window", "shingles", "required", "owners")
     )
 
 
@@ -157,5 +183,5 @@ def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
     fits = (start >= 0) & (start + length <= F.size("words"))
     shared = F.array_intersect(shingles(F.slice("words", start + 1, length)), shingles(F.col("window")))
     return candidates.where(F.when(fits, F.size(shared) >= F.col("required"))).select(
-        "document", "item_id", start.alias("start"), (start + length).alias("end")
+        "document", "owners", start.alias("start"), (start + length).alias("end")
     )

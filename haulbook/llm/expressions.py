@@ -48,6 +48,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(v) + 1).cast("int")), v, sweep))
 
 
+def merged_spans(spans: Column) -> Column:
+    """The fewest spans that cover the same positions, in order. A span has a ``start`` and an exclusive ``end``."""
+
+    def merge(ordered: Column, reach: Column) -> Column:
+        starts = F.filter(ordered["start"], lambda start, at: (at == 0) | (start > F.get(reach, at - 1)))
+        ends = F.filter(reach, lambda end, at: (at == F.size(reach) - 1) | (F.get(ordered, at + 1)["start"] > end))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def with_reach(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach))
+
+    return let(F.sort_array(spans), with_reach)
+
+
 def covered_length(spans: Column) -> Column:
     """How many positions lie in at least one of the spans, which are structs of ``start`` and exclusive ``end``."""
 
