@@ -11,8 +11,8 @@ from haulbook.operators.summaries import stack
 
 # A distinct-count sketch keeps 2^14 hashes: it is exact up to that many values, and within about 0.8% beyond.
 LOG2_DISTINCT_ENTRIES = 14
-# A quantile is off by at most 1/2000 of its group's rows.
-QUANTILE_ACCURACY = 2000
+# A quantile sketch is exact up to so many values, and within about 0.1% of its group's rows beyond.
+QUANTILE_ENTRIES = 3000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Sketches that track so many products and pass on so many leaders miscount by under 0.07% of all rows.
 TRACKED_PRODUCTS = 12_000
@@ -57,13 +57,18 @@ def approx_distinct_shipments(charges: DataFrame) -> DataFrame:
 
 
 def approx_cost_per_kg_quantiles(charges: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
-    """Quantiles of the contracted cost per kilogram for each leg and carrier."""
-    rates = F.percentile_approx(ratio("rated_cost_usd", "rated_wt_kg"), list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
-        charges.where("rated_cost_usd IS NOT NULL AND rated_wt_kg > 0")
-        .groupBy("leg_type", "carrier_code")
-        .agg(F.count("*").alias("charge_rows"), *(rates[index].alias(name) for index, name in enumerate(quantiles)))
+    """Quantiles of the contracted cost per kilogram for each leg and carrier, from KLL sketches."""
+    keys = ("leg_type", "carrier_code")
+    sketch = F.kll_sketch_agg_double(ratio("rated_cost_usd", "rated_wt_kg"), QUANTILE_ENTRIES)
+    merged = (
+        _with_merge_group(charges.where("rated_cost_usd IS NOT NULL AND rated_wt_kg > 0"))
+        .groupBy(*keys, "merge_group")
+        .agg(F.count("*").alias("charge_rows"), sketch.alias("rates"))
+        .groupBy(*keys)
+        .agg(unit_sum("charge_rows"), F.kll_merge_agg_double("rates", QUANTILE_ENTRIES).alias("rates"))
     )
+    rates = (F.kll_sketch_get_quantile_double("rates", F.lit(share)).alias(name) for name, share in quantiles.items())
+    return merged.select(*keys, "charge_rows", *rates)
 
 
 def approx_frequent_products(charges: DataFrame, share: float = 0.01, margin: float = 0.001) -> DataFrame:

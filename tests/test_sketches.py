@@ -60,6 +60,17 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data):
             assert rates[max(low, 1) - 1] <= estimate <= rates[min(high, len(rates)) - 1]
 
 
+def test_the_quantile_sketches_of_a_dominant_carrier_are_merged_in_two_steps(spark):
+    rows = spark.range(1, 300_001, numPartitions=12).selectExpr(
+        "'FL' AS leg_type", "IF(id > 0, 'C1', NULL) AS carrier_code", "id AS rated_cost_usd", "1 AS rated_wt_kg"
+    )
+    estimated = sketches.approx_cost_per_kg_quantiles(rows)
+    assert ["merge_group" in exchange for exchange in plan_nodes(estimated, "Exchange")] == [True, False]
+    (row,) = rows_of(estimated)
+    assert row[:3] == ("FL", "C1", 300_000)
+    assert row[3:] == pytest.approx((150_000, 270_000, 297_000), abs=0.003 * 300_000)
+
+
 def check_frequent_products(listed, counts: dict[str, int]) -> None:
     total = sum(counts.values())
     estimates = {product: (rows, total_rows) for product, rows, total_rows in listed.collect()}
