@@ -5,6 +5,7 @@ the logarithm of its occurrences, which tells a recurring insult from letters th
 fitted on a bounded sample and has a fixed size. Scoring is one pass over whole texts, without a shuffle.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ HASH_BITS = 22
 DEFAULT_SAMPLE = SampleBound(rows=2500, text_bytes=8 << 20)
 # An n-gram is a feature if its chi-squared statistic reaches this, which chance does about once in a million.
 MIN_CHI_SQUARED = 24
+# A longer text scores as its worst passage. Taken at once, it would gather enough chance n-grams to seem toxic.
+PASSAGE_CHARS = 1 << 13
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _STRETCH_CHARS = 1 << 18
 
@@ -69,8 +72,8 @@ def fit_on_samples(toxic: Sample, clean: Sample, max_features: int, penalty: flo
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
     """Add the likelihood, from 0 to 1, that each whole text is toxic.
 
-    Null and empty texts have no n-grams and score by the bias alone. Equal texts get equal scores. An input column
-    named ``output`` is replaced.
+    Null and empty texts have no n-grams and score by the bias alone. A very long text is read in full and scores as
+    its worst passage. Equal texts get equal scores. An input column named ``output`` is replaced.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -84,9 +87,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     known = _membership(model.grams)
-    found = (_gram_strengths(text, known) for text in each_text(texts))
-    sums = [model.weights[model.grams.searchsorted(grams)] @ strengths for grams, strengths in found]
-    return training.sigmoid(np.array(sums) + model.bias)
+
+    def evidence(passage: str) -> float:
+        grams, strengths = _gram_strengths(passage, known)
+        return model.weights[model.grams.searchsorted(grams)] @ strengths
+
+    worst = [max(map(evidence, _passages(text))) for text in each_text(texts)]
+    return training.sigmoid(np.array(worst) + model.bias)
+
+
+def _passages(text: str) -> list[str]:
+    """Evenly spaced passages that cover the text, each overlapping the next by at least half."""
+    beyond = max(len(text) - PASSAGE_CHARS, 0)
+    steps = math.ceil(2 * beyond / PASSAGE_CHARS)
+    starts = (beyond * step // max(steps, 1) for step in range(steps + 1))
+    return [text[start : start + PASSAGE_CHARS] for start in starts]
 
 
 def _log_count_ratios(toxic: tuple[str, ...], clean: tuple[str, ...], limit: int) -> tuple[np.ndarray, np.ndarray]:

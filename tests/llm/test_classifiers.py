@@ -89,6 +89,14 @@ def test_a_word_that_clean_texts_use_once_is_toxic_when_it_recurs(monkeypatch):
     assert toxicity.score_texts(model, unseen).tolist() == [once, often]
 
 
+def test_length_neither_makes_a_text_toxic_nor_hides_an_insult():
+    samples = (Sample(tuple(make(n, 80) for n in range(40)), 40) for make in (insulting, prose))
+    model, words = toxicity.fit_on_samples(*samples, 1000, penalty=5), prose(100, 100_000).split()
+    insulted = [[*words[:at], "you wretched nitwit", *words[at:]] for at in (0, 2520, 50_000, len(words))]
+    clean, *toxic = toxicity.score_texts(model, pa.array(map(" ".join, [words, *insulted])))
+    assert clean < 0.2 and min(toxic) > 0.8
+
+
 def test_samples_are_bounded_whole_distinct_and_repeatable(spark):
     rows = [(n, prose(n % 150, 10 + n % 150)) for n in range(450)]
     docs = corpus(spark, rows).withColumn("kind", F.when(F.col("doc_id") % 150 < 5, "rare").otherwise("common"))
