@@ -53,6 +53,8 @@ def window_anchors(words: np.ndarray, window_words: int) -> np.ndarray:
 
     Equal windows always agree in it, and neighbouring windows mostly do, so a text has few different anchors.
     """
+    if len(words) < window_words:
+        return words[:0]
     shingle_words = math.ceil(0.4 * window_words)
     return sliding_window_view(run_hashes(words, shingle_words), window_words - shingle_words + 1).min(axis=1)
 

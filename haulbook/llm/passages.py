@@ -1,10 +1,11 @@
 """Removing passages that repeat across documents, by paragraph MinHash banding.
 
 Paragraphs, which are lines, get MinHash bands that are tuned for high recall. Those that collide are verified by
-their exact Jaccard similarity and clustered by connected components. The first document of a cluster keeps its
-paragraphs, and the others lose theirs.
+their exact Jaccard similarity and clustered by connected components. One that is shorter than a shingle clusters
+with its exact copies. The first document of a cluster keeps its paragraphs. In the others they count as repeated,
+and each run of adjacent repeated paragraphs is cut if it has ``min_words`` in all.
 
-A passage that is pasted into a longer paragraph, or spread over short ones, makes no two paragraphs similar. So
+A passage that is pasted into a longer paragraph, or broken into other lines, makes no two paragraphs similar. So
 every window of ``min_words`` also counts as a paragraph, with one band of one row, and must match word for word.
 
 Texts are read three times: to sketch them, to verify the collisions, and to cut. Copies of a text are sketched and
@@ -27,7 +28,7 @@ from haulbook.llm import buckets, minhash
 from haulbook.llm.batches import each_array, prepare_workers
 from haulbook.llm.components import connected_components
 from haulbook.llm.corpus import unused_name, with_derived, with_findings
-from haulbook.llm.expressions import SPACED_WORD, spaced_words, text_or_empty
+from haulbook.llm.expressions import SPACED_WORD, merged_spans, spaced_words, text_or_empty
 from haulbook.sources.workspace import Scratch, materialize
 
 # The most paragraphs that are compared with each other at once.
@@ -48,7 +49,7 @@ class Repetition:
     """What counts as a repeated passage.
 
     Attributes:
-        min_words: Nothing shorter is removed, so headings and stock phrases stay.
+        min_words: No shorter passage is removed, so lone headings and stock phrases stay.
         similarity: Paragraphs link from this Jaccard similarity of their sets of ``shingle_words`` words.
         recall: The chance that paragraphs of just that similarity collide. It is higher for more similar ones.
         max_hashes: The most MinHash values that the bands may use.
@@ -101,30 +102,32 @@ def _plan_cuts(keyed: DataFrame, repetition: Repetition) -> DataFrame:
         texts = scratch.store(sketched.agg(F.min("owner").alias("owner"), F.first("sketch").alias("sketch")))
         paragraphs = texts.select("text_hash", "owner", F.inline("sketch.paragraphs"))
         anchors = texts.select("text_hash", "owner", F.explode("sketch.anchors").alias("bucket"))
-        banded = scratch.store(_colliding_paragraphs(paragraphs, scratch))
+        distinct = scratch.store(_distinct_paragraphs(paragraphs))
+        bands = distinct.select("node", F.explode("buckets").alias("bucket"))
+        banded = scratch.store(buckets.shared_buckets(bands, scratch))
+        colliding = distinct.drop("buckets").join(banded.select("node").distinct(), "node")
         anchored = buckets.shared_buckets(anchors, scratch)
-        evidence = scratch.store(_gather_evidence(keyed, banded, anchored, repetition, scratch))
+        evidence = scratch.store(_gather_evidence(keyed, colliding, anchored, repetition, scratch))
 
-        repeats = _repeated_paragraphs(paragraphs, banded, evidence, repetition, scratch)
+        repeats = _long_runs(_repeated_paragraphs(paragraphs, banded, evidence, repetition, scratch), repetition)
         repeats = repeats.unionByName(_repeated_windows(evidence, repetition, scratch))
         bounds = repeats.groupBy("text_hash").agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("bounds"))
-        cuts = texts.select("text_hash", "owner", "sketch.n_words").dropna().join(bounds, "text_hash", "left")
+        lengths = texts.select("text_hash", "owner", "sketch.n_words").where(F.col("n_words") >= repetition.min_words)
+        cuts = lengths.join(bounds, "text_hash", "left")
         return materialize(cuts.withColumnRenamed("text_hash", "document"), "passages")
 
 
-def _colliding_paragraphs(paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The shared buckets of the different paragraphs, each with one text that holds it."""
+def _distinct_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """The different paragraphs, each with its buckets and one text that holds it."""
     holder = F.min(F.struct("owner", "text_hash", "buckets")).alias("holder")
-    distinct = paragraphs.groupBy("node").agg(holder).select("node", "holder.*")
-    members = scratch.store(distinct).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    return buckets.shared_buckets(members, scratch)
+    return paragraphs.groupBy("node").agg(holder).select("node", "holder.*")
 
 
 def _gather_evidence(
-    keyed: DataFrame, banded: DataFrame, anchored: DataFrame, repetition: Repetition, scratch: Scratch
+    keyed: DataFrame, colliding: DataFrame, anchored: DataFrame, repetition: Repetition, scratch: Scratch
 ) -> DataFrame:
     """From the texts with a collision: the shingles of those paragraphs, and the hash and start of those windows."""
-    collisions = banded.drop("bucket").unionByName(anchored, allowMissingColumns=True).groupBy("text_hash", "owner")
+    collisions = colliding.unionByName(anchored, allowMissingColumns=True).groupBy("text_hash", "owner")
     wanted = collisions.agg(F.collect_set("node").alias("nodes"), F.collect_set("bucket").alias("anchors"))
 
     def gather(lines: list[np.ndarray], nodes: np.ndarray, anchors: np.ndarray) -> dict:
@@ -132,7 +135,7 @@ def _gather_evidence(
         starts = np.flatnonzero(np.isin(minhash.window_anchors(words, repetition.min_words), anchors))
         shingles = [
             (node, np.unique(minhash.run_hashes(words[start:end], repetition.shingle_words)))
-            for node, start, end in _paragraphs(lines, repetition)
+            for node, start, end in _paragraphs(lines)
             if node in nodes
         ]
         windows = minhash.run_hashes(words, repetition.min_words)[starts]
@@ -153,7 +156,7 @@ def _repeated_paragraphs(
     shingles = scratch.store(evidence.select(F.inline("found.paragraphs")).dropDuplicates(["node"]))
     members, is_crowded = banded.select("bucket", "size", "node"), F.col("size") > BLOCK_ROWS
     thinned = _thinned_out(members.where(is_crowded), shingles, repetition.similarity, scratch)
-    members = members.where(~is_crowded).unionByName(thinned).join(shingles, "node")
+    members = _distinct_buckets(members.where(~is_crowded), scratch).unionByName(thinned).join(shingles, "node")
     compare = partial(minhash.jaccard_at_least, similarity=repetition.similarity)
     links = buckets.spanning_links(members, compare, scratch, BLOCK_ROWS)
     clustered = paragraphs.join(connected_components(links, scratch), "node", "left")
@@ -161,6 +164,20 @@ def _repeated_paragraphs(
     return _later_occurrences(scratch.store(clustered), "cluster", scratch)
 
 
+def _long_runs(repeated: DataFrame, repetition: Repetition) -> DataFrame:
+    """``text_hash`` and word span of each run of adjacent paragraphs that is long enough. Blank lines end no run."""
+    spans = repeated.groupBy("text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    runs = spans.select("text_hash", F.inline(merged_spans(F.col("spans"))))
+    return runs.where(F.col("end") - F.col("start") >= repetition.min_words)
+
+
+def _distinct_buckets(uncrowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """One of the buckets that have the same members. Near copies meet in most bands, and one comparison will do."""
+    listed = uncrowded.groupBy("bucket", "size").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    distinct = listed.groupBy("nodes", "size").agg(F.min("bucket").alias("bucket"))
+    return scratch.store(distinct.select("bucket", "size", F.explode("nodes").alias("node")))
+
+
 def _thinned_out(crowded: DataFrame, shingles: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The members of crowded buckets, without those that cannot be similar to any other.
 
@@ -199,11 +216,11 @@ def _each_text(texts: pa.ListArray) -> Iterator[list[np.ndarray]]:
     return (lines[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
-def _paragraphs(lines: list[np.ndarray], repetition: Repetition) -> Iterator[tuple[int, int, int]]:
-    """The hash and word span of each line that is long enough."""
+def _paragraphs(lines: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+    """The hash and word span of each line that has any words."""
     start = 0
     for line in lines:
-        if len(line) >= repetition.min_words:
+        if len(line):
             yield xxhash.xxh64_intdigest(line) - 2**63, start, start + len(line)
         start += len(line)
 
@@ -211,14 +228,12 @@ def _paragraphs(lines: list[np.ndarray], repetition: Repetition) -> Iterator[tup
 def _sketch(repetition: Repetition) -> Column:
     banding = minhash.Banding.tuned(repetition.similarity, repetition.recall, repetition.max_hashes)
 
-    def sketch_of(lines: list[np.ndarray]) -> dict | None:
-        words = np.concatenate(lines)
-        if len(words) < repetition.min_words:
-            return None
+    def sketch_of(lines: list[np.ndarray]) -> dict:
+        words, overhang = np.concatenate(lines), repetition.shingle_words - 1
         shingles = minhash.run_hashes(words, repetition.shingle_words)
         paragraphs = [
-            (node, start, end, banding.keys(shingles[start : end - repetition.shingle_words + 1]))
-            for node, start, end in _paragraphs(lines, repetition)
+            (node, start, end, banding.keys(shingles[start : end - overhang]) if end - start > overhang else [])
+            for node, start, end in _paragraphs(lines)
         ]
         anchors = np.unique(minhash.window_anchors(words, repetition.min_words))
         return {"n_words": len(words), "anchors": anchors, "paragraphs": paragraphs}

@@ -18,11 +18,11 @@ def runs(words: list, length: int) -> list[tuple]:
 
 
 def units(text: str | None) -> list[tuple]:
-    """The kind, words and first position of every long paragraph and every window."""
+    """The kind, words and first position of every paragraph and every window."""
     found, start = [("window", run, at) for at, run in enumerate(runs((text or "").encode().split(), 50))], 0
     for line in (text or "").encode().split(b"\n"):
         words = tuple(line.split())
-        found += [("paragraph", words, start)] * (len(words) >= 50)
+        found += [("paragraph", words, start)] * bool(words)
         start += len(words)
     return found
 
@@ -37,10 +37,12 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     similar = [(a, b) for a, b in pairs if 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b])]
     cluster, first, results = least_reachable(shingles, similar), {}, []
     for doc_id, text in in_order(rows):
-        removed = set()
+        repeated = {"paragraph": set(), "window": set()}
         for kind, words, start in units(text):
             if first.setdefault((kind, cluster[words] if kind == "paragraph" else hash(words)), doc_id) != doc_id:
-                removed.update(range(start, start + len(words)))
+                repeated[kind].update(range(start, start + len(words)))
+        unbroken = (run for run in runs(sorted(repeated["paragraph"]), 50) if run[-1] - run[0] == 49)
+        removed = repeated["window"].union(*unbroken)
         numbers = iter(range(len(text or "")))
         left = text and re.sub(r"(?a)\S+\s*", lambda word: "" if next(numbers) in removed else word[0], text)
         results.append((doc_id, left, len(removed)))
@@ -83,6 +85,26 @@ def test_planted_passages_and_odd_rows(spark):
     assert by_id[5].text == f"{prose(12, 100)} {prose(13, 100)}"
 
 
+def test_the_minimum_applies_to_runs_of_repeated_paragraphs(spark):
+    """The passages and their edits are made up for the test. None of them repeats 50 words unchanged."""
+    first, second, third, heading = prose(1, 31), prose(2, 26), prose(3, 10), prose(4, 3)
+    fitting, too_short, lone = prose(5, 21), prose(6, 20), prose(7, 49)
+    changed = edited(second, 0)
+    rows = [
+        (1, f"{first}\n{second}\n{third}\n{fitting}\n{too_short}\n{heading}"),
+        (2, f"{first}\n{changed}\n{third}\nending"),
+        (3, f"intro\n{changed}\n\n \r\n{heading}\n{fitting}\nmiddle\n{third}"),
+        (4, f"{too_short}\n{heading}\n{changed}"),
+        (5, f"{changed}\n{edited(heading, 1)}\n{first}"),
+        (6, f"{heading}\n{prose(8, 60)}\n{third}"),
+        (7, lone), (8, lone), (9, f"{lone} more"),
+    ]
+    found = rows_of(remove_repeated_passages(corpus(spark, rows)), "doc_id", "text", "n_removed_words")
+    assert [removed for *_, removed in found] == [0, 67, 50, 0, 0, 0, 0, 0, 50]
+    assert [text for _, text, _ in found[1:3]] == ["ending", f"intro\nmiddle\n{third}"]
+    assert found == brute_force(rows)
+
+
 def test_crowded_bands_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_ROWS", 16)
     quoting = [f"{prose(1, 45)} {prose(100 + n, 5 + n % 30)}" for n in range(150)]
