@@ -6,7 +6,7 @@ from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.layout import CHARGE_KEY, LINE_KEY
 from haulbook.maintenance.keyed import KeyedTable, RangedTable
 from haulbook.operators.feed import apply_changes, deciding_changes
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import filter_scan
 
 
 def require_as_of(stored: str, config: ReportConfig, location: str) -> None:
@@ -63,10 +63,14 @@ class ChargeStore:
         """The charges with all changes applied, as a plain scan."""
         return self._copy.read()
 
+    def changes_since(self, version: int) -> DataFrame:
+        """The deciding changes that have been taken in since a version."""
+        return self._changes.upserted_since(self._copy.version(version + 1).notes["changes_version"])
+
     def changed_lines(self, since: int) -> tuple[DataFrame, DataFrame]:
         """All charges of the delivery lines that have changed since a version, as they were and as they are."""
         earlier = self._copy.version(since + 1)
-        lines = self._changes.upserted_since(earlier.notes["changes_version"]).select(*LINE_KEY).distinct()
+        lines = self.changes_since(since).select(*LINE_KEY).distinct()
         candidates = (self._copy.files_in_range(lines, version) for version in (earlier, self._copy.version()))
-        before, after = (join_lookup(self._copy.read(files), lines, LINE_KEY, "left_semi") for files in candidates)
+        before, after = (filter_scan(self._copy.read(files), lines, LINE_KEY, "left_semi") for files in candidates)
         return before, after

@@ -105,7 +105,7 @@ class StoredReport:
             self._rebuild(store.read(), target)
         elif reflected != target.source_version:
             before, after = (delivery_items(rows, self._config_of(target)) for rows in store.changed_lines(reflected))
-            self._apply(before, after, target)
+            self._apply(before, after, target, store.changes_since(reflected))
 
     def follow(self, items: KeyedTable) -> None:
         """Catch up with a table of delivery items whose later upserts supersede its earlier ones."""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from haulbook.sources.sizes import estimated_bytes, input_bytes
+from haulbook.sources.sizes import estimated_bytes, file_count, first_file, input_bytes
 
 BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "32m")
 BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
@@ -39,6 +39,8 @@ UNCOUNTED_BYTES = 1 << 20
 MAX_HOT_KEYS = 1000
 # The keys of a single side are counted in a sample that catches a borderline hot key about this often.
 SAMPLED_ROWS_PER_HOT_KEY = 200
+# The matching rows of a file are marked in blocks of so many 64-bit words.
+WORDS_PER_BLOCK = 32
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -66,14 +68,36 @@ def join_lookup(
     Unless its files prove it tiny, the lookup is measured before any large input is shuffled for its sake. For
     the options, see ``balanced_join``.
     """
-    is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES))
-    if not is_tiny and _has_small_input(facts, lookup):
-        return equi_join(facts, lookup, on, how, null_safe)
-    if is_tiny or _fits_broadcast(lookup):
-        return equi_join(facts, F.broadcast(lookup), on, how, null_safe)
+    if (small := _as_small_side(facts, lookup)) is not None:
+        return equi_join(facts, small, on, how, null_safe)
     return balanced_join(facts, [lookup], on, how, null_safe=null_safe, key_source=key_source, row_key=row_key)
 
 
+def filter_scan(scan: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False) -> DataFrame:
+    """A semi or anti join of a wide Parquet scan, whose files must not change while the result is in use.
+
+    Keys that are too many to broadcast are joined to the scan's key columns alone. The outcome is broadcast instead,
+    as one bit for each row, so the other columns are shuffled only if even those bits exceed the limit.
+    """
+    if how not in _FILTERING_JOINS:
+        raise ValueError(f"a {how} join is no filter; choose from {', '.join(_FILTERING_JOINS)}")
+    if (small := _as_small_side(scan, keys)) is not None:
+        return equi_join(scan, small, on, how, null_safe)
+    block_rows, block_bytes = 64 * WORDS_PER_BLOCK, 8 * WORDS_PER_BLOCK + len(first_file(scan))
+    if (scan.count() // block_rows + file_count(scan)) * block_bytes > _limit(scan, BROADCAST_BYTES):
+        return balanced_join(scan, [keys], on, how, null_safe=null_safe)
+
+    placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
+    places = placed.select(*on, "_path", "_row")
+    matches = balanced_join(places, [keys], on, "left_semi", null_safe=null_safe, row_key=["_path", "_row"])
+    block, word, bit = F.expr(f"_row DIV {block_rows}"), f"int(_row % {block_rows} DIV 64)", "int(_row % 64)"
+    words = (f"bit_or(IF({word} = {number}, shiftleft(1L, {bit}), 0L))" for number in range(WORDS_PER_BLOCK))
+    marks = matches.groupBy("_path", block.alias("_block")).agg(F.expr(f"array({', '.join(words)}) AS _marks"))
+    marked = placed.withColumn("_block", block).join(F.broadcast(marks), ["_path", "_block"], "left")
+    is_match = F.expr(f"coalesce(getbit(_marks[{word}], {bit}), 0) = 1")
+    return marked.where(is_match if how == "left_semi" else ~is_match).select(*scan.columns)
+
+
 def balanced_join(
     left: DataFrame,
     rights: Sequence[DataFrame],
@@ -136,6 +160,14 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
+def _as_small_side(facts: DataFrame, lookup: DataFrame) -> DataFrame | None:
+    """The lookup as a plain join should take it; ``None`` if it is too large for one."""
+    is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES))
+    if not is_tiny and _has_small_input(facts, lookup):
+        return lookup
+    return F.broadcast(lookup) if is_tiny or _fits_broadcast(lookup) else None
+
+
 def _has_small_input(*frames: DataFrame) -> bool:
     limit = _limit(frames[0], SMALL_INPUT_BYTES)
     return all(input_bytes(df) <= limit for df in frames)

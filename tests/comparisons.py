@@ -68,6 +68,11 @@ def plan_nodes(df: DataFrame, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}.*?(?=\n\n)", plan_of(df), re.MULTILINE | re.DOTALL)
 
 
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of the columns that enter any shuffle of the plan."""
+    return {name for exchange in plan_nodes(df, "Exchange") for name in re.findall(r"(\w+)#", exchange)}
+
+
 def scan_total(df: DataFrame, metric: str) -> int:
     """Run a plan without shuffles, and add up one metric of its scans, such as ``numFiles`` or ``numOutputRows``."""
     fresh = df.select("*")

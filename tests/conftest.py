@@ -62,6 +62,13 @@ def as_if_huge(settings):
     settings(AS_IF_HUGE)
 
 
+@pytest.fixture
+def as_if_many_keys(settings, monkeypatch):
+    """Make any list of keys too long to broadcast, while a few bytes still may be."""
+    monkeypatch.setattr("haulbook.operators.joins.UNCOUNTED_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.haulbook.join.broadcastRows": 0})
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

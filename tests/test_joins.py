@@ -6,9 +6,9 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import balanced_join, equi_join, join_lookup
+from haulbook.operators.joins import balanced_join, equi_join, filter_scan, join_lookup
 from tests.builders import frame
-from tests.comparisons import plan_nodes, plan_of, rows_of
+from tests.comparisons import plan_nodes, plan_of, rows_of, shuffled_columns
 
 KEYS = ["a", "b"]
 
@@ -124,6 +124,19 @@ def test_filtering_by_a_lookup_too_large_to_broadcast(spark, as_if_huge, how, nu
     assert rows_of(filtered) == rows_of(equi_join(facts, lookup, KEYS, how, null_safe))
 
 
+@pytest.mark.parametrize("how, null_safe", [("left_semi", False), ("left_anti", True)])
+def test_a_scan_is_filtered_by_many_keys_without_shuffling_its_values(spark, tmp_path, as_if_many_keys, how, null_safe):
+    rows = spark.range(10_000, numPartitions=2).selectExpr("IF(id % 5 = 0, NULL, 'x') AS a", "id % 997 AS b", "id AS v")
+    rows.write.option("parquet.page.row.count.limit", 100).parquet(str(tmp_path / "rows"))
+    scan = spark.read.parquet(str(tmp_path / "rows"))
+    keys = frame(spark, "a string, b long", [(a, b) for a in ("x", "x", None) for b in range(0, 1200, 3)])
+    filtered = filter_scan(scan, keys, KEYS, how, null_safe=null_safe)
+    plain = equi_join(scan, keys, KEYS, how, null_safe)
+    assert "v" in shuffled_columns(plain) - shuffled_columns(filtered)
+    assert rows_of(filtered) == rows_of(plain)
+    assert rows_of(filtered.where("v > 3000")) == rows_of(plain.where("v > 3000"))
+
+
 def test_keys_of_different_widths_still_match(spark, as_if_huge):
     facts, lookup = keyed(spark, "l", {}), keyed(spark, "r", {}, key_type="int")
     assert rows_of(join_lookup(facts, lookup, KEYS, "left_semi")) == rows_of(facts.join(lookup, KEYS, "left_semi"))

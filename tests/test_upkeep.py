@@ -28,7 +28,7 @@ from tests.builders import (
     with_retired_hierarchy,
     write_file,
 )
-from tests.comparisons import assert_matches_sql, plan_of, rows_of
+from tests.comparisons import assert_matches_sql, plan_of, rows_of, shuffled_columns
 
 UNITS = ("fiscal_qtr_year", "delivery_units")
 
@@ -182,6 +182,15 @@ def test_a_refresh_rewrites_only_the_quarters_of_changed_items(spark, tables, tm
     assert quarter_folders(spark, tmp_path) == after
 
 
+def test_many_changed_lines_are_found_without_shuffling_the_charges(spark, tables, tmp_path, as_if_many_keys):
+    data = tables(charges=[charge(), charge(leg_type="SEG1"), charge(item_nr=20)], charge_feed=[change(1, qty=6)])
+    upkeep.merge_charge_feed(spark, data, output=str(tmp_path))
+    before, after = ChargeStore(spark, str(tmp_path)).changed_lines(0)
+    assert "product_id" not in shuffled_columns(before) | shuffled_columns(after)
+    assert rows_of(before, "leg_type", "qty") == [("FL", 5), ("SEG1", 5)]
+    assert rows_of(after, "leg_type", "qty") == [("FL", 6), ("SEG1", 5)]
+
+
 def test_changed_lookups_make_a_refresh_restate_everything(spark, tables, tmp_path):
     def refresh(region: str, *changes):
         data = tables(
