@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.groups import latest_per_key
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import filter_scan, join_lookup
 from haulbook.sources.stored import StoredTable, Version
 from haulbook.sources.workspace import Scratch
 
@@ -91,8 +91,11 @@ class KeyedTable:
                 # Negated, the number lets a stored row win over its repetition, which then counts as no change.
                 negated = {_UPSERT: -F.col(_UPSERT)}
                 together = self.table.read(files).unionByName(rows).withColumns(negated)
-                rows = latest_per_key(together, keys, self._order).withColumns(negated)
-            self.table.rewrite(files, rows.repartitionByRange(*keys))
+                # A key has two rows at most, so the shuffle that orders the keys also serves to choose between them.
+                rows = latest_per_key(together.repartitionByRange(*keys), keys, self._order).withColumns(negated)
+            else:
+                rows = rows.repartitionByRange(*keys)
+            self.table.rewrite(files, rows)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_UPSERT)
@@ -104,4 +107,4 @@ class KeyedTable:
     def superseded_since(self, version: int) -> DataFrame:
         """The rows of the given version that have changed since."""
         gone, keys = self.table.rewritten_since(version)[0].drop(_UPSERT), self.table.keys
-        return join_lookup(gone, self.upserted_since(version).select(*keys), keys, "left_semi", null_safe=True)
+        return filter_scan(gone, self.upserted_since(version).select(*keys), keys, "left_semi", null_safe=True)

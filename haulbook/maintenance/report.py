@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig, Scope
 from haulbook.functions.measures import unit_sum
-from haulbook.layout import ITEM_MEASURES, LINE_KEY, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
+from haulbook.functions.text import is_listed
+from haulbook.layout import ITEM_MEASURES, LINE_KEY, QUARTER, REPORT_COLUMNS, REPORT_KEY, REPORT_MEASURES
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.keyed import KeyedTable
 from haulbook.maintenance.quarters import QuarterTable, quarters_of
@@ -114,7 +115,8 @@ class StoredReport:
         if reflected is None:
             self._write(self._summarize(_added(items.read())), target)
         elif reflected != target.source_version:
-            self._apply(items.superseded_since(reflected), items.upserted_since(reflected), target)
+            upserted = items.upserted_since(reflected)
+            self._apply(items.superseded_since(reflected), upserted, target, upserted)
 
     def roll(self, source: DataFrame | ChargeStore, last_quarter: FiscalQuarter) -> None:
         """End the window at another quarter, going by the charges' fiscal labels and not their stored offsets.
@@ -160,8 +162,11 @@ class StoredReport:
         with Scratch(self._spark, "report-changes") as scratch:
             difference = scratch.store(difference)
             quarters = quarters_of(difference)
-            rows = stack([self._table.read_quarters(quarters), difference])
-            restated = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
+            # In a quarter without stored rows the difference is the result, and need not be shuffled again.
+            is_new = is_listed(F.col(QUARTER), set(quarters) - {None, *self._table.folders()})
+            rows = stack([self._table.read_quarters(quarters), difference.where(~is_new)])
+            summed = sum_measures(rows, REPORT_KEY, unit_sum("retail_pickup_units"), unit_sum("line_count"))
+            restated = stack([summed, difference.where(is_new)])
             self._write(restated.where("line_count > 0"), target, quarters)
 
     def _summarize(self, counted_items: DataFrame, charges: DataFrame | None = None) -> DataFrame:

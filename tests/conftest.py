@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from haulbook import build_session
+from haulbook.maintenance.keyed import RangedTable
 from tests.builders import write_tables
 from tests.rough_tables import rough_tables
 
@@ -69,6 +70,19 @@ def as_if_many_keys(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.haulbook.join.broadcastRows": 0})
 
 
+@pytest.fixture
+def rewritten(monkeypatch) -> list:
+    """The rows that are written to any table changed by key during the test, one DataFrame for each write."""
+    frames, rewrite = [], RangedTable.rewrite
+
+    def record(table, files, rows, notes=None):
+        frames.append(rows)
+        rewrite(table, files, rows, notes)
+
+    monkeypatch.setattr(RangedTable, "rewrite", record)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

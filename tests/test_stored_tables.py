@@ -11,7 +11,7 @@ from haulbook.maintenance.keyed import KeyedTable
 from haulbook.maintenance.quarters import QuarterTable
 from haulbook.sources.filesystem import Folder
 from tests.builders import frame
-from tests.comparisons import in_order, rows_of, scan_total
+from tests.comparisons import in_order, plan_nodes, rows_of, scan_total, shuffled_columns
 
 COLUMNS = "fiscal_qtr_year string, value int"
 KEYED_COLUMNS = "key string, value int"
@@ -102,3 +102,14 @@ def test_small_files_do_not_pile_up(spark, tmp_path, monkeypatch):
     for key in "abc":
         keyed.upsert(frame(spark, KEYED_COLUMNS, [(key, 1)]))
     assert len(keyed.read().inputFiles()) == 1 and rows_of(keyed.read()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_an_upsert_shuffles_rows_once_and_superseded_ones_not_again(spark, tmp_path, as_if_many_keys, rewritten):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], "value")
+    for batch in ([("a", 2), ("b", 1), (None, 1)], [("a", 1), ("c", 1), (None, 5)]):
+        keyed.upsert(frame(spark, KEYED_COLUMNS, batch))
+    assert [len(plan_nodes(rows, "Exchange")) for rows in rewritten] == [1, 1]
+    assert rows_of(keyed.read()) == [("a", 2), ("b", 1), ("c", 1), (None, 5)]
+    superseded = keyed.superseded_since(1)
+    assert "value" not in shuffled_columns(superseded)
+    assert rows_of(superseded) == [(None, 1)]
