@@ -16,7 +16,6 @@ limits are session settings too:
 """
 
 import math
-import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from haulbook.sources.sizes import estimated_bytes, file_count, first_file, input_bytes
+from haulbook.sources.sizes import estimated_bytes, file_count, first_file, input_bytes, session_limit
 
 BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "32m")
 BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
@@ -84,7 +83,7 @@ def filter_scan(scan: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *
     if (small := _as_small_side(scan, keys)) is not None:
         return equi_join(scan, small, on, how, null_safe)
     block_rows, block_bytes = 64 * WORDS_PER_BLOCK, 8 * WORDS_PER_BLOCK + len(first_file(scan))
-    if (scan.count() // block_rows + file_count(scan)) * block_bytes > _limit(scan, BROADCAST_BYTES):
+    if (scan.count() // block_rows + file_count(scan)) * block_bytes > session_limit(scan, BROADCAST_BYTES):
         return balanced_join(scan, [keys], on, how, null_safe=null_safe)
 
     placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
@@ -137,7 +136,7 @@ def balanced_join(
     joined = _salted(left, 0, hot, on, row_key)
     if searched:
         # Going by the size of its input alone, adaptive execution would merge the tasks again.
-        joined = joined.repartition(_limit(left, SHUFFLE_PARTITIONS), *on, "_salt")
+        joined = joined.repartition(session_limit(left, SHUFFLE_PARTITIONS), *on, "_salt")
     for side, right in enumerate(rights, start=1):
         has_surplus = how == "left" and bool(searched) and hot.is_dealt[side]
         if has_surplus:
@@ -162,40 +161,31 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
 
 def _as_small_side(facts: DataFrame, lookup: DataFrame) -> DataFrame | None:
     """The lookup as a plain join should take it; ``None`` if it is too large for one."""
-    is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, _limit(facts, BROADCAST_BYTES))
+    is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, session_limit(facts, BROADCAST_BYTES))
     if not is_tiny and _has_small_input(facts, lookup):
         return lookup
     return F.broadcast(lookup) if is_tiny or _fits_broadcast(lookup) else None
 
 
 def _has_small_input(*frames: DataFrame) -> bool:
-    limit = _limit(frames[0], SMALL_INPUT_BYTES)
+    limit = session_limit(frames[0], SMALL_INPUT_BYTES)
     return all(input_bytes(df) <= limit for df in frames)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
     rows, size = df.selectExpr("count(*)", "coalesce(sum(octet_length(CAST(struct(*) AS STRING))), 0)").first()
-    return rows <= _limit(df, BROADCAST_ROWS) and size <= _limit(df, BROADCAST_BYTES)
-
-
-def _limit(df: DataFrame, setting: tuple[str, str]) -> int:
-    """A setting's value, or else its default, as a number. Sizes may be written like ``64m`` or ``10MB``."""
-    text = df.sparkSession.conf.get(*setting)
-    match = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", text.strip().lower())
-    if not match:
-        raise ValueError(f"{setting[0]} must be a number or a size, not {text!r}")
-    return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
+    return rows <= session_limit(df, BROADCAST_ROWS) and size <= session_limit(df, BROADCAST_BYTES)
 
 
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> _HotKeys | None:
     """The list becomes a literal of the plan, so that every side sees the same one, even after a task retry."""
-    hot_rows, numbers = _limit(sides[0], HOT_KEY_ROWS), range(len(sides))
+    hot_rows, numbers = session_limit(sides[0], HOT_KEY_ROWS), range(len(sides))
     keys = reduce(DataFrame.unionByName, (sides[side].select(*on, F.lit(side).alias("_side")) for side in numbers))
     # A product of small counts can be large, so only the counts of a single side may be estimated.
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows) if len(sides) == 1 else 1.0
     counts = F.array(*(F.greatest(F.count_if(F.col("_side") == side) / fraction, F.lit(1)) for side in numbers))
     rows = math.prod(F.col("_counts")[side] for side in numbers)
-    salts = F.least(4 * rows / hot_rows, F.lit(8 * _limit(sides[0], SHUFFLE_PARTITIONS)))
+    salts = F.least(4 * rows / hot_rows, F.lit(8 * session_limit(sides[0], SHUFFLE_PARTITIONS)))
     ways = F.transform("_counts", lambda count: F.round(F.pow(salts, F.try_divide(F.log(count), F.log(rows)))))
     hot = (
         keys.sample(fraction, seed=0)

@@ -16,6 +16,7 @@ from haulbook.sources.conform import require_columns
 from haulbook.sources.file_columns import require_in_every_file
 from haulbook.sources.filesystem import Folder
 from haulbook.sources.schemas import CHARGES, LOOKUP_TABLES, REPORT_CHARGES, Table
+from haulbook.sources.splits import limit_rows_per_task
 
 CATALOG_PREFIX = "table:"
 
@@ -57,6 +58,8 @@ def read_location(spark: SparkSession, location: str, table: Table) -> DataFrame
     if not location.startswith(CATALOG_PREFIX) and not Folder(spark, location).is_file():
         require_in_every_file(found, location, table)
     require_columns(found, table.columns, table.name)
+    if not location.startswith(CATALOG_PREFIX):
+        limit_rows_per_task(found)
     return found.to(table.schema)
 
 

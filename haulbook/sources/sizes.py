@@ -1,4 +1,6 @@
-"""What Spark knows about a DataFrame's size before running it."""
+"""What Spark knows about a DataFrame's size before running it, and the limits to hold it against."""
+
+import re
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +28,12 @@ def file_count(df: DataFrame) -> int:
 def first_file(df: DataFrame) -> str:
     """The name of one of those files; empty if there is none."""
     return next(iter(df._jdf.inputFiles()), "")
+
+
+def session_limit(df: DataFrame, setting: tuple[str, str]) -> int:
+    """A setting's value, or else its default, as a number. Sizes may be written like ``64m`` or ``10MB``."""
+    text = df.sparkSession.conf.get(*setting)
+    match = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", text.strip().lower())
+    if not match:
+        raise ValueError(f"{setting[0]} must be a number or a size, not {text!r}")
+    return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
