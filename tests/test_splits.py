@@ -27,3 +27,8 @@ def assert_read_in_small_tasks(spark, settings, data: str, folder, table: str, j
 def test_the_conformed_legacy_report_reads_its_records_in_small_tasks(spark, settings, rough_data, tmp_path):
     job, sql = migration.conform_legacy_report, migration_sql.CONFORM_LEGACY_REPORT_SQL
     assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql)
+
+
+def test_the_legacy_report_view_reads_its_records_in_small_tasks(spark, settings, rough_data, tmp_path):
+    job, sql = migration.legacy_report, migration_sql.LEGACY_REPORT_SQL
+    assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql)
