@@ -56,7 +56,7 @@ class ChargeStore:
         pending = self._changes.upserted_since(notes["changes_version"])
         if not pending.isEmpty():
             files = self._copy.files_holding(pending)
-            merged = apply_changes(self._copy.read(files), pending)
+            merged = apply_changes(self._copy.read(files), pending, is_scan=True)
             self._copy.rewrite(files, merged, notes | {"changes_version": self._changes.version()})
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from haulbook import FiscalQuarter, Locations, ReportConfig
+from haulbook.layout import CHARGE_KEY
 from haulbook.maintenance.charges import ChargeStore
 from haulbook.maintenance.quarters import QuarterTable
 from haulbook.maintenance.report import crossing_lines, read_report
@@ -89,6 +90,11 @@ def test_a_merge_rewrites_only_touched_files_and_leaves_a_plain_scan(spark, tabl
     assert "Join" not in plan_of(after) and "Exchange" not in plan_of(after)
 
 
+def test_a_large_feed_is_merged_without_shuffling_the_charges(spark, rough_data, as_if_many_keys, rewritten):
+    assert_matches_sql(upkeep.merge_charge_feed(spark, rough_data), rough_data, MERGE_CHARGE_FEED_SQL)
+    assert shuffled_columns(rewritten[-1]) & set(CHARGES.columns) == set(CHARGE_KEY)
+
+
 def test_an_older_change_never_revives_a_deleted_charge(spark, tables, tmp_path):
     def merge(*changes):
         data = tables(charges=[charge(leg_type=None)] * 2 + [charge()] * 2, charge_feed=changes)
