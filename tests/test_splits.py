@@ -1,7 +1,7 @@
 """A job's scan tasks, and so its map-side aggregates, take a bounded number of rows however large the table is."""
 
 from haulbook import Locations
-from haulbook.plans import migration, migration_sql
+from haulbook.plans import items, items_sql, migration, migration_sql
 from tests.comparisons import assert_matches_sql
 
 FILES = 16
@@ -32,3 +32,8 @@ def test_the_conformed_legacy_report_reads_its_records_in_small_tasks(spark, set
 def test_the_legacy_report_view_reads_its_records_in_small_tasks(spark, settings, rough_data, tmp_path):
     job, sql = migration.legacy_report, migration_sql.LEGACY_REPORT_SQL
     assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql)
+
+
+def test_the_pivot_reads_its_charges_in_small_tasks(spark, settings, rough_data, tmp_path):
+    job, sql = items.delivery_items, items_sql.DELIVERY_ITEMS_SQL
+    assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "charges", job, sql)
