@@ -83,7 +83,8 @@ def filter_scan(scan: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *
     if (small := _as_small_side(scan, keys)) is not None:
         return equi_join(scan, small, on, how, null_safe)
     block_rows, block_bytes = 64 * WORDS_PER_BLOCK, 8 * WORDS_PER_BLOCK + len(first_file(scan))
-    if (scan.count() // block_rows + file_count(scan)) * block_bytes > session_limit(scan, BROADCAST_BYTES):
+    files = file_count(scan)
+    if not files or (scan.count() // block_rows + files) * block_bytes > session_limit(scan, BROADCAST_BYTES):
         return balanced_join(scan, [keys], on, how, null_safe=null_safe)
 
     placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
