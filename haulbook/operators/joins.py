@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from haulbook.sources.sizes import estimated_bytes, file_count, first_file, input_bytes, session_limit
+from haulbook.sources.splits import SHUFFLE_PARTITIONS
 
 BROADCAST_BYTES = ("spark.haulbook.join.broadcastBytes", "32m")
 BROADCAST_ROWS = ("spark.haulbook.join.broadcastRows", "1000000")
 HOT_KEY_ROWS = ("spark.haulbook.join.hotKeyRows", "20000")
 SMALL_INPUT_BYTES = ("spark.sql.autoBroadcastJoinThreshold", "10m")
-SHUFFLE_PARTITIONS = ("spark.sql.shuffle.partitions", "200")
 
 # A lookup no larger than this on disk is broadcast without counting its rows.
 UNCOUNTED_BYTES = 1 << 20

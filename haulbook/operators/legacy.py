@@ -34,6 +34,7 @@ from haulbook.operators.joins import balanced_join, join_lookup
 from haulbook.operators.pivot import normalize_codes
 from haulbook.operators.report import sum_measures
 from haulbook.operators.scope import in_scope
+from haulbook.sources.splits import limit_shuffled_rows_per_task
 
 # The measures that each record type holds.
 MEASURES_BY_RECORD = {
@@ -77,6 +78,7 @@ def attach_item_totals(attributes: DataFrame, records: DataFrame) -> DataFrame:
     The combinations are never formed: a measure's total is its sum times the number of records of the two
     other types. Totals therefore cost one row per item, however often its records repeat.
     """
+    limit_shuffled_rows_per_task(records)
     kinds = list(MEASURES_BY_RECORD)
     totals = []
     for kind, measures in MEASURES_BY_RECORD.items():

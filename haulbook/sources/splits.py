@@ -1,11 +1,14 @@
-"""Cutting a scan into tasks by its rows rather than by its bytes.
+"""Cutting a scan into tasks by its rows rather than by its bytes, and keeping the tasks after a shuffle as small.
 
 Spark gives a task up to 128 MB of Parquet. Freight rows take 10 to 30 bytes there, but several hundred in the sort
-or hash table of a map-side aggregate, so such a task would need gigabytes. The limit is a session setting:
+or hash table of a map-side aggregate, so such a task would need gigabytes. The limits are session settings:
 
 ``spark.haulbook.scan.rowsPerTask``
     About the most rows of an input table that one task reads. A task still reads whole row groups, and no less than
     ``spark.sql.files.openCostInBytes``.
+``spark.haulbook.shuffle.bytesPerTask``
+    The size up to which the partitions of a shuffle are merged into one task. These bytes are compressed, and a task
+    that sorts, joins and sums them needs over ten times as many.
 """
 
 import math
@@ -16,8 +19,14 @@ from pyspark.sql import DataFrame
 from haulbook.sources.sizes import input_bytes, session_limit
 
 ROWS_PER_TASK = ("spark.haulbook.scan.rowsPerTask", "500000")
+SHUFFLE_BYTES_PER_TASK = ("spark.haulbook.shuffle.bytesPerTask", "16m")
 SMALLEST_SPLIT_BYTES = ("spark.sql.files.openCostInBytes", "4m")
+LARGEST_SPLIT_BYTES = ("spark.sql.files.maxPartitionBytes", "128m")
+UNKNOWN_SIZE_BYTES = ("spark.sql.defaultSizeInBytes", str(2**63 - 1))
+MERGED_PARTITION_BYTES = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+SHUFFLE_PARTITIONS = ("spark.sql.shuffle.partitions", "200")
 SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # A job opens its tables side by side.
 _SETTING_LOCK = Lock()
@@ -28,11 +37,35 @@ def limit_rows_per_task(scan: DataFrame) -> None:
 
     Spark has no such option for a single read, and splits files only when a query runs, so the setting stays raised.
     """
-    spark = scan.sparkSession
-    scan_tasks = (SCAN_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
-    if input_bytes(scan) <= session_limit(scan, scan_tasks) * session_limit(scan, SMALLEST_SPLIT_BYTES):
+    if input_bytes(scan) <= _scan_tasks(scan) * session_limit(scan, SMALLEST_SPLIT_BYTES):
         return
     needed = math.ceil(scan.count() / session_limit(scan, ROWS_PER_TASK))
     with _SETTING_LOCK:
-        if needed > session_limit(scan, scan_tasks):
-            spark.conf.set(SCAN_TASKS_SETTING, needed)
+        if needed > _scan_tasks(scan):
+            scan.sparkSession.conf.set(SCAN_TASKS_SETTING, needed)
+
+
+def limit_shuffled_rows_per_task(rows: DataFrame) -> None:
+    """Give the session's shuffles a partition for each task that scans these rows, and merge only small partitions.
+
+    With a fixed number of partitions, each would hold a fixed share of the table. An aggregate that combines on the
+    map side takes that number from the session alone, so the settings stay changed. They need adaptive execution.
+    Streams, small tables and tables of unknown size change nothing.
+    """
+    if rows.isStreaming:
+        return
+    size, conf = input_bytes(rows), rows.sparkSession.conf
+    task_bytes = session_limit(rows, SHUFFLE_BYTES_PER_TASK)
+    if not task_bytes < size < session_limit(rows, UNKNOWN_SIZE_BYTES):
+        return
+    needed = max(_scan_tasks(rows), math.ceil(size / session_limit(rows, LARGEST_SPLIT_BYTES)))
+    with _SETTING_LOCK:
+        usual = session_limit(rows, SHUFFLE_PARTITIONS)
+        if max(needed, usual) > session_limit(rows, (SHUFFLE_TASKS_SETTING, str(usual))):
+            conf.set(SHUFFLE_TASKS_SETTING, max(needed, usual))
+        if task_bytes < session_limit(rows, MERGED_PARTITION_BYTES):
+            conf.set(MERGED_PARTITION_BYTES[0], task_bytes)
+
+
+def _scan_tasks(df: DataFrame) -> int:
+    return session_limit(df, (SCAN_TASKS_SETTING, str(df.sparkSession.sparkContext.defaultParallelism)))

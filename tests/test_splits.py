@@ -1,10 +1,25 @@
-"""A job's scan tasks, and so its map-side aggregates, take a bounded number of rows however large the table is."""
+"""A job's tasks, before and after a shuffle, take a bounded number of rows however large the table is."""
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from haulbook import Locations
 from haulbook.plans import items, items_sql, migration, migration_sql
-from tests.comparisons import assert_matches_sql
+from haulbook.sources import splits
+from tests.comparisons import assert_matches_sql, assert_same_rows, in_order, sql_rows
 
 FILES = 16
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@pytest.fixture(autouse=True)
+def usual_shuffles(spark, settings):
+    """Start from Spark's own sizes, and undo what a job makes of them."""
+    settings({FIRST_PARTITIONS: spark.conf.get("spark.sql.shuffle.partitions"), MERGED_BYTES: "64m"})
+    spark.conf.unset(FIRST_PARTITIONS)
 
 
 def assert_read_in_small_tasks(spark, settings, data: str, folder, table: str, job, sql: str) -> None:
@@ -24,6 +39,19 @@ def assert_read_in_small_tasks(spark, settings, data: str, folder, table: str, j
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= FILES
 
 
+def assert_summed_in_small_tasks(spark, settings, data: str, folder, table: str, job, sql: str, partitions: int):
+    """Spark would give all shuffled rows to one task, for want of partitions or by merging them."""
+    rows, location = spark.read.parquet(f"{data}/{table}.parquet"), str(folder / table)
+    rows.repartition(FILES).write.parquet(location)
+    settings({"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": "4k"})
+    settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+    settings({"spark.sql.adaptive.coalescePartitions.parallelismFirst": False})
+    settings({"spark.haulbook.scan.rowsPerTask": rows.count() // FILES, "spark.haulbook.shuffle.bytesPerTask": "1k"})
+    found = job(spark, Locations(data, {table: location})).select("*", F.spark_partition_id()).collect()
+    assert_same_rows(in_order(row[:-1] for row in found), sql_rows(data, sql))
+    assert max(Counter(row[-1] for row in found).values()) <= 3 * len(found) / FILES
+
+
 def test_the_conformed_legacy_report_reads_its_records_in_small_tasks(spark, settings, rough_data, tmp_path):
     job, sql = migration.conform_legacy_report, migration_sql.CONFORM_LEGACY_REPORT_SQL
     assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql)
@@ -37,3 +65,23 @@ def test_the_legacy_report_view_reads_its_records_in_small_tasks(spark, settings
 def test_the_pivot_reads_its_charges_in_small_tasks(spark, settings, rough_data, tmp_path):
     job, sql = items.delivery_items, items_sql.DELIVERY_ITEMS_SQL
     assert_read_in_small_tasks(spark, settings, rough_data, tmp_path, "charges", job, sql)
+
+
+@pytest.mark.parametrize("partitions", [1, 2 * FILES])
+def test_the_legacy_report_joins_and_sums_in_small_tasks(spark, settings, rough_data, tmp_path, partitions):
+    job, sql = migration.legacy_report, migration_sql.LEGACY_REPORT_SQL
+    assert_summed_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql, partitions)
+
+
+def test_streams_and_tables_of_small_or_unknown_size_leave_the_shuffles_alone(spark, settings, rough_data):
+    settings({"spark.sql.shuffle.partitions": 1})
+    small = spark.read.parquet(f"{rough_data}/charges.parquet")
+    for rows in (small, spark.createDataFrame(small.rdd, small.schema), spark.readStream.format("rate").load()):
+        splits.limit_shuffled_rows_per_task(rows)
+    assert (spark.conf.get(FIRST_PARTITIONS, None), spark.conf.get(MERGED_BYTES)) == (None, "64m")
+
+
+def test_shuffles_that_are_already_finer_stay_so(spark, settings, rough_data):
+    settings({FIRST_PARTITIONS: 5000, MERGED_BYTES: 100, "spark.haulbook.shuffle.bytesPerTask": "1k"})
+    splits.limit_shuffled_rows_per_task(spark.read.parquet(f"{rough_data}/charges.parquet"))
+    assert (spark.conf.get(FIRST_PARTITIONS), spark.conf.get(MERGED_BYTES)) == ("5000", "100")
