@@ -17,10 +17,12 @@ from haulbook.functions.routing import classify_deployment, classify_ship_point
 from haulbook.functions.text import normalize_city, sql_list
 from haulbook.layout import AMOUNT_TYPE, ITEM_ATTRIBUTES, ITEM_COLUMNS, ITEM_KEY, LEG_MEASURE_COLUMNS
 from haulbook.operators.scope import scope_charges
+from haulbook.sources.splits import limit_shuffled_rows_per_task
 
 
 def per_item(charges: DataFrame, *parts: Iterable[Column]) -> DataFrame:
     """One row per delivery, item number and product, with the aggregates of the given parts."""
+    limit_shuffled_rows_per_task(charges)
     return charges.groupBy(*ITEM_KEY).agg(*(aggregate for part in parts for aggregate in part))
 
 

@@ -9,6 +9,11 @@ def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _leaves(df: DataFrame) -> list:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's upper estimate of the result: file sizes, multiplied across joins and not reduced by filters."""
     return _plan_bytes(df._jdf.queryExecution().optimizedPlan())
@@ -16,8 +21,12 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def input_bytes(df: DataFrame) -> int:
     """The total size of the tables that the DataFrame reads; enormous if any size is unknown."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(map(_plan_bytes, _leaves(df)))
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """As ``input_bytes``, for stored tables alone. Checkpointed rows carry only an estimate, which may be vast."""
+    return sum(_plan_bytes(leaf) for leaf in _leaves(df) if leaf.nodeName() in ("LogicalRelation", "HiveTableRelation"))
 
 
 def file_count(df: DataFrame) -> int:

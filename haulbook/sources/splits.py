@@ -16,7 +16,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from haulbook.sources.sizes import input_bytes, session_limit
+from haulbook.sources.sizes import input_bytes, session_limit, stored_bytes
 
 ROWS_PER_TASK = ("spark.haulbook.scan.rowsPerTask", "500000")
 SHUFFLE_BYTES_PER_TASK = ("spark.haulbook.shuffle.bytesPerTask", "16m")
@@ -54,7 +54,7 @@ def limit_shuffled_rows_per_task(rows: DataFrame) -> None:
     """
     if rows.isStreaming:
         return
-    size, conf = input_bytes(rows), rows.sparkSession.conf
+    size, conf = stored_bytes(rows), rows.sparkSession.conf
     task_bytes = session_limit(rows, SHUFFLE_BYTES_PER_TASK)
     if not task_bytes < size < session_limit(rows, UNKNOWN_SIZE_BYTES):
         return

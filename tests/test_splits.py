@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook import Locations
+from haulbook.operators import pivot
 from haulbook.plans import items, items_sql, migration, migration_sql
 from haulbook.sources import splits
+from haulbook.sources.sizes import input_bytes
 from tests.comparisons import assert_matches_sql, assert_same_rows, in_order, sql_rows
 
 FILES = 16
@@ -73,6 +75,33 @@ def test_the_legacy_report_joins_and_sums_in_small_tasks(spark, settings, rough_
     assert_summed_in_small_tasks(spark, settings, rough_data, tmp_path, "legacy_records", job, sql, partitions)
 
 
+@pytest.mark.parametrize("partitions", [1, 2 * FILES])
+def test_the_pivot_merges_its_items_in_small_tasks(spark, settings, rough_data, tmp_path, partitions):
+    job, sql = items.delivery_items, items_sql.DELIVERY_ITEMS_SQL
+    assert_summed_in_small_tasks(spark, settings, rough_data, tmp_path, "charges", job, sql, partitions)
+
+
+def test_the_pivot_of_a_catalog_table_gets_more_partitions_as_it_grows(spark, settings, rough_data):
+    spark.read.parquet(f"{rough_data}/charges.parquet").write.saveAsTable("growing_charges")
+    settings({"spark.sql.files.minPartitionNum": 1, "spark.sql.files.maxPartitionBytes": "4k"})
+    settings({"spark.sql.shuffle.partitions": 1, "spark.haulbook.shuffle.bytesPerTask": "1k"})
+    charges = spark.table("growing_charges")
+    pivot.delivery_items(charges)
+    single = int(spark.conf.get(FIRST_PARTITIONS))
+    pivot.delivery_items(charges.union(charges))
+    assert single > 1 and int(spark.conf.get(FIRST_PARTITIONS)) in (2 * single - 1, 2 * single)
+
+
+def test_the_estimate_of_a_checkpointed_join_does_not_size_the_pivot(spark, settings, rough_data):
+    settings({"spark.sql.shuffle.partitions": 1})
+    charges = spark.read.parquet(f"{rough_data}/charges.parquet")
+    joined = charges.join(charges.select("delivery_id"), "delivery_id").localCheckpoint(eager=False)
+    assert input_bytes(joined) > 100 * input_bytes(charges)
+    settings({"spark.haulbook.shuffle.bytesPerTask": input_bytes(charges)})
+    pivot.delivery_items(joined)
+    assert (spark.conf.get(FIRST_PARTITIONS, None), spark.conf.get(MERGED_BYTES)) == (None, "64m")
+
+
 def test_streams_and_tables_of_small_or_unknown_size_leave_the_shuffles_alone(spark, settings, rough_data):
     settings({"spark.sql.shuffle.partitions": 1})
     small = spark.read.parquet(f"{rough_data}/charges.parquet")
