stream_freight_report: measure each batch while it is written

Symptom: Every batch read its own intermediate tables back only to learn their key range, size and quarters.
Evidence: On ten times sf0.1, seven such scans read 1,573,693 of 12,423,808 rows and fed nothing but the choice of files and joins.
Fix: The writes now gather these values as the rows pass, the joins are told the known size, and tables with one row per key are not searched for hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2854 -> 2823 s, shuffle 7.03 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.94 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 11986 -> 8994 s, shuffle 46.16 -> 43.74 GB, spill 0.00 -> 0.00 GB, read 17.90 -> 16.35 GB, longest task 343 -> 12 s, peak JVM execution memory of a task 376 -> 376 MB; with hot keys, at 1 GB of input CPU 3690 -> 3463 s, shuffle 10.64 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -55,7 +55,7 @@ class ChargeStore:
         self._changes.upsert(deciding_changes(feed, calendar, config, self.read().columns))
         pending = self._changes.upserted_since(notes["changes_version"])
         if not pending.isEmpty():
-            files = self._copy.files_holding(pending)
+            files = self._copy.files_holding(pending, self._copy.summarize_keys(pending))
             merged = apply_changes(self._copy.read(files), pending, is_scan=True)
             self._copy.rewrite(files, merged, notes | {"changes_version": self._changes.version()})
 
@@ -69,8 +69,8 @@ class ChargeStore:
 
     def changed_lines(self, since: int) -> tuple[DataFrame, DataFrame]:
         """All charges of the delivery lines that have changed since a version, as they were and as they are."""
-        earlier = self._copy.version(since + 1)
-        lines = self.changes_since(since).select(*LINE_KEY).distinct()
-        candidates = (self._copy.files_in_range(lines, version) for version in (earlier, self._copy.version()))
+        earlier, changes = self._copy.version(since + 1), self.changes_since(since)
+        lines, summary = changes.select(*LINE_KEY).distinct(), self._copy.summarize_keys(changes)
+        candidates = (self._copy.files_in_range(summary, version) for version in (earlier, self._copy.version()))
         before, after = (filter_scan(self._copy.read(files), lines, LINE_KEY, "left_semi") for files in candidates)
         return before, after

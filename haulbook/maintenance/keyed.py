@@ -5,12 +5,13 @@ as they ship, so a batch of recent changes never opens the files of earlier hist
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators.groups import latest_per_key
-from haulbook.operators.joins import filter_scan, join_lookup
+from haulbook.operators.joins import Size, filter_scan, join_lookup, size_aggregates
 from haulbook.sources.stored import StoredTable, Version
 from haulbook.sources.workspace import Scratch
 
@@ -25,6 +26,19 @@ def _file() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
 
 
+class KeySummary(NamedTuple):
+    """The range of the leading key among some rows, null if there are none, and the size of all their keys."""
+
+    least: str | None
+    greatest: str | None
+    rows: int
+    value_bytes: int
+
+    @property
+    def size(self) -> Size:
+        return Size(self.rows, self.value_bytes)
+
+
 class RangedTable(StoredTable):
     """Each part is a file, listed with its least and greatest leading key and its size."""
 
@@ -32,19 +46,34 @@ class RangedTable(StoredTable):
         super().__init__(spark, location)
         self.keys = tuple(keys)
 
-    def files_in_range(self, rows: DataFrame, version: Version) -> list[str]:
-        """The files of a version whose range of the leading key meets that of the rows."""
-        low, high = rows.agg(*self._key_range()).first()
+    def key_aggregates(self) -> tuple[Column, ...]:
+        """The fields of a ``KeySummary``."""
+        return *self._key_range(), *size_aggregates(self.keys)
+
+    def summarize_keys(self, rows: DataFrame) -> KeySummary:
+        """All that the choice of files and joins needs to know of these rows, from one scan of their keys."""
+        return KeySummary(*rows.agg(*self.key_aggregates()).first())
+
+    def files_in_range(self, summary: KeySummary, version: Version) -> list[str]:
+        """The files of a version whose range of the leading key meets the summary's."""
+        low, high = summary.least, summary.greatest
         ranges = {} if low is None else version.parts
         return [file for file, (least, greatest, _) in ranges.items() if least <= high and low <= greatest]
 
-    def files_holding(self, changed: DataFrame) -> list[str]:
-        """The files with a key of these rows. Only the keys are scanned, and only in files of a fitting range."""
-        candidates = self.files_in_range(changed, self.version())
+    def files_holding(self, changed: DataFrame, summary: KeySummary, is_unique: bool = False) -> list[str]:
+        """The files with a key of these rows. Only the keys are scanned, and only in files of a fitting range.
+
+        Args:
+            summary: That of the changed rows.
+            is_unique: This table has one row per key, so it need not be searched for hot keys.
+        """
+        candidates = self.files_in_range(summary, self.version())
         if not candidates:
             return []
-        located = self.read(candidates).select(*self.keys, _file())
-        touched = join_lookup(located, changed.select(*self.keys), self.keys, "left_semi", null_safe=True)
+        located, wanted = self.read(candidates).select(*self.keys, _file()), changed.select(*self.keys)
+        touched = join_lookup(
+            located, wanted, self.keys, "left_semi", null_safe=True, size=summary.size, unique_left=is_unique
+        )
         return [row[0] for row in touched.select("_file").distinct().collect()]
 
     def small_files(self) -> list[str]:
@@ -83,10 +112,12 @@ class KeyedTable:
         """Take in rows, of which there must be at most one per key, and lay them out in key order."""
         keys, files = self.table.keys, set()
         with Scratch(self.table.spark, "upsert") as scratch:
-            rows = scratch.store(rows.withColumn(_UPSERT, F.lit(self.version() + 1)))
+            numbered = rows.withColumn(_UPSERT, F.lit(self.version() + 1))
+            rows, observed = scratch.store_observed(numbered, *self.table.key_aggregates())
+            summary = KeySummary(*observed)
             if self.version():
-                small = self.table.small_files()
-                files = {*self.table.files_holding(rows), *(small if len(small) > MAX_SMALL_FILES else ())}
+                small, touched = self.table.small_files(), self.table.files_holding(rows, summary, is_unique=True)
+                files = {*touched, *(small if len(small) > MAX_SMALL_FILES else ())}
             if files:
                 # Negated, the number lets a stored row win over its repetition, which then counts as no change.
                 negated = {_UPSERT: -F.col(_UPSERT)}
@@ -95,7 +126,7 @@ class KeyedTable:
                 rows = latest_per_key(together.repartitionByRange(*keys), keys, self._order).withColumns(negated)
             else:
                 rows = rows.repartitionByRange(*keys)
-            self.table.rewrite(files, rows)
+            self.table.rewrite(files, rows, {"upserted_keys": summary.size})
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_UPSERT)
@@ -107,4 +138,10 @@ class KeyedTable:
     def superseded_since(self, version: int) -> DataFrame:
         """The rows of the given version that have changed since."""
         gone, keys = self.table.rewritten_since(version)[0].drop(_UPSERT), self.table.keys
-        return filter_scan(gone, self.upserted_since(version).select(*keys), keys, "left_semi", null_safe=True)
+        upserted, size = self.upserted_since(version).select(*keys), self._keys_size_since(version)
+        return filter_scan(gone, upserted, keys, "left_semi", null_safe=True, size=size, unique_left=True)
+
+    def _keys_size_since(self, version: int) -> Size | None:
+        """That of the keys upserted since a version, if a single upsert has come since and has noted it."""
+        noted = self.table.version().notes.get("upserted_keys")
+        return Size(*noted) if noted and self.version() == version + 1 else None

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from haulbook.layout import QUARTER
 from haulbook.sources.stored import StoredTable
 from haulbook.sources.views import create_catalog_view, sql_relation
+from haulbook.sources.workspace import Scratch
 
 # Spark writes empty text to the same partition folder as null, so all but plain labels are spelled in hex.
 _PLAIN_LABEL = "[A-Za-z0-9-]+"
@@ -17,9 +18,15 @@ _HEX_MARK = "~"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def quarters_of(rows: DataFrame) -> list[str | None]:
-    """The distinct quarter labels among the rows: one short text per folder of a table."""
-    return [row[0] for row in rows.select(QUARTER).distinct().collect()]
+def quarters_of(rows: DataFrame, scratch: Scratch) -> tuple[list[str | None], DataFrame]:
+    """The distinct quarter labels among the rows, one short text per folder of a table, and a copy of the rows.
+
+    Both come from one pass, so rows that are costly to compute are neither computed twice nor read back for this.
+    """
+    label = F.col(QUARTER)
+    stored, (labels, has_unlabelled) = scratch.store_observed(rows, F.collect_set(label), F.bool_or(label.isNull()))
+    quarters = [*labels, None] if has_unlabelled else [*labels]
+    return quarters, stored
 
 
 class QuarterTable(StoredTable):

@@ -160,8 +160,7 @@ class StoredReport:
         has_effect = " OR ".join(f"{name} <> 0" for name in (*REPORT_MEASURES, "line_count"))
         difference = self._summarize(stack([_retracted(before), _added(after)]), charges).where(has_effect)
         with Scratch(self._spark, "report-changes") as scratch:
-            difference = scratch.store(difference)
-            quarters = quarters_of(difference)
+            quarters, difference = quarters_of(difference, scratch)
             # In a quarter without stored rows the difference is the result, and need not be shuffled again.
             is_new = is_listed(F.col(QUARTER), set(quarters) - {None, *self._table.folders()})
             rows = stack([self._table.read_quarters(quarters), difference.where(~is_new)])

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -45,6 +45,18 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
 
+class Size(NamedTuple):
+    """The most rows that a side of a join has, and the most bytes that their values take."""
+
+    rows: int
+    value_bytes: int
+
+
+def size_aggregates(columns: Sequence[str]) -> tuple[Column, Column]:
+    """The ``Size`` of these columns, for a pass that goes over the rows anyway."""
+    return F.count("*"), F.coalesce(F.sum(F.octet_length(F.struct(*columns).cast("string"))), F.lit(0))
+
+
 class _HotKeys(NamedTuple):
     """The hot keys with ``_ways``, into how many parts each side's rows are dealt, and the sides that have parts."""
 
@@ -59,37 +71,53 @@ def join_lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    size: Size | None = None,
+    unique_left: bool = False,
     key_source: DataFrame | None = None,
     row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Join a table that is usually small, without shuffling the facts when it really is.
 
-    Unless its files prove it tiny, the lookup is measured before any large input is shuffled for its sake. For
-    the options, see ``balanced_join``.
+    Unless its ``size`` is given or its files prove it tiny, the lookup is measured before any large input is
+    shuffled for its sake. For the other options, see ``balanced_join``.
     """
-    if (small := _as_small_side(facts, lookup)) is not None:
+    if (small := _as_small_side(facts, lookup, size)) is not None:
         return equi_join(facts, small, on, how, null_safe)
-    return balanced_join(facts, [lookup], on, how, null_safe=null_safe, key_source=key_source, row_key=row_key)
+    return balanced_join(
+        facts, [lookup], on, how, null_safe=null_safe, unique_left=unique_left, key_source=key_source, row_key=row_key
+    )
 
 
-def filter_scan(scan: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False) -> DataFrame:
+def filter_scan(
+    scan: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    size: Size | None = None,
+    unique_left: bool = False,
+) -> DataFrame:
     """A semi or anti join of a wide Parquet scan, whose files must not change while the result is in use.
 
     Keys that are too many to broadcast are joined to the scan's key columns alone. The outcome is broadcast instead,
-    as one bit for each row, so the other columns are shuffled only if even those bits exceed the limit.
+    as one bit for each row, so the other columns are shuffled only if even those bits exceed the limit. For the
+    options, see ``join_lookup``.
     """
     if how not in _FILTERING_JOINS:
         raise ValueError(f"a {how} join is no filter; choose from {', '.join(_FILTERING_JOINS)}")
-    if (small := _as_small_side(scan, keys)) is not None:
+    if (small := _as_small_side(scan, keys, size)) is not None:
         return equi_join(scan, small, on, how, null_safe)
     block_rows, block_bytes = 64 * WORDS_PER_BLOCK, 8 * WORDS_PER_BLOCK + len(first_file(scan))
     files = file_count(scan)
     if not files or (scan.count() // block_rows + files) * block_bytes > session_limit(scan, BROADCAST_BYTES):
-        return balanced_join(scan, [keys], on, how, null_safe=null_safe)
+        return balanced_join(scan, [keys], on, how, null_safe=null_safe, unique_left=unique_left)
 
     placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
     places = placed.select(*on, "_path", "_row")
-    matches = balanced_join(places, [keys], on, "left_semi", null_safe=null_safe, row_key=["_path", "_row"])
+    matches = balanced_join(
+        places, [keys], on, "left_semi", null_safe=null_safe, unique_left=unique_left, row_key=["_path", "_row"]
+    )
     block, word, bit = F.expr(f"_row DIV {block_rows}"), f"int(_row % {block_rows} DIV 64)", "int(_row % 64)"
     words = (f"bit_or(IF({word} = {number}, shiftleft(1L, {bit}), 0L))" for number in range(WORDS_PER_BLOCK))
     marks = matches.groupBy("_path", block.alias("_block")).agg(F.expr(f"array({', '.join(words)}) AS _marks"))
@@ -105,6 +133,7 @@ def balanced_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    unique_left: bool = False,
     unique_rights: bool = False,
     key_source: DataFrame | None = None,
     row_key: Sequence[str] = (),
@@ -116,6 +145,7 @@ def balanced_join(
 
     Args:
         null_safe: Whether a null key matches a null key.
+        unique_left: ``left`` has one row per key, so only repeats on the right can make a key hot.
         unique_rights: The right sides have one row per key, so they need not be searched for hot keys.
         key_source: A table that is cheaper to scan than ``left`` and has the same hot keys.
         row_key: Columns that tell the rows of ``left`` apart, which makes them cheaper to deal out.
@@ -127,7 +157,7 @@ def balanced_join(
     searched = [] if unique_rights or how in _FILTERING_JOINS else rights
     is_small = _has_small_input(left, *rights)
     # Three or more sides can multiply even a small input into a large result.
-    is_harmless = is_small and len(searched) < 2
+    is_harmless = (is_small and len(searched) < 2) or (unique_left and not searched)
     hot = None if is_harmless else _hot_keys([left if key_source is None else key_source, *searched], on)
     if hot is None:
         # Without the hints, Spark would take a few columns of a large table for a small side and broadcast them.
@@ -160,12 +190,12 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
-def _as_small_side(facts: DataFrame, lookup: DataFrame) -> DataFrame | None:
+def _as_small_side(facts: DataFrame, lookup: DataFrame, size: Size | None) -> DataFrame | None:
     """The lookup as a plain join should take it; ``None`` if it is too large for one."""
     is_tiny = estimated_bytes(lookup) <= min(UNCOUNTED_BYTES, session_limit(facts, BROADCAST_BYTES))
     if not is_tiny and _has_small_input(facts, lookup):
         return lookup
-    return F.broadcast(lookup) if is_tiny or _fits_broadcast(lookup) else None
+    return F.broadcast(lookup) if is_tiny or _fits_broadcast(lookup, size) else None
 
 
 def _has_small_input(*frames: DataFrame) -> bool:
@@ -173,9 +203,9 @@ def _has_small_input(*frames: DataFrame) -> bool:
     return all(input_bytes(df) <= limit for df in frames)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    rows, size = df.selectExpr("count(*)", "coalesce(sum(octet_length(CAST(struct(*) AS STRING))), 0)").first()
-    return rows <= session_limit(df, BROADCAST_ROWS) and size <= session_limit(df, BROADCAST_BYTES)
+def _fits_broadcast(df: DataFrame, size: Size | None) -> bool:
+    rows, value_bytes = size or df.agg(*size_aggregates(["*"])).first()
+    return rows <= session_limit(df, BROADCAST_ROWS) and value_bytes <= session_limit(df, BROADCAST_BYTES)
 
 
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> _HotKeys | None:

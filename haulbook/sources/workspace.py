@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulbook.sources.filesystem import Folder
 
@@ -57,6 +57,12 @@ class Scratch:
         """Like ``materialize``, for rows that are not read after the block."""
         return _write_and_reopen(df, f"{self._location}/{uuid.uuid4().hex}")
 
+    def store_observed(self, df: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+        """Like ``store``, with the values of small aggregates, which the write gathers as the rows pass."""
+        observation = Observation()
+        stored = self.store(df.observe(observation, *aggregates))
+        return stored, tuple(observation.get.values())
+
 
 def _write_and_reopen(df: DataFrame, location: str) -> DataFrame:
     """Once the table is written, recovery starts from it, so the shuffle files behind it are released at once."""

@@ -83,6 +83,20 @@ def rewritten(monkeypatch) -> list:
     return frames
 
 
+@pytest.fixture
+def collected(spark, monkeypatch) -> list:
+    """Every DataFrame whose rows are fetched during the test. Each of them costs a pass over its input."""
+    frames, kind = [], type(spark.range(0))
+    collect = kind.collect
+
+    def record(df):
+        frames.append(df)
+        return collect(df)
+
+    monkeypatch.setattr(kind, "collect", record)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

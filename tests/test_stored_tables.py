@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from haulbook.maintenance import keyed as keyed_tables
 from haulbook.maintenance.keyed import KeyedTable
-from haulbook.maintenance.quarters import QuarterTable
+from haulbook.maintenance.quarters import QuarterTable, quarters_of
 from haulbook.sources.filesystem import Folder
+from haulbook.sources.workspace import Scratch
 from tests.builders import frame
 from tests.comparisons import in_order, plan_nodes, rows_of, scan_total, shuffled_columns
 
@@ -113,3 +114,26 @@ def test_an_upsert_shuffles_rows_once_and_superseded_ones_not_again(spark, tmp_p
     superseded = keyed.superseded_since(1)
     assert "value" not in shuffled_columns(superseded)
     assert rows_of(superseded) == [(None, 1)]
+
+
+@pytest.mark.parametrize("limit", [3, 4])
+def test_a_batch_is_measured_while_it_is_written(spark, tmp_path, as_if_many_keys, settings, collected, limit):
+    settings({"spark.haulbook.join.broadcastRows": limit})
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], "value")
+    keyed.upsert(frame(spark, KEYED_COLUMNS, [("a", 2), ("", 1), (None, 1)]))
+    collected.clear()
+    keyed.upsert(frame(spark, KEYED_COLUMNS, [("a", 1), ("", 3), ("c", 1), (None, 5)]))
+    superseded = keyed.superseded_since(1)
+    # One pass finds the files to rewrite, and one lists those that were written.
+    assert [df.columns[0] for df in collected] == ["_file", "_file"]
+    assert bool(plan_nodes(superseded, "SortMergeJoin")) == (limit < 4)
+    assert rows_of(superseded) == [("", 1), (None, 1)]
+
+
+@pytest.mark.parametrize("labels", [[], [None], ["Q1-2026"], ODD_VALUES])
+def test_the_quarters_of_rows_are_found_without_reading_them_back(spark, collected, labels):
+    rows = [(label, 1) for label in labels] * 2
+    with Scratch(spark, "test") as scratch:
+        quarters, stored = quarters_of(frame(spark, COLUMNS, rows), scratch)
+        assert not collected
+        assert in_order(zip(quarters)) == in_order(zip(labels)) and rows_of(stored) == in_order(rows)

@@ -82,6 +82,17 @@ def test_a_late_leg_moves_the_whole_item_and_empties_its_old_rows(spark, tables,
     assert rows_of(landing.run(), *shown) == [("Q2-2026", "PARCEL", 0, 5, 20)]
 
 
+def test_batches_out_of_scope_and_repeated_or_unlabelled_charges_are_followed(spark, tables, tmp_path):
+    landing, odd = Landing(spark, "freight_report", tables(), tmp_path), charge(product_id=None, fiscal_qtr_year=None)
+    for batch, expected in (
+        ([odd], [(None, 5, 10)]),
+        ([charge(costed_flag="N")], [(None, 5, 10)]),
+        ([odd, odd, charge()], [("Q2-2026", 5, 10), (None, 5, 30)]),
+    ):
+        landing.add(batch)
+        assert rows_of(landing.run(), "fiscal_qtr_year", "delivery_units", "accrual_cost_total_usd") == expected
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_in_several_batches_and_only_once(spark, tmp_path, files):
     rows = charge_frame(spark, [charge(item_nr=number % 4) for number in range(24)])
