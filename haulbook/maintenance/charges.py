@@ -7,6 +7,8 @@ from haulbook.layout import CHARGE_KEY, LINE_KEY
 from haulbook.maintenance.keyed import KeyedTable, RangedTable
 from haulbook.operators.feed import apply_changes, deciding_changes
 from haulbook.operators.joins import filter_scan
+from haulbook.sources.stored import Version
+from haulbook.sources.workspace import materialize
 
 
 def require_as_of(stored: str, config: ReportConfig, location: str) -> None:
@@ -54,9 +56,10 @@ class ChargeStore:
         require_as_of(notes["as_of"], config, self._location)
         self._changes.upsert(deciding_changes(feed, calendar, config, self.read().columns))
         pending = self._changes.upserted_since(notes["changes_version"])
-        if not pending.isEmpty():
-            files = self._copy.files_holding(pending, self._copy.summarize_keys(pending))
-            merged = apply_changes(self._copy.read(files), pending, is_scan=True)
+        summary = self._copy.summarize_keys(pending)
+        if summary.rows:
+            files = self._copy.files_holding(pending, summary)
+            merged = apply_changes(self._copy.read(files), pending, is_scan=True, size=summary.size)
             self._copy.rewrite(files, merged, notes | {"changes_version": self._changes.version()})
 
     def read(self) -> DataFrame:
@@ -68,9 +71,20 @@ class ChargeStore:
         return self._changes.upserted_since(self._copy.version(version + 1).notes["changes_version"])
 
     def changed_lines(self, since: int) -> tuple[DataFrame, DataFrame]:
-        """All charges of the delivery lines that have changed since a version, as they were and as they are."""
-        earlier, changes = self._copy.version(since + 1), self.changes_since(since)
+        """All charges of the delivery lines that have changed since a version, as they were and as they are.
+
+        The copy is searched once: what the lines hold now follows from what they held and from their changes.
+        """
+        changes, latest = self.changes_since(since).dropna(subset=list(LINE_KEY)), self._copy.version()
         lines, summary = changes.select(*LINE_KEY).distinct(), self._copy.summarize_keys(changes)
-        candidates = (self._copy.files_in_range(summary, version) for version in (earlier, self._copy.version()))
-        before, after = (filter_scan(self._copy.read(files), lines, LINE_KEY, "left_semi") for files in candidates)
-        return before, after
+
+        def charges_in(version: Version) -> DataFrame:
+            candidates = self._copy.read(self._copy.files_in_range(summary, version))
+            return filter_scan(candidates, lines, LINE_KEY, "left_semi")
+
+        before = charges_in(self._copy.version(since + 1))
+        if latest.notes["changes_version"] != self._changes.version():
+            # A merge may have stopped between recording its changes and applying them.
+            return before, charges_in(latest)
+        before = materialize(before, "changed-lines")
+        return before, apply_changes(before, changes, is_scan=True, size=summary.size)

@@ -94,9 +94,10 @@ class StoredReport:
         if self._name:
             self._table.publish(self._name, REPORT_COLUMNS)
 
-    def rebuild(self, charges: DataFrame) -> None:
+    def rebuild(self, source: DataFrame | ChargeStore) -> None:
         """Replace the whole report by that of the charges, in the configured window."""
-        self._rebuild(charges, self._target(charges)._replace(as_of=str(self._config.as_of), rolled_to=None))
+        charges = source.read() if isinstance(source, ChargeStore) else source
+        self._rebuild(charges, self._target(source)._replace(as_of=str(self._config.as_of), rolled_to=None))
 
     def refresh(self, store: ChargeStore) -> None:
         """Catch up with the changes merged into the store, restating only the quarters that they alter."""

@@ -64,6 +64,10 @@ class Lookups:
             origins=tables["origin_forecast"],
         )
 
+    def resolved(self) -> Lookups:
+        """The very same rows, with the hierarchy's joins run once and stored, for a job that reads them repeatedly."""
+        return replace(self, product_groups=materialize(self.product_groups, "hierarchy"))
+
     def fixed_for_totals(self) -> Lookups:
         """These lookups with the hierarchy resolved and stored once, for a job that sums items many times over."""
         return replace(self, product_groups=materialize(_counted(self.product_groups), "hierarchy"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.config import DEFAULT_CONFIG, ReportConfig
 from haulbook.layout import CHARGE_KEY
 from haulbook.operators.groups import latest_per_key
-from haulbook.operators.joins import filter_scan, join_lookup
+from haulbook.operators.joins import Size, filter_scan, join_lookup
 from haulbook.operators.scope import with_rolling_quarter
 from haulbook.sources.schemas import CHARGES
 
@@ -52,12 +52,15 @@ def deciding_changes(
     return deciding.select("change_id", "delete_ind", *columns)
 
 
-def apply_changes(charges: DataFrame, deciding: DataFrame, is_scan: bool = False) -> DataFrame:
+def apply_changes(
+    charges: DataFrame, deciding: DataFrame, is_scan: bool = False, size: Size | None = None
+) -> DataFrame:
     """Replace all rows of each changed charge by its deciding change, or by none if that is a delete.
 
     Args:
         is_scan: The charges come straight from Parquet files, so only their keys need to be shuffled.
+        size: That of the changes' keys, if it is known already.
     """
     join = filter_scan if is_scan else join_lookup
-    untouched = join(charges, deciding.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True)
+    untouched = join(charges, deciding.select(*CHARGE_KEY), CHARGE_KEY, "left_anti", null_safe=True, size=size)
     return untouched.unionByName(drop_soft_deleted(deciding).select(*charges.columns))

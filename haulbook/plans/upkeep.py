@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.config import DEFAULT_CONFIG, FiscalQuarter, ReportConfig
 from haulbook.maintenance.charges import ChargeStore, require_as_of
 from haulbook.maintenance.report import StoredReport
+from haulbook.operators.enrich import Lookups
 from haulbook.operators.feed import deciding_changes, prepare_charges
 from haulbook.operators.reconcile import restatement_by_quarter
 from haulbook.plans.inputs import REPORT_TABLES, Inputs
@@ -77,20 +78,22 @@ def refresh_report(
 ) -> DataFrame:
     """The stored report brought up to date with the feed, restating only the quarters that it touches.
 
-    The first run copies the report's columns of the charges, and stores their report unless that is there already.
+    The first run copies the report's columns of the charges, and stores the copy's report unless one is there.
     Each further run only takes in the feed. The as-of quarter must stay that of the stored charges.
     """
     output = output or scratch_folder(spark, "report")
     inputs = Inputs(spark, data, config, NAMED_CHARGES, NAMED_FEED, *LOOKUP_TABLES)
-    stored = _stored_report(spark, inputs, config, output, name)
-    if not stored.provenance():
-        stored.rebuild(inputs["charges"])
-    require_as_of(stored.provenance().as_of, config, output)
-    store = _working_copy(spark, output, stored.provenance().source)
-    if not store.exists():
+    stored = _stored_report(spark, inputs, config, output, name, inputs.lookups().resolved())
+    provenance, store = stored.provenance(), None
+    if provenance:
+        require_as_of(provenance.as_of, config, output)
+        store = _working_copy(spark, output, provenance.source)
+    if store is None or not store.exists():
         origin = file_identity(inputs["charges"])
         store = _working_copy(spark, output, origin)
         store.initialize(inputs["charges"], config, origin)
+    if not provenance:
+        stored.rebuild(store)
     store.merge(inputs["charge_feed"], inputs["fiscal_calendar"], config)
     stored.refresh(store)
     stored.publish()
@@ -147,9 +150,14 @@ def _source_of(spark: SparkSession, inputs: Inputs, output: str, stored: StoredR
 
 
 def _stored_report(
-    spark: SparkSession, inputs: Inputs, config: ReportConfig, output: str, name: str | None
+    spark: SparkSession,
+    inputs: Inputs,
+    config: ReportConfig,
+    output: str,
+    name: str | None,
+    lookups: Lookups | None = None,
 ) -> StoredReport:
-    return StoredReport(spark, output, inputs.lookups(), inputs["proxy_countries"], config, name)
+    return StoredReport(spark, output, lookups or inputs.lookups(), inputs["proxy_countries"], config, name)
 
 
 def _working_copy(spark: SparkSession, output: str, origin: str) -> ChargeStore:

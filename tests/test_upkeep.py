@@ -9,6 +9,7 @@ import pytest
 from haulbook import FiscalQuarter, Locations, ReportConfig
 from haulbook.layout import CHARGE_KEY
 from haulbook.maintenance.charges import ChargeStore
+from haulbook.maintenance.keyed import RangedTable
 from haulbook.maintenance.quarters import QuarterTable
 from haulbook.maintenance.report import crossing_lines, read_report
 from haulbook.plans import reports, upkeep
@@ -197,6 +198,48 @@ def test_many_changed_lines_are_found_without_shuffling_the_charges(spark, table
     assert rows_of(after, "leg_type", "qty") == [("FL", 6), ("SEG1", 5)]
 
 
+def test_a_first_refresh_identifies_the_charges_once_and_reuses_the_hierarchy(spark, tables, collected):
+    def passes_over(name: str) -> int:
+        return sum(any(file.endswith(name) for file in df.inputFiles()) for df in collected)
+
+    data = tables(charges=[charge()], charge_feed=[change(1, qty=6)], fiscal_calendar=calendar())
+    assert rows_of(upkeep.refresh_report(spark, data), *UNITS) == [("Q2-2026", 6)]
+    assert (passes_over("/charges.parquet"), passes_over("/group_members.parquet")) == (1, 0)
+
+
+def test_changed_lines_follow_from_one_search_of_the_copy(spark, tables, tmp_path):
+    rows = [*[charge(leg_type=None), charge(), charge(leg_type="SEG1")] * 2, charge(item_nr=20)]
+    for changes in (
+        [change(1, qty=6), change(2, leg_type=None, delete_ind=None)],
+        [change(3, qty=7), change(3, qty=7), change(4, item_nr=30, leg_type=None), change(5, item_nr=None)],
+    ):
+        upkeep.merge_charge_feed(spark, tables(charges=rows, charge_feed=changes), output=str(tmp_path))
+    store = ChargeStore(spark, str(tmp_path))
+    before, after = store.changed_lines(0)
+    assert not any("/copy/" in file for file in (*before.inputFiles(), *after.inputFiles()))
+    assert rows_of(before, "leg_type") == [("FL",), ("FL",), ("SEG1",), ("SEG1",), (None,), (None,)]
+    assert rows_of(after, "leg_type", "qty") == [("FL", 7), ("SEG1", 5), ("SEG1", 5), (None, 5)]
+    assert rows_of(after) == rows_of(store.read().where("item_nr <> 20"))
+
+
+def test_changed_lines_leave_out_the_changes_of_a_merge_that_stopped(spark, tables, tmp_path, monkeypatch):
+    def merge(*changes):
+        upkeep.merge_charge_feed(spark, tables(charges=[charge()], charge_feed=changes), output=str(tmp_path))
+
+    def stop_at_the_copy(table, *arguments):
+        if table.location.endswith("/copy"):
+            raise InterruptedError
+        rewrite(table, *arguments)
+
+    rewrite = RangedTable.rewrite
+    merge(change(1, qty=6))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RangedTable, "rewrite", stop_at_the_copy)
+        merge(change(2, qty=7))
+    before, after = ChargeStore(spark, str(tmp_path)).changed_lines(0)
+    assert (rows_of(before, "qty"), rows_of(after, "qty")) == ([(5,)], [(6,)])
+
+
 def test_changed_lookups_make_a_refresh_restate_everything(spark, tables, tmp_path):
     def refresh(region: str, *changes):
         data = tables(
