@@ -82,14 +82,16 @@ def column_map_parity(old: DataFrame, new: DataFrame, tolerance: Decimal = DEFAU
 
     A key column disagrees if its sets of values do, and a measure if its sums do beyond the tolerance. Such a line
     counts as lost if the new model has nothing there. One pass gathers, per line, the sums and the distinct codes.
+    Both sides share one set per column through the shuffle, as a set for each would leave half of them empty.
     """
 
+    def codes_of_both(name: str) -> Column:
+        # Behind the side's name, the mark makes null a value of its own, the empty text.
+        return F.expr(f"sort_array(collect_set(side || coalesce('=' || {name}, ''))) AS {name}")
+
     def of_side(name: str, side: str) -> Column:
-        if name in ITEM_MEASURES:
-            return amount_sum(name, f"{side}_{name}", f"side = '{side}'")
-        # The mark makes null a value of its own, the empty text.
-        value = f"IF(side = '{side}', coalesce('=' || {name}, ''), NULL)"
-        return F.expr(f"sort_array(collect_set({value})) AS {side}_{name}")
+        own = f"filter({name}, code -> startswith(code, '{side}'))"
+        return F.expr(f"transform({own}, code -> substr(code, {len(side) + 1}))")
 
     def verdict(name: str) -> Column:
         if name in LEGACY_REPORT_KEY:
@@ -104,12 +106,15 @@ def column_map_parity(old: DataFrame, new: DataFrame, tolerance: Decimal = DEFAU
         return F.struct(F.lit(name).alias("column_name"), *counted, *totals)
 
     sides = {side: lines.select(*LINE_KEY, *LEGACY_REPORT_COLUMNS) for side, lines in (("old", old), ("new", new))}
-    gathered = (of_side(name, side) for name in LEGACY_REPORT_COLUMNS for side in sides)
+    sums = (amount_sum(name, f"{side}_{name}", f"side = '{side}'") for side in sides for name in ITEM_MEASURES)
+    # Ahead of the sets, whose lengths vary, the sums lie alike in every shuffled row and compress far better.
+    gathered = (*sums, *map(codes_of_both, LEGACY_REPORT_KEY))
     return (
         stack_metrics(sides, "side")
         .groupBy(*LINE_KEY)
         .agg(F.expr("min(side) <> max(side) AS in_both"), *gathered)
         .where("in_both")
+        .withColumns({f"{side}_{name}": of_side(name, side) for name in LEGACY_REPORT_KEY for side in sides})
         .agg(F.array(*map(verdict, LEGACY_REPORT_COLUMNS)).alias("verdicts"))
         .select(F.inline("verdicts"))
     )

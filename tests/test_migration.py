@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook import FiscalQuarter, ReportConfig
-from haulbook.layout import LEGACY_REPORT_KEY, REPORT_SCHEMA
+from haulbook.layout import ITEM_MEASURES, LEGACY_REPORT_KEY, REPORT_SCHEMA
 from haulbook.operators import reconcile
 from haulbook.operators.crosswalk import group_crosswalk_families
 from haulbook.operators.legacy import LEGACY_REPORT_DEFAULTS
@@ -16,7 +16,7 @@ from haulbook.plans import migration
 from haulbook.plans.migration_sql import COMPARE_BY_QUARTER_SQL
 from haulbook.sources.conform import conform_schema
 from tests.builders import calendar, charge, first_day, frame, hierarchy, with_retired_hierarchy
-from tests.comparisons import rows_of, sql_rows
+from tests.comparisons import plan_of, rows_of, sql_rows
 
 COSTED_LINES = "delivery_id string, item_nr long, country string, channel string, cost decimal(38,6)"
 
@@ -222,3 +222,41 @@ def test_parity_compares_sets_of_codes_and_sums_on_the_common_lines(spark, table
     assert verdicts["delivery_units"] == (1, 1, 0, 6, 5)
     assert verdicts["rated_cost_fl_usd"] == (1, 0, 0, Decimal("8.01"), 8)
     assert verdicts["fuel_surcharge_usd"] == (1, 1, 1, 2, 0)
+
+
+def parity_lines(spark, *rows):
+    """Lines of a delivery, a country and units, with nothing in the other report columns."""
+    given = frame(spark, "delivery_id string, dest_country string, delivery_units long", list(rows))
+    codes = {name: F.lit(None).cast("string") for name in LEGACY_REPORT_KEY if name not in given.columns}
+    amounts = {name: F.lit(None).cast("decimal(38,6)") for name in ITEM_MEASURES if name not in given.columns}
+    return given.withColumns({"item_nr": F.lit(10), **codes, **amounts})
+
+
+def test_parity_shuffles_one_set_per_column_behind_the_sums(spark):
+    lines = parity_lines(spark, ("D1", "US", 1))
+    plan = plan_of(reconcile.column_map_parity(lines, lines))
+    gathering = next(line for line in plan.splitlines() if "partial_collect_set(" in line)
+    assert gathering.count("partial_collect_set(") == len(LEGACY_REPORT_KEY)
+    assert gathering.rindex("partial_sum(") < gathering.index("partial_collect_set(")
+
+
+def test_parity_keeps_sides_nulls_blanks_and_repeats_apart(spark):
+    countries = {
+        "same": (["US", "CA", "MX", "US"], ["MX", "US", "CA"]),
+        "middle": (["CA", "MX", "US"], ["CA", "US"]),
+        "side names": (["new", "old"], ["old", "new"]),
+        "swapped": (["new"], ["old"]),
+        "blanked": ([None], [""]),
+        "mark": ([""], ["="]),
+        "old only": (["US"], []),
+        None: (["US"], [None, None]),
+    }
+    old, new = (
+        parity_lines(spark, *((line, code, 1) for line, codes in countries.items() for code in codes[side]))
+        for side in (0, 1)
+    )
+    verdicts = {name: tuple(rest) for name, *rest in rows_of(reconcile.column_map_parity(old, new))}
+    assert verdicts["dest_country"] == (7, 5, 2, None, None)
+    assert verdicts["po_type"] == (7, 0, 0, None, None)
+    assert verdicts["delivery_units"] == (7, 3, 0, 13, 12)
+    assert set(rows_of(reconcile.column_map_parity(old, new.limit(0)), "compared_items")) == {(0,)}
